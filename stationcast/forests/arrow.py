@@ -1,0 +1,68 @@
+"""Inside a task: between the Arrow tables that Spark hands over and NumPy arrays."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from stationcast.forests.trees import Trees, walk
+
+# Rows walk the trees this many at a time, which keeps the working arrays in the processor's cache.
+ROWS_PER_WALK = 256
+
+Columns = Mapping[str, np.ndarray]
+
+
+def numbers(rows: pa.Table, names: Sequence[str]) -> dict[str, np.ndarray]:
+    """The named DOUBLE columns, with NaN for null."""
+    return {name: rows[name].to_numpy() for name in names}
+
+
+def as_cell(values: np.ndarray | pa.Array) -> pa.Array:
+    """A column of one row, which holds all the values as an array."""
+    return pa.ListArray.from_arrays(np.array([0, len(values)], np.int32), values)
+
+
+def forest_cell(trees: Trees) -> pa.Array:
+    """A ``forest`` column of one row."""
+    return pa.StructArray.from_arrays([as_cell(column) for column in trees], Trees._fields)
+
+
+class Model(NamedTuple):
+    """One station's forest and the names of its inputs."""
+
+    features: list[str]
+    blocks: list[Trees]
+
+    @classmethod
+    def load(cls, blocks: pa.Table) -> Model:
+        """From the model's rows of the model table, without copying their nodes."""
+        forests = [blocks["forest"][int(row)] for row in np.argsort(blocks["first_tree"].to_numpy())]
+        return cls(
+            blocks["features"][0].as_py() or [],
+            [Trees(*(forest[name].values.to_numpy(zero_copy_only=False) for name in Trees._fields)) for forest in forests],
+        )
+
+    def fits(self, columns: Columns) -> bool:
+        """Whether the model lists inputs, and only ones among these columns."""
+        return bool(self.features) and all(name in columns for name in self.features)
+
+    def votes(self, columns: Columns) -> np.ndarray:
+        """Each tree's value for each row, shaped (rows, trees); NaN for a row that the model cannot score."""
+        rows = len(next(iter(columns.values())))
+        votes = np.full((rows, sum(len(block.roots) for block in self.blocks)), np.nan)
+        if self.fits(columns):
+            inputs = np.column_stack([columns[name] for name in self.features])
+            complete = np.flatnonzero(~np.isnan(inputs).any(axis=1))
+            for start in range(0, len(complete), ROWS_PER_WALK):
+                some = complete[start : start + ROWS_PER_WALK]
+                votes[some] = np.hstack([walk(block, inputs[some]) for block in self.blocks])
+        return votes
+
+    def predict(self, columns: Columns) -> np.ndarray:
+        """The mean vote for each row. The sum's last bit cannot take it outside the votes."""
+        votes = self.votes(columns)
+        return votes.mean(axis=1).clip(votes.min(axis=1), votes.max(axis=1))

@@ -1,0 +1,100 @@
+"""Folders on any file system that Spark can write to, and all-or-nothing writes into them."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from contextlib import AbstractContextManager
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from stationcast.runtime import session_settings
+
+_MANIFEST = "_manifest.json"
+
+
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """List subfolders in one task per core. Spark's default is one task per subfolder."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
+class Folder:
+    """A path with the few metadata operations that the DataFrame API lacks. It never deletes anything."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme, as Spark reports file names."""
+        system, path = self._locate()
+        return system.makeQualified(path).toString()
+
+    def partition_values(self, column: str) -> list[str]:
+        """The values in the names of the subfolders ``<column>=<value>``."""
+        system, pattern = self._locate(f"{column}=*")
+        return [status.getPath().getName().partition("=")[2] for status in system.globStatus(pattern) or ()]
+
+    def read_json(self, name: str) -> Any:
+        """The content of a small JSON file, or None if there is no such file."""
+        system, path = self._locate(name)
+        if not system.exists(path):
+            return None
+        stream = system.open(path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def create_json(self, name: str, value: Any) -> None:
+        """Write a small JSON file unless it exists. It gets its name only once it is whole."""
+        system, path = self._locate(name)
+        if system.exists(path):
+            return
+        _, draft = self._locate(f"_draft-{uuid.uuid4().hex}")
+        stream = system.create(draft, False)
+        try:
+            stream.write(json.dumps(value, indent=2).encode())
+        finally:
+            stream.close()
+        if not system.rename(draft, path) and not system.exists(path):
+            raise OSError(f"Could not create {name} in {self.path}.")
+
+    def _locate(self, name: str = "") -> tuple[Any, Any]:
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class Commits:
+    """Numbered subfolders ``commit=<n>``, for one writer at a time.
+
+    Every write goes to a new subfolder and counts only once its manifest is there. A job that stops
+    half-way therefore changes nothing, and readers never see files change under them.
+    """
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
+    def __getitem__(self, number: int) -> Folder:
+        return self.folder / f"commit={number}"
+
+    def next_number(self) -> int:
+        """A number above those of all subfolders, finished or not."""
+        return max(self._numbers(), default=0) + 1
+
+    def finish(self, number: int, **manifest: Any) -> None:
+        """Make a written subfolder count."""
+        self[number].create_json(_MANIFEST, {"commit": number, **manifest})
+
+    def latest(self) -> dict[str, Any]:
+        """The manifest of the last finished commit; empty if there is none."""
+        manifests = (self[number].read_json(_MANIFEST) for number in sorted(self._numbers(), reverse=True))
+        return next(filter(None, manifests), {})
+
+    def _numbers(self) -> list[int]:
+        return [int(value) for value in self.folder.partition_values("commit")]

@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationcast.forests.training import feature_count
 from stationcast.forests.trees import LEAF
 from stationcast.functions.expressions import first_that_applies, name_array
 from stationcast.operators.series import is_train
-from stationcast.schemas import FEATURES, LAGS
+from stationcast.schemas import FEATURES, LAGS, MODEL_KEY
 
 
 def as_blocks(models: DataFrame) -> DataFrame:
@@ -24,13 +23,22 @@ def of_variant(models: DataFrame, variant: str) -> DataFrame:
     return models.where(F.col("variant") == variant)
 
 
+def fits(available: Sequence[str]) -> Column:
+    """Whether a model lists features, and only available ones."""
+    unknown = F.array_except("features", name_array(available))
+    return F.coalesce((F.size("features") > 0) & (F.size(unknown) == 0), F.lit(False))
+
+
+def feature_count() -> Column:
+    """``feats``: how many features a model lists."""
+    return F.size("features").cast("long").alias("feats")
+
+
 def model_facts(models: DataFrame, available: Sequence[str] = FEATURES) -> DataFrame:
-    """One row per model, without its trees. It ``fits`` if it lists features, and only available ones."""
+    """One row per model, without its trees, saying whether it ``fits`` the available features."""
     listed = as_blocks(models).where("first_tree = 0").withColumn("features", F.coalesce("features", F.array()))
-    fits = (F.size("features") > 0) & (F.size(F.array_except("features", name_array(available))) == 0)
-    return listed.select(
-        "station_id", "variant", "features", feature_count(), "uses_lag", "train_rows", "train_end", fits.alias("fits")
-    )
+    facts = ("features", feature_count(), "uses_lag", "train_rows", "train_end", fits(available).alias("fits"))
+    return listed.select(*MODEL_KEY, *facts)
 
 
 def align_features(models: DataFrame, available: Sequence[str]) -> DataFrame:
@@ -41,19 +49,19 @@ def align_features(models: DataFrame, available: Sequence[str]) -> DataFrame:
     offered = F.when(F.col("uses_lag"), name_array([*available, *LAGS])).otherwise(name_array(available))
     listed = F.array_compact("features")
     aligned = model_facts(models).select(
-        "station_id",
-        "variant",
+        *MODEL_KEY,
         F.filter(listed, lambda name: F.array_contains(offered, name)).alias("present"),
         F.sort_array(F.array_except(listed, offered)).alias("missing"),
         F.array_except(offered, listed).alias("unused"),
     )
-    return aligned.withColumn("status", first_that_applies(none=F.size("present") == 0, incomplete=F.size("missing") > 0))
+    status = first_that_applies(none=F.size("present") == 0, incomplete=F.size("missing") > 0)
+    return aligned.withColumn("status", status)
 
 
 def describe_models(blocks: DataFrame) -> DataFrame:
     """Per model of the model table: what it was trained on, and the size, depth and leaf range of its forest."""
     leaves = F.filter(F.col("forest.value"), lambda _, node: F.get("forest.feature", node) == LEAF)
-    return blocks.groupBy("station_id", "variant", "features", "uses_lag", "train_rows", "train_end").agg(
+    return blocks.groupBy(*MODEL_KEY, "features", "uses_lag", "train_rows", "train_end").agg(
         F.sum("trees").alias("trees"),
         F.sum(F.size("forest.feature")).alias("nodes"),
         F.sum(F.size(leaves)).alias("leaves"),

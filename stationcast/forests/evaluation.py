@@ -6,19 +6,24 @@ import datetime as dt
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.forests.arrow import Model, numbers
 from stationcast.forests.catalog import model_facts
-from stationcast.forests.scoring import apply_models, score, score_with_lags
-from stationcast.forests.training import ForestSettings, fit_forests, held_out_predictions, holdout_errors
+from stationcast.forests.scoring import apply_models, score
+from stationcast.forests.tasks import Model
+from stationcast.forests.training import (
+    DEFAULT_FOREST,
+    ForestSettings,
+    fit_forests,
+    held_out_predictions,
+    holdout_errors,
+)
 from stationcast.functions.metrics import error_measures, mae
 from stationcast.operators.rows import snap_to_zero
-from stationcast.operators.series import STATION, add_lags, is_test, mark_last_dates, time_split
+from stationcast.operators.series import add_lags, is_test, mark_last_dates, time_split
 from stationcast.operators.training_data import lag_training_set, split_at_origins
-from stationcast.schemas import FEATURES, LABEL, LAGS, PREDICTION
+from stationcast.schemas import FEATURES, FEATURES_AND_LAGS, LABEL, LAGS, PREDICTION
 from stationcast.settings import MIN_LAG_ROWS, MIN_TRAIN_ROWS
 
 # What variant_errors needs of each scored row.
@@ -46,18 +51,13 @@ def holdout_against_rivals(days: DataFrame, baselines: DataFrame) -> DataFrame:
 
 def size_curve(days: DataFrame, baselines: DataFrame) -> DataFrame:
     """Each saved baseline's holdout error when only its first 1, 2, 3, ... trees vote."""
-
-    def curve(model: Model | None, rows: pa.Table) -> pa.Table:
-        columns = numbers(rows, FEATURES)
-        if model is None or not model.fits(columns):
-            return pa.table({})
-        sums = model.votes(columns).cumsum(axis=1)
-        trees = np.arange(1, sums.shape[1] + 1, dtype=np.int32)
-        errors = np.abs(sums / trees - rows[LABEL].to_numpy()[:, None]).mean(axis=0)
-        return pa.table({"station_id": pa.repeat(rows["station_id"][0], len(trees)), "trees": trees, "mae": errors})
-
-    holdout = _holdout(days).selectExpr("station_id", LABEL, *FEATURES)
-    return apply_models(holdout, baselines, curve, STATION, "trees INT, mae DOUBLE")
+    return (
+        apply_models(_holdout(days), baselines, _running_means, ("station_id", LABEL))
+        .where("fits")
+        .select("station_id", LABEL, F.posexplode("results").alias("index", PREDICTION))
+        .groupBy("station_id", (F.col("index") + 1).alias("trees"))
+        .agg(mae(LABEL, PREDICTION).alias("mae"))
+    )
 
 
 def rows_to_compare(rows: DataFrame) -> DataFrame:
@@ -91,7 +91,8 @@ def compare_saved(days: DataFrame, baselines: DataFrame, lag_models: DataFrame)
     """Each station's two saved models on exactly the same rows, those that have all three lags."""
     rows = rows_to_compare(lag_training_set(days)).where(F.col("rows_all") >= MIN_LAG_ROWS)
     both = side_by_side(
-        variant_errors(score(rows, baselines, COMPARED)), variant_errors(score_with_lags(rows, lag_models, COMPARED))
+        variant_errors(score(rows, baselines, COMPARED)),
+        variant_errors(score(rows, lag_models, COMPARED, FEATURES_AND_LAGS)),
     )
     on_test_rows = ("mae80_baseline", "mae80_lag123", "delta80")
     on_last_dates = ("mae14_baseline", "mae14_lag123", "delta14")
@@ -101,7 +102,7 @@ def compare_saved(days: DataFrame, baselines: DataFrame, lag_models: DataFrame)
 
 
 def rolling_backtest(
-    days: DataFrame, origins: Sequence[dt.date], settings: ForestSettings = ForestSettings()
+    days: DataFrame, origins: Sequence[dt.date], settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """Per station and origin, the error over the following week of a forest trained on all earlier days."""
     keys = ("station_id", "origin")
@@ -110,5 +111,10 @@ def rolling_backtest(
     return held_out_predictions(blocks, rows, keys).groupBy(*keys, "train_rows", "test_rows").agg(*holdout_errors())
 
 
+def _running_means(model: Model, inputs: np.ndarray) -> np.ndarray:
+    sums = model.votes(inputs).cumsum(axis=1)
+    return sums / np.arange(1, sums.shape[1] + 1)
+
+
 def _holdout(days: DataFrame) -> DataFrame:
     return time_split(days).where(is_test() & (F.col("train_rows") >= MIN_TRAIN_ROWS))

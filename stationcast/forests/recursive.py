@@ -2,77 +2,68 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.forests.arrow import Model, numbers
 from stationcast.forests.forecasting import coming_week
 from stationcast.forests.scoring import apply_models
+from stationcast.forests.tasks import Model
 from stationcast.functions.dates import Day
 from stationcast.functions.metrics import mae
 from stationcast.operators.labels import as_lag_columns, newest_labels
 from stationcast.operators.series import is_test
 from stationcast.operators.training_data import lag_training_set
-from stationcast.schemas import FEATURES, LABEL, LAGS, PREDICTION, STATION_DAY, doubles
+from stationcast.schemas import FEATURES, FEATURES_AND_LAGS, LABEL, LAGS, PREDICTION, STATION_DAY
 from stationcast.settings import FORECAST_DAYS, MIN_LAG_ROWS
 
-
-def walk_forward(
-    rows: DataFrame, models: DataFrame, starts: Column, keep: Sequence[str], steps: int = FORECAST_DAYS
-) -> DataFrame:
-    """Start a walk at each row that meets ``starts``, and follow it over the station's next rows by ``position``.
-
-    One row per walk and ``step``, with the lags it used and its ``pm2_5_pred``. Step 1 uses the row's own
-    lags. ``from_own_lags`` is what the step's row would give with its own. All steps run in one pass.
-    """
-
-    def walks(model: Model | None, own_rows: pa.Table) -> pa.Table:
-        if model is None:
-            return pa.table({})
-        own_rows = own_rows.sort_by("position")
-        columns = numbers(own_rows, (*FEATURES, *LAGS))
-        at = np.flatnonzero(own_rows["starts"].to_numpy())
-        lags = np.stack([columns[name][at] for name in LAGS])
-        taken = []
-        for step in range(1, steps + 1):
-            predicted = model.predict({name: columns[name][at] for name in FEATURES} | dict(zip(LAGS, lags)))
-            taken.append((at, np.full(len(at), step, np.int32), *lags, predicted))
-            goes_on = at + 1 < len(own_rows)
-            at, lags = at[goes_on] + 1, np.stack([predicted, *lags[:-1]])[:, goes_on]
-        at, *values = map(np.concatenate, zip(*taken))
-        result = own_rows.select(keep).take(at)
-        for name, column in zip(("step", *LAGS, PREDICTION, "from_own_lags"), [*values, model.predict(columns)[at]]):
-            result = result.append_column(name, pa.array(column, mask=np.isnan(column)))
-        return result
-
-    needed = rows.withColumn("starts", starts).selectExpr(*keep, "position", "starts", *FEATURES, *LAGS)
-    return apply_models(needed, models, walks, keep, f"step INT, {doubles((*LAGS, PREDICTION, 'from_own_lags'))}")
+_FIRST_LAG = len(FEATURES)
 
 
 def recursive_forecast(features: DataFrame, labels: DataFrame, models: DataFrame, today: Day) -> DataFrame:
     """The coming week of each station that has a lag model, starting from its last three labels, however old."""
     last_labels = as_lag_columns(newest_labels(labels, today)).dropna(subset=list(LAGS))
-    week = coming_week(features, today).join(last_labels, "station_id")
-    return walk_forward(week, models, F.col("position") == 1, STATION_DAY).drop("from_own_lags")
+    week = coming_week(features, today).withColumnRenamed("position", "step").join(last_labels, "station_id")
+    keep = (*STATION_DAY, "step")
+    walked = apply_models(week, models, _walk_from_first_row, keep, FEATURES_AND_LAGS, order=["step"])
+    values = (f"results[{place}] AS {name}" for place, name in enumerate([*LAGS, PREDICTION]))
+    return walked.dropna(subset=["fits"]).selectExpr(*keep, *values)
 
 
 def recursive_backtest(days: DataFrame, models: DataFrame) -> DataFrame:
     """Per station and step, the lag model's error on its own predictions and on observed lags.
 
-    Every test row starts a walk.
+    Every test row starts a walk over the rows after it, and all steps of all walks run in one pass.
     """
     rows = lag_training_set(days).where(is_test() & (F.col("rows_all") >= MIN_LAG_ROWS))
+    keep = ("station_id", LABEL)
     return (
-        walk_forward(rows, models, F.lit(True), ("station_id", LABEL))
-        .dropna(subset=[PREDICTION])
-        .groupBy("station_id", "step")
+        apply_models(rows, models, _walk_from_every_row, keep, FEATURES_AND_LAGS, order=["position"])
+        .selectExpr(*keep, "results[0] AS from_observed", "posexplode(results) AS (steps_before, fed_back)")
+        .dropna(subset=["fed_back"])
+        .groupBy("station_id", F.expr("steps_before + 1 AS step"))
         .agg(
             F.count("*").alias("walks"),
-            mae(LABEL, PREDICTION).alias("mae_fed_back"),
-            mae(LABEL, "from_own_lags").alias("mae_observed"),
+            mae(LABEL, "fed_back").alias("mae_fed_back"),
+            mae(LABEL, "from_observed").alias("mae_observed"),
         )
     )
+
+
+def _walk_from_first_row(model: Model, inputs: np.ndarray) -> np.ndarray:
+    """For each row, the lags that the walk reaches it with, and its prediction."""
+    lags, steps = inputs[0, _FIRST_LAG:], []
+    for row in inputs:
+        (prediction,) = model.predict(np.append(row[:_FIRST_LAG], lags)[None])
+        steps.append([*lags, prediction])
+        lags = [prediction, *lags[:-1]]
+    return np.array(steps)
+
+
+def _walk_from_every_row(model: Model, inputs: np.ndarray) -> np.ndarray:
+    """For each row, its prediction by the walks that started 0, 1, 2, ... rows before it."""
+    inputs, predictions = inputs.copy(), np.full((len(inputs), FORECAST_DAYS), np.nan)
+    for step in range(min(FORECAST_DAYS, len(inputs))):
+        predictions[step:, step] = model.predict(inputs[step:])
+        inputs[step + 1 :, _FIRST_LAG:] = np.column_stack([predictions[step:-1, step], inputs[step:-1, _FIRST_LAG:-1]])
+    return predictions

@@ -1,47 +1,64 @@
 """Scoring rows with their own station's saved forest.
 
-Rows and models meet in a cogroup, so a forest reaches Python once and not once per row, and the model
-table, which grows with the network, is never broadcast.
+Rows and models go through one shuffle and are sorted so that each model comes just before its rows. A forest
+thus reaches Python once and not once per row, many stations share one Arrow batch, and the model table, which
+grows with the network, is never broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import itertools
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from stationcast.forests.arrow import Model, numbers
-from stationcast.forests.catalog import as_blocks
-from stationcast.operators.series import STATION
+from stationcast.forests.catalog import as_blocks, fits
+from stationcast.forests.tasks import Model, as_matrix, group_bounds, pack, unpack, whole_groups
+from stationcast.forests.trees import Trees
+from stationcast.functions.expressions import first_that_applies, name_array, number_array
+from stationcast.operators.rows import union_batches
 from stationcast.runtime import materialize
-from stationcast.schemas import FEATURES, LAGS, PREDICTION
+from stationcast.schemas import FEATURES, PREDICTION, STATION
 
 # A station with more rows than this to score is cut into slices of about this size.
 SLICE_ROWS = 20_000
 
-ModelTask = Callable[[Model | None, pa.Table], pa.Table]
+ModelTask = Callable[[Model, np.ndarray], np.ndarray]
+"""From a model and its rows' inputs to a number or a row of numbers for each of those rows."""
 
 
 def apply_models(
-    rows: DataFrame, models: DataFrame, task: ModelTask, keep: Sequence[str], adds: str, by: Sequence[str] = STATION
+    rows: DataFrame,
+    models: DataFrame,
+    task: ModelTask,
+    keep: Sequence[str],
+    inputs: Sequence[str] = FEATURES,
+    *,
+    by: Sequence[str] = STATION,
+    order: Sequence[str] = (),
 ) -> DataFrame:
-    """Run ``task`` on each station's model, None if it has none, and its rows.
+    """Run ``task`` on each station's model, of one variant, and the ``inputs`` of its rows in this ``order``.
 
-    ``models`` are of one variant. The task returns the ``keep`` columns and those that ``adds`` declares.
+    Returns every row's ``keep`` columns, whether its model ``fits`` the inputs, and the task's numbers as the
+    array ``results``, with null for NaN. Without a model, ``fits`` is null and ``results`` is empty.
     """
+    places = F.transform("features", lambda name: F.array_position(name_array(inputs), name) - 1)
+    block = F.struct(F.when(fits(inputs), places).otherwise(F.array()).alias("columns"), "forest.*")
+    both = union_batches(
+        rows.select(*dict.fromkeys([*by, *order, *keep]), number_array(inputs).alias("inputs")),
+        as_blocks(models).select(*by, "first_tree", block.alias("block")),
+    )
 
-    def run(own_rows: pa.Table, blocks: pa.Table) -> pa.Table:
-        if not len(own_rows):
-            return pa.table({})
-        return task(Model.load(blocks) if len(blocks) else None, own_rows)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, by):
+            yield _run_groups(batch, group_bounds(batch, by), task, keep, len(inputs))
 
-    schema = StructType([*rows.select(*keep).schema, *StructType.fromDDL(adds)])
-    forests = as_blocks(models).select(*by, "features", "first_tree", "forest")
-    return rows.groupBy(*by).cogroup(forests.groupBy(*by)).applyInArrow(run, schema)
+    schema = both.selectExpr(*keep, "boolean(NULL) AS fits", "CAST(NULL AS ARRAY<DOUBLE>) AS results").schema
+    in_order = both.repartition(*by).sortWithinPartitions(*by, F.asc_nulls_last("first_tree"), *order)
+    return in_order.mapInArrow(run, schema)
 
 
 def score(
@@ -56,22 +73,12 @@ def score(
     The prediction is null unless the status is ok. The others are no_model, bad_features (the model lists
     nothing, or something that is not among ``inputs``) and missing_value (the row lacks a listed feature).
     """
-
-    def predict(model: Model | None, own_rows: pa.Table) -> pa.Table:
-        columns = numbers(own_rows, inputs)
-        values = np.full(len(own_rows), np.nan) if model is None else model.predict(columns)
-        problem = "no_model" if model is None else "missing_value" if model.fits(columns) else "bad_features"
-        unscored = np.isnan(values)
-        scored = own_rows.select(keep).append_column(PREDICTION, pa.array(values, mask=unscored))
-        return scored.append_column("status", pa.array(["ok", problem]).take(unscored.astype(np.int8)))
-
-    needed = rows.selectExpr(*dict.fromkeys([*by, *keep, *inputs]))
-    return apply_models(needed, models, predict, keep, f"{PREDICTION} DOUBLE, status STRING", by)
-
-
-def score_with_lags(rows: DataFrame, models: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``score`` for rows that also have the three lags."""
-    return score(rows, models, keep, (*FEATURES, *LAGS))
+    prediction = F.get("results", 0)
+    status = first_that_applies(
+        no_model=F.col("fits").isNull(), bad_features=~F.col("fits"), missing_value=prediction.isNull()
+    )
+    scored = apply_models(rows, models, Model.predict, keep, inputs, by=by)
+    return scored.select(*keep, prediction.alias(PREDICTION), status.alias("status"))
 
 
 def score_history(features: DataFrame, models: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
@@ -89,12 +96,27 @@ def score_history(features: DataFrame, models: DataFrame, slice_rows: int = SLIC
 
 def tree_votes(rows: DataFrame, models: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The rows that their model can score, with ``votes``: each tree's value, in the order of the trees."""
-
-    def vote(model: Model | None, own_rows: pa.Table) -> pa.Table:
-        if model is None:
-            return pa.table({})
-        votes = model.votes(numbers(own_rows, FEATURES))
-        voted = own_rows.select(keep).append_column("votes", pa.array(list(votes), pa.list_(pa.float64())))
-        return voted.filter(~np.isnan(votes[:, 0]))
-
-    return apply_models(rows.selectExpr(*keep, *FEATURES), models, vote, keep, "votes ARRAY<DOUBLE>")
+    voted = apply_models(rows, models, Model.votes, keep)
+    return voted.where("get(results, 0) IS NOT NULL").selectExpr(*keep, "results AS votes")
+
+
+def _run_groups(
+    batch: pa.RecordBatch, bounds: list[int], task: ModelTask, keep: Sequence[str], width: int
+) -> pa.RecordBatch:
+    """``apply_models`` for one batch of whole groups, each of which has its blocks first."""
+    columns, *nodes = map(unpack, batch["block"].drop_null().flatten())
+    blocks, inputs = list(map(Trees, *nodes)), as_matrix(batch["inputs"], width)
+    is_row = batch["inputs"].is_valid()
+    rows_before = np.append(0, is_row.to_numpy(zero_copy_only=False).cumsum())
+
+    fitting, lengths, results = np.zeros(len(inputs), bool), np.zeros(len(inputs), int), [np.empty(0)]
+    for start, stop in itertools.pairwise(bounds):
+        rows = slice(rows_before[start], rows_before[stop])
+        own = slice(start - rows.start, stop - rows.stop)
+        if blocks[own] and len(inputs[rows]):
+            result = task(Model(columns[own.start], blocks[own]), inputs[rows])
+            fitting[rows], lengths[rows] = len(columns[own.start]) > 0, result[0].size
+            results.append(result.ravel())
+
+    scored = batch.select(keep).filter(is_row).append_column("fits", pa.array(fitting, mask=lengths == 0))
+    return scored.append_column("results", pack(pa.array(np.concatenate(results), from_pandas=True), lengths))

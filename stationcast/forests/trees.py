@@ -13,7 +13,13 @@ import numpy as np
 LEAF = -1
 
 # Features whose best gains differ by less than this share are tied, and one of them is drawn at random.
-TIE_TOLERANCE = 1e-4
+TIE_TOLERANCE = 1e-3
+
+# One step splits the largest open node together with all that have more than this share of its rows.
+SIMILAR_SIZE = 0.85
+
+# A sort key has room for a row that is drawn up to 15 times. More happens to about one row in 10**13.
+WEIGHT_BITS = 4
 
 
 class Trees(NamedTuple):
@@ -30,15 +36,14 @@ class Trees(NamedTuple):
 def walk(trees: Trees, inputs: np.ndarray) -> np.ndarray:
     """The leaf value that each tree gives each row, shaped (rows, trees)."""
     rows, width = inputs.shape
-    cells = inputs.ravel()
-    row_start = np.repeat(np.arange(rows) * width, len(trees.roots))
-    node = np.tile(trees.roots, rows).astype(np.intp)
-    moving = np.flatnonzero(trees.feature[node] != LEAF)
+    row_start, node = np.divmod(np.arange(rows * len(trees.roots)), len(trees.roots))
+    row_start, node = row_start * width, trees.roots[node].astype(np.intp)
+    (moving,) = (trees.feature[node] != LEAF).nonzero()
     while moving.size:
         at = node[moving]
-        goes_left = cells[row_start[moving] + trees.feature[at]] <= trees.threshold[at]
+        goes_left = inputs.take(row_start[moving] + trees.feature[at]) <= trees.threshold[at]
         node[moving] = at = np.where(goes_left, trees.left_child[at], trees.right_child[at])
-        moving = moving[trees.feature[at] != LEAF]
+        moving = moving[trees.feature.take(at) != LEAF]
     return trees.value[node].reshape(rows, len(trees.roots))
 
 
@@ -47,130 +52,125 @@ def grow(
     labels: np.ndarray,
     count: int,
     rng: np.random.Generator,
-    min_leaf_rows: int = 1,
+    min_split_rows: int = 2,
     feature_share: float = 1.0,
 ) -> tuple[Trees, np.ndarray]:
     """Grow ``count`` trees. Returns them with the squared error that each feature's splits removed.
 
-    Every node owns a slice of one shared array of drawn rows. Nodes with equally many rows, whichever
-    tree they are in, are split together as one dense array, the largest first. Python therefore takes
-    one step per node size, not one per node.
+    Every node owns a slice of one shared array of drawn rows. Nodes of similar size, whichever tree they
+    are in, are padded to one dense array and split together. Python thus takes a few dozen steps in all.
     """
     rows, width = inputs.shape
-    ranks = np.column_stack([np.unique(column, return_inverse=True)[1] for column in inputs.T])
-    sort_keys = (ranks << rows.bit_length()).astype(np.min_scalar_type(-(4 ** rows.bit_length())))
-    targets = _to_ten_digits(labels)
-
-    draws = rng.integers(rows, size=(count, rows)) + rows * np.arange(count)[:, None]
-    times_drawn = np.bincount(draws.ravel())
-    drawn = np.flatnonzero(times_drawn)
-    row_of, weight_of = drawn % rows, times_drawn[drawn].astype(np.float64)
-
-    size_at, node_at = np.zeros((2, len(drawn)), np.int32)
-    root_starts = np.searchsorted(drawn, rows * np.arange(count))
-    size_at[root_starts], node_at[root_starts] = np.diff(root_starts, append=len(drawn)), np.arange(count)
-    starts_a_leaf = size_at > 0
-
-    feature, left_child = np.full((2, 2 * len(drawn)), LEAF, np.int32)
-    threshold, value = np.zeros((2, 2 * len(drawn)))
+    row_of, weight_of, root_starts = _bootstrap(rows, count, rng)
+    ranks, targets, padding = _ranks(inputs), np.append(labels, 0), len(row_of) - 1
+    favours = _favours(width, feature_share, rng)
+
+    size_at, node_at = np.zeros(padding, np.min_scalar_type(rows)), np.full(padding, -1)
+    size_at[root_starts], node_at[root_starts] = np.diff(root_starts, append=padding), np.arange(count)
+    feature, left_child = np.full((2, 2 * padding), LEAF, np.int32)
+    threshold, value = np.zeros((2, 2 * padding))
     gains, nodes = np.zeros(width), count
 
-    while (size := int(size_at.max())) >= 2 * min_leaf_rows:
-        starts = np.flatnonzero(size_at == size)
+    while (largest := int(size_at.max())) >= min_split_rows:
+        (starts,) = (size_at > max(int(SIMILAR_SIZE * largest), min_split_rows - 1)).nonzero()
+        sizes, each, place = size_at[starts], np.arange(len(starts)), np.arange(largest)[:, None]
         size_at[starts] = 0
-        slots = starts + np.arange(size)[:, None]
-        members = row_of[slots]
-        order, cut_gains, unit = _rate_cuts(sort_keys, members, targets[members], weight_of[slots])
-        cut_gains[: min_leaf_rows - 1] = cut_gains[size - min_leaf_rows :] = 0
-        split, on = _choose_features(cut_gains.max(axis=0), rng, feature_share)
-        column = split * width + on
-        order, cut_gains = order.reshape(size, -1).take(column, 1), cut_gains.reshape(size - 1, -1).take(column, 1)
-
-        starts, slots = starts[split], slots.take(split, 1)
-        sorted_slots = starts + order
-        row_of[slots], weight_of[slots] = row_of[sorted_slots], weight_of[sorted_slots]
-        cuts = starts + cut_gains.argmax(axis=0) + 1
-        below, above = inputs[row_of[cuts - 1], on], inputs[row_of[cuts], on]
-        midway = below / 2 + above / 2
-
-        parents, children = node_at[starts].astype(np.intp), nodes + 2 * np.arange(len(split))
+        slots = np.where(place < sizes, starts + place, padding)
+        members, weights = row_of[slots], weight_of[slots]
+
+        cut_gains, unit = _rate_cuts(ranks, members, targets[members], weights)
+        best = cut_gains.max(axis=0).reshape(-1, width)
+        on = (best * favours.take((starts * 7 + sizes) % len(favours), axis=0)).argmax(axis=1)
+        gain, cuts = best[each, on] * unit, starts + 1 + cut_gains.take(each * width + on, axis=1).argmax(axis=0)
+        in_order = ranks.take(members * width + on).argsort(axis=0, kind="stable") * len(each) + each
+        row_of[slots], weight_of[slots] = members.take(in_order), weights.take(in_order)
+
+        (split,) = (gain > 0).nonzero()
+        starts, cuts, on = starts[split], cuts[split], on[split]
+        parents, children = node_at[starts], nodes + 2 * each[: len(split)]
         feature[parents], left_child[parents] = on, children
-        threshold[parents] = np.where(midway < above, midway, below)
-        size_at[starts], size_at[cuts] = cuts - starts, starts + size - cuts
+        threshold[parents] = _between(inputs[row_of[cuts - 1], on], inputs[row_of[cuts], on])
+        size_at[starts], size_at[cuts] = cuts - starts, starts + sizes[split] - cuts
         node_at[starts], node_at[cuts] = children, children + 1
-        starts_a_leaf[cuts] = True
-        gains += np.bincount(on, cut_gains.max(axis=0) * unit[split], width)
+        gains += np.bincount(on, gain[split], width)
         nodes += 2 * len(split)
 
-    leaves = np.flatnonzero(starts_a_leaf)
-    means = np.add.reduceat(weight_of * labels[row_of], leaves) / np.add.reduceat(weight_of, leaves)
+    (leaves,) = (node_at >= 0).nonzero()
+    means = np.add.reduceat(weight_of * targets[row_of], leaves) / np.add.reduceat(weight_of, leaves)
     value[node_at[leaves]] = means.clip(labels.min(), labels.max())
-    right_child = np.where(left_child == LEAF, LEAF, left_child + 1)
-    columns = (feature, threshold, left_child, right_child, value)
+    columns = (feature, threshold, left_child, left_child + (left_child != LEAF), value)
     return Trees(np.arange(count, dtype=np.int32), *(column[:nodes] for column in columns)), gains
 
 
-def _to_ten_digits(labels: np.ndarray) -> np.ndarray:
-    """A label is a mean, whose last bits depend on the order of its sum. They must not decide a split."""
-    fraction, exponent = np.frexp(labels)
-    return np.ldexp(np.rint(np.ldexp(fraction, 32)), exponent - 32)
+def _bootstrap(rows: int, count: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct rows that each tree drew, how often, and where each tree's begin. A padding row comes last."""
+    tree_starts = rows * np.arange(count)
+    times_drawn = np.bincount((rng.integers(rows, size=(count, rows)) + tree_starts[:, None]).ravel())
+    (drawn,) = (times_drawn > 0).nonzero()
+    weights = np.minimum(times_drawn[drawn], 2**WEIGHT_BITS - 1)
+    return np.append(drawn % rows, rows), np.append(weights, 0.0), np.searchsorted(drawn, tree_starts)
+
+
+def _ranks(inputs: np.ndarray) -> np.ndarray:
+    """Each value's rank within its feature, in the top bits of an integer. The padding row ranks last."""
+    rows = len(inputs)
+    ranks = np.column_stack([np.append(np.sort(column).searchsorted(column), rows) for column in inputs.T])
+    ranks = ranks.astype(np.uint32 if rows < 2**10 else np.uint64)
+    return ranks << (8 * ranks.itemsize - rows.bit_length())
+
+
+def _favours(width: int, feature_share: float, rng: np.random.Generator) -> np.ndarray:
+    """Random factors for the features' gains, of which each node takes one row.
+
+    They break ties, and let a feature outside the node's share win only if no other can cut.
+    """
+    luck = rng.random((1021, width), np.float32)
+    return np.where(luck < feature_share, 1 + TIE_TOLERANCE * luck, 1e-12 * luck)
 
 
 def _rate_cuts(
-    sort_keys: np.ndarray, members: np.ndarray, targets: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    ranks: np.ndarray, members: np.ndarray, targets: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Sort each node's rows by each feature, and rate a cut after every row but the last.
 
-    The last three arguments are shaped (size, nodes). Returns the rows' order (size, nodes, features), the
-    squared error that each cut removes (size - 1, nodes, features), and each node's unit for that error.
-    A cut rates 0 only if it is pointless: between equal values, or in a node with one label.
+    The last three arguments are shaped (size, nodes). Returns the squared error that each cut removes, shaped
+    (size - 1, nodes * features), and each node's unit for it. Only a cut between different values rates above 0.
     """
-    size, nodes = members.shape
-    rows, width = sort_keys.shape
+    width, rank_bits = ranks.shape[1], (len(ranks) - 1).bit_length()
     total = weights.sum(axis=0)
-    offsets = targets - targets[0]
-    residuals = weights * (offsets - (weights * offsets).sum(axis=0) / total)
-    spread = np.abs(residuals).max(axis=0)
-    mixed = (spread > 0) & np.isfinite(spread)
-
-    # A key is a value's rank with the row's place in the low bits, so a plain sort gives the order too.
-    keys = sort_keys.take(members * mixed, axis=0)
-    keys |= np.arange(size, dtype=keys.dtype)[:, None, None]
+    residuals = weights * (targets - targets[0])
+    residuals -= weights * (residuals.sum(axis=0) / total)
+    spread = 1.001 * np.abs(residuals).max(axis=0)
+
+    # Below its rank, a key carries the row's scaled residual and its weight, so a plain sort moves all three.
+    low_bits = 8 * ranks.itemsize - rank_bits
+    load = np.rint(residuals * (2.0 ** (low_bits - WEIGHT_BITS - 1) / spread)) * 2**WEIGHT_BITS + weights
+    keys = ranks.take(members, axis=0).reshape(len(members), -1)
+    keys |= (load.astype(np.int64).astype(keys.dtype) & (2**low_bits - 1)).repeat(width, axis=1)
     _sort_down(keys)
-    order = keys & ((1 << rows.bit_length()) - 1)
-    keys -= order
-
-    # Residual and weight are paired as a complex number, so one gather and one running sum serve both.
-    pairs = np.empty((nodes, size), np.complex64)
-    pairs.real, pairs.imag = np.where(mixed, residuals / spread, 0).T, weights.T
-    left = pairs.take(order[:-1] + np.repeat(size * np.arange(nodes), width).reshape(nodes, width), mode="wrap")
-    _sum_down(left)
-    left_weight = left.imag.copy()
-    left_weight *= np.repeat(total.astype(np.float32), width).reshape(nodes, width) - left_weight
-    gains = np.square(left.real)
+
+    left_weight, gains = left = np.empty((2, *keys[:-1].shape), np.float32)
+    left_weight[...] = keys[:-1].view(f"i{keys.itemsize}") & (2**WEIGHT_BITS - 1)
+    gains[...] = (keys[:-1] << rank_bits).view(f"i{keys.itemsize}")
+    gains *= 2.0 ** (1 - 8 * keys.itemsize)
+    _sum_down(left.swapaxes(0, 1))
+    # With a total that is a hair too small, a cut that leaves only padding on the right rates below 0.
+    left_weight *= np.nextafter(total.astype(np.float32), 0).repeat(width) - left_weight
+    gains *= gains
     gains /= left_weight
-    gains += 1e-20
+    keys >>= low_bits
     gains *= keys[:-1] != keys[1:]
-    return order, gains, spread**2
+    return gains, total * spread**2
 
 
-def _choose_features(best: np.ndarray, rng: np.random.Generator, feature_share: float) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes that can be split and the feature for each, from the best gain per node and feature.
-
-    Each feature is offered with probability ``feature_share``; the others count only if none of those can cut.
-    """
-    luck = rng.random(best.shape, np.float32)
-    rating = best * (1 + TIE_TOLERANCE * luck)
-    if feature_share < 1:
-        rating[luck >= feature_share] *= 1e-12
-    on = rating.argmax(axis=1)
-    split = np.flatnonzero(best[np.arange(len(best)), on] > 0)
-    return split, on[split]
+def _between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    midway = below / 2 + above / 2
+    return np.where(midway < above, midway, below)
 
 
 def _sort_down(keys: np.ndarray) -> None:
     """Sort along the first axis. For many short columns, swapping whole rows beats NumPy's sort."""
-    if len(keys) > 24 or keys[0].size < 1_000:
+    if len(keys) > 16 or keys[0].size < 1_000:
         keys.sort(axis=0)
         return
     for step in range(len(keys)):
@@ -185,5 +185,5 @@ def _sum_down(terms: np.ndarray) -> None:
     if terms[0].size < 500:
         terms.cumsum(axis=0, out=terms)
         return
-    for row in range(1, len(terms)):
-        terms[row] += terms[row - 1]
+    for above, row in zip(terms, terms[1:]):
+        row += above

@@ -14,7 +14,7 @@ from stationcast.functions.expressions import name_array
 from stationcast.functions.metrics import mae
 from stationcast.operators.rows import first_per_key
 from stationcast.operators.series import is_train
-from stationcast.schemas import FEATURES, LABEL, LAGS, PREDICTION
+from stationcast.schemas import FEATURES, FEATURES_AND_LAGS, LABEL, LAGS, PREDICTION
 from stationcast.settings import SEED, TREES
 
 
@@ -22,13 +22,13 @@ class Candidate(NamedTuple):
     """One point of the search."""
 
     lags: int
-    min_leaf_rows: int
+    min_split_rows: int
     feature_share: float
 
 
 # Earlier candidates win ties, so the plain baseline comes first.
 CANDIDATES = tuple(
-    Candidate(lags, *forest) for lags, forest in itertools.product(range(len(LAGS) + 1), [(1, 1.0), (3, 0.6)])
+    Candidate(lags, *forest) for lags, forest in itertools.product(range(len(LAGS) + 1), [(2, 1.0), (8, 0.6)])
 )
 
 # The train rows are cut into this many parts, and the last few are each validated on after all before them.
@@ -41,8 +41,8 @@ SEARCH_TREES = 30
 
 def candidate_settings(trees: int = TREES, seed: int = SEED) -> ForestSettings:
     """Settings that follow the struct column ``candidate`` from forest to forest."""
-    inputs = F.slice(name_array([*FEATURES, *LAGS]), 1, len(FEATURES) + F.col("candidate.lags"))
-    return ForestSettings(trees, seed, F.col("candidate.min_leaf_rows"), F.col("candidate.feature_share"), inputs)
+    inputs = F.slice(name_array(FEATURES_AND_LAGS), 1, len(FEATURES) + F.col("candidate.lags"))
+    return ForestSettings(trees, seed, F.col("candidate.min_split_rows"), F.col("candidate.feature_share"), inputs)
 
 
 def validate_candidates(rows: DataFrame, candidates: Sequence[Candidate] = CANDIDATES, seed: int = SEED) -> DataFrame:
@@ -61,7 +61,7 @@ def validate_candidates(rows: DataFrame, candidates: Sequence[Candidate] = CANDI
     keys = ("station_id", "trial", "fold")
     blocks = fit_forests(
         folds,
-        (*FEATURES, *LAGS),
+        FEATURES_AND_LAGS,
         candidate_settings(SEARCH_TREES, seed),
         keys=keys,
         predict=F.col("position") > F.col("train_rows"),

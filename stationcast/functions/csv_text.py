@@ -21,7 +21,7 @@ _MULTI_BYTE = "|".join(
         r"\xF4[\x80-\x8F][\x80-\xBF]{2}",
     ]
 )
-_PREAMBLE = r"\A﻿?+(?:\r?\n)*+"
+_PREAMBLE = r"\A\uFEFF?+(?:\r?\n)*+"
 _FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 
@@ -41,7 +41,7 @@ def header_fields(text: Column) -> Column:
 
 def data_lines(text: Column) -> Column:
     """The lines after the header, without the empty ones."""
-    lines = F.array_remove(F.split(text, r"\A﻿|\r?\n"), "")
+    lines = F.array_remove(F.split(text, r"\A\uFEFF|\r?\n"), "")
     return F.slice(lines, 2, 2**30)
 
 

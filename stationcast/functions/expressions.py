@@ -26,3 +26,8 @@ def all_present(columns: Iterable[str]) -> Column:
 def name_array(names: Iterable[str]) -> Column:
     """A literal array of column names."""
     return F.expr(f"CAST(array({', '.join(map(repr, names))}) AS ARRAY<STRING>)")
+
+
+def number_array(columns: Iterable[str]) -> Column:
+    """The values of the named numeric columns as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})")

@@ -57,14 +57,15 @@ def json_series(body: Column, key: str, variables: Sequence[str]) -> Column:
 
 
 def _read(body: Column, schema: str, from_variant: Callable[[Column], Column]) -> Column:
-    # A parser reaches the key "whole" only if the body is exactly one value.
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"whole":true}'))
+    # Only a body that is exactly one JSON value gives an array of one element and lets the parser reach "whole".
+    wrapped = F.concat(F.lit('{"body":['), body, F.lit('],"whole":true}'))
+
+    def only_value(parsed: Column) -> Column:
+        return F.when(parsed["whole"] & (F.size(parsed["body"]) == 1), parsed["body"][0])
+
     matching = let(
-        F.from_json(wrapped, f"body {schema}, whole BOOLEAN, mismatch STRING", _STANDARD_JSON),
-        lambda parsed: F.when(parsed["whole"] & parsed["mismatch"].isNull(), parsed["body"]),
-    )
-    other = let(
-        F.try_variant_get(F.try_parse_json(wrapped), "$", "STRUCT<body: VARIANT, whole: BOOLEAN>"),
-        lambda parsed: F.when(parsed["whole"], from_variant(parsed["body"])),
+        F.from_json(wrapped, f"body ARRAY<{schema}>, whole BOOLEAN, mismatch STRING", _STANDARD_JSON),
+        lambda parsed: F.when(parsed["mismatch"].isNull(), only_value(parsed)),
     )
-    return F.coalesce(matching, other)
+    variant = F.try_variant_get(F.try_parse_json(wrapped), "$", "STRUCT<body: ARRAY<VARIANT>, whole: BOOLEAN>")
+    return F.coalesce(matching, from_variant(let(variant, only_value)))

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY = r"(?!0000)\d{4}[-/]\d\d?[-/]\d\d?"
-_CLOCK = r"[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?"
-_OFFSET_AFTER_CLOCK = r"(?<=:\d\d)(?:Z|([+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)))"
-_TIME = rf"^ *({_DAY}(?:{_CLOCK})?)(?:{_OFFSET_AFTER_CLOCK})? *\z"
-_NUMBER = r"^ *+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?) *+\z"
+_DAY = r"(?!0000)\d{4}[-/]\d\d?+[-/]\d\d?+"
+_CLOCK = r"[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?+"
+_OFFSET = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
+_TIME = rf"^ *+({_DAY}(?:{_CLOCK})?+)(?:\z|(?:(?<=:\d\d)(?:{_OFFSET}))?+ *+\z)"
+_NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
 def parse_time(text: Column) -> Column:
@@ -22,26 +22,25 @@ def parse_time(text: Column) -> Column:
     Accepts a year-first date joined by ``-`` or ``/``, optionally followed by ``HH:mm[:ss]`` and then
     ``Z`` or ``±HH:mm``.
     """
-    written = F.regexp_extract(text, _TIME, 1)
-    return F.replace(written, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")
+    return _with_hyphens(F.regexp_extract(text, _TIME, 1)).try_cast("timestamp_ntz")
 
 
 def local_day(text: Column) -> Column:
     """The day as written: ``2024-11-03T01:00+08:00`` is 3 November."""
-    return parse_time(text).cast("date")
+    return F.when(text.rlike(_TIME), _with_hyphens(text).try_cast("date"))
 
 
 def utc_naive(text: Column) -> Column:
     """The time converted to UTC by its written offset: ``2024-11-03T01:00+08:00`` is 2 November, 17:00."""
-    offset = F.nullif(F.regexp_extract(text, _TIME, 2), F.lit(""))
-    return parse_time(text) - F.coalesce(offset.cast("interval hour to minute"), F.expr("INTERVAL '0' MINUTE"))
+    offset = F.nullif(F.regexp_extract(text, r"[+-]\d\d:[0-5]\d", 0), F.lit("")).cast("interval hour to minute")
+    return parse_time(text) - F.coalesce(offset, F.expr("INTERVAL '0' MINUTE"))
 
 
 def parse_number(text: Column) -> Column:
-    """A finite decimal number with an optional sign and exponent."""
-    return finite(F.regexp_extract(text, _NUMBER, 1).try_cast("double"))
+    """A decimal number with an optional sign and exponent. One that overflows to infinity is null."""
+    number = F.when(text.rlike(_NUMBER), text.cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
-def finite(number: Column) -> Column:
-    """Null in place of the infinities that an overflowing exponent parses to."""
-    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
+def _with_hyphens(text: Column) -> Column:
+    return F.replace(text, F.lit("/"), F.lit("-"))

@@ -11,8 +11,7 @@ from stationcast.functions.dates import Day, days_after
 from stationcast.functions.display import metric_text, stamp_text
 from stationcast.functions.metrics import mae
 from stationcast.operators.rows import top_per_key
-from stationcast.operators.series import STATION
-from stationcast.schemas import PREDICTION, TRUTH
+from stationcast.schemas import PREDICTION, STATION, TRUTH
 from stationcast.settings import FORECAST_DAYS
 
 

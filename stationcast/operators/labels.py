@@ -18,8 +18,9 @@ from stationcast.operators.rows import (
     top_per_key,
     union_batches,
 )
-from stationcast.operators.series import STATION, add_calendar_lags, in_time_order
-from stationcast.schemas import CITY_STATION_DAY, FEATURES, LABEL, LAGS, STATION_DAY
+from stationcast.operators.series import add_calendar_lags, in_time_order
+from stationcast.schemas import CITY_STATION_DAY, FEATURES, LABEL, LAGS, STATION, STATION_DAY
+from stationcast.settings import STUCK_DAYS
 
 
 def known_labels(labels: DataFrame, keys: Sequence[str] = CITY_STATION_DAY) -> DataFrame:
@@ -123,6 +124,24 @@ def label_gaps(labels: DataFrame, features: DataFrame) -> DataFrame:
     ).where("days > 0")
 
 
+def stuck_spells(labels: DataFrame, min_days: int = STUCK_DAYS) -> DataFrame:
+    """The runs of labelled days on which a station reported exactly the same value. Gaps do not end a run.
+
+    A model learns nothing true from such days, and its error on them says nothing about it.
+    """
+    in_order = in_time_order(["date"])
+    changed = ~F.col(LABEL).eqNullSafe(F.lag(LABEL).over(in_order))
+    return (
+        known_labels(labels, STATION_DAY)
+        .withColumn("changed", changed)
+        .withColumn("spell", F.count_if("changed").over(in_order))
+        .groupBy("station_id", "spell", LABEL)
+        .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("days"))
+        .where(F.col("days") >= min_days)
+        .select("station_id", "first_date", "last_date", "days", LABEL)
+    )
+
+
 def band_days_by_month(labels: DataFrame) -> DataFrame:
     """Observed station-days per city, month and air-quality band, with each band's share of the month."""
     counts = (

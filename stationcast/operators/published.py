@@ -22,9 +22,9 @@ def without_copies(log: DataFrame) -> DataFrame:
 
 
 def newest_runs(log: DataFrame) -> DataFrame:
-    """The rows of each station's latest run."""
+    """The rows of each station's latest run. Each date's older rows and copies go before the first shuffle."""
     age = F.rank().over(Window.partitionBy("station_id").orderBy(F.desc("issued_on")))
-    return without_copies(log).withColumn("age", age).where("age = 1").drop("age")
+    return first_per_key(log, STATION_DAY, F.desc("issued_on")).withColumn("age", age).where("age = 1").drop("age")
 
 
 def hindcast_mae(runs: DataFrame) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.dates import station_today
-from stationcast.functions.expressions import first_that_applies
+from stationcast.functions.dates import days_after, station_today
+from stationcast.functions.expressions import first_that_applies, name_array
 from stationcast.operators.rows import join_summary
+from stationcast.schemas import DAILY_VARIABLES, HOURLY_FEEDS
 from stationcast.settings import FORECAST_DAYS, MAX_PAST_DAYS, MIN_PAST_DAYS
 from stationcast.sources.prediction_files import PATH_PREFIX, PATH_SUFFIX
 
@@ -22,7 +24,8 @@ def audit_registry(stations: DataFrame, sensor_files: DataFrame, prediction_file
     exact = prediction_files.selectExpr("path", "true AS exact")
     similar = prediction_files.selectExpr("lower(path) AS folded_path", "true AS similar").distinct()
 
-    audit = registry.join(label_files, "sensor_csv", "left").join(exact, "path", "left").join(similar, "folded_path", "left")
+    audit = registry.join(label_files, "sensor_csv", "left")
+    audit = audit.join(exact, "path", "left").join(similar, "folded_path", "left")
     for name in ("sensor_csv", "api_id", "folded_id"):
         audit = join_summary(audit, registry.groupBy(name).agg(F.count(name).alias(f"with_{name}")), [name])
     return audit.select(
@@ -48,8 +51,8 @@ def backfill_window(stations: DataFrame, readings: DataFrame, now: dt.datetime)
     spans = readings.groupBy(F.col("path").alias("sensor_csv")).agg(
         F.min(day).alias("first_label"), F.max(day).alias("last_label")
     )
-    dated = stations.withColumn("today", station_today(now, F.col("timezone"))).join(spans, "sensor_csv", "left")
-    return dated.select(
+    dated = stations.withColumn("today", station_today(now, F.col("timezone")))
+    return join_summary(dated, spans, ["sensor_csv"], "left").select(
         "station_id",
         "today",
         "first_label",
@@ -60,6 +63,40 @@ def backfill_window(stations: DataFrame, readings: DataFrame, now: dt.datetime)
     )
 
 
+def request_plan(stations: DataFrame, windows: DataFrame) -> DataFrame:
+    """The work list of whatever calls the providers: one row per station, feed and attempt, with what to ask for.
+
+    ``windows`` come from ``backfill_window``. An hourly feed's later attempts are for when the one before gave
+    no data: the second asks for no history, and the third for one variable only. Dates are station-local, and
+    null where the zone is unknown.
+    """
+    today, no_day = F.col("today"), F.lit(None).cast("date")
+    first, last = F.date_sub(today, F.col("past_days")), days_after(today, FORECAST_DAYS - 1)
+    calls = [
+        _call("daily", 1, DAILY_VARIABLES, days_after(today, -1), days_after(today, FORECAST_DAYS)),
+        _call("observation", 1, (), no_day, no_day),
+    ]
+    for feed, variables in HOURLY_FEEDS.items():
+        calls += [
+            _call(feed, 1, variables, first, last),
+            _call(feed, 2, variables, today, last),
+            _call(feed, 3, variables[:1], today, last),
+        ]
+    address = ("station_id", "api_id", "lat", "lon", "timezone")
+    planned = stations.join(windows, "station_id").select(*address, F.inline(F.array(*calls)))
+    return planned.where("feed != 'observation' OR api_id IS NOT NULL")
+
+
+def _call(feed: str, attempt: int, variables: Sequence[str], first: Column, last: Column) -> Column:
+    return F.struct(
+        F.lit(feed).alias("feed"),
+        F.lit(attempt).alias("attempt"),
+        name_array(variables).alias("variables"),
+        first.alias("start_date"),
+        last.alias("end_date"),
+    )
+
+
 def _days_to_cover(day: str) -> Column:
     """``greatest`` skips a null, so an unknown day or zone gives the minimum."""
     return F.least(F.greatest(F.datediff("today", day) + 1, F.lit(MIN_PAST_DAYS)), F.lit(MAX_PAST_DAYS))

@@ -94,8 +94,10 @@ def join_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str], how: st
     return df.withColumn("_key", packed).join(summary.withColumn("_key", packed).drop(*keys), "_key", how).drop("_key")
 
 
-def filter_stations(df: DataFrame, allowed: AllowList) -> DataFrame:
-    """Keep the rows of the allowed stations. Ids match exactly, case included."""
+def filter_stations(df: DataFrame, allowed: AllowList = None, city: str | None = None) -> DataFrame:
+    """Keep the rows of the allowed stations, optionally under one city only. Names match exactly, case included."""
+    if city is not None:
+        df = df.where(F.col("city") == city)
     if isinstance(allowed, DataFrame):
         return df if allowed.isEmpty() else df.join(allowed, "station_id", "left_semi").select(*df.columns)
     return df.where(F.col("station_id").isin(*allowed)) if allowed else df

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.dates import Day, days_after
 from stationcast.operators.rows import top_per_key
-from stationcast.schemas import LABEL, LAGS
+from stationcast.schemas import LABEL, LAGS, STATION
 from stationcast.settings import FORECAST_DAYS, HINDCAST_DAYS, SPARE_DAYS, TRAIN_FRACTION
 
-STATION = ("station_id",)
 TIME_ORDER = ("date", "city")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationcast.forests.catalog import model_facts
 from stationcast.forests.evaluation import COMPARED, rows_to_compare, side_by_side, variant_errors
 from stationcast.forests.scoring import score
-from stationcast.forests.training import ForestSettings, fit_forests, held_out_predictions
+from stationcast.forests.training import DEFAULT_FOREST, ForestSettings, fit_forests, held_out_predictions
 from stationcast.functions.expressions import name_array
 from stationcast.operators.audits import eligibility
 from stationcast.operators.rows import AllowList, filter_stations
@@ -18,7 +18,7 @@ from stationcast.operators.series import is_test, mark_last_dates, time_split
 from stationcast.operators.training_data import labelled_days, lag_training_set
 from stationcast.plans.train import save_forests
 from stationcast.runtime import materialize, together
-from stationcast.schemas import FEATURES, LAGGED, LAGS
+from stationcast.schemas import FEATURES_AND_LAGS, LAGGED, LAGS
 from stationcast.store.root import Store
 
 # The report's columns in order, each with its header in the CSV file.
@@ -43,7 +43,7 @@ def compare_with_lags(
     features: DataFrame,
     baselines: DataFrame,
     allowed: AllowList = None,
-    settings: ForestSettings = ForestSettings(),
+    settings: ForestSettings = DEFAULT_FOREST,
 ) -> DataFrame:
     """Train and save a lag model beside each usable baseline, and return both models' errors per station.
 
@@ -60,7 +60,7 @@ def compare_with_lags(
 
     lag_rows = mark_last_dates(lag_training_set(days))
     settings = dataclasses.replace(settings, inputs=F.concat("baseline_features", name_array(LAGS)))
-    fitted = fit_forests(lag_rows, (*FEATURES, *LAGS), settings, predict=is_test() | F.col("recent"))
+    fitted = fit_forests(lag_rows, FEATURES_AND_LAGS, settings, predict=is_test() | F.col("recent"))
     blocks, baseline_errors, _ = together(
         store.spark,
         lambda: save_forests(store, fitted, LAGGED),

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from stationcast.forests.training import ForestSettings
+from stationcast.forests.training import DEFAULT_FOREST, ForestSettings
 from stationcast.plans.backfill import backfill
 from stationcast.plans.publish import publish_forecasts, refresh_dashboard
 from stationcast.plans.train import train_baselines
@@ -33,13 +33,13 @@ def run_service(
     hourly_payloads: DataFrame,
     today: dt.date,
     updated_at: dt.datetime,
-    settings: ForestSettings = ForestSettings(),
+    settings: ForestSettings = DEFAULT_FOREST,
 ) -> ServiceRun:
     """Run all four stages. Each reads what the one before it wrote to the store, and nothing else of it."""
     backfilled = backfill(store, stations, sensor_files, hourly_payloads)
     trained = train_baselines(store, store.table(LABELS_V2).read(), store.table(FEATURES_V2).read(), settings=settings)
     predictions = forecast_from_store(store, stations, today)
-    cards = refresh_dashboard(store, stations, store.predictions.files(), today, updated_at)
+    cards = refresh_dashboard(store, stations, store.predictions.files(stations), today, updated_at)
     return ServiceRun(backfilled, trained, predictions, cards)
 
 

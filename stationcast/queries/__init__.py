@@ -1,5 +1,6 @@
 """Every job and report as a function of ``(spark, data_dir)``, where ``data_dir`` is a folder of input tables.
 
-Queries that write do so to a new store in the session's scratch space, and never to ``data_dir``. Beside
-each module, a ``*_sql`` module states its results again as DuckDB SQL, which the tests compare with.
+A query that writes does so to its optional ``store``, or else to a new one in the session's scratch space, and
+never to ``data_dir``. Beside each module, a ``*_sql`` module states its results again as DuckDB SQL, which the
+tests compare with.
 """

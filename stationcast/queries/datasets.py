@@ -6,29 +6,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.forests.catalog import model_facts, of_variant
+from stationcast.forests.catalog import model_facts
 from stationcast.functions.expressions import all_present
 from stationcast.operators import audits, labels, training_data
 from stationcast.operators.rows import numeric_features
 from stationcast.operators.series import time_split
+from stationcast.queries.shared import saved_baselines, stations_with_sensor, stored_days, stored_tables
 from stationcast.queries.snapshot import TODAY
-from stationcast.schemas import BASELINE, CITY_STATION_DAY, FEATURES, LABEL, LAGS, STATION_DAY
+from stationcast.schemas import CITY_STATION_DAY, FEATURES, LABEL, LAGS, STATION_DAY
 from stationcast.sources import daily
 from stationcast.sources.inputs import Inputs
 from stationcast.store.definitions import TRAINING_VIEW
 from stationcast.store.root import Store
 
 
-def stored_days(inputs: Inputs) -> DataFrame:
-    """The days of the stored tables that have a label and complete features."""
-    return training_data.labelled_days(inputs["stored_labels"], inputs["stored_features"])
-
-
-def stations_with_sensor(inputs: Inputs) -> DataFrame:
-    """The allow-list of the feature view: the registered stations that name a sensor file."""
-    return inputs["stations"].dropna(subset=["sensor_csv"]).select("station_id")
-
-
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels joined to features, without incomplete rows and repeats, each station split 80/20 by time."""
     rows = time_split(stored_days(Inputs(spark, data_dir)))
@@ -46,10 +37,10 @@ def calendar_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.calendar_lags(Inputs(spark, data_dir)["stored_labels"]).withColumn("lag_complete", all_present(LAGS))
 
 
-def feature_view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_view_rows(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Save the feature view, and produce its rows for the stations that have a sensor file."""
-    inputs = Inputs(spark, data_dir)
-    rows = Store.scratch(spark).view(TRAINING_VIEW).rows(inputs, stations_with_sensor(inputs))
+    inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
+    rows = store.view(TRAINING_VIEW).rows(stored_tables(inputs), stations_with_sensor(inputs))
     marked = rows.withColumn("complete", all_present([LABEL, *FEATURES]))
     return marked.selectExpr("label_row_id", "feature_row_id", *CITY_STATION_DAY, "complete", LABEL, *FEATURES)
 
@@ -78,7 +69,7 @@ def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each registered station can be trained and compared, and if not, why."""
     inputs = Inputs(spark, data_dir)
-    baselines = model_facts(of_variant(inputs["saved_models"], BASELINE))
+    baselines = model_facts(saved_baselines(inputs))
     return audits.eligibility(inputs["stations"], stored_days(inputs), baselines)
 
 
@@ -99,6 +90,11 @@ def label_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.label_gaps(inputs["stored_labels"], inputs["stored_features"])
 
 
+def stuck_sensor_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days on which a station's label never changed, which mark a stuck sensor."""
+    return labels.stuck_spells(Inputs(spark, data_dir)["stored_labels"])
+
+
 def label_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each station's PM2.5 follows the three days before, which is why lags can help."""
     return labels.autocorrelation(Inputs(spark, data_dir)["stored_labels"])

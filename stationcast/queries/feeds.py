@@ -49,11 +49,11 @@ def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.weather_revisions(materialize(_forecast_issues(payloads)))
 
 
-def observation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def observation_rows(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Every spot observation under its station's id, or the reason it was rejected. Rejects go to a report."""
-    inputs = Inputs(spark, data_dir)
+    inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
     rows = materialize(daily.observation_rows(daily.parse_observations(inputs["daily_payloads"]), inputs["stations"]))
-    Store.scratch(spark).report("rejected_observations").write(rows.where("outcome != 'ok'"))
+    store.report("rejected_observations").write(rows.where("outcome != 'ok'"))
     return rows
 
 

@@ -10,18 +10,18 @@ from stationcast.forests import catalog, evaluation, forecasting, recursive, sco
 from stationcast.operators.rows import numeric_features
 from stationcast.operators.series import in_truth_window
 from stationcast.plans.publish import publish_forecasts
-from stationcast.queries.datasets import stored_days
+from stationcast.queries.shared import saved_baselines, saved_lag_models, stored_days
 from stationcast.queries.snapshot import TODAY
-from stationcast.schemas import BASELINE, LAGGED, PREDICTION, STATION_DAY
+from stationcast.schemas import PREDICTION, STATION_DAY
 from stationcast.sources.inputs import Inputs
 from stationcast.store.root import Store
 
 
-def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_catalog(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Save all models into a model table, load them back and describe each forest."""
-    table = Store.scratch(spark).models
-    table.save(Inputs(spark, data_dir)["saved_models"])
-    return catalog.describe_models(table.load())
+    inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
+    store.models.save(inputs["saved_models"])
+    return catalog.describe_models(store.models.load())
 
 
 def model_feature_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,36 +30,47 @@ def model_feature_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.align_features(inputs["saved_models"], numeric_features(inputs["stored_features"]))
 
 
-def forecast_stations(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
+def forecast_stations(
+    spark: SparkSession, data_dir: str, today: dt.date = TODAY, store: Store | None = None
+) -> DataFrame:
     """Score the last 14 and the coming days of every station, attach known labels and publish the files."""
-    inputs = Inputs(spark, data_dir)
+    inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
     tables = inputs["stations"], inputs["stored_features"], inputs["stored_labels"]
-    return publish_forecasts(Store.scratch(spark), *tables, _baselines(inputs), today)
+    return publish_forecasts(store, *tables, saved_baselines(inputs), today)
+
+
+def forecast_run_report(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
+    """Per registered station, what a forecast run would give it: its hindcast error, or why it gets no full week."""
+    inputs = Inputs(spark, data_dir)
+    stations, baselines = inputs["stations"], saved_baselines(inputs)
+    predictions = forecasting.forecast(stations, inputs["stored_features"], inputs["stored_labels"], baselines, today)
+    return forecasting.forecast_report(stations, predictions, baselines, today)
 
 
 def forecast_spread(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
     """Each station's seven-day forecast with a range, from the disagreement among its trees."""
     inputs = Inputs(spark, data_dir)
-    return forecasting.forecast_spread(inputs["stored_features"], _baselines(inputs), today)
+    return forecasting.forecast_spread(inputs["stored_features"], saved_baselines(inputs), today)
 
 
 def recursive_lag_forecast(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
     """Seven days from each station's lag model, every prediction feeding the next day's lags."""
     inputs = Inputs(spark, data_dir)
-    return recursive.recursive_forecast(inputs["stored_features"], inputs["stored_labels"], _lag_models(inputs), today)
+    features, labels = inputs["stored_features"], inputs["stored_labels"]
+    return recursive.recursive_forecast(features, labels, saved_lag_models(inputs), today)
 
 
 def score_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored feature row scored by its station's baseline, or the reason it cannot be."""
     inputs = Inputs(spark, data_dir)
-    scored = scoring.score_history(inputs["stored_features"], _baselines(inputs))
+    scored = scoring.score_history(inputs["stored_features"], saved_baselines(inputs))
     return scored.select("row_id", *STATION_DAY, "status", PREDICTION)
 
 
 def hindcast_leakage(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
     """Each station's hindcast error, apart for days its model was trained on and days it never saw."""
     inputs = Inputs(spark, data_dir)
-    past, baselines = inputs["stored_features"].where(in_truth_window(today)), _baselines(inputs)
+    past, baselines = inputs["stored_features"].where(in_truth_window(today)), saved_baselines(inputs)
     hindcast = forecasting.forecast(inputs["stations"], past, inputs["stored_labels"], baselines, today)
     return forecasting.hindcast_leakage(hindcast, baselines)
 
@@ -67,30 +78,22 @@ def hindcast_leakage(spark: SparkSession, data_dir: str, today: dt.date = TODAY)
 def saved_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each baseline's holdout error against two free rivals: the provider's estimate and the previous label."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.holdout_against_rivals(stored_days(inputs), _baselines(inputs))
+    return evaluation.holdout_against_rivals(stored_days(inputs), saved_baselines(inputs))
 
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's baseline and lag model, compared on exactly the same rows."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.compare_saved(stored_days(inputs), _baselines(inputs), _lag_models(inputs))
+    return evaluation.compare_saved(stored_days(inputs), saved_baselines(inputs), saved_lag_models(inputs))
 
 
 def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each baseline's holdout error changes as trees are added, to judge how many are needed."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.size_curve(stored_days(inputs), _baselines(inputs))
+    return evaluation.size_curve(stored_days(inputs), saved_baselines(inputs))
 
 
 def recursive_lag_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a lag model's error grows over seven steps when it runs on its own predictions."""
     inputs = Inputs(spark, data_dir)
-    return recursive.recursive_backtest(stored_days(inputs), _lag_models(inputs))
-
-
-def _baselines(inputs: Inputs) -> DataFrame:
-    return catalog.of_variant(inputs["saved_models"], BASELINE)
-
-
-def _lag_models(inputs: Inputs) -> DataFrame:
-    return catalog.of_variant(inputs["saved_models"], LAGGED)
+    return recursive.recursive_backtest(stored_days(inputs), saved_lag_models(inputs))

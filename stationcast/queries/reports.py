@@ -15,25 +15,28 @@ from stationcast.sources.prediction_files import invalid_files, read_predictions
 from stationcast.store.root import Store
 
 
-def station_dashboard(spark: SparkSession, data_dir: str, today: dt.date = TODAY, now: dt.datetime = NOW) -> DataFrame:
+def station_dashboard(
+    spark: SparkSession, data_dir: str, today: dt.date = TODAY, now: dt.datetime = NOW, store: Store | None = None
+) -> DataFrame:
     """One card per registered station from its prediction file: hindcast error, week's mean and tomorrow's value."""
-    inputs = Inputs(spark, data_dir)
+    inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
     files = station_files(inputs["prediction_files"])
-    return refresh_dashboard(Store.scratch(spark), inputs["stations"], files, today, now)
+    return refresh_dashboard(store, inputs["stations"], files, today, now)
 
 
-def read_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_prediction_files(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """All published prediction files as one typed table, each read by its own header. Invalid ones go to a report."""
-    files = station_files(Inputs(spark, data_dir)["prediction_files"])
-    Store.scratch(spark).report("invalid_prediction_files").write(invalid_files(files))
+    inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
+    files = station_files(inputs["prediction_files"])
+    store.report("invalid_prediction_files").write(invalid_files(files))
     return read_predictions(files).select(*STATION_DAY, PREDICTION, TRUTH)
 
 
-def export_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_prediction_files(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Publish each station's newest run as a CSV file of its own, and return the files as read back."""
-    files = Store.scratch(spark).predictions
-    files.write(published.newest_runs(Inputs(spark, data_dir)["prediction_log"]))
-    return files.read().select(*STATION_DAY, "line_no", PREDICTION, TRUTH, "city")
+    inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
+    store.predictions.write(published.newest_runs(inputs["prediction_log"]))
+    return store.predictions.read().select(*STATION_DAY, "line_no", PREDICTION, TRUTH, "city")
 
 
 def hindcast_mae(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,16 +26,21 @@ def backfill_window(spark: SparkSession, data_dir: str, now: dt.datetime = NOW)
     return registry.backfill_window(inputs["stations"], sensor_files.file_readings(inputs["sensor_files"]), now)
 
 
+def request_plan(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -> DataFrame:
+    """The provider calls that the next run must make for each station, with their variables, dates and fallbacks."""
+    return registry.request_plan(Inputs(spark, data_dir)["stations"], backfill_window(spark, data_dir, now))
+
+
 def sensor_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time and PM2.5 columns found in each sensor file, and how many of its lines can be used."""
     return sensor_files.file_layouts(Inputs(spark, data_dir)["sensor_files"])
 
 
-def sensor_file_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_file_readings(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The good lines of all stations' sensor files as one typed table. Unusable files go to a report."""
-    inputs = Inputs(spark, data_dir)
+    inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
     files = inputs["sensor_files"]
-    Store.scratch(spark).report("unusable_sensor_files").write(sensor_files.unusable_files(files))
+    store.report("unusable_sensor_files").write(sensor_files.unusable_files(files))
     return sensor_files.for_stations(sensor_files.file_readings(files), inputs["stations"])
 
 

@@ -7,10 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.forests.catalog import of_variant
 from stationcast.functions.dates import utc_day
+from stationcast.queries.shared import saved_baselines
 from stationcast.queries.snapshot import TODAY
-from stationcast.schemas import BASELINE
 from stationcast.sources.inputs import Inputs
 from stationcast.store.definitions import LABELS_V1, WEATHER_V1
 from stationcast.store.root import Store
@@ -35,7 +34,8 @@ def stream_observations(spark: SparkSession, data_dir: str, store: Store | None
 def stream_feed_health(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Failures of all four provider feeds per hour, counted as responses land."""
     inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
-    feeds.stream_feed_health(store, inputs.stream("hourly_payloads"), inputs.stream("daily_payloads")).awaitTermination()
+    hourly, daily = inputs.stream("hourly_payloads"), inputs.stream("daily_payloads")
+    feeds.stream_feed_health(store, hourly, daily).awaitTermination()
     return store.table(feeds.FEED_HEALTH).read()
 
 
@@ -65,8 +65,7 @@ def stream_latest_lags(
 def stream_scoring(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Predictions and bands from the saved baselines, for feature rows as they arrive."""
     inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
-    baselines = of_variant(inputs["saved_models"], BASELINE)
-    predictions.stream_scores(store, inputs.stream("stored_features"), baselines).awaitTermination()
+    predictions.stream_scores(store, inputs.stream("stored_features"), saved_baselines(inputs)).awaitTermination()
     return store.table(predictions.LIVE_PREDICTIONS).read()
 
 

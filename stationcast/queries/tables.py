@@ -16,66 +16,66 @@ from stationcast.store.definitions import FEATURES_V2, LABELS_V1, LABELS_V2, WEA
 from stationcast.store.root import Store
 
 
-def backfill_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_feature_store(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Run the whole backfill, and report per station how many feature and label days it wrote, or why none."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    backfill.import_tables(store, inputs["stored_features"], inputs["stored_labels"])
+    inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
+    backfill.seed_tables(store, inputs["stored_features"], inputs["stored_labels"])
     return backfill.backfill(store, inputs["stations"], inputs["sensor_files"], inputs["hourly_payloads"])
 
 
-def backfill_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_daily_features(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The feature table after the days of the landed hourly responses are upserted into it."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    backfill.import_table(store, FEATURES_V2, snap_to_zero(inputs["stored_features"], *FEATURES))
+    inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
+    backfill.seed_table(store, FEATURES_V2, snap_to_zero(inputs["stored_features"], *FEATURES))
     backfill.backfill_features(store, inputs["stations"], inputs["hourly_payloads"])
     return store.table(FEATURES_V2).read()
 
 
-def backfill_daily_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_daily_labels(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The label table after the sensor files' daily means are upserted into it, with each row's change."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    backfill.import_table(store, LABELS_V2, inputs["stored_labels"])
+    inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
+    backfill.seed_table(store, LABELS_V2, inputs["stored_labels"])
     return backfill.backfill_labels(store, inputs["stations"], inputs["sensor_files"]).changes.drop("old")
 
 
-def upsert_daily_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_daily_labels(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The label table after the raw sensor lines' daily means are upserted into it, beside the values before."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    backfill.import_table(store, LABELS_V2, inputs["stored_labels"])
+    inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
+    backfill.seed_table(store, LABELS_V2, inputs["stored_labels"])
     changes = backfill.upsert_sensor_lines(store, inputs["stations"], inputs["sensor_readings"])
     return changes.select(*CITY_STATION_DAY, LABEL, F.col("old")[LABEL].alias("old_pm2_5"), "change")
 
 
-def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_ingest(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Run the daily job, and show the two version 1 tables that it builds side by side."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
     daily.ingest(store, inputs["stations"], inputs["daily_payloads"])
     return daily.version_1_days(store)
 
 
-def promote_spot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def promote_spot_labels(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The labels with their missing days filled by spot observations, so that daily data reaches the models."""
-    inputs = Inputs(spark, data_dir)
+    inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
     spots = latest_observations(parse_observations(inputs["daily_payloads"]), inputs["stations"])
-    return daily.promote_spot_labels(Store.scratch(spark), inputs["stations"], inputs["stored_labels"], spots)
+    return daily.promote_spot_labels(store, inputs["stations"], inputs["stored_labels"], spots)
 
 
-def feature_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_table_versions(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Create and load both versions of the feature and the label table, and describe each as read back."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
     together(
         spark,
-        lambda: backfill.import_tables(store, inputs["stored_features"], inputs["stored_labels"]),
+        lambda: backfill.seed_tables(store, inputs["stored_features"], inputs["stored_labels"]),
         lambda: daily.ingest(store, inputs["stations"], inputs["daily_payloads"]),
     )
     specs = (WEATHER_V1, FEATURES_V2, LABELS_V1, LABELS_V2)
     return union_batches(*(store.get_table(spec.name, spec.version).describe() for spec in specs))
 
 
-def compact_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_stored_tables(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Write both stored tables with one row per key, and list the keys that were repeated or in conflict."""
-    inputs = Inputs(spark, data_dir)
-    backfill.import_tables(Store.scratch(spark), inputs["stored_features"], inputs["stored_labels"])
+    inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
+    backfill.seed_tables(store, inputs["stored_features"], inputs["stored_labels"])
     values = {"stored_features": FEATURES, "stored_labels": (LABEL,)}
     return union_batches(
         *(repeated_keys(inputs[name], values[name]).select(F.lit(name).alias("table_name"), "*") for name in values)

@@ -89,9 +89,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors while several writes use it. It leaves no files, so it suits micro-batches."""
+    """Compute ``df`` once and keep it on the executors for a while. It leaves no files, so it suits micro-batches."""
     df.persist()
     try:
+        df.write.format("noop").mode("append").save()
         yield df
     finally:
         df.unpersist()

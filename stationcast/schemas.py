@@ -4,8 +4,10 @@ LABEL = "pm2_5"
 PREDICTION = "pm2_5_pred"
 TRUTH = "pm2_5_true"
 
+STATION = ("station_id",)
 STATION_DAY = ("station_id", "date")
 CITY_STATION_DAY = ("city", "station_id", "date")
+MODEL_KEY = ("station_id", "variant")
 
 # The variables of the provider's two hourly feeds and of its daily feed, as the responses name them.
 AIR_VARIABLES = ("pm2_5", "pm10", "ozone", "nitrogen_dioxide", "carbon_monoxide", "sulphur_dioxide", "us_aqi")
@@ -44,6 +46,7 @@ FEATURES = (
     "visibility_mean",
 )
 LAGS = ("pm2_5_lag1", "pm2_5_lag2", "pm2_5_lag3")
+FEATURES_AND_LAGS = FEATURES + LAGS
 
 # Model variants: the 16 features alone, with the three lags, and with searched settings.
 BASELINE = "rf"

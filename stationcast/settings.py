@@ -18,5 +18,9 @@ MIN_TRAIN_ROWS = 10
 MIN_COMPARE_ROWS = 12
 MIN_LAG_ROWS = 12
 
+# A sensor counts as stuck once so many labelled days in a row have exactly the same mean.
+STUCK_DAYS = 3
+
+# The size of a forest, and the seed of its draws.
 TREES = 400
 SEED = 42

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationcast.folders import Folder
 from stationcast.functions import csv_text
 from stationcast.functions.expressions import let
 from stationcast.operators.rows import with_columns_once
-from stationcast.store.folders import Folder, listing_in_bulk
 
 LINES_PER_BLOCK = 2_000
 
@@ -20,15 +20,14 @@ def read_file_folder(spark: SparkSession, folder: str, name_pattern: str = "*.cs
 
     Files that cannot be read or hold no bytes are left out, so their stations count them as missing.
     """
-    with listing_in_bulk(spark):
-        files = spark.read.load(
-            folder,
-            format="binaryFile",
-            pathGlobFilter=name_pattern,
-            recursiveFileLookup=True,
-            ignoreCorruptFiles=True,
-            ignoreMissingFiles=True,
-        )
+    files = spark.read.load(
+        folder,
+        format="binaryFile",
+        pathGlobFilter=name_pattern,
+        recursiveFileLookup=True,
+        ignoreCorruptFiles=True,
+        ignoreMissingFiles=True,
+    )
     prefix = Folder(spark, folder).qualified_path() + "/"
     return files.select(F.substr("path", F.lit(len(prefix) + 1)).alias("path"), "content")
 

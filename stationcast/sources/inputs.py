@@ -2,43 +2,76 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import itertools
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationcast.folders import Folder
 from stationcast.operators.rows import nan_to_null
 from stationcast.schemas import INPUT_SCHEMAS
+from stationcast.sources.csv_files import read_file_folder
+
+# The formats that a table may have, in the order they are looked for, each with its reader's options.
+_FORMATS = {
+    "parquet": {},
+    "json": {},
+    "csv": {"header": True, "enforceSchema": False, "escape": '"'},
+}
+
+# Tables that hold one file per row. They may also be given as a folder of the files themselves.
+_FILE_TABLES = ("sensor_files", "prediction_files")
 
 # Tables of raw text, which costs far more to parse than to read, each with the id of its rows.
-_RAW_TEXT_IDS = {"sensor_readings": "reading_id", "hourly_payloads": "payload_id", "daily_payloads": "payload_id"}
+_RAW_TEXT_IDS = {
+    "sensor_files": "path",
+    "sensor_readings": "reading_id",
+    "hourly_payloads": "payload_id",
+    "daily_payloads": "payload_id",
+}
+
+# Spark gives a reading task at least this many bytes.
+_SMALLEST_SPLIT = 4 * 2**20
 
 
-@dataclass(frozen=True)
 class Inputs:
-    """Parquet tables in one folder, each a file or a directory named ``<table>.parquet``.
+    """Tables in one folder, each a file or a directory named ``<table>.parquet``, ``.json`` or ``.csv``.
 
     All are read with their declared schema, and NaN is made null.
     """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = Folder(spark, folder)
 
     def __getitem__(self, name: str) -> DataFrame:
         """Read a whole table."""
-        table = self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-        if name in _RAW_TEXT_IDS:
-            table = self._on_all_cores(table, _RAW_TEXT_IDS[name])
-        return nan_to_null(table)
+        if name in _FILE_TABLES and (self._folder / name).exists():
+            return read_file_folder(self._spark, (self._folder / name).path)
+        source, form = self._find(name)
+        table = self._spark.read.load(source.path, form, INPUT_SCHEMAS[name], **_FORMATS[form])
+        return self._prepared(table, name, source)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table's files as they arrive."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        source, form = self._find(name)
+        options = {**_FORMATS[form], **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})}
         # The file source takes a plain path for a directory; as a pattern it matches a single file too.
-        return nan_to_null(reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
+        pattern = f"{self._folder.path}/{{{name}.{form}}}"
+        return self._prepared(self._spark.readStream.load(pattern, form, INPUT_SCHEMAS[name], **options), name, source)
+
+    def _find(self, name: str) -> tuple[Folder, str]:
+        for form in _FORMATS:
+            source = self._folder / f"{name}.{form}"
+            if source.exists():
+                return source, form
+        raise FileNotFoundError(f"{self._folder.path} has no table {name} in any of the formats {list(_FORMATS)}.")
 
-    def _on_all_cores(self, table: DataFrame, row_id: str) -> DataFrame:
-        """Spread a table that Spark would read in too few tasks. Large tables are left as they are."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return table.repartition(cores, row_id) if 2 * table.rdd.getNumPartitions() <= cores else table
+    def _prepared(self, table: DataFrame, name: str, source: Folder) -> DataFrame:
+        """Spread raw text that Spark would read with half the cores or fewer. Large tables stay as they are."""
+        if name not in _RAW_TEXT_IDS:
+            return nan_to_null(table)
+        cores = self._spark.sparkContext.defaultParallelism
+        sizes = itertools.islice(source.entry_sizes(), cores)
+        tasks = sum(cores if size is None else math.ceil(size / _SMALLEST_SPLIT) for size in sizes)
+        return table.repartition(cores, _RAW_TEXT_IDS[name]) if 0 < 2 * tasks <= cores else table

@@ -4,32 +4,27 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.expressions import first_that_applies
 from stationcast.functions.parsing import local_day, parse_number
 from stationcast.operators.rows import with_columns_once
 from stationcast.schemas import PREDICTION, TRUTH
-from stationcast.sources.csv_files import read_file_folder, read_lines, with_header
+from stationcast.sources.csv_files import read_lines, with_header
 
 # A station's file is at <PATH_PREFIX><station_id><PATH_SUFFIX>.
 PATH_PREFIX = "outputs/"
 PATH_SUFFIX = "_predictions.csv"
 
 
-def station_files(files: DataFrame, prefix: str = PATH_PREFIX) -> DataFrame:
+def station_files(files: DataFrame) -> DataFrame:
     """The files whose ``path`` is that of a prediction file: the ``station_id`` it spells, and ``content``."""
-    pattern = rf"(?s)\A{re.escape(prefix)}(.*){re.escape(PATH_SUFFIX)}\z"
+    pattern = rf"(?s)\A{re.escape(PATH_PREFIX)}(.*){re.escape(PATH_SUFFIX)}\z"
     named = files.where(F.col("path").rlike(pattern))
     return named.select(F.regexp_extract("path", pattern, 1).alias("station_id"), "content")
 
 
-def find_station_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``station_files`` for a folder that holds the CSV files themselves."""
-    return station_files(read_file_folder(spark, folder, f"*{PATH_SUFFIX}"), prefix="")
-
-
 def invalid_files(files: DataFrame) -> DataFrame:
     """The station files that can give no rows: ``station_id``, ``status`` and the ``header`` they do have."""
     return _with_status(files).where("status != 'ok'").select("station_id", "status", "header")

@@ -76,8 +76,8 @@ TRAINING_VIEW = FeatureView(
     name="labelled_features",
     version=1,
     description="Each daily PM2.5 label beside the features of the same station and day.",
-    label_table="stored_labels",
-    feature_table="stored_features",
+    label_table=LABELS_V2.name,
+    feature_table=FEATURES_V2.name,
     on=CITY_STATION_DAY,
     labels=(LABEL,),
 )

@@ -6,41 +6,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationcast.schemas import FITTED_BLOCK
-from stationcast.store.folders import Commits, Folder
-from stationcast.store.tables import COMPACT_AT
+from stationcast.folders import Folder
+from stationcast.schemas import FITTED_BLOCK, MODEL_KEY
+from stationcast.store.commits import COMPACT_AT, Commits
 
-MODEL_KEY = ("station_id", "variant")
 MODEL_SCHEMA = f"station_id STRING, variant STRING, uses_lag BOOLEAN, {FITTED_BLOCK}"
 
-# A row can be megabytes and Spark reads a row group at a time, so groups are kept small.
-_WRITE_OPTIONS = {"parquet.block.size": str(16 * 2**20), "parquet.page.size.row.check.min": "1"}
+# What a column holds where a model comes without it. The other columns stay null.
+_DEFAULTS = {"features": "array()", "uses_lag": "false", "first_tree": "0", "trees": "size(forest.roots)"}
+
+# A row can be megabytes and Spark reads a row group at a time, so groups are kept small. Child indexes
+# hardly repeat, so they take the delta encoding of Parquet's second page format and no dictionary.
+_WRITE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": str(8 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#forest.left_child.list.element": "false",
+    "parquet.enable.dictionary#forest.right_child.list.element": "false",
+}
 
 
 class ModelTable:
     """Saving a model replaces all blocks of the station's previous one of that variant, and no other."""
 
     def __init__(self, folder: Folder):
-        self._spark = folder.spark
         self._commits = Commits(folder)
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been saved yet."""
+        return not self._live_commits()
+
     def save(self, models: DataFrame) -> DataFrame:
         """Save models, all or none, and return them as written.
 
-        They may be ``fit_forests`` blocks or whole forests from elsewhere; columns they lack are null.
+        They may be ``fit_forests`` blocks, or whole forests from elsewhere with one row each.
         """
         live = self._live_commits()
         if len(live) >= COMPACT_AT:
             live = [self._write(self.load(), after=[])]
-        return self._scan([self._write(models, after=live)]).drop("commit")
+        return self._commits.scan([self._write(models, after=live)], MODEL_SCHEMA).drop("commit")
 
     def load(self, variant: str | None = None) -> DataFrame:
         """The current models, of one variant or of all."""
         live = self._live_commits()
-        models = self._scan(live)
+        models = self._commits.scan(live, MODEL_SCHEMA)
         if len(live) > 1:
-            # Only the keys of the later commits are joined, so no forest is sorted or compared.
-            later = self._scan(live[1:]).select(*MODEL_KEY, "commit")
+            # Only the keys of the later commits are joined, so no two forests are compared.
+            later = self._commits.scan(live[1:], MODEL_SCHEMA).where("first_tree = 0").select(*MODEL_KEY, "commit")
             replaced = [*(models[key] == later[key] for key in MODEL_KEY), models["commit"] < later["commit"]]
             models = models.join(later, replaced, "left_anti")
         return (models if variant is None else models.where(F.col("variant") == variant)).drop("commit")
@@ -48,18 +61,12 @@ class ModelTable:
     def _live_commits(self) -> list[int]:
         return self._commits.latest().get("live", [])
 
-    def _scan(self, commits: list[int]) -> DataFrame:
-        reader = self._spark.read.schema(f"{MODEL_SCHEMA}, commit INT")
-        if commits:
-            reader = reader.option("basePath", self._commits.folder.path)
-        return reader.parquet(*(self._commits[number].path for number in commits))
-
     def _write(self, models: DataFrame, after: list[int]) -> int:
+        columns = []
+        for field in StructType.fromDDL(MODEL_SCHEMA):
+            given = field.name if field.name in models.columns else f"CAST(NULL AS {field.dataType.simpleString()})"
+            columns.append(f"coalesce({given}, {_DEFAULTS.get(field.name, 'NULL')}) AS {field.name}")
         number = self._commits.next_number()
-        defaults = {"features": F.array(), "uses_lag": F.lit(False), "first_tree": F.lit(0)}
-        defaults["trees"] = F.size("forest.roots")
-        complete = models.to(StructType.fromDDL(MODEL_SCHEMA))
-        complete = complete.withColumns({name: F.coalesce(name, default) for name, default in defaults.items()})
-        complete.write.options(**_WRITE_OPTIONS).parquet(self._commits[number].path)
+        models.selectExpr(*columns).write.options(**_WRITE_OPTIONS).parquet(self._commits[number].path)
         self._commits.finish(number, live=[*after, number])
         return number

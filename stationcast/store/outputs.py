@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from stationcast.folders import Folder
 from stationcast.operators.rows import nan_to_null
-from stationcast.runtime import heavy_tasks
 from stationcast.sources.csv_files import read_file_folder
-from stationcast.sources.prediction_files import PATH_SUFFIX, station_files
-from stationcast.store.folders import Commits, Folder, listing_in_bulk
+from stationcast.sources.prediction_files import PATH_SUFFIX
+from stationcast.store.commits import Commits
+
+# The columns of a prediction file, in file order, with their types.
+PREDICTION_FILE = {
+    "date": "DATE",
+    "pm2_5_pred": "DOUBLE",
+    "pm2_5_true": "DOUBLE",
+    "city": "STRING",
+    "station_id": "STRING",
+}
 
-# The columns of a prediction file, in file order.
-PREDICTION_FILE = "date DATE, pm2_5_pred DOUBLE, pm2_5_true DOUBLE, city STRING, station_id STRING"
+# File systems allow 255 bytes for a name. A longer id than this is shortened, and a hash keeps it apart.
+LONGEST_ID_IN_NAME = 160
 
-_STANDARD_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_STANDARD_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 class _Output:
@@ -25,14 +39,17 @@ class _Output:
         self._commits = Commits(folder)
 
     def path(self) -> str:
-        """The folder of the current edition."""
-        return self._commits[self._manifest()["commit"]].path
-
-    def _manifest(self) -> dict:
+        """The folder of the current edition, or ``FileNotFoundError``."""
         manifest = self._commits.latest()
         if not manifest:
             raise FileNotFoundError(f"Nothing has been written to {self._commits.folder.path} yet.")
-        return manifest
+        return self._commits[manifest["commit"]].path
+
+    @contextmanager
+    def _new_edition(self) -> Iterator[Folder]:
+        number = self._commits.next_number()
+        yield self._commits[number]
+        self._commits.finish(number)
 
 
 class Report(_Output):
@@ -40,10 +57,9 @@ class Report(_Output):
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the report, and return it as written."""
-        number = self._commits.next_number()
-        rows.write.parquet(self._commits[number].path)
-        self._commits.finish(number)
-        return self._spark.read.schema(rows.schema).parquet(self._commits[number].path)
+        with self._new_edition() as edition:
+            rows.write.parquet(edition.path)
+        return self._spark.read.schema(rows.schema).parquet(edition.path)
 
     def read(self) -> DataFrame:
         """The current report."""
@@ -55,45 +71,69 @@ class CsvReport(_Output):
 
     def write(self, rows: DataFrame, order: str) -> None:
         """Replace the file, unless there are no rows: then nothing is written."""
-        if rows.isEmpty():
-            return
-        number = self._commits.next_number()
-        rows.repartition(1).sortWithinPartitions(order).write.csv(self._commits[number].path, **_STANDARD_CSV)
-        self._commits.finish(number)
+        if not rows.isEmpty():
+            with self._new_edition() as edition:
+                rows.repartition(1).sortWithinPartitions(order).write.csv(edition.path, header=True, **_STANDARD_CSV)
 
 
 class PredictionFiles(_Output):
-    """One CSV file per station, alone in the folder ``file=<station_id>_predictions.csv``.
+    """One CSV file per station, named ``<station_id>_predictions.csv``.
 
     Characters that are unsafe in a file name are percent-encoded there, with ``~`` for the percent sign.
     """
 
     def write(self, predictions: DataFrame) -> None:
-        """Replace all files. Lines are in date order, and a missing number is an empty field."""
-        columns = [definition.split()[0] for definition in PREDICTION_FILE.split(",")]
-        lines = nan_to_null(predictions.select(*columns)).withColumn("file", _file_name(F.col("station_id")))
-        number = self._commits.next_number()
-        ordered = lines.repartition(heavy_tasks(self._spark), "file").sortWithinPartitions("file", "date")
-        ordered.write.partitionBy("file").csv(self._commits[number].path, **_STANDARD_CSV)
-        self._commits.finish(number)
+        """Replace all files with one run per station. Lines are in date order, and a missing number is empty."""
+        line = F.to_csv(F.struct(*PREDICTION_FILE), _STANDARD_CSV).alias("line")
+        lines = F.sort_array(F.collect_list(F.struct("date", line)))["line"]
+        text = F.concat_ws("\n", F.lit(",".join(PREDICTION_FILE)), lines)
+        files = nan_to_null(predictions).groupBy("station_id").agg(text.alias("text"))
+        with self._new_edition() as edition:
+            write_named_files(files.select(_file_name(F.col("station_id")).alias("name"), "text"), edition)
 
     def read(self) -> DataFrame:
         """Every line's five values, and ``line_no``, its position in its file."""
-        with listing_in_bulk(self._spark):
-            lines = self._spark.read.csv(
-                self.path(), PREDICTION_FILE, multiLine=True, recursiveFileLookup=True, **_STANDARD_CSV
-            )
+        schema = ", ".join(map(" ".join, PREDICTION_FILE.items()))
+        options = {"header": True, "multiLine": True, "recursiveFileLookup": True, "lineSep": "\n", **_STANDARD_CSV}
+        lines = self._spark.read.csv(self.path(), schema, **options)
         # Multi-line files are never split, so a file's lines get rising ids.
-        in_order = lines.select("*", "_metadata.file_path", F.monotonically_increasing_id().alias("line_no"))
-        line_no = F.row_number().over(Window.partitionBy("file_path").orderBy("line_no"))
-        return in_order.withColumn("line_no", line_no).drop("file_path").fillna("", ["city", "station_id"])
+        in_order = lines.fillna("", ["city", "station_id"]).withColumn("line_no", F.monotonically_increasing_id())
+        return in_order.withColumn("line_no", F.row_number().over(Window.partitionBy("station_id").orderBy("line_no")))
+
+    def files(self, stations: DataFrame) -> DataFrame:
+        """These stations' files as the dashboard takes them: ``station_id`` and ``content``."""
+        name = F.regexp_extract("path", "^(?:name=)?([^/]*)", 1)
+        found = read_file_folder(self._spark, self.path(), "*").select(name.alias("name"), "content")
+        wanted = stations.select("station_id", _file_name(F.col("station_id")).alias("name"))
+        return wanted.join(found, "name").drop("name")
+
+
+def write_named_files(files: DataFrame, folder: Folder) -> None:
+    """Write each row's ``text`` and a line end to the file ``name``, from the executors.
+
+    Spark's own writer cannot name a file. It is used only on file systems that Arrow cannot open, and
+    leaves each file alone in a folder ``name=<name>``.
+    """
+    try:
+        system, path = FileSystem.from_uri(folder.uri())
+        system.create_dir(path)
+    except (OSError, ValueError, NotImplementedError):
+        files.write.partitionBy("name").text(folder.path)
+        return
+
+    def write(rows: Iterable[Row]) -> None:
+        # A file gets its name only once it is whole, so a task may be lost or run twice.
+        for row in rows:
+            draft = f"{path}/_draft-{uuid.uuid4().hex}"
+            with system.open_output_stream(draft) as stream:
+                stream.write(f"{row.text}\n".encode())
+            system.move(draft, f"{path}/{row.name}")
 
-    def files(self) -> DataFrame:
-        """The files as the dashboard takes them: ``station_id`` and ``content``."""
-        files = read_file_folder(self._spark, self.path())
-        folder = F.url_decode(F.translate(F.substring_index("path", "/", 1), "~", "%"))
-        return station_files(files.withColumn("path", folder), prefix="file=")
+    files.foreachPartition(write)
 
 
 def _file_name(station_id: Column) -> Column:
-    return F.concat(F.translate(F.url_encode(station_id), "%", "~"), F.lit(PATH_SUFFIX))
+    # Spark overlooks files whose names begin with an underscore or a dot, so those get a tilde in front.
+    safe = F.regexp_replace(F.translate(F.url_encode(station_id), "%", "~"), "^(?=[_.]|$)", "~")
+    shortened = F.concat(F.substring(safe, 1, LONGEST_ID_IN_NAME), F.sha2(station_id, 256))
+    return F.concat(F.when(F.length(safe) > LONGEST_ID_IN_NAME, shortened).otherwise(safe), F.lit(PATH_SUFFIX))

@@ -8,8 +8,8 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationcast.folders import Folder
 from stationcast.runtime import scratch_folder, together
-from stationcast.store.folders import Folder
 from stationcast.store.models import ModelTable
 from stationcast.store.outputs import CsvReport, PredictionFiles, Report
 from stationcast.store.tables import KeyedTable, TableSpec

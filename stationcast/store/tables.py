@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stationcast.folders import Folder
 from stationcast.operators.rows import first_per_key, union_batches
-from stationcast.store.folders import Commits, Folder
-
-# A month that this many upserts have touched is rewritten as one before the next.
-COMPACT_AT = 16
+from stationcast.store.commits import COMPACT_AT, Commits
 
 Layout = Mapping[str, Sequence[int]]
 """For each month, the commits that hold its rows."""
@@ -52,15 +50,23 @@ class KeyedTable:
 
     def __init__(self, folder: Folder, spec: TableSpec):
         self.spec = spec
-        self._spark = folder.spark
         self._commits = Commits(folder)
-        self._schema = StructType.fromDDL(spec.schema)
+        self._types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(spec.schema)}
+
+    def is_empty(self) -> bool:
+        """Whether no row has been written yet."""
+        return not self._layout()
 
-    def read(self, months: Sequence[str] | None = None) -> DataFrame:
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now, optionally of some ``yyyy-MM`` months only. Later upserts don't show."""
         layout = self._layout()
         return self._current({month: layout[month] for month in layout if months is None or month in months})
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """``read`` for the months that ``rows`` fall into, which is all of the table that they can match."""
+        months = [] if self.is_empty() else [row.month for row in rows.select(self._month()).distinct().collect()]
+        return self.read(months)
+
     def describe(self) -> DataFrame:
         """One row: the table's definition, its numbers of rows and stations, and its first and last date."""
         spec = self.spec
@@ -75,24 +81,18 @@ class KeyedTable:
             F.max(spec.event_time).alias("last_date"),
         )
 
-    def months_of(self, rows: DataFrame) -> list[str]:
-        """The months that ``rows`` fall into, for reading no more of the table than they can match."""
-        return [row.month for row in rows.select(self._month()).distinct().collect()]
-
-    def upsert(self, batch: DataFrame) -> int | None:
+    def upsert(self, batch: DataFrame, first_by: str | None = None) -> int | None:
         """Add or replace rows. Returns the commit's number, or None for an empty batch, which changes nothing.
 
-        Raises ``ValueError`` if the batch's columns are not the table's.
+        Of repeats within the batch the lowest stays, by the extra column ``first_by`` or else by their values.
+        Raises ``ValueError`` if the batch's other columns are not the table's.
         """
-        expected = {field.name: field.dataType.simpleString() for field in self._schema}
-        if dict(batch.dtypes) != expected:
-            raise ValueError(
-                f"Version {self.spec.version} of {self.spec.name} has the columns {expected}, not {dict(batch.dtypes)}."
-            )
+        given = {name: kind for name, kind in batch.dtypes if name != first_by}
+        if given != self._types:
+            raise ValueError(f"Version {self.spec.version} of {self.spec.name} has {self._types}, not {given}.")
         self.compact(COMPACT_AT)
-        others = [name for name in self._schema.names if name not in self.spec.identity]
-        order = [*self._by_precedence(), F.expr(f"struct({', '.join(others)})")]
-        return self._write(first_per_key(batch, self.spec.identity, *order), replace_months=False)
+        unique = first_per_key(batch, self.spec.identity, *self._by_precedence(), first_by or self._whole_row())
+        return self._write(unique, replace_months=False)
 
     def compact(self, from_commits: int = 2) -> None:
         """Rewrite each month that is spread over so many commits, so that reading it needs no merge."""
@@ -105,11 +105,10 @@ class KeyedTable:
 
         ``change`` is inserted, replaced or kept, and the struct ``old`` is the row as it was before.
         """
-        layout = self._layout()
+        layout, row = self._layout(), self._whole_row()
         touched = {month: commits for month, commits in layout.items() if commit in commits}
-        row = F.expr(f"struct({', '.join(self._schema.names)})")
-        untouched = self._current({month: layout[month] for month in layout.keys() - touched.keys()})
-        versions = Window.partitionBy(*self.spec.identity).orderBy(*self._by_precedence(), F.desc("commit"))
+        untouched = self._current({month: commits for month, commits in layout.items() if commit not in commits})
+        versions = Window.partitionBy(*self.spec.identity).orderBy(*self._newest_first())
         kept = F.col("commit") != F.lit(commit)
         change = F.when(kept, "kept").when(F.lead("commit").over(versions).isNull(), "inserted").otherwise("replaced")
         compared = self._scan(touched).withColumns(
@@ -129,33 +128,34 @@ class KeyedTable:
 
     def _month(self) -> Column:
         time = self.spec.event_time
-        return (F.substring(F.col(time).cast("string"), 1, 7) if time else F.lit("all")).alias("month")
+        return F.expr(f"left(string({time}), 7)" if time else "'all'").alias("month")
+
+    def _whole_row(self) -> Column:
+        return F.expr(f"struct({', '.join(self._types)})")
 
     def _by_precedence(self) -> list[Column]:
         return [F.asc(name) if self.spec.lowest_wins else F.desc(name) for name in self.spec.precedence]
 
+    def _newest_first(self) -> list[Column]:
+        return [*self._by_precedence(), F.desc("commit")]
+
     def _current(self, layout: Layout) -> DataFrame:
-        settled = {month: commits for month, commits in layout.items() if len(commits) == 1}
+        rows = self._scan({month: commits for month, commits in layout.items() if len(commits) == 1})
         spread = {month: commits for month, commits in layout.items() if len(commits) > 1}
-        parts = [self._scan(settled)] if settled or not spread else []
         if spread:
-            parts.append(first_per_key(self._scan(spread), self.spec.identity, *self._by_precedence(), F.desc("commit")))
-        return union_batches(*parts).drop("commit")
+            rows = rows.unionByName(first_per_key(self._scan(spread), self.spec.identity, *self._newest_first()))
+        return rows.drop("commit")
 
     def _scan(self, layout: Layout) -> DataFrame:
         """The stored rows of these months and commits, each with its ``commit``."""
-        schema = f"{self.spec.schema}, commit INT"
-        if not layout:
-            return self._spark.range(0).selectExpr(f"inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))").limit(0)
-        paths = [self._commits[number].path for number in sorted(set().union(*layout.values()))]
-        reader = self._spark.read.schema(f"{schema}, month STRING").option("basePath", self._commits.folder.path)
+        rows = self._commits.scan(sorted(set().union(*layout.values())), f"{self.spec.schema}, month STRING")
         wanted = ", ".join(f"'{number}/{month}'" for month, commits in layout.items() for number in commits)
-        return reader.parquet(*paths).where(f"concat(commit, '/', month) IN ({wanted})").drop("month")
+        return rows.where(f"concat(commit, '/', month) IN ({wanted or 'NULL'})").drop("month")
 
     def _write(self, rows: DataFrame, replace_months: bool) -> int | None:
         number = self._commits.next_number()
         target = self._commits[number]
-        by_month = rows.selectExpr(*self._schema.names).select("*", self._month()).hint("rebalance", "month")
+        by_month = rows.selectExpr(*self._types).select("*", self._month()).hint("rebalance", "month")
         by_month.write.partitionBy("month").parquet(target.path)
         months = target.partition_values("month")
         if not months:

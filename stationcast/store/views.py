@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from stationcast.operators.rows import AllowList, filter_stations, numeric_features, require_columns
 
-
-class Tables(Protocol):
-    """Anything that gives a table by name, such as ``Inputs`` or a dict."""
-
-    def __getitem__(self, name: str, /) -> DataFrame: ...
+Tables = Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)
@@ -41,7 +37,7 @@ class FeatureView:
         features = self._side(tables[self.feature_table], "feature", self.features(tables))
         return filter_stations(labels, allowed).join(features, list(self.on))
 
-    def _side(self, table: DataFrame, side: str, values: tuple[str, ...] | list[str]) -> DataFrame:
+    def _side(self, table: DataFrame, side: str, values: Sequence[str]) -> DataFrame:
         require_columns(table, (*self.on, *values), f"{side}s")
         row_id = [f"row_id AS {side}_row_id"] if "row_id" in table.columns else []
         return table.selectExpr(*self.on, *row_id, *values)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,16 +30,18 @@ FEED_HEALTH = TableSpec(
 )
 
 
-def stream_forecasts(store: Store, stations: DataFrame, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_forecasts(
+    store: Store, stations: DataFrame, payloads: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep the version 1 weather table current. The table decides which forecast is newest, so no state is kept."""
-    return start_stream(store, "forecasts", payloads, lambda batch: ingest_forecasts(store, stations, batch), every)
+    return start_stream(store, "forecasts", payloads, partial(ingest_forecasts, store, stations), every)
 
 
 def stream_observations(
     store: Store, stations: DataFrame, payloads: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the version 1 label table current, setting bad responses and unknown provider ids aside."""
-    return start_stream(store, "observations", payloads, lambda batch: ingest_observations(store, stations, batch), every)
+    return start_stream(store, "observations", payloads, partial(ingest_observations, store, stations), every)
 
 
 def stream_feed_health(

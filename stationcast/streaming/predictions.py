@@ -56,7 +56,8 @@ def stream_errors(store: Store, log: DataFrame, labels: DataFrame, every: str |
     A stream-stream join would keep and pair every copy. Both streams feed one aggregate instead, whose
     state per station and day is the first label and one forecast per day of issue.
     """
-    forecasts = forecasts_in(log).select(*CITY_STATION_DAY, F.struct("issued_on", "lead_days", PREDICTION).alias("issue"))
+    issue = F.struct("issued_on", "lead_days", PREDICTION)
+    forecasts = forecasts_in(log).select(*CITY_STATION_DAY, issue.alias("issue"))
     days = (
         union_batches(forecasts, labels.dropna(subset=[LABEL]))
         .groupBy(*CITY_STATION_DAY)

@@ -133,7 +133,8 @@ def write_named_files(files: DataFrame, folder: Folder) -> None:
 
 
 def _file_name(station_id: Column) -> Column:
+    encoded = F.translate(F.replace(F.url_encode(station_id), F.lit("*"), F.lit("%2A")), "%", "~")
     # Spark overlooks files whose names begin with an underscore or a dot, so those get a tilde in front.
-    safe = F.regexp_replace(F.translate(F.url_encode(station_id), "%", "~"), "^(?=[_.]|$)", "~")
+    safe = F.regexp_replace(encoded, "^(?=[_.]|$)", "~")
     shortened = F.concat(F.substring(safe, 1, LONGEST_ID_IN_NAME), F.sha2(station_id, 256))
     return F.concat(F.when(F.length(safe) > LONGEST_ID_IN_NAME, shortened).otherwise(safe), F.lit(PATH_SUFFIX))

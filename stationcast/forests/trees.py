@@ -1,4 +1,4 @@
-"""The two array routines that tasks run: grow a block of bootstrap trees, and walk rows down trees.
+"""The array routines that tasks run: grow a block of bootstrap trees, and walk rows down trees.
 
 Trees are flat node arrays, as in the ``forest`` column of the model table. The method is Breiman's
 ("Random Forests", 2001) with squared error as the split criterion.
@@ -18,8 +18,8 @@ TIE_TOLERANCE = 1e-3
 # One step splits the largest open node together with all that have more than this share of its rows.
 SIMILAR_SIZE = 0.85
 
-# A sort key has room for a row that is drawn up to 15 times. More happens to about one row in 10**13.
-WEIGHT_BITS = 4
+# The fewest bits in which a sort key holds a row's residual. Keys are 32 bits wide wherever that leaves so many.
+RESIDUAL_BITS = 18
 
 
 class Trees(NamedTuple):
@@ -50,19 +50,24 @@ def walk(trees: Trees, inputs: np.ndarray) -> np.ndarray:
 def grow(
     inputs: np.ndarray,
     labels: np.ndarray,
-    count: int,
+    times_drawn: np.ndarray,
     rng: np.random.Generator,
     min_split_rows: int = 2,
     feature_share: float = 1.0,
 ) -> tuple[Trees, np.ndarray]:
-    """Grow ``count`` trees. Returns them with the squared error that each feature's splits removed.
+    """Grow a tree per bootstrap sample in ``times_drawn``, which is shaped (trees, rows).
+
+    Returns the trees with the squared error that each feature's splits removed.
 
     Every node owns a slice of one shared array of drawn rows. Nodes of similar size, whichever tree they
     are in, are padded to one dense array and split together. Python thus takes a few dozen steps in all.
     """
-    rows, width = inputs.shape
-    row_of, weight_of, root_starts = _bootstrap(rows, count, rng)
-    ranks, targets, padding = _ranks(inputs), np.append(labels, 0), len(row_of) - 1
+    (count, rows), width = times_drawn.shape, inputs.shape[1]
+    (drawn,) = (times_drawn.ravel() > 0).nonzero()
+    root_starts, padding = drawn.searchsorted(rows * np.arange(count)), len(drawn)
+    row_of, weight_of = np.append(drawn % rows, rows), np.append(times_drawn.take(drawn), 0.0)
+    weight_bits = int(times_drawn.max()).bit_length()
+    ranks, targets = _ranks(inputs, RESIDUAL_BITS + weight_bits), np.append(labels, 0)
     favours = _favours(width, feature_share, rng)
 
     size_at, node_at = np.zeros(padding, np.min_scalar_type(rows)), np.full(padding, -1)
@@ -78,7 +83,7 @@ def grow(
         slots = np.where(place < sizes, starts + place, padding)
         members, weights = row_of[slots], weight_of[slots]
 
-        cut_gains, unit = _rate_cuts(ranks, members, targets[members], weights)
+        cut_gains, unit = _rate_cuts(ranks, members, targets[members], weights, weight_bits)
         best = cut_gains.max(axis=0).reshape(-1, width)
         on = (best * favours.take((starts * 7 + sizes) % len(favours), axis=0)).argmax(axis=1)
         gain, cuts = best[each, on] * unit, starts + 1 + cut_gains.take(each * width + on, axis=1).argmax(axis=0)
@@ -102,20 +107,24 @@ def grow(
     return Trees(np.arange(count, dtype=np.int32), *(column[:nodes] for column in columns)), gains
 
 
-def _bootstrap(rows: int, count: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct rows that each tree drew, how often, and where each tree's begin. A padding row comes last."""
-    tree_starts = rows * np.arange(count)
-    times_drawn = np.bincount((rng.integers(rows, size=(count, rows)) + tree_starts[:, None]).ravel())
-    (drawn,) = (times_drawn > 0).nonzero()
-    weights = np.minimum(times_drawn[drawn], 2**WEIGHT_BITS - 1)
-    return np.append(drawn % rows, rows), np.append(weights, 0.0), np.searchsorted(drawn, tree_starts)
+def share_leaves(trees: Trees) -> Trees:
+    """The same trees with a single node for all leaves of one value, which halves a fully grown forest."""
+    splits, leaves = np.flatnonzero(trees.feature != LEAF), np.flatnonzero(trees.feature == LEAF)
+    values, value_number = np.unique(trees.value[leaves], return_inverse=True)
+    # The extra last entry maps the missing child of a leaf to itself.
+    new = np.full(len(trees.feature) + 1, LEAF, np.int32)
+    new[splits], new[leaves] = np.arange(len(splits)), len(splits) + value_number
+    old = np.empty(len(splits) + len(values), np.intp)
+    old[new[:-1]] = np.arange(len(trees.feature))
+    feature, threshold, left_child, right_child, value = (column[old] for column in trees[1:])
+    return Trees(new[trees.roots], feature, threshold, new[left_child], new[right_child], value)
 
 
-def _ranks(inputs: np.ndarray) -> np.ndarray:
-    """Each value's rank within its feature, in the top bits of an integer. The padding row ranks last."""
+def _ranks(inputs: np.ndarray, spare_bits: int) -> np.ndarray:
+    """Each value's rank within its feature, in the top bits of an integer. A padding row is added, and ranks last."""
     rows = len(inputs)
     ranks = np.column_stack([np.append(np.sort(column).searchsorted(column), rows) for column in inputs.T])
-    ranks = ranks.astype(np.uint32 if rows < 2**10 else np.uint64)
+    ranks = ranks.astype(np.uint32 if rows.bit_length() + spare_bits <= 32 else np.uint64)
     return ranks << (8 * ranks.itemsize - rows.bit_length())
 
 
@@ -129,11 +138,11 @@ def _favours(width: int, feature_share: float, rng: np.random.Generator) -> np.n
 
 
 def _rate_cuts(
-    ranks: np.ndarray, members: np.ndarray, targets: np.ndarray, weights: np.ndarray
+    ranks: np.ndarray, members: np.ndarray, targets: np.ndarray, weights: np.ndarray, weight_bits: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sort each node's rows by each feature, and rate a cut after every row but the last.
 
-    The last three arguments are shaped (size, nodes). Returns the squared error that each cut removes, shaped
+    Members, targets and weights are shaped (size, nodes). Returns the squared error that each cut removes, shaped
     (size - 1, nodes * features), and each node's unit for it. Only a cut between different values rates above 0.
     """
     width, rank_bits = ranks.shape[1], (len(ranks) - 1).bit_length()
@@ -144,18 +153,19 @@ def _rate_cuts(
 
     # Below its rank, a key carries the row's scaled residual and its weight, so a plain sort moves all three.
     low_bits = 8 * ranks.itemsize - rank_bits
-    load = np.rint(residuals * (2.0 ** (low_bits - WEIGHT_BITS - 1) / spread)) * 2**WEIGHT_BITS + weights
+    scaled = np.rint(residuals * (2.0 ** (low_bits - weight_bits - 1) / spread)).astype(np.int64)
+    load = (scaled << weight_bits | weights.astype(np.int64)) & (2**low_bits - 1)
     keys = ranks.take(members, axis=0).reshape(len(members), -1)
-    keys |= (load.astype(np.int64).astype(keys.dtype) & (2**low_bits - 1)).repeat(width, axis=1)
+    keys |= load.astype(keys.dtype).repeat(width, axis=1)
     _sort_down(keys)
 
-    left_weight, gains = left = np.empty((2, *keys[:-1].shape), np.float32)
-    left_weight[...] = keys[:-1].view(f"i{keys.itemsize}") & (2**WEIGHT_BITS - 1)
+    left_weight, gains = left = np.empty((2, *keys[:-1].shape), f"f{keys.itemsize}")
+    left_weight[...] = keys[:-1].view(f"i{keys.itemsize}") & (2**weight_bits - 1)
     gains[...] = (keys[:-1] << rank_bits).view(f"i{keys.itemsize}")
     gains *= 2.0 ** (1 - 8 * keys.itemsize)
     _sum_down(left.swapaxes(0, 1))
     # With a total that is a hair too small, a cut that leaves only padding on the right rates below 0.
-    left_weight *= np.nextafter(total.astype(np.float32), 0).repeat(width) - left_weight
+    left_weight *= np.nextafter(total.astype(left.dtype), 0).repeat(width) - left_weight
     gains *= gains
     gains /= left_weight
     keys >>= low_bits

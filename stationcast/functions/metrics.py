@@ -12,6 +12,11 @@ def mae(truth: str, prediction: str, where: Column | None = None) -> Column:
     return F.avg(error if where is None else F.when(where, error))
 
 
+def mean_of_copies(value: Column) -> Column:
+    """Aggregate: the mean of a value that is never null, over rows that each stand for so many ``copies``."""
+    return F.sum(value * F.col("copies")) / F.sum("copies")
+
+
 def error_measures(truth: str, prediction: str) -> list[Column]:
     """Aggregates ``mae``, ``rmse`` and ``bias``. A positive bias means that predictions run high."""
     error = F.col(prediction) - F.col(truth)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType
 
 from stationcast.functions.expressions import all_present
+from stationcast.runtime import materialize
 
 AllowList = Collection[str] | DataFrame | None
 """Station ids, as a collection or as a DataFrame with a ``station_id`` column. None or empty means all."""
@@ -83,6 +84,22 @@ def first_stored(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_key(df, keys, *order)
 
 
+def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` within its key, from 1, and the key's ``rows_all``, for keys of any size.
+
+    A window would take a whole key through one task. Here a global sort cuts the rows into even ranges,
+    and only the counts per key and range meet in a window.
+    """
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ordered = materialize(df.orderBy(*keys, *order).withColumns(places))
+    ranges = ordered.groupBy(*keys, "_range").agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
+    whole = Window.partitionBy(*keys)
+    shift = F.sum("rows").over(whole.orderBy("_range")) - F.col("last")
+    shifts = ranges.select(*keys, "_range", shift.alias("_shift"), F.sum("rows").over(whole).alias("rows_all"))
+    numbered = join_summary(ordered, shifts, [*keys, "_range"]).withColumn("position", F.expr("_serial + _shift"))
+    return numbered.drop(*places, "_shift")
+
+
 def join_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate over the same keys, where one key may hold a large share of the rows.
 

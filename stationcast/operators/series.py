@@ -1,7 +1,7 @@
 """Windows over each station's daily series.
 
-They expect rows that are already reduced to one per day (and city name), so the size of a station's
-window follows the calendar and not the volume of data that the station delivers.
+Unless they say otherwise, they expect rows that are already reduced to one per day (and city name). The
+size of a station's window thus follows the calendar and not the volume of data that the station delivers.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stationcast.functions.dates import Day, days_after
-from stationcast.operators.rows import top_per_key
+from stationcast.operators.rows import number_rows, top_per_key
 from stationcast.schemas import LABEL, LAGS, STATION
 from stationcast.settings import FORECAST_DAYS, HINDCAST_DAYS, SPARE_DAYS, TRAIN_FRACTION
 
@@ -40,30 +40,43 @@ def train_size(rows: Column, train_fraction: float = TRAIN_FRACTION) -> Column:
     return F.floor(rows * F.lit(Decimal(str(train_fraction)))).cast("long")
 
 
-def time_split(df: DataFrame, train_fraction: float = TRAIN_FRACTION, order: Sequence[str] = TIME_ORDER) -> DataFrame:
+def time_split(df: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Split each station's rows by time: the oldest train, the rest test.
 
-    Adds ``position`` (from 1) and ``split``, and the station's ``rows_all`` and ``train_rows``.
+    Adds ``position`` (from 1), ``split`` and ``copies`` (here 1), and the station's ``rows_all`` and ``train_rows``.
     """
-    window = in_time_order(order)
+    window = in_time_order()
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        df.withColumns({"position": F.row_number().over(window), "rows_all": F.count("*").over(whole)})
-        .withColumn("train_rows", train_size(F.col("rows_all"), train_fraction))
-        .withColumn("split", F.expr("IF(position <= train_rows, 'train', 'test')"))
-    )
+    numbered = df.withColumns({"position": F.row_number().over(window), "rows_all": F.count("*").over(whole)})
+    return _with_split(numbered, train_fraction).withColumn("copies", F.lit(1))
+
+
+def time_split_with_repeats(df: DataFrame, ties: Sequence[str], train_fraction: float = TRAIN_FRACTION) -> DataFrame:
+    """``time_split`` where a day may have any number of rows, which the columns ``ties`` put in order.
+
+    Rows on one side of the split that differ only in ``ties`` become one, with their first ``position``
+    and their number of ``copies``. No step holds a whole station, and what is left follows the calendar again.
+    """
+    rows = _with_split(number_rows(df, STATION, ["date", *ties]), train_fraction).drop(*ties)
+    same = [name for name in rows.columns if name != "position"]
+    return rows.groupBy(*same).agg(F.min("position").alias("position"), F.count("*").alias("copies"))
 
 
 def add_train_labels(df: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
     """Add ``train_min``, ``train_mean`` and ``train_max``: the labels on the train side of each split."""
     label, group = F.when(is_train(), F.col(LABEL)), Window.partitionBy(*keys)
-    statistics = {"train_min": F.min, "train_mean": F.avg, "train_max": F.max}
-    return df.withColumns({name: statistic(label).over(group) for name, statistic in statistics.items()})
+    return df.withColumns(
+        {
+            "train_min": F.min(label).over(group),
+            "train_mean": F.try_divide(F.sum(label * F.col("copies")).over(group), "train_rows"),
+            "train_max": F.max(label).over(group),
+        }
+    )
 
 
-def add_lags(df: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFrame:
+def add_lags(df: DataFrame) -> DataFrame:
     """Add the labels of the station's three previous rows. These lags jump over gaps in the dates."""
-    window = in_time_order(order)
+    window = in_time_order()
     return df.withColumns({name: F.lag(LABEL, back).over(window) for back, name in enumerate(LAGS, 1)})
 
 
@@ -99,3 +112,8 @@ def tag_horizon(df: DataFrame, today: Day) -> DataFrame:
 def forecast_head(df: DataFrame, today: Day, keys: Sequence[str] = STATION, days: int = FORECAST_DAYS) -> DataFrame:
     """The first rows from today on, numbered by ``position``. With gaps they reach past the last day."""
     return top_per_key(df.where(F.col("date") >= F.lit(today)), keys, ["date"], days, "position")
+
+
+def _with_split(numbered: DataFrame, train_fraction: float) -> DataFrame:
+    sized = numbered.withColumn("train_rows", train_size(F.col("rows_all"), train_fraction))
+    return sized.withColumn("split", F.expr("IF(position <= train_rows, 'train', 'test')"))

@@ -75,6 +75,7 @@ def split_at_origins(days: DataFrame, origins: Sequence[dt.date], test_days: int
     return rows.withColumn("split", F.expr("IF(date < origin, 'train', 'test')")).withColumns(
         {
             "position": F.row_number().over(in_order),
+            "copies": F.lit(1),
             "train_rows": F.count_if(is_train()).over(whole),
             "test_rows": F.count_if(is_test()).over(whole),
         }

@@ -62,7 +62,7 @@ FOREST = (
 # predicted during training, with the sum of the block's votes for it.
 FITTED_BLOCK = (
     f"features ARRAY<STRING>, train_rows BIGINT, train_end DATE, first_tree INT, trees INT, forest {FOREST}, "
-    "split_gains ARRAY<DOUBLE>, held_out ARRAY<STRUCT<position: INT, vote_sum: DOUBLE>>"
+    "split_gains ARRAY<DOUBLE>, held_out ARRAY<STRUCT<position: BIGINT, vote_sum: DOUBLE>>"
 )
 
 

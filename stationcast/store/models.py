@@ -15,15 +15,13 @@ MODEL_SCHEMA = f"station_id STRING, variant STRING, uses_lag BOOLEAN, {FITTED_BL
 # What a column holds where a model comes without it. The other columns stay null.
 _DEFAULTS = {"features": "array()", "uses_lag": "false", "first_tree": "0", "trees": "size(forest.roots)"}
 
-# A row can be megabytes and Spark reads a row group at a time, so groups are kept small. Child indexes
-# hardly repeat, so they take the delta encoding of Parquet's second page format and no dictionary.
+# A row can be megabytes and Spark reads a row group at a time, so groups are kept small. Dictionaries would
+# double the time to write the node arrays and save no space.
 _WRITE_OPTIONS = {
-    "compression": "zstd",
     "parquet.block.size": str(8 * 2**20),
     "parquet.page.size.row.check.min": "1",
-    "parquet.writer.version": "v2",
-    "parquet.enable.dictionary#forest.left_child.list.element": "false",
-    "parquet.enable.dictionary#forest.right_child.list.element": "false",
+    "parquet.enable.dictionary": "false",
+    "compression": "zstd",
 }
 
 

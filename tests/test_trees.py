@@ -27,6 +27,14 @@ def samples() -> dict[str, tuple[np.ndarray, np.ndarray]]:
     }
 
 
+def bootstrap(count: int, rows: int) -> np.ndarray:
+    return np.random.default_rng(1).multinomial(rows, np.full(rows, 1 / rows), count)
+
+
+def grown(inputs: np.ndarray, labels: np.ndarray, count: int, **settings) -> tuple[Trees, np.ndarray]:
+    return grow(inputs, labels, bootstrap(count, len(labels)), np.random.default_rng(1), **settings)
+
+
 def squared_error(labels: np.ndarray) -> float:
     return float(np.var(labels - labels[0]) * len(labels))
 
@@ -50,44 +58,48 @@ def check_node(trees: Trees, node: int, inputs: np.ndarray, labels: np.ndarray,
     check_node(trees, trees.right_child[node], inputs[~left], labels[~left], gains)
 
 
+def check_trees(inputs: np.ndarray, labels: np.ndarray, times_drawn: np.ndarray) -> None:
+    trees, gains = grow(inputs, labels, times_drawn, np.random.default_rng(1))
+    checked = np.zeros_like(gains)
+    for root, times in zip(trees.roots, times_drawn, strict=True):
+        check_node(trees, root, inputs.repeat(times, axis=0), labels.repeat(times), checked)
+    assert gains == pytest.approx(checked, rel=1e-3, abs=1e-4)
+
+
 @pytest.mark.parametrize("sample", samples())
 def test_trees_are_fully_grown_by_the_best_splits(sample):
     inputs, labels = samples()[sample]
-    count = 1 + 1_000 // len(labels)
-    trees, gains = grow(inputs, labels, count, np.random.default_rng(1))
-    checked = np.zeros_like(gains)
-    for root, drawn in zip(trees.roots, np.random.default_rng(1).integers(len(labels), size=(count, len(labels)))):
-        check_node(trees, root, inputs[drawn], labels[drawn], checked)
-    assert gains == pytest.approx(checked, rel=1e-3, abs=1e-4)
+    check_trees(inputs, labels, bootstrap(1 + 1_000 // len(labels), len(labels)))
+
+
+def test_many_trees_at_once_are_grown_as_well():
+    inputs, labels = samples()["smooth"]
+    check_trees(inputs[:14], labels[:14], bootstrap(400, 14))
 
 
-def test_few_trees_and_many_are_grown_alike():
+def test_one_row_may_outweigh_all_others():
     inputs, labels = samples()["smooth"]
-    few, many = (grow(inputs, labels, count, np.random.default_rng(1))[0] for count in (3, 400))
-    drawn = np.random.default_rng(1).integers(70, size=(3, 70))
-    for tree in range(3):
-        check_node(many, many.roots[tree], inputs[drawn[tree]], labels[drawn[tree]], np.zeros(5))
-        assert walk(few, inputs[drawn[tree]])[:, tree] == pytest.approx(labels[drawn[tree]])
+    check_trees(inputs[:20], labels[:20], bootstrap(2, 20) + 50_000 * np.eye(2, 20, dtype=int))
 
 
 def test_equally_good_features_share_the_splits():
     inputs, labels = samples()["smooth"]
-    _, gains = grow(inputs[:, [0, 0, 0]], labels, 600, np.random.default_rng(1))
+    _, gains = grown(inputs[:, [0, 0, 0]], labels, 600)
     assert gains / gains.sum() == pytest.approx([1 / 3] * 3, abs=0.06)
 
 
 def test_settings_give_smaller_and_more_varied_trees():
     inputs, labels = samples()["smooth"]
-    full, full_gains = grow(inputs, labels, 50, np.random.default_rng(1))
-    small, _ = grow(inputs, labels, 50, np.random.default_rng(1), min_split_rows=10)
-    _, varied_gains = grow(inputs, labels, 50, np.random.default_rng(1), feature_share=0.3)
+    full, full_gains = grown(inputs, labels, 50)
+    small, _ = grown(inputs, labels, 50, min_split_rows=10)
+    _, varied_gains = grown(inputs, labels, 50, feature_share=0.3)
     assert len(small.feature) < len(full.feature) / 3
     assert varied_gains[1:].sum() > 3 * full_gains[1:].sum()
 
 
 def test_walk_follows_the_thresholds():
     inputs, labels = samples()["many ties"]
-    trees, _ = grow(inputs, labels, 7, np.random.default_rng(1))
+    trees, _ = grown(inputs, labels, 7)
     probes = np.random.default_rng(2).integers(-1, 6, size=(40, 4)) / 2
 
     def leaf_value(node, row):

@@ -58,8 +58,8 @@ def group_bounds(rows: pa.RecordBatch, keys: Sequence[str]) -> list[int]:
 
 
 def unpack(column: pa.ListArray) -> list[np.ndarray]:
-    """Each row's array of numbers, without copying them."""
-    values, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy().tolist()
+    """Each row's array of numbers. A null, such as the threshold of a leaf, becomes 0."""
+    values, offsets = column.values.fill_null(0).to_numpy(), column.offsets.to_numpy().tolist()
     return [values[start:stop] for start, stop in zip(offsets, offsets[1:])]
 
 

@@ -52,7 +52,7 @@ def parse_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_sensor_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily label per station from the raw lines, with the counts that show how well each day is backed."""
     inputs = Inputs(spark, data_dir)
-    days = labels.daily_labels(sensor_lines.once_each(sensor_lines.dated_readings(inputs["sensor_readings"])))
+    days = labels.daily_labels(sensor_lines.dated_readings(sensor_lines.once_each(inputs["sensor_readings"])))
     in_city = days.join(inputs["stations"], "station_id", "left")
     return in_city.select(*STATION_DAY, "city", "readings", "good_readings", LABEL, "pm2_5_min", "pm2_5_max")
 

@@ -51,9 +51,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(key, value)
 
 
-def heavy_tasks(spark: SparkSession) -> int:
+def heavy_tasks(spark: SparkSession, per_core: int = 3) -> int:
     """How many tasks to give a stage whose cost is not in its bytes, and that Spark would merge into too few."""
-    return max(3 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(per_core * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

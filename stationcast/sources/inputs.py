@@ -22,13 +22,8 @@ _FORMATS = {
 # Tables that hold one file per row. They may also be given as a folder of the files themselves.
 _FILE_TABLES = ("sensor_files", "prediction_files")
 
-# Tables of raw text, which costs far more to parse than to read, each with the id of its rows.
-_RAW_TEXT_IDS = {
-    "sensor_files": "path",
-    "sensor_readings": "reading_id",
-    "hourly_payloads": "payload_id",
-    "daily_payloads": "payload_id",
-}
+# Tables of whole documents, which cost far more to parse than to read.
+_DOCUMENT_TABLES = ("sensor_files", "hourly_payloads", "daily_payloads")
 
 # Spark gives a reading task at least this many bytes.
 _SMALLEST_SPLIT = 4 * 2**20
@@ -68,10 +63,10 @@ class Inputs:
         raise FileNotFoundError(f"{self._folder.path} has no table {name} in any of the formats {list(_FORMATS)}.")
 
     def _prepared(self, table: DataFrame, name: str, source: Folder) -> DataFrame:
-        """Spread raw text that Spark would read with half the cores or fewer. Large tables stay as they are."""
-        if name not in _RAW_TEXT_IDS:
+        """Spread documents that Spark would read with half the cores or fewer. Large tables stay as they are."""
+        if name not in _DOCUMENT_TABLES:
             return nan_to_null(table)
         cores = self._spark.sparkContext.defaultParallelism
         sizes = itertools.islice(source.entry_sizes(), cores)
         tasks = sum(cores if size is None else math.ceil(size / _SMALLEST_SPLIT) for size in sizes)
-        return table.repartition(cores, _RAW_TEXT_IDS[name]) if 0 < 2 * tasks <= cores else table
+        return table.repartition(cores) if 0 < 2 * tasks <= cores else table

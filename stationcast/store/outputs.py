@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stationcast.folders import Folder
 from stationcast.operators.rows import nan_to_null
+from stationcast.runtime import heavy_tasks
 from stationcast.sources.csv_files import read_file_folder
 from stationcast.sources.prediction_files import PATH_SUFFIX
 from stationcast.store.commits import Commits
@@ -87,7 +88,8 @@ class PredictionFiles(_Output):
         line = F.to_csv(F.struct(*PREDICTION_FILE), _STANDARD_CSV).alias("line")
         lines = F.sort_array(F.collect_list(F.struct("date", line)))["line"]
         text = F.concat_ws("\n", F.lit(",".join(PREDICTION_FILE)), lines)
-        files = nan_to_null(predictions).groupBy("station_id").agg(text.alias("text"))
+        spread = nan_to_null(predictions).repartition(heavy_tasks(self._spark, per_core=1), "station_id")
+        files = spread.groupBy("station_id").agg(text.alias("text"))
         with self._new_edition() as edition:
             write_named_files(files.select(_file_name(F.col("station_id")).alias("name"), "text"), edition)
 

@@ -23,10 +23,14 @@ def of_variant(models: DataFrame, variant: str) -> DataFrame:
     return models.where(F.col("variant") == variant)
 
 
+def unknown_features(available: Sequence[str]) -> Column:
+    """The distinct features that a model lists but that are not available, sorted."""
+    return F.sort_array(F.array_except("features", name_array(available)))
+
+
 def fits(available: Sequence[str]) -> Column:
     """Whether a model lists features, and only available ones."""
-    unknown = F.array_except("features", name_array(available))
-    return F.coalesce((F.size("features") > 0) & (F.size(unknown) == 0), F.lit(False))
+    return F.coalesce((F.size("features") > 0) & (F.size(unknown_features(available)) == 0), F.lit(False))
 
 
 def feature_count() -> Column:
@@ -59,7 +63,10 @@ def align_features(models: DataFrame, available: Sequence[str]) -> DataFrame:
 
 
 def describe_models(blocks: DataFrame) -> DataFrame:
-    """Per model of the model table: what it was trained on, and the size, depth and leaf range of its forest."""
+    """Per model of the model table: what it was trained on, and the size, depth and leaf range of its forest.
+
+    Nodes and leaves are counted as they are stored, so a leaf that several trees share counts once.
+    """
     leaves = F.filter(F.col("forest.value"), lambda _, node: F.get("forest.feature", node) == LEAF)
     return blocks.groupBy(*MODEL_KEY, "features", "uses_lag", "train_rows", "train_end").agg(
         F.sum("trees").alias("trees"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.forests.catalog import model_facts
+from stationcast.forests.catalog import model_facts, unknown_features
 from stationcast.forests.scoring import score, tree_votes
 from stationcast.functions.bands import UNHEALTHY_FROM
 from stationcast.functions.dates import Day
@@ -14,7 +14,7 @@ from stationcast.functions.metrics import mae
 from stationcast.operators.published import hindcast_mae
 from stationcast.operators.rows import first_stored
 from stationcast.operators.series import forecast_head, in_scoring_window, in_truth_window, tag_horizon
-from stationcast.schemas import CITY_STATION_DAY, LABEL, PREDICTION, STATION_DAY, TRUTH
+from stationcast.schemas import CITY_STATION_DAY, FEATURES, LABEL, PREDICTION, STATION_DAY, TRUTH
 from stationcast.settings import FORECAST_DAYS
 
 
@@ -38,10 +38,11 @@ def attach_truth(predictions: DataFrame, labels: DataFrame, today: Day) -> DataF
 def forecast_report(stations: DataFrame, predictions: DataFrame, models: DataFrame, today: Day) -> DataFrame:
     """Per registered station: its hindcast error, its past and future days, and what went wrong, if anything."""
     runs = hindcast_mae(predictions.withColumn("issued_on", F.lit(today))).drop("issued_on")
+    facts = model_facts(models).select("station_id", "fits", unknown_features(FEATURES).alias("unknown_features"))
     report = (
         stations.select("station_id")
-        .join(model_facts(models).select("station_id", "fits"), "station_id", "left")
         .join(runs, "station_id", "left")
+        .join(facts, "station_id", "left")
         .fillna(0, ["hindcast_rows", "truth_rows", "forecast_rows"])
     )
     status = first_that_applies(

@@ -81,13 +81,13 @@ def grow(
         sizes, each, place = size_at[starts], np.arange(len(starts)), np.arange(largest)[:, None]
         size_at[starts] = 0
         slots = np.where(place < sizes, starts + place, padding)
-        members, weights = row_of[slots], weight_of[slots]
+        members, weights = row_of.take(slots), weight_of.take(slots)
 
-        cut_gains, unit = _rate_cuts(ranks, members, targets[members], weights, weight_bits)
+        cut_gains, unit = _rate_cuts(ranks, members, targets.take(members), weights, weight_bits)
         best = cut_gains.max(axis=0).reshape(-1, width)
         on = (best * favours.take((starts * 7 + sizes) % len(favours), axis=0)).argmax(axis=1)
         gain, cuts = best[each, on] * unit, starts + 1 + cut_gains.take(each * width + on, axis=1).argmax(axis=0)
-        in_order = ranks.take(members * width + on).argsort(axis=0, kind="stable") * len(each) + each
+        in_order = _order_down(ranks.take(members * width + on)) * len(each) + each
         row_of[slots], weight_of[slots] = members.take(in_order), weights.take(in_order)
 
         (split,) = (gain > 0).nonzero()
@@ -162,7 +162,6 @@ def _rate_cuts(
     left_weight, gains = left = np.empty((2, *keys[:-1].shape), f"f{keys.itemsize}")
     left_weight[...] = keys[:-1].view(f"i{keys.itemsize}") & (2**weight_bits - 1)
     gains[...] = (keys[:-1] << rank_bits).view(f"i{keys.itemsize}")
-    gains *= 2.0 ** (1 - 8 * keys.itemsize)
     _sum_down(left.swapaxes(0, 1))
     # With a total that is a hair too small, a cut that leaves only padding on the right rates below 0.
     left_weight *= np.nextafter(total.astype(left.dtype), 0).repeat(width) - left_weight
@@ -170,7 +169,7 @@ def _rate_cuts(
     gains /= left_weight
     keys >>= low_bits
     gains *= keys[:-1] != keys[1:]
-    return gains, total * spread**2
+    return gains, total * (spread / 2.0 ** (8 * keys.itemsize - 1)) ** 2
 
 
 def _between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
@@ -178,6 +177,13 @@ def _between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
     return np.where(midway < above, midway, below)
 
 
+def _order_down(ranks: np.ndarray) -> np.ndarray:
+    """A stable argsort along the first axis: each place rides in the free bits below its rank."""
+    keys = ranks | np.arange(len(ranks), dtype=ranks.dtype)[:, None]
+    _sort_down(keys)
+    return (keys & (2 ** len(ranks).bit_length() - 1)).astype(np.intp)
+
+
 def _sort_down(keys: np.ndarray) -> None:
     """Sort along the first axis. For many short columns, swapping whole rows beats NumPy's sort."""
     if len(keys) > 16 or keys[0].size < 1_000:

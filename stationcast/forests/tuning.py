@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,8 +12,8 @@ from stationcast.forests.training import ForestSettings, fit_forests, held_out_v
 from stationcast.functions.expressions import name_array
 from stationcast.functions.metrics import mae
 from stationcast.operators.rows import first_per_key
-from stationcast.operators.series import is_train
-from stationcast.schemas import FEATURES, FEATURES_AND_LAGS, LABEL, LAGS, PREDICTION
+from stationcast.operators.series import is_train, time_split
+from stationcast.schemas import FEATURES, FEATURES_AND_LAGS, LABEL, LAGS, PREDICTION, STATION
 from stationcast.settings import SEED, TREES
 
 
@@ -22,20 +21,17 @@ class Candidate(NamedTuple):
     """One point of the search."""
 
     lags: int
-    min_split_rows: int
-    feature_share: float
+    feature_share: float = 1.0
+    min_split_rows: int = 2
 
 
 # Earlier candidates win ties, so the plain baseline comes first.
-CANDIDATES = tuple(
-    Candidate(lags, *forest) for lags, forest in itertools.product(range(len(LAGS) + 1), [(2, 1.0), (8, 0.6)])
+CANDIDATES = (
+    *(Candidate(lags, share) for lags in range(len(LAGS) + 1) for share in (1.0, 0.6)),
+    *(Candidate(lags, min_split_rows=5) for lags in (0, len(LAGS))),
 )
 
-# The train rows are cut into this many parts, and the last few are each validated on after all before them.
-PARTS = 5
-FOLDS = 2
-
-# A small forest ranks candidates as a large one does; only the winner is grown to full size.
+# Candidates are compared as small forests; only the winner is grown to full size.
 SEARCH_TREES = 30
 
 
@@ -48,29 +44,17 @@ def candidate_settings(trees: int = TREES, seed: int = SEED) -> ForestSettings:
 def validate_candidates(rows: DataFrame, candidates: Sequence[Candidate] = CANDIDATES, seed: int = SEED) -> DataFrame:
     """Per station of a lag training set and candidate, its ``validation_mae``. Test rows play no part.
 
-    Every station, candidate and fold is a forest of its own, so the whole search is one shuffle.
+    The train rows are split by time once more, and a candidate learns from the older part to predict the
+    newer. Every station and candidate is a forest of its own, so the whole search is one shuffle.
     """
     grid = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in c._asdict().items())) for c in candidates))
-    train = rows.where(is_train()).withColumnRenamed("train_rows", "searched_rows")
-    folds = (
-        train.withColumn("fold", F.explode(F.sequence(F.lit(PARTS - FOLDS), F.lit(PARTS - 1))))
-        .where(f"position <= searched_rows * (fold + 1) DIV {PARTS}")
-        .withColumn("train_rows", F.expr(f"searched_rows * fold DIV {PARTS}"))
-        .select("*", F.posexplode(grid).alias("trial", "candidate"))
-    )
-    keys = ("station_id", "trial", "fold")
-    blocks = fit_forests(
-        folds,
-        FEATURES_AND_LAGS,
-        candidate_settings(SEARCH_TREES, seed),
-        keys=keys,
-        predict=F.col("position") > F.col("train_rows"),
-        keep_trees=False,
-    )
+    inner, keys = time_split(rows.where(is_train())), ("station_id", "trial")
+    trials = inner.select("*", F.posexplode(grid).alias("trial", "candidate"))
+    blocks = fit_forests(trials, FEATURES_AND_LAGS, candidate_settings(SEARCH_TREES, seed), keys=keys, keep_trees=False)
     return (
         held_out_votes(blocks, keys)
-        .join(train, ["station_id", "position"])
-        .groupBy("station_id", "trial")
+        .join(inner, ["station_id", "position"])
+        .groupBy(*keys)
         .agg(F.count("*").alias("validation_rows"), mae(LABEL, PREDICTION).alias("validation_mae"))
         .withColumn("candidate", F.get(grid, F.col("trial")))
     )
@@ -78,4 +62,4 @@ def validate_candidates(rows: DataFrame, candidates: Sequence[Candidate] = CANDI
 
 def best_candidates(trials: DataFrame) -> DataFrame:
     """Each station's trial with the lowest validation error."""
-    return first_per_key(trials, ["station_id"], F.round("validation_mae", 9), "trial")
+    return first_per_key(trials, STATION, F.round("validation_mae", 9), "trial")

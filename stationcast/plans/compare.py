@@ -14,11 +14,12 @@ from stationcast.forests.training import DEFAULT_FOREST, ForestSettings, fit_for
 from stationcast.functions.expressions import name_array
 from stationcast.operators.audits import eligibility
 from stationcast.operators.rows import AllowList, filter_stations
-from stationcast.operators.series import is_test, mark_last_dates, time_split
-from stationcast.operators.training_data import labelled_days, lag_training_set
+from stationcast.operators.series import is_test, mark_last_dates
+from stationcast.operators.training_data import lag_training_set, training_set
 from stationcast.plans.train import save_forests
 from stationcast.runtime import materialize, together
 from stationcast.schemas import FEATURES_AND_LAGS, LAGGED, LAGS
+from stationcast.settings import MIN_COMPARE_ROWS
 from stationcast.store.root import Store
 
 # The report's columns in order, each with its header in the CSV file.
@@ -51,21 +52,23 @@ def compare_with_lags(
     all three. The result is kept as the report ``lag_comparison``, as a table and as one CSV file, and
     the stations left out go to ``comparison_skipped``.
     """
-    labels = filter_stations(labels, allowed)
-    days = materialize(labelled_days(labels, features))
-    facts = model_facts(baselines)
-    verdicts = eligibility(labels.select("station_id").distinct(), days, facts)
-    chosen = verdicts.where("compare_status = 'ok'").select("station_id").join(facts, "station_id")
-    days = days.join(chosen.select("station_id", F.col("features").alias("baseline_features")), "station_id")
+    labels, features, baselines = (filter_stations(table, allowed) for table in (labels, features, baselines))
+    days, facts = materialize(training_set(labels, features)), model_facts(baselines)
+    skipped = eligibility(labels.select("station_id").distinct(), days, facts).where("compare_status != 'ok'")
+    rows = days.where(F.col("train_rows") >= MIN_COMPARE_ROWS)
 
-    lag_rows = mark_last_dates(lag_training_set(days))
-    settings = dataclasses.replace(settings, inputs=F.concat("baseline_features", name_array(LAGS)))
-    fitted = fit_forests(lag_rows, FEATURES_AND_LAGS, settings, predict=is_test() | F.col("recent"))
+    lag_rows = mark_last_dates(lag_training_set(rows))
+    fitted = fit_forests(
+        lag_rows.join(facts.where("fits").selectExpr("station_id", "features AS baseline_features"), "station_id"),
+        FEATURES_AND_LAGS,
+        dataclasses.replace(settings, inputs=F.concat("baseline_features", name_array(LAGS))),
+        predict=is_test() | F.col("recent"),
+    )
     blocks, baseline_errors, _ = together(
         store.spark,
         lambda: save_forests(store, fitted, LAGGED),
-        lambda: materialize(variant_errors(score(rows_to_compare(time_split(days)), baselines, COMPARED))),
-        lambda: store.report("comparison_skipped").write(verdicts.where("compare_status != 'ok'")),
+        lambda: materialize(variant_errors(score(rows_to_compare(rows), baselines, COMPARED))),
+        lambda: store.report("comparison_skipped").write(skipped),
     )
 
     sizes = facts.selectExpr("station_id", "feats AS feats_baseline", f"feats + {len(LAGS)} AS feats_lag123")

@@ -95,10 +95,15 @@ FORECAST_RUN_REPORT = f"""
             avg(abs(pm2_5_true - pm2_5_pred)) AS mae, least(count(*) FILTER (horizon = 'forecast'), 7) AS forecast_rows
         FROM stations LEFT JOIN predictions USING (station_id) GROUP BY ALL
     )
-    SELECT runs.*, CASE WHEN variant IS NULL THEN 'no_model' WHEN NOT {fits()} THEN 'bad_features'
+    SELECT runs.*,
+        list_sort(list_filter(features, lambda f: f IS NULL OR f NOT IN {FEATURES}), 'ASC', 'NULLS FIRST')
+            AS unknown_features,
+        CASE WHEN variant IS NULL THEN 'no_model' WHEN NOT {fits()} THEN 'bad_features'
         WHEN hindcast_rows + forecast_rows = 0 THEN 'empty_window' WHEN forecast_rows < 7 THEN 'short_forecast'
         ELSE 'ok' END AS status
-    FROM runs LEFT JOIN (FROM saved_models WHERE variant = 'rf') USING (station_id)"""
+    FROM runs
+    LEFT JOIN (SELECT * REPLACE (coalesce(features, []) AS features) FROM saved_models WHERE variant = 'rf')
+        USING (station_id)"""
 
 HINDCAST_LEAKAGE = f"""
     WITH RECURSIVE {_PREDICTIONS}

@@ -27,22 +27,21 @@ def backfill_daily_features(spark: SparkSession, data_dir: str, store: Store | N
     """The feature table after the days of the landed hourly responses are upserted into it."""
     inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
     backfill.seed_table(store, FEATURES_V2, snap_to_zero(inputs["stored_features"], *FEATURES))
-    backfill.backfill_features(store, inputs["stations"], inputs["hourly_payloads"])
-    return store.table(FEATURES_V2).read()
+    return backfill.backfill_features(store, inputs["stations"], inputs["hourly_payloads"]).table.read()
 
 
 def backfill_daily_labels(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The label table after the sensor files' daily means are upserted into it, with each row's change."""
     inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
     backfill.seed_table(store, LABELS_V2, inputs["stored_labels"])
-    return backfill.backfill_labels(store, inputs["stations"], inputs["sensor_files"]).changes.drop("old")
+    return backfill.backfill_labels(store, inputs["stations"], inputs["sensor_files"]).changes().drop("old")
 
 
 def upsert_daily_labels(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The label table after the raw sensor lines' daily means are upserted into it, beside the values before."""
     inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
     backfill.seed_table(store, LABELS_V2, inputs["stored_labels"])
-    changes = backfill.upsert_sensor_lines(store, inputs["stations"], inputs["sensor_readings"])
+    changes = backfill.upsert_sensor_lines(store, inputs["stations"], inputs["sensor_readings"]).changes()
     return changes.select(*CITY_STATION_DAY, LABEL, F.col("old")[LABEL].alias("old_pm2_5"), "change")
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationcast.folders import Folder
 from stationcast.operators.rows import nan_to_null
@@ -41,16 +43,19 @@ class _Output:
 
     def path(self) -> str:
         """The folder of the current edition, or ``FileNotFoundError``."""
+        return self._commits[self._manifest()["commit"]].path
+
+    def _manifest(self) -> dict[str, Any]:
         manifest = self._commits.latest()
         if not manifest:
             raise FileNotFoundError(f"Nothing has been written to {self._commits.folder.path} yet.")
-        return self._commits[manifest["commit"]].path
+        return manifest
 
     @contextmanager
-    def _new_edition(self) -> Iterator[Folder]:
+    def _new_edition(self, **manifest: Any) -> Iterator[Folder]:
         number = self._commits.next_number()
         yield self._commits[number]
-        self._commits.finish(number)
+        self._commits.finish(number, **manifest)
 
 
 class Report(_Output):
@@ -58,13 +63,15 @@ class Report(_Output):
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the report, and return it as written."""
-        with self._new_edition() as edition:
+        with self._new_edition(schema=rows.schema.jsonValue()) as edition:
             rows.write.parquet(edition.path)
-        return self._spark.read.schema(rows.schema).parquet(edition.path)
+        return self.read()
 
     def read(self) -> DataFrame:
         """The current report."""
-        return self._spark.read.parquet(self.path())
+        manifest = self._manifest()
+        reader = self._spark.read.schema(StructType.fromJson(manifest["schema"]))
+        return reader.parquet(self._commits[manifest["commit"]].path)
 
 
 class CsvReport(_Output):

@@ -10,6 +10,7 @@ from stationcast.forests.scoring import score
 from stationcast.functions.bands import aqi_band
 from stationcast.operators.rows import first_stored, union_batches
 from stationcast.operators.verification import forecasts_in
+from stationcast.runtime import cached
 from stationcast.schemas import CITY_STATION_DAY, LABEL, PREDICTION, STATION_DAY, TRUTH
 from stationcast.store.root import Store
 from stationcast.store.tables import TableSpec
@@ -38,14 +39,15 @@ FORECAST_ERRORS = TableSpec(
 
 
 def stream_scores(store: Store, features: DataFrame, baselines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``LIVE_PREDICTIONS`` current for the stations that have a baseline."""
+    """Keep ``LIVE_PREDICTIONS`` current. A batch moves only the models of its own stations."""
     table = store.table(LIVE_PREDICTIONS)
 
     def update(batch: DataFrame) -> None:
-        scored = score(first_stored(batch, STATION_DAY), baselines, (*STATION_DAY, "row_id"))
-        # At six decimals, a mean of exactly 50 stays in its band whatever the order of its sum.
-        band = aqi_band(F.round(PREDICTION, 6))
-        table.upsert(scored.where("status != 'no_model'").drop("status").withColumn("band", band))
+        with cached(first_stored(batch, STATION_DAY)) as days:
+            needed = baselines.join(days, "station_id", "left_semi")
+            scored = score(days, needed, (*STATION_DAY, "row_id")).where("status != 'no_model'").drop("status")
+            # At six decimals, a mean of exactly 50 stays in its band whatever the order of its sum.
+            table.upsert(scored.withColumn("band", aqi_band(F.round(PREDICTION, 6))))
 
     return start_stream(store, "scores", features, update, every)
 

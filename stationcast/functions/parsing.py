@@ -6,6 +6,8 @@ out the well-formed part first. Anything else becomes null; bad text never raise
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,13 +18,14 @@ _TIME = rf"^ *+({_DAY}(?:{_CLOCK})?+)(?:\z|(?:(?<=:\d\d)(?:{_OFFSET}))?+ *+\z)"
 _NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: Column, formats: Sequence[str] = ()) -> Column:
     """The wall-clock time as written, without its offset; midnight if there is no clock.
 
     Accepts a year-first date joined by ``-`` or ``/``, optionally followed by ``HH:mm[:ss]`` and then
-    ``Z`` or ``±HH:mm``.
+    ``Z`` or ``±HH:mm``. Other text is tried against ``formats``: Spark datetime patterns without a zone.
     """
-    return _with_hyphens(F.regexp_extract(text, _TIME, 1)).try_cast("timestamp_ntz")
+    standard = _with_hyphens(F.regexp_extract(text, _TIME, 1)).try_cast("timestamp_ntz")
+    return F.coalesce(standard, *(_in_format(text, pattern) for pattern in formats))
 
 
 def local_day(text: Column) -> Column:
@@ -42,5 +45,11 @@ def parse_number(text: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def _in_format(text: Column, pattern: str) -> Column:
+    """Read as UTC, where no clock time is skipped or repeated, and then stripped of that zone."""
+    instant = F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+
+
 def _with_hyphens(text: Column) -> Column:
     return F.replace(text, F.lit("/"), F.lit("-"))

@@ -42,7 +42,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str, store: Store | None =
 def stream_daily_features(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The 16 daily features, kept current from hourly responses whose feeds and retries arrive apart."""
     inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
-    features.stream_features(store, inputs["stations"], inputs.stream("hourly_payloads")).awaitTermination()
+    features.stream_features(store, inputs["stations"], inputs).awaitTermination()
     return features.live_features(store)
 
 

@@ -23,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Recording a Python call site for every column expression doubles the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job or micro-batch generates more classes than Spark keeps by default, so each would compile all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _settings_lock = threading.RLock()
@@ -35,20 +37,17 @@ def build_session(app_name: str = "stationcast", settings: Mapping[str, str] | N
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings that have no per-call option, and put the session's own values back afterwards."""
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For a while, apply those SQL settings that the session has not made itself. For settings that have no option."""
     with _settings_lock:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
         try:
             yield
         finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def heavy_tasks(spark: SparkSession, per_core: int = 3) -> int:

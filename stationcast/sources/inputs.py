@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import itertools
 import math
+import re
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +31,8 @@ _DOCUMENT_TABLES = ("sensor_files", "hourly_payloads", "daily_payloads")
 # Spark gives a reading task at least this many bytes.
 _SMALLEST_SPLIT = 4 * 2**20
 
+_PATTERN_CHARACTERS = re.compile(r"[][{}*?\\]")
+
 
 class Inputs:
     """Tables in one folder, each a file or a directory named ``<table>.parquet``, ``.json`` or ``.csv``.
@@ -47,13 +52,20 @@ class Inputs:
         table = self._spark.read.load(source.path, form, INPUT_SCHEMAS[name], **_FORMATS[form])
         return self._prepared(table, name, source)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read a table's files as they arrive."""
+    def stream(self, name: str, files_per_batch: int | None = None, with_file: bool = False) -> DataFrame:
+        """Read a table's files as they arrive. ``with_file`` adds each row's ``file``, for ``read_again``."""
         source, form = self._find(name)
         options = {**_FORMATS[form], **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})}
         # The file source takes a plain path for a directory; as a pattern it matches a single file too.
         pattern = f"{self._folder.path}/{{{name}.{form}}}"
-        return self._prepared(self._spark.readStream.load(pattern, form, INPUT_SCHEMAS[name], **options), name, source)
+        rows = self._spark.readStream.load(pattern, form, INPUT_SCHEMAS[name], **options)
+        return self._prepared(rows.selectExpr("*", "_metadata.file_path AS file") if with_file else rows, name, source)
+
+    def read_again(self, name: str, files: Iterable[str]) -> DataFrame:
+        """Read those files of a table that ``stream`` named."""
+        source, form = self._find(name)
+        paths = [_PATTERN_CHARACTERS.sub(r"\\\g<0>", unquote(uri)) for uri in files]
+        return self._prepared(self._spark.read.load(paths, form, INPUT_SCHEMAS[name], **_FORMATS[form]), name, source)
 
     def _find(self, name: str) -> tuple[Folder, str]:
         for form in _FORMATS:

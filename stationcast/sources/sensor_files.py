@@ -39,9 +39,12 @@ def unusable_files(files: DataFrame) -> DataFrame:
     return resolve_columns(files).where("status != 'ok'").select("path", "status", "headers")
 
 
-def file_readings(files: DataFrame) -> DataFrame:
-    """Every line with a well-formed time and number: ``path``, ``local_time`` and ``pm2_5``."""
-    return _parse_lines(resolve_columns(files).where("status = 'ok'")).dropna()
+def file_readings(files: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
+    """Every line with a well-formed time and number: ``path``, ``local_time`` and ``pm2_5``.
+
+    ``time_formats`` admits sensors that write their times otherwise, such as ``dd.MM.yyyy HH:mm``.
+    """
+    return _parse_lines(resolve_columns(files).where("status = 'ok'"), time_formats).dropna()
 
 
 def file_layouts(files: DataFrame) -> DataFrame:
@@ -68,12 +71,12 @@ def _first_header_among(aliases: Sequence[str]) -> Column:
     return F.get(F.array_intersect("headers", name_array(aliases)), 0)
 
 
-def _parse_lines(layouts: DataFrame) -> DataFrame:
+def _parse_lines(layouts: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     lines = read_lines(
         layouts,
         ["path"],
         time=F.array_position("headers", F.col("time_column")),
         value=F.array_position("headers", F.col("value_column")),
     )
-    parsed = with_columns_once(lines, local_time=parse_time(F.col("time")), pm2_5=parse_number(F.col("value")))
-    return parsed.select("path", "local_time", "pm2_5")
+    time, value = parse_time(F.col("time"), time_formats), parse_number(F.col("value"))
+    return with_columns_once(lines, local_time=time, pm2_5=value).select("path", "local_time", "pm2_5")

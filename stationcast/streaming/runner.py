@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stationcast.runtime import session_settings
+from stationcast.runtime import temporary_defaults
 from stationcast.store.root import Store
 
 # State that is never expired must live on disk, and a batch should upload only its changes to it.
@@ -28,9 +28,7 @@ def start_stream(
     With ``every``, such as ``"10 minutes"``, it runs until stopped. Without, it takes what has landed and ends.
     State settings that the session makes itself are respected.
     """
-    spark = rows.sparkSession
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", store.checkpoint_path(name))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = {key: value for key, value in STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    with session_settings(spark, unset):
+    with temporary_defaults(rows.sparkSession, STATE_ON_DISK):
         return writer.foreachBatch(lambda batch, _: write(batch)).start()

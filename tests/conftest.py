@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import os
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,6 +16,7 @@ from stationcast.cli import QUERIES
 from stationcast.runtime import build_session
 from stationcast.store.root import Store
 from tests.odd_network import write_odd_network
+from tests.support import parameters_of_tests, side_by_side
 
 
 class Outcome(NamedTuple):
@@ -35,8 +36,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             # The tests run many short jobs, which end before the optimizing compiler pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
-            "spark.sql.shuffle.partitions": "3",
+            "spark.sql.shuffle.partitions": "2",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -67,19 +69,17 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="module")
 def running_queries(request, spark) -> Iterator[dict[tuple[str, str], Future[Outcome]]]:
-    """Start the queries of a module's selected tests side by side. On small data one alone leaves the cores idle."""
+    """Start the queries of a module's selected tests."""
 
     def run(name: str, data_dir: str) -> Outcome:
         store = Store.scratch(spark)
         options = {"store": store} if "store" in inspect.signature(QUERIES[name]).parameters else {}
         return Outcome(QUERIES[name](spark, data_dir, **options).toArrow(), store)
 
-    tests = (test for test in request.session.items if test.module is request.module and "outcome" in test.fixturenames)
-    wanted = [test.callspec.params for test in tests]
+    wanted = parameters_of_tests(request, "outcome")
     keys = [(params["name"], request.getfixturevalue(f"{params['data_dir']}_dir")) for params in wanted]
-    pool = ThreadPoolExecutor(4)
-    yield {key: pool.submit(run, *key) for key in keys}
-    pool.shutdown(cancel_futures=True)
+    with side_by_side(run, keys) as running:
+        yield running
 
 
 @pytest.fixture

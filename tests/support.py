@@ -1,16 +1,19 @@
-"""Building small DataFrames and comparing results."""
+"""Building small DataFrames, running jobs and comparing results."""
 
 from __future__ import annotations
 
 import datetime as dt
 import functools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,6 +64,22 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert len(found) == len(wanted)
 
 
+def parameters_of_tests(request: pytest.FixtureRequest, fixture: str) -> list[dict[str, Any]]:
+    """The parameters of the selected tests in the requesting module that use a fixture."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    return [test.callspec.params for test in tests if fixture in test.fixturenames]
+
+
+@contextmanager
+def side_by_side(function: Callable, calls: Iterable[tuple]) -> Iterator[dict[tuple, Future]]:
+    """Start the calls a few at a time. On small data, one Spark job alone leaves most cores idle."""
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {arguments: pool.submit(function, *arguments) for arguments in calls}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @functools.cache
 def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """The tables go in by Arrow, because DuckDB overlooks NaN where it trusts Parquet's column statistics."""

@@ -13,7 +13,7 @@ from stationcast.operators.training_data import lag_training_set
 from stationcast.plans.train import save_forests
 from stationcast.queries import models, models_sql
 from stationcast.queries.shared import saved_baselines, stored_days
-from stationcast.runtime import materialize, session_settings
+from stationcast.runtime import materialize, temporary_defaults
 from stationcast.schemas import BASELINE, FEATURES, LABEL, PREDICTION
 from stationcast.sources.inputs import Inputs
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -56,7 +56,8 @@ def test_a_forest_in_blocks_predicts_the_same_once_saved(rows, store, monkeypatc
     described = rows_of(describe_models(store.models.load()), "trees")
     assert set(described) == {(20,)} and blocks.count() > 2 * len(described)
     loaded = scoring.score(rows.where(is_test()), store.models.load(BASELINE), PREDICTED[:2])
-    assert_same_rows(loaded.select(*PREDICTED).toArrow(), training.held_out_votes(blocks).toArrow())
+    while_training = training.held_out_predictions(blocks, rows)
+    assert_same_rows(loaded.select(*PREDICTED).toArrow(), while_training.select(*PREDICTED).toArrow())
 
 
 def test_accuracy_is_that_of_sparks_own_forest(rows):
@@ -87,6 +88,6 @@ def test_salting_hot_stations_changes_no_score(spark, odd_dir):
 
 @pytest.mark.parametrize("batch_rows", [1, 5])
 def test_a_station_may_span_arrow_batches(spark, odd_dir, batch_rows):
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+    with temporary_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
         walked = models.recursive_lag_forecast(spark, odd_dir).toArrow()
     assert_same_rows(walked, run_sql(models_sql.RECURSIVE_LAG_FORECAST, odd_dir))

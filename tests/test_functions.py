@@ -35,6 +35,17 @@ def test_parse_time():
     assert apply(parsing.local_day, "STRING", expected) == days
 
 
+def test_parse_time_with_further_formats():
+    expected = {
+        " 10.03.2024 02:30": dt.datetime(2024, 3, 10, 2, 30),
+        "3 Nov 2099": dt.datetime(2099, 11, 3),
+        "2024-11-03": dt.datetime(2024, 11, 3),
+        "30.02.2024 00:00": None,
+    }
+    formats = ["dd.MM.yyyy HH:mm", "d MMM yyyy"]
+    assert apply(lambda text: parsing.parse_time(text, formats), "STRING", expected) == expected
+
+
 def test_utc_naive_converts_by_the_written_offset():
     expected = {
         "2024-11-03T01:00:00+08:00": dt.datetime(2024, 11, 2, 17),

@@ -9,7 +9,7 @@ from stationcast.operators import features, labels, registry, series, training_d
 from stationcast.operators.pooled import PooledModel
 from stationcast.operators.rows import filter_stations, numeric_features
 from stationcast.queries.snapshot import NOW, TODAY
-from stationcast.runtime import session_settings
+from stationcast.runtime import temporary_defaults
 from stationcast.schemas import LAGS
 from stationcast.sources import hourly, sensor_files
 from tests.support import day, frame, rows_of
@@ -87,7 +87,7 @@ def test_the_split_is_exact_for_every_length():
 def test_a_day_with_most_of_the_rows_is_numbered_across_tasks_and_then_merged(spark):
     rows = [(number, "Port", "mill", day(0 if number < 2 else 1), 7 + number % 2) for number in range(1_000)]
     repeats = frame("stored_labels", [*rows, (-1, "Port", "quay", TODAY, 1)])
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         merged = series.time_split_with_repeats(repeats, ["row_id"])
     assert rows_of(merged, "station_id", "position", "copies", "split", "rows_all") == [
         *(("mill", position, 1, "train", 1_000) for position in (1, 2)),

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from stationcast.cli import QUERIES
-from stationcast.runtime import session_settings
+from stationcast.runtime import temporary_defaults
 
 
 @pytest.fixture
@@ -14,7 +14,7 @@ def plan(spark, sample_dir, capsys):
 
     def explain(name: str) -> str:
         settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
-        with session_settings(spark, settings):
+        with temporary_defaults(spark, settings):
             QUERIES[name](spark, sample_dir).explain()
         return capsys.readouterr().out
 

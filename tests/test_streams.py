@@ -1,7 +1,10 @@
 """Streams end in the table that SQL states for all their input, however that input arrives."""
 
+import functools
+import itertools
 import json
 import shutil
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,8 +17,9 @@ from stationcast.queries.snapshot import NOW
 from stationcast.schemas import INPUT_SCHEMAS
 from stationcast.sources.inputs import Inputs
 from stationcast.store.commits import Commits
+from stationcast.store.root import Store
 from stationcast.streaming import labels
-from tests.support import arrow_table, assert_same_rows, day, rows_of, run_sql
+from tests.support import arrow_table, assert_same_rows, day, parameters_of_tests, rows_of, run_sql, side_by_side
 
 FIXED = ("stations", "saved_models", "sensor_files", "prediction_files")
 STREAMED = [name for name in INPUT_SCHEMAS if name not in FIXED]
@@ -33,7 +37,7 @@ class Landing:
 
     def land(self, name: str, rows: pa.Table) -> None:
         self.files += 1
-        pq.write_table(rows, self.folder / f"{name}.parquet" / f"{self.files}.parquet")
+        pq.write_table(rows, self.folder / f"{name}.parquet" / f"part [{self.files}] 100%.parquet")
 
     def land_thirds(self, *thirds: int) -> None:
         for name in STREAMED:
@@ -47,27 +51,41 @@ def landing(tmp_path, odd_dir):
     return Landing(tmp_path / "landing", odd_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(streams, name)])
-def test_batches_a_stop_and_replays_change_nothing(spark, odd_dir, landing, store, monkeypatch, name):
-    finish, written = Commits.finish, []
+@pytest.fixture(scope="module")
+def disturbed_runs(request, spark, odd_dir, tmp_path_factory):
+    """Each stream's table after three runs. The second stops after one write, and the third gets some rows again."""
+    root, finish, writes_by_stopping_store = tmp_path_factory.mktemp("streams"), Commits.finish, {}
 
-    def stop_after_the_first_write(commits, number, **manifest):
-        written.append(commits)
-        if written[0] is commits:
+    def finish_or_stop(commits, number, **manifest):
+        writes = writes_by_stopping_store.get(commits.folder.path.partition("/tables/")[0])
+        if writes is None or next(writes) == 0:
             finish(commits, number, **manifest)
-        raise OSError("stopped half-way")
+        if writes is not None:
+            raise OSError("stopped half-way")
+
+    def run(name):
+        landing, path = Landing(root / name / "landing", odd_dir), str(root / name / "store")
+        stream = functools.partial(QUERIES[name], spark, landing.folder, store=Store(spark, path))
+        landing.land_thirds(2)
+        stream()
+
+        landing.land_thirds(0)
+        writes_by_stopping_store[path] = itertools.count()
+        with pytest.raises(StreamingQueryException, match="stopped half-way"):
+            stream()
+        del writes_by_stopping_store[path]
 
-    landing.land_thirds(2)
-    QUERIES[name](spark, landing.folder, store=store)
+        landing.land_thirds(1, 2)
+        return stream().toArrow()
 
-    landing.land_thirds(0)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped half-way"):
-        patch.setattr(Commits, "finish", stop_after_the_first_write)
-        QUERIES[name](spark, landing.folder, store=store)
+    calls = [(params["name"],) for params in parameters_of_tests(request, "disturbed_runs")]
+    with mock.patch.object(Commits, "finish", finish_or_stop), side_by_side(run, calls) as running:
+        yield running
 
-    landing.land_thirds(1, 2)
-    table = QUERIES[name](spark, landing.folder, store=store)
-    assert_same_rows(table.toArrow(), run_sql(getattr(streams_sql, name.upper()), odd_dir))
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(streams, name)])
+def test_batches_a_stop_and_replays_change_nothing(disturbed_runs, odd_dir, name):
+    assert_same_rows(disturbed_runs[(name,)].result(), run_sql(getattr(streams_sql, name.upper()), odd_dir))
 
 
 def test_a_late_better_attempt_hands_its_lost_days_back(spark, landing, store):

@@ -57,54 +57,37 @@ def grow(
 ) -> tuple[Trees, np.ndarray]:
     """Grow a tree per bootstrap sample in ``times_drawn``, which is shaped (trees, rows).
 
-    Returns the trees with the squared error that each feature's splits removed.
-
-    Every node owns a slice of one shared array of drawn rows. Nodes of similar size, whichever tree they
-    are in, are padded to one dense array and split together. Python thus takes a few dozen steps in all.
+    Returns the trees with the squared error that each feature's splits removed. Nodes of similar size,
+    whichever tree they are in, are split together, so Python takes a few dozen steps in all.
     """
-    (count, rows), width = times_drawn.shape, inputs.shape[1]
-    (drawn,) = (times_drawn.ravel() > 0).nonzero()
-    root_starts, padding = drawn.searchsorted(rows * np.arange(count)), len(drawn)
-    row_of, weight_of = np.append(drawn % rows, rows), np.append(times_drawn.take(drawn), 0.0)
-    weight_bits = int(times_drawn.max()).bit_length()
-    ranks, targets = _ranks(inputs, RESIDUAL_BITS + weight_bits), np.append(labels, 0)
-    favours = _favours(width, feature_share, rng)
-
-    size_at, node_at = np.zeros(padding, np.min_scalar_type(rows)), np.full(padding, -1)
-    size_at[root_starts], node_at[root_starts] = np.diff(root_starts, append=padding), np.arange(count)
-    feature, left_child = np.full((2, 2 * padding), LEAF, np.int32)
-    threshold, value = np.zeros((2, 2 * padding))
-    gains, nodes = np.zeros(width), count
+    samples = _Samples(inputs, labels, times_drawn)
+    favours = _favours(inputs.shape[1], feature_share, rng)
+    roots = np.arange(len(times_drawn), dtype=np.int32)
+
+    # At the first slot of a node: its number, and its size for as long as it waits to be split.
+    node_at, size_at = np.full(samples.slots, -1), np.zeros(samples.slots, np.min_scalar_type(len(labels)))
+    node_at[samples.starts], size_at[samples.starts] = roots, np.diff(samples.starts, append=samples.slots)
+    feature, left_child = np.full((2, 2 * samples.slots), LEAF, np.int32)
+    threshold, value = np.zeros((2, 2 * samples.slots))
+    gains, nodes = np.zeros(inputs.shape[1]), len(roots)
 
     while (largest := int(size_at.max())) >= min_split_rows:
         (starts,) = (size_at > max(int(SIMILAR_SIZE * largest), min_split_rows - 1)).nonzero()
-        sizes, each, place = size_at[starts], np.arange(len(starts)), np.arange(largest)[:, None]
+        sizes = size_at[starts]
         size_at[starts] = 0
-        slots = np.where(place < sizes, starts + place, padding)
-        members, weights = row_of.take(slots), weight_of.take(slots)
-
-        cut_gains, unit = _rate_cuts(ranks, members, targets.take(members), weights, weight_bits)
-        best = cut_gains.max(axis=0).reshape(-1, width)
-        on = (best * favours.take((starts * 7 + sizes) % len(favours), axis=0)).argmax(axis=1)
-        gain, cuts = best[each, on] * unit, starts + 1 + cut_gains.take(each * width + on, axis=1).argmax(axis=0)
-        in_order = _order_down(ranks.take(members * width + on)) * len(each) + each
-        row_of[slots], weight_of[slots] = members.take(in_order), weights.take(in_order)
-
-        (split,) = (gain > 0).nonzero()
-        starts, cuts, on = starts[split], cuts[split], on[split]
-        parents, children = node_at[starts], nodes + 2 * each[: len(split)]
-        feature[parents], left_child[parents] = on, children
-        threshold[parents] = _between(inputs[row_of[cuts - 1], on], inputs[row_of[cuts], on])
-        size_at[starts], size_at[cuts] = cuts - starts, starts + sizes[split] - cuts
-        node_at[starts], node_at[cuts] = children, children + 1
-        gains += np.bincount(on, gain[split], width)
-        nodes += 2 * len(split)
-
-    (leaves,) = (node_at >= 0).nonzero()
-    means = np.add.reduceat(weight_of * targets[row_of], leaves) / np.add.reduceat(weight_of, leaves)
-    value[node_at[leaves]] = means.clip(labels.min(), labels.max())
+        starts, cuts, stops, on, gain = samples.split(starts, sizes, favours)
+
+        parents, children = node_at[starts], np.arange(nodes, nodes + 2 * len(starts), 2)
+        feature[parents], threshold[parents], left_child[parents] = on, samples.thresholds(cuts, on), children
+        node_at[starts], size_at[starts] = children, cuts - starts
+        node_at[cuts], size_at[cuts] = children + 1, stops - cuts
+        gains += np.bincount(on, gain, len(gains))
+        nodes += 2 * len(starts)
+
+    (leaf_starts,) = (node_at >= 0).nonzero()
+    value[node_at[leaf_starts]] = samples.means(leaf_starts).clip(labels.min(), labels.max())
     columns = (feature, threshold, left_child, left_child + (left_child != LEAF), value)
-    return Trees(np.arange(count, dtype=np.int32), *(column[:nodes] for column in columns)), gains
+    return Trees(roots, *(column[:nodes] for column in columns)), gains
 
 
 def share_leaves(trees: Trees) -> Trees:
@@ -120,12 +103,85 @@ def share_leaves(trees: Trees) -> Trees:
     return Trees(new[trees.roots], feature, threshold, new[left_child], new[right_child], value)
 
 
-def _ranks(inputs: np.ndarray, spare_bits: int) -> np.ndarray:
-    """Each value's rank within its feature, in the top bits of an integer. A padding row is added, and ranks last."""
-    rows = len(inputs)
-    ranks = np.column_stack([np.append(np.sort(column).searchsorted(column), rows) for column in inputs.T])
-    ranks = ranks.astype(np.uint32 if rows.bit_length() + spare_bits <= 32 else np.uint64)
-    return ranks << (8 * ranks.itemsize - rows.bit_length())
+class _Samples:
+    """The distinct rows that each tree drew, with their weights, in one array of slots.
+
+    Every node owns a run of slots. One more slot at the end holds a row without weight that ranks last in
+    every feature; it pads nodes of different sizes to one dense array.
+    """
+
+    def __init__(self, inputs: np.ndarray, labels: np.ndarray, times_drawn: np.ndarray):
+        trees, rows = times_drawn.shape
+        (drawn,) = (times_drawn.ravel() > 0).nonzero()
+        self.slots, self.starts = len(drawn), drawn.searchsorted(rows * np.arange(trees))
+        self._row, self._weight = np.append(drawn % rows, rows), np.append(times_drawn.take(drawn), 0.0)
+        self._inputs, self._labels = inputs, np.append(labels, 0)
+
+        # From the top down, a sort key holds a value's rank, its row's residual and its row's weight.
+        self._rank_bits, self._weight_bits = rows.bit_length(), int(times_drawn.max()).bit_length()
+        self._key_bits = 32 if self._rank_bits + RESIDUAL_BITS + self._weight_bits <= 32 else 64
+        ranks = np.column_stack([np.append(np.sort(column).searchsorted(column), rows) for column in inputs.T])
+        self._rank_keys = ranks.astype(f"uint{self._key_bits}") << (self._key_bits - self._rank_bits)
+
+    def split(self, starts: np.ndarray, sizes: np.ndarray, favours: np.ndarray) -> list[np.ndarray]:
+        """Find each node's best cut, and sort the node's slots by that feature.
+
+        For the nodes that have a cut, returns their first slot, the first slot right of the cut, the slot
+        after their last, the feature, and the squared error that the cut removes.
+        """
+        width, node, place = self._inputs.shape[1], np.arange(len(starts)), np.arange(int(sizes.max()))[:, None]
+        slots = np.where(place < sizes, starts + place, self.slots)
+        rows, weights = self._row.take(slots), self._weight.take(slots)
+
+        ratings, unit = self._rate_cuts(rows, weights)
+        best = ratings.max(axis=0).reshape(-1, width)
+        on = (best * favours.take((7 * starts + sizes) % len(favours), axis=0)).argmax(axis=1)
+        cuts = starts + 1 + ratings.take(node * width + on, axis=1).argmax(axis=0)
+        gain = best[node, on] * unit
+
+        in_order = _order_down(self._rank_keys.take(rows * width + on)) * len(node) + node
+        self._row[slots], self._weight[slots] = rows.take(in_order), weights.take(in_order)
+        (has_cut,) = (gain > 0).nonzero()
+        return [column[has_cut] for column in (starts, cuts, starts + sizes, on, gain)]
+
+    def thresholds(self, cuts: np.ndarray, on: np.ndarray) -> np.ndarray:
+        """Midway between the values on both sides of each cut, or the lower one if no number lies between."""
+        below, above = self._inputs[self._row[cuts - 1], on], self._inputs[self._row[cuts], on]
+        midway = below / 2 + above / 2
+        return np.where(midway < above, midway, below)
+
+    def means(self, starts: np.ndarray) -> np.ndarray:
+        """The mean label from each of these slots up to the next."""
+        return np.add.reduceat(self._weight * self._labels[self._row], starts) / np.add.reduceat(self._weight, starts)
+
+    def _rate_cuts(self, rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sort each node's rows by each feature, and rate a cut after every row but the last.
+
+        Takes arrays shaped (size, nodes). Returns the squared error that each cut removes, shaped
+        (size - 1, nodes * features), and each node's unit for it. Only a cut between different values rates above 0.
+        """
+        width, low_bits, total = self._inputs.shape[1], self._key_bits - self._rank_bits, weights.sum(axis=0)
+        residuals = weights * (self._labels.take(rows) - self._labels.take(rows[0]))
+        residuals -= weights * (residuals.sum(axis=0) / total)
+        step = np.abs(residuals).max(axis=0) / (0.999 * 2.0 ** (low_bits - self._weight_bits - 1))
+
+        load = np.rint(residuals / step).astype(np.int64) << self._weight_bits | weights.astype(np.int64)
+        keys = self._rank_keys.take(rows, axis=0).reshape(len(rows), -1)
+        keys |= (load & (2**low_bits - 1)).astype(keys.dtype).repeat(width, axis=1)
+        _sort_down(keys)
+
+        signed = keys[:-1].view(f"int{self._key_bits}")
+        left_weight, left_sum = left = np.empty((2, *signed.shape), f"float{self._key_bits}")
+        left_weight[...], left_sum[...] = signed & (2**self._weight_bits - 1), signed << self._rank_bits
+        _sum_down(left.swapaxes(0, 1))
+
+        # With a total that is a hair too small, a cut that leaves only padding on the right rates below 0.
+        left_weight *= np.nextafter(total.astype(left.dtype), 0).repeat(width) - left_weight
+        ratings = np.square(left_sum, out=left_sum)
+        ratings /= left_weight
+        keys >>= low_bits
+        ratings *= keys[:-1] != keys[1:]
+        return ratings, total * (step / 2.0 ** (self._rank_bits + self._weight_bits)) ** 2
 
 
 def _favours(width: int, feature_share: float, rng: np.random.Generator) -> np.ndarray:
@@ -137,46 +193,6 @@ def _favours(width: int, feature_share: float, rng: np.random.Generator) -> np.n
     return np.where(luck < feature_share, 1 + TIE_TOLERANCE * luck, 1e-12 * luck)
 
 
-def _rate_cuts(
-    ranks: np.ndarray, members: np.ndarray, targets: np.ndarray, weights: np.ndarray, weight_bits: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Sort each node's rows by each feature, and rate a cut after every row but the last.
-
-    Members, targets and weights are shaped (size, nodes). Returns the squared error that each cut removes, shaped
-    (size - 1, nodes * features), and each node's unit for it. Only a cut between different values rates above 0.
-    """
-    width, rank_bits = ranks.shape[1], (len(ranks) - 1).bit_length()
-    total = weights.sum(axis=0)
-    residuals = weights * (targets - targets[0])
-    residuals -= weights * (residuals.sum(axis=0) / total)
-    spread = 1.001 * np.abs(residuals).max(axis=0)
-
-    # Below its rank, a key carries the row's scaled residual and its weight, so a plain sort moves all three.
-    low_bits = 8 * ranks.itemsize - rank_bits
-    scaled = np.rint(residuals * (2.0 ** (low_bits - weight_bits - 1) / spread)).astype(np.int64)
-    load = (scaled << weight_bits | weights.astype(np.int64)) & (2**low_bits - 1)
-    keys = ranks.take(members, axis=0).reshape(len(members), -1)
-    keys |= load.astype(keys.dtype).repeat(width, axis=1)
-    _sort_down(keys)
-
-    left_weight, gains = left = np.empty((2, *keys[:-1].shape), f"f{keys.itemsize}")
-    left_weight[...] = keys[:-1].view(f"i{keys.itemsize}") & (2**weight_bits - 1)
-    gains[...] = (keys[:-1] << rank_bits).view(f"i{keys.itemsize}")
-    _sum_down(left.swapaxes(0, 1))
-    # With a total that is a hair too small, a cut that leaves only padding on the right rates below 0.
-    left_weight *= np.nextafter(total.astype(left.dtype), 0).repeat(width) - left_weight
-    gains *= gains
-    gains /= left_weight
-    keys >>= low_bits
-    gains *= keys[:-1] != keys[1:]
-    return gains, total * (spread / 2.0 ** (8 * keys.itemsize - 1)) ** 2
-
-
-def _between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
-    midway = below / 2 + above / 2
-    return np.where(midway < above, midway, below)
-
-
 def _order_down(ranks: np.ndarray) -> np.ndarray:
     """A stable argsort along the first axis: each place rides in the free bits below its rank."""
     keys = ranks | np.arange(len(ranks), dtype=ranks.dtype)[:, None]

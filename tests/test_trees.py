@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from stationcast.forests.trees import LEAF, TIE_TOLERANCE, Trees, grow, walk
+from stationcast.forests.trees import LEAF, TIE_TOLERANCE, Trees, grow, share_leaves, walk
 
 pytestmark = pytest.mark.filterwarnings("ignore::RuntimeWarning")
 
@@ -97,6 +97,13 @@ def test_settings_give_smaller_and_more_varied_trees():
     assert varied_gains[1:].sum() > 3 * full_gains[1:].sum()
 
 
+def test_shared_leaves_halve_a_forest_and_change_no_vote():
+    inputs, labels = samples()["smooth"]
+    trees, _ = grown(inputs[:50], labels[:50], 100)
+    assert len(share_leaves(trees).feature) < 0.55 * len(trees.feature)
+    assert (walk(share_leaves(trees), inputs) == walk(trees, inputs)).all()
+
+
 def test_walk_follows_the_thresholds():
     inputs, labels = samples()["many ties"]
     trees, _ = grown(inputs, labels, 7)

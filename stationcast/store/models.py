@@ -40,31 +40,42 @@ class ModelTable:
 
         They may be ``fit_forests`` blocks, or whole forests from elsewhere with one row each.
         """
-        live = self._live_commits()
-        if len(live) >= COMPACT_AT:
-            live = [self._write(self.load(), after=[])]
-        return self._commits.scan([self._write(models, after=live)], MODEL_SCHEMA).drop("commit")
+        if len(self._live_commits()) >= COMPACT_AT:
+            self._write(self.load(), after=[])
+        return self._current([self._write(models, after=self._live_commits())]).drop("commit")
 
     def load(self, variant: str | None = None) -> DataFrame:
         """The current models, of one variant or of all."""
-        live = self._live_commits()
-        models = self._commits.scan(live, MODEL_SCHEMA)
-        if len(live) > 1:
-            # Only the keys of the later commits are joined, so no two forests are compared.
-            later = self._commits.scan(live[1:], MODEL_SCHEMA).where("first_tree = 0").select(*MODEL_KEY, "commit")
-            replaced = [*(models[key] == later[key] for key in MODEL_KEY), models["commit"] < later["commit"]]
-            models = models.join(later, replaced, "left_anti")
-        return (models if variant is None else models.where(F.col("variant") == variant)).drop("commit")
+        models = self._current(self._live_commits()).drop("commit")
+        return models if variant is None else models.where(F.col("variant") == variant)
 
     def _live_commits(self) -> list[int]:
         return self._commits.latest().get("live", [])
 
+    def _current(self, commits: list[int]) -> DataFrame:
+        """The blocks of these commits, less the models that a later one of them replaces."""
+        blocks = self._commits.scan(commits, MODEL_SCHEMA)
+        if len(commits) <= 1:
+            return blocks
+        later = self._commits.scan(commits[1:], MODEL_SCHEMA).where("first_tree = 0").select(*MODEL_KEY, "commit")
+        replaced = [*(blocks[key] == later[key] for key in MODEL_KEY), blocks["commit"] < later["commit"]]
+        return blocks.join(later, replaced, "left_anti")
+
     def _write(self, models: DataFrame, after: list[int]) -> int:
-        columns = []
-        for field in StructType.fromDDL(MODEL_SCHEMA):
-            given = field.name if field.name in models.columns else f"CAST(NULL AS {field.dataType.simpleString()})"
-            columns.append(f"coalesce({given}, {_DEFAULTS.get(field.name, 'NULL')}) AS {field.name}")
         number = self._commits.next_number()
-        models.selectExpr(*columns).write.options(**_WRITE_OPTIONS).parquet(self._commits[number].path)
-        self._commits.finish(number, live=[*after, number])
+        _with_all_columns(models).write.options(**_WRITE_OPTIONS).parquet(self._commits[number].path)
+        live = [*after, number]
+        if after:
+            # A commit whose models have all been replaced need never be read again.
+            in_use = self._current(live).where("first_tree = 0").select("commit").distinct()
+            live = sorted(row.commit for row in in_use.collect())
+        self._commits.finish(number, live=live)
         return number
+
+
+def _with_all_columns(models: DataFrame) -> DataFrame:
+    columns = []
+    for field in StructType.fromDDL(MODEL_SCHEMA):
+        given = field.name if field.name in models.columns else f"CAST(NULL AS {field.dataType.simpleString()})"
+        columns.append(f"coalesce({given}, {_DEFAULTS.get(field.name, 'NULL')}) AS {field.name}")
+    return models.selectExpr(*columns)

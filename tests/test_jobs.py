@@ -95,6 +95,8 @@ def test_training_without_overlap_says_what_to_do(inputs, store):
     with pytest.raises(train.NoTrainingRows, match="See the report 'coverage'"):
         train.train_baselines(store, labels, features)
     assert store.report("coverage").read().agg(F.max("overlap_rows"), F.min("label_rows") > 0).first() == (0, True)
+    with pytest.raises(train.NoTrainingRows, match=r"No row has a value for \['ozone_mean'\]"):
+        train.train_baselines(store, labels, features.withColumn("ozone_mean", F.lit(None).cast("double")))
     with pytest.raises(train.NoTrainingRows, match="has no complete rows"):
         train.train_from_view(store, TRAINING_VIEW, stored_tables(inputs), ["nobody"])
     with pytest.raises(ValueError, match=r"lack the columns \['station_id'\]"):

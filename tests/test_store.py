@@ -138,6 +138,14 @@ def test_saving_a_model_replaces_only_its_own_station_and_variant(store, monkeyp
     assert rows_of(store.models.load(LAGGED), "station_id", "forest.value") == [("mill", [2])]
 
 
+def test_models_that_are_all_replaced_are_not_read_again(store):
+    store.models.save(leaf_models(("mill", LAGGED, 1)))
+    replaced = store.models.save(leaf_models(("mill", BASELINE, 2)))
+    store.models.save(leaf_models(("mill", BASELINE, 3)))
+    assert rows_of(store.models.load(), "forest.value") == [([1],), ([3],)]
+    assert set(store.models.load().inputFiles()).isdisjoint(replaced.inputFiles())
+
+
 def test_each_station_gets_a_plain_csv_file_and_a_rerun_replaces_all(store):
     store.predictions.write(frame(PREDICTIONS, [(day(0), 1, 1, "Port", "quay")]))
     rows = [(day(1), 0.1, math.nan, 'Old, "Town"', "mill"), (day(0), None, 2, "湾", "mill")]

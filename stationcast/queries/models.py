@@ -88,7 +88,7 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each baseline's holdout error changes as trees are added, to judge how many are needed."""
+    """How each baseline's holdout error changes as trees are added, to see how many are needed."""
     inputs = Inputs(spark, data_dir)
     return evaluation.size_curve(stored_days(inputs), saved_baselines(inputs))
 

@@ -22,7 +22,7 @@ STREAM_OBSERVATIONS = f"WITH {DAILY_RESPONSES} SELECT * EXCLUDE city FROM spots"
 
 STREAM_FEED_HEALTH = f"""
     WITH {HOURLY_RESPONSES}, {DAILY_RESPONSES},
-    judged AS (
+    classed AS (
         SELECT feed, fetched_at, json, json_type(json, '$.hourly') = 'OBJECT' AS good
         FROM hourly_responses WHERE feed IN ('air', 'wx')
         UNION ALL SELECT feed, fetched_at, json, json_type(json, '$.daily') = 'OBJECT'
@@ -33,7 +33,7 @@ STREAM_FEED_HEALTH = f"""
     SELECT feed, {utc("fetched_at")}::DATE AS fetched_on, hour({utc("fetched_at")})::INT AS fetched_hour,
         count(*) AS responses, count(*) - count(json) AS unreadable,
         count(json) - count(*) FILTER (good) AS refused, count(*) FILTER (good) AS answered
-    FROM judged GROUP BY ALL"""
+    FROM classed GROUP BY ALL"""
 
 STREAM_DAILY_FEATURES = f"WITH {HOURLY_RESPONSES} SELECT * FROM new_features"
 

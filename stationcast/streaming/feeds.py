@@ -53,20 +53,20 @@ def stream_feed_health(
 
 
 def feed_health(hourly_payloads: DataFrame, daily_payloads: DataFrame) -> DataFrame:
-    """Count each feed's responses per hour by their verdict. Bodies are judged first, so only ids are shuffled."""
-    hourly = _verdicts(hourly_payloads.where(F.col("feed").isin(*HOURLY_FEEDS)), "hourly")
-    daily = _verdicts(daily_payloads.where(F.col("feed").isin("daily", "observation")), "daily")
-    verdicts = ("unreadable", "refused", "answered")
+    """Count each feed's responses per hour by their kind. Bodies are classed first, so only ids are shuffled."""
+    hourly = _classified(hourly_payloads.where(F.col("feed").isin(*HOURLY_FEEDS)), "hourly")
+    daily = _classified(daily_payloads.where(F.col("feed").isin("daily", "observation")), "daily")
+    kinds = ("unreadable", "refused", "answered")
     return (
         hourly.unionByName(daily)
         .dropDuplicates(["source", "payload_id"])
         .groupBy("feed", "fetched_on", "fetched_hour")
-        .agg(F.count("*").alias("responses"), *(F.count_if(F.col("verdict") == name).alias(name) for name in verdicts))
+        .agg(F.count("*").alias("responses"), *(F.count_if(F.col("kind") == name).alias(name) for name in kinds))
     )
 
 
-def _verdicts(payloads: DataFrame, source: str) -> DataFrame:
-    def judge(body: Column) -> Column:
+def _classified(payloads: DataFrame, source: str) -> DataFrame:
+    def classify(body: Column) -> Column:
         answered = (
             F.when(F.col("feed") == "daily", body["daily"].isNotNull())
             .when(F.col("feed") == "observation", body["status"] == "ok")
@@ -81,5 +81,5 @@ def _verdicts(payloads: DataFrame, source: str) -> DataFrame:
         "feed",
         utc_day(F.col("fetched_at")).alias("fetched_on"),
         utc_hour(F.col("fetched_at")).alias("fetched_hour"),
-        let(outline, judge).alias("verdict"),
+        let(outline, classify).alias("kind"),
     )

@@ -25,6 +25,10 @@ class Folder:
         """Whether there is a folder or a file at the path."""
         return self._system.exists(self._location)
 
+    def is_directory(self) -> bool:
+        """Whether what is at the path is a folder and not a file."""
+        return self._system.getFileStatus(self._location).isDirectory()
+
     def qualified_path(self) -> str:
         """The absolute path with its scheme, as Spark reports file names."""
         return self._system.makeQualified(self._location).toString()

@@ -8,7 +8,9 @@ import re
 from collections.abc import Iterable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from stationcast.folders import Folder
 from stationcast.operators.rows import nan_to_null
@@ -49,23 +51,23 @@ class Inputs:
         if name in _FILE_TABLES and (self._folder / name).exists():
             return read_file_folder(self._spark, (self._folder / name).path)
         source, form = self._find(name)
-        table = self._spark.read.load(source.path, form, INPUT_SCHEMAS[name], **_FORMATS[form])
-        return self._prepared(table, name, source)
+        return self._prepared(_load(self._spark.read, source.path, name, form), name, source)
 
     def stream(self, name: str, files_per_batch: int | None = None, with_file: bool = False) -> DataFrame:
         """Read a table's files as they arrive. ``with_file`` adds each row's ``file``, for ``read_again``."""
         source, form = self._find(name)
-        options = {**_FORMATS[form], **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})}
+        reader = self._spark.readStream.options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
         # The file source takes a plain path for a directory; as a pattern it matches a single file too.
-        pattern = f"{self._folder.path}/{{{name}.{form}}}"
-        rows = self._spark.readStream.load(pattern, form, INPUT_SCHEMAS[name], **options)
-        return self._prepared(rows.selectExpr("*", "_metadata.file_path AS file") if with_file else rows, name, source)
+        path = source.path if source.is_directory() else f"{self._folder.path}/{{{name}.{form}}}"
+        extra = ["_metadata.file_path AS file"] if with_file else []
+        return self._prepared(_load(reader, path, name, form, *extra), name, source)
 
     def read_again(self, name: str, files: Iterable[str]) -> DataFrame:
         """Read those files of a table that ``stream`` named."""
         source, form = self._find(name)
+        reader = self._spark.read.options(**({"basePath": source.path} if source.is_directory() else {}))
         paths = [_PATTERN_CHARACTERS.sub(r"\\\g<0>", unquote(uri)) for uri in files]
-        return self._prepared(self._spark.read.load(paths, form, INPUT_SCHEMAS[name], **_FORMATS[form]), name, source)
+        return self._prepared(_load(reader, paths, name, form), name, source)
 
     def _find(self, name: str) -> tuple[Folder, str]:
         for form in _FORMATS:
@@ -82,3 +84,11 @@ class Inputs:
         sizes = itertools.islice(source.entry_sizes(), cores)
         tasks = sum(cores if size is None else math.ceil(size / _SMALLEST_SPLIT) for size in sizes)
         return table.repartition(cores) if 0 < 2 * tasks <= cores else table
+
+
+def _load(
+    reader: DataFrameReader | DataStreamReader, path: str | list[str], name: str, form: str, *extra: str
+) -> DataFrame:
+    """A table's declared columns, without any others that its partition folders add."""
+    schema = StructType.fromDDL(INPUT_SCHEMAS[name])
+    return reader.load(path, form, schema, **_FORMATS[form]).selectExpr(*schema.names, *extra)

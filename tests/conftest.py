@@ -28,11 +28,11 @@ class Outcome(NamedTuple):
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session far from UTC, so that any result that depends on its time zone shows."""
+    """A session far from UTC, so that any result that depends on its time zone shows. A task may fail once."""
     session = build_session(
         "tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             # The tests run many short jobs, which end before the optimizing compiler pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

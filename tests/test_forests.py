@@ -1,6 +1,7 @@
 """Training and scoring as Spark jobs: what a model may depend on, and how the work may be cut."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
@@ -60,6 +61,18 @@ def test_a_forest_in_blocks_predicts_the_same_once_saved(rows, store, monkeypatc
     assert_same_rows(loaded.select(*PREDICTED).toArrow(), while_training.select(*PREDICTED).toArrow())
 
 
+def test_a_task_that_is_lost_and_run_again_saves_the_same_trees_once(rows, store):
+    def lose_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 4 == 0:
+            raise OSError("executor lost")
+
+    blocks = training.fit_forests(rows, FEATURES, SMALL)
+    saved = save_forests(store, blocks.mapInArrow(lose_the_first_attempt, blocks.schema), BASELINE)
+    fingerprint = ("station_id", "xxhash64(forest)")
+    assert rows_of(saved.selectExpr(*fingerprint)) == rows_of(blocks.selectExpr(*fingerprint))
+
+
 def test_accuracy_is_that_of_sparks_own_forest(rows):
     longest = materialize(rows.where(F.col("rows_all") == rows.agg(F.max("rows_all")).first()[0]).coalesce(1))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(longest)

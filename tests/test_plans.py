@@ -5,6 +5,7 @@ import re
 import pytest
 
 from stationcast.cli import QUERIES
+from stationcast.operators.rows import join_summary
 from stationcast.runtime import temporary_defaults
 
 
@@ -43,6 +44,21 @@ def test_trees_are_not_read_to_describe_models(plan, name):
     assert "forest" not in plan(name)
 
 
+def test_a_hot_key_is_split_when_it_is_joined_to_its_summary(spark, capsys):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    rows = spark.range(30_000, numPartitions=8).selectExpr("id", "IF(id % 2 = 0, 0, id % 999) AS key")
+    with temporary_defaults(spark, settings):
+        joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+        assert len(joined.toArrow()) == 30_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_hours_are_not_shuffled(plan):
     after_explode, _ = plan("hourly_join_loss").split("Generate posexplode")
     assert "Exchange" not in after_explode

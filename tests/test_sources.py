@@ -5,10 +5,10 @@ import json
 
 import pytest
 
-from stationcast.queries import feeds, reports, sensors
+from stationcast.queries import feeds, reports, sensors, streams, streams_sql
 from stationcast.sources import csv_files, prediction_files
 from stationcast.sources.inputs import Inputs
-from tests.support import day, frame, rows_of
+from tests.support import assert_same_rows, day, frame, rows_of, run_sql
 
 REGISTRY = """station_id,city,display_name,lat,lon,timezone,api_id,sensor_csv
 mill,"Old, Town",Mill,1,2,UTC,9007199254740993,north/mill 1.csv
@@ -56,6 +56,16 @@ def test_responses_may_land_as_json_lines(spark, tmp_path):
     assert rows_of(feeds.observation_rows(spark, folder)) == [(1, 2**53 + 1, "mill", "ok", day(0), 31.0)]
 
 
+def test_responses_may_land_in_partition_folders(spark, odd_dir, tmp_path):
+    inputs = Inputs(spark, odd_dir)
+    inputs["stations"].write.parquet(str(tmp_path / "stations.parquet"))
+    landed = inputs["hourly_payloads"].selectExpr("*", "pmod(payload_id, 2) AS run").coalesce(1)
+    landed.write.partitionBy("run", "feed").parquet(str(tmp_path / "hourly_payloads.parquet"))
+    assert Inputs(spark, str(tmp_path))["hourly_payloads"].schema == inputs["hourly_payloads"].schema
+    features = streams.stream_daily_features(spark, str(tmp_path))
+    assert_same_rows(features.toArrow(), run_sql(streams_sql.STREAM_DAILY_FEATURES, odd_dir))
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table stations"):
         Inputs(spark, str(tmp_path))["stations"]

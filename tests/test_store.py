@@ -4,6 +4,7 @@ import csv
 import dataclasses
 import math
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -184,3 +185,9 @@ def test_an_empty_csv_report_is_not_written(store):
 def test_scratch_space_is_the_sessions_checkpoint_folder(spark):
     (file,) = runtime.materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
+
+
+def test_a_cluster_never_gets_a_local_scratch_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="Set spark.checkpoint.dir"):
+        runtime.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")

@@ -15,23 +15,31 @@ from stationcast.operators.published import hindcast_mae
 from stationcast.operators.rows import first_stored
 from stationcast.operators.series import forecast_head, in_scoring_window, in_truth_window, tag_horizon
 from stationcast.schemas import CITY_STATION_DAY, FEATURES, LABEL, PREDICTION, STATION_DAY, TRUTH
-from stationcast.settings import FORECAST_DAYS
-
-
-def forecast(stations: DataFrame, features: DataFrame, labels: DataFrame, models: DataFrame, today: Day) -> DataFrame:
+from stationcast.settings import FORECAST_DAYS, HINDCAST_DAYS
+
+
+def forecast(
+    stations: DataFrame,
+    features: DataFrame,
+    labels: DataFrame,
+    models: DataFrame,
+    today: Day,
+    back: int = HINDCAST_DAYS,
+    ahead: int = FORECAST_DAYS,
+) -> DataFrame:
     """Per registered station with a model and day of the scoring window: the prediction and any known truth.
 
     A day is scored from its first stored feature row, whatever its city or completeness.
     """
-    window = first_stored(features.where(in_scoring_window(today)), STATION_DAY)
+    window = first_stored(features.where(in_scoring_window(today, back, ahead)), STATION_DAY)
     scored = score(window, models, STATION_DAY).where("status != 'no_model'")
-    predictions = attach_truth(scored.join(stations.select("station_id", "city"), "station_id"), labels, today)
+    predictions = attach_truth(scored.join(stations.select("station_id", "city"), "station_id"), labels, today, back)
     return tag_horizon(predictions, today).select(*STATION_DAY, "city", "horizon", PREDICTION, TRUTH)
 
 
-def attach_truth(predictions: DataFrame, labels: DataFrame, today: Day) -> DataFrame:
+def attach_truth(predictions: DataFrame, labels: DataFrame, today: Day, back: int = HINDCAST_DAYS) -> DataFrame:
     """Add ``pm2_5_true``, the first stored label of each past day. Other days stay, with null."""
-    truth = first_stored(labels.where(in_truth_window(today)), CITY_STATION_DAY)
+    truth = first_stored(labels.where(in_truth_window(today, back)), CITY_STATION_DAY)
     return predictions.join(truth.select(*CITY_STATION_DAY, F.col(LABEL).alias(TRUTH)), list(CITY_STATION_DAY), "left")
 
 

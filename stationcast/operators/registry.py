@@ -41,7 +41,13 @@ def audit_registry(stations: DataFrame, sensor_files: DataFrame, prediction_file
     )
 
 
-def backfill_window(stations: DataFrame, readings: DataFrame, now: dt.datetime) -> DataFrame:
+def backfill_window(
+    stations: DataFrame,
+    readings: DataFrame,
+    now: dt.datetime,
+    min_past_days: int = MIN_PAST_DAYS,
+    forecast_days: int = FORECAST_DAYS,
+) -> DataFrame:
     """Per station: its local ``today``, and the days of history and forecast its next request must ask for.
 
     ``readings`` are those of the sensor files. ``past_days`` reaches back to the station's last label,
@@ -57,9 +63,9 @@ def backfill_window(stations: DataFrame, readings: DataFrame, now: dt.datetime)
         "today",
         "first_label",
         "last_label",
-        _days_to_cover("last_label").alias("past_days"),
-        _days_to_cover("first_label").alias("past_days_full"),
-        F.lit(FORECAST_DAYS).alias("forecast_days"),
+        _days_to_cover("last_label", min_past_days).alias("past_days"),
+        _days_to_cover("first_label", min_past_days).alias("past_days_full"),
+        F.lit(forecast_days).alias("forecast_days"),
     )
 
 
@@ -71,9 +77,9 @@ def request_plan(stations: DataFrame, windows: DataFrame) -> DataFrame:
     null where the zone is unknown.
     """
     today, no_day = F.col("today"), F.lit(None).cast("date")
-    first, last = F.date_sub(today, F.col("past_days")), days_after(today, FORECAST_DAYS - 1)
+    first, last = F.date_sub(today, F.col("past_days")), F.date_add(today, F.col("forecast_days") - 1)
     calls = [
-        _call("daily", 1, DAILY_VARIABLES, days_after(today, -1), days_after(today, FORECAST_DAYS)),
+        _call("daily", 1, DAILY_VARIABLES, days_after(today, -1), days_after(last, 1)),
         _call("observation", 1, (), no_day, no_day),
     ]
     for feed, variables in HOURLY_FEEDS.items():
@@ -97,6 +103,6 @@ def _call(feed: str, attempt: int, variables: Sequence[str], first: Column, last
     )
 
 
-def _days_to_cover(day: str) -> Column:
+def _days_to_cover(day: str, fewest: int) -> Column:
     """``greatest`` skips a null, so an unknown day or zone gives the minimum."""
-    return F.least(F.greatest(F.datediff("today", day) + 1, F.lit(MIN_PAST_DAYS)), F.lit(MAX_PAST_DAYS))
+    return F.least(F.greatest(F.datediff("today", day) + 1, F.lit(fewest)), F.lit(MAX_PAST_DAYS))

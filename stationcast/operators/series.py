@@ -55,7 +55,7 @@ def time_split_with_repeats(df: DataFrame, ties: Sequence[str], train_fraction:
     """``time_split`` where a day may have any number of rows, which the columns ``ties`` put in order.
 
     Rows on one side of the split that differ only in ``ties`` become one, with their first ``position``
-    and their number of ``copies``. No step holds a whole station, and what is left follows the calendar again.
+    and their number of ``copies``. No step holds a whole station, and only distinct rows are left.
     """
     rows = _with_split(number_rows(df, STATION, ["date", *ties]), train_fraction).drop(*ties)
     same = [name for name in rows.columns if name != "position"]

@@ -1,5 +1,5 @@
 """The batch jobs. Each takes its inputs as DataFrames and a ``Store`` to write to.
 
-Every write is all or nothing and can be repeated, so a job that was stopped is simply run again. Bad data
-never stops a job: it goes to a report, and the other stations carry on.
+Every write is all or nothing and can be repeated, so a job that was stopped is simply run again. One
+station's bad data never stops a job: it goes to a report, and the others carry on.
 """

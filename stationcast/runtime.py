@@ -16,7 +16,7 @@ from typing import Any
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# These only make jobs faster; results are the same in any session.
+# Results are the same in a session without these.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Parsing, scoring and file creation cost far more per byte than Spark's 1 MB floor assumes.
@@ -86,12 +86,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def compute(df: DataFrame) -> None:
+    """Compute every row of ``df`` for its side effects, and keep none."""
+    df.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Compute ``df`` once and keep it on the executors for a while. It leaves no files, so it suits micro-batches."""
     df.persist()
     try:
-        df.write.format("noop").mode("append").save()
+        compute(df)
         yield df
     finally:
         df.unpersist()

@@ -1,4 +1,4 @@
-"""The service's standing parameters. Operators take them as defaults, so a caller can override each."""
+"""The service's standing parameters. Where an operator lets the caller choose, they are its defaults."""
 
 # A forecast run looks this many days back and ahead. It scores a few spare days, so that a gap in the
 # features still leaves a full week.

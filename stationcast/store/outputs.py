@@ -7,14 +7,15 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationcast.folders import Folder
 from stationcast.operators.rows import nan_to_null
-from stationcast.runtime import heavy_tasks
+from stationcast.runtime import compute, heavy_tasks
 from stationcast.sources.csv_files import read_file_folder
 from stationcast.sources.prediction_files import PATH_SUFFIX
 from stationcast.store.commits import Commits
@@ -130,15 +131,17 @@ def write_named_files(files: DataFrame, folder: Folder) -> None:
         files.write.partitionBy("name").text(folder.path)
         return
 
-    def write(rows: Iterable[Row]) -> None:
-        # A file gets its name only once it is whole, so a task may be lost or run twice.
-        for row in rows:
-            draft = f"{path}/_draft-{uuid.uuid4().hex}"
-            with system.open_output_stream(draft) as stream:
-                stream.write(f"{row.text}\n".encode())
-            system.move(draft, f"{path}/{row.name}")
-
-    files.foreachPartition(write)
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                # A file gets its name only once it is whole, so a task may be lost or run twice.
+                draft = f"{path}/_draft-{uuid.uuid4().hex}"
+                with system.open_output_stream(draft) as stream:
+                    stream.write(f"{file['text']}\n".encode())
+                system.move(draft, f"{path}/{file['name']}")
+            yield batch.select(["name"])
+
+    compute(files.mapInArrow(write, "name STRING"))
 
 
 def _file_name(station_id: Column) -> Column:

@@ -55,6 +55,19 @@ def test_history_to_request_follows_the_age_of_the_last_label():
     assert rows_of(windows, "station_id", "past_days") == [("a", 14), ("b", 31), ("c", 360), ("d", 14), ("e", 14)]
 
 
+def test_later_attempts_of_a_request_ask_for_less():
+    stations = frame("stations", [("mill", "Port", None, 0, 0, "UTC", None, None)])
+    no_readings = sensor_files.file_readings(frame("sensor_files", []))
+    windows = registry.backfill_window(stations, no_readings, NOW, min_past_days=30, forecast_days=3)
+    calls = registry.request_plan(stations, windows).where("feed != 'wx'")
+    assert rows_of(calls.selectExpr("feed", "attempt", "size(variables)", "start_date", "end_date")) == [
+        ("air", 1, 7, day(-30), day(2)),
+        ("air", 2, 7, day(0), day(2)),
+        ("air", 3, 1, day(0), day(2)),
+        ("daily", 1, 4, day(-1), day(3)),
+    ]
+
+
 def test_labels_join_on_the_keys_that_both_sides_have():
     two_cities = frame(LABELS, [("Port", "mill", TODAY, 1), ("Old Town", "mill", TODAY, 2)])
     weather = frame("station_id STRING, date DATE, pm2_5 DOUBLE, sky STRING, gusts INT", [("mill", TODAY, 9, "fog", 3)])

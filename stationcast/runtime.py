@@ -33,20 +33,25 @@ _settings_lock = threading.RLock()
 def build_session(app_name: str = "stationcast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with the library's defaults, overridden by ``settings``."""
     conf = SparkConf().setAll(list({**SESSION_DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    _set_where_unset(spark, local_defaults(spark))
+    return spark
+
+
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """On a single machine, a shuffle partition per core in place of Spark's 200. A cluster is left to its owner."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if _is_local(spark) else {}
 
 
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For a while, apply those SQL settings that the session has not made itself. For settings that have no option."""
     with _settings_lock:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        applied = _set_where_unset(spark, settings)
         try:
             yield
         finally:
-            for key in unset:
+            for key in applied:
                 spark.conf.unset(key)
 
 
@@ -62,19 +67,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = _local_scratch_root()
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-@functools.cache
-def _local_scratch_root() -> str:
-    folder = tempfile.mkdtemp(prefix="stationcast-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several consumers.
 
@@ -110,3 +108,21 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+@functools.cache
+def _local_scratch_root() -> str:
+    folder = tempfile.mkdtemp(prefix="stationcast-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

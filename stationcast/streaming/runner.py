@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stationcast.runtime import temporary_defaults
+from stationcast.runtime import local_defaults, temporary_defaults
 from stationcast.store.root import Store
 
 # State that is never expired must live on disk, and a batch should upload only its changes to it.
@@ -26,9 +26,9 @@ def start_stream(
     """Call ``write`` with the new and changed rows of each micro-batch, resuming where the stream last stopped.
 
     With ``every``, such as ``"10 minutes"``, it runs until stopped. Without, it takes what has landed and ends.
-    State settings that the session makes itself are respected.
+    Settings that the session makes itself are respected.
     """
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", store.checkpoint_path(name))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with temporary_defaults(rows.sparkSession, STATE_ON_DISK):
+    with temporary_defaults(rows.sparkSession, STATE_ON_DISK | local_defaults(rows.sparkSession)):
         return writer.foreachBatch(lambda batch, _: write(batch)).start()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
 
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path with the few metadata operations that the DataFrame API lacks. It never deletes anything."""
+    """A path with the few metadata operations that the DataFrame API lacks. It deletes only what it has made."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -71,6 +72,16 @@ class Folder:
         if not self._system.rename(draft, file) and not self._system.exists(file):
             raise OSError(f"Could not create {name} in {self.path}.")
 
+    @contextmanager
+    def temporary_child(self, purpose: str) -> Iterator[Folder]:
+        """Make a subfolder with a name that nothing else has, and remove it when the block ends."""
+        child = self / f"{purpose}-{uuid.uuid4().hex}"
+        child._system.mkdirs(child._location)
+        try:
+            yield child
+        finally:
+            child._system.delete(child._location, True)
+
     @cached_property
     def _location(self) -> Any:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -14,7 +14,11 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
+
+from stationcast.folders import Folder
 
 # Results are the same in a session without these.
 SESSION_DEFAULTS = {
@@ -27,6 +31,10 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# The most that one broadcast table may hold, and what a row costs in it beyond its values.
+BROADCAST_BYTES = 32 * 2**20
+_ROW_OVERHEAD = 48
+
 _settings_lock = threading.RLock()
 
 
@@ -65,12 +73,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a local session may leave that setting unset; it then gets a temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not _is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = _local_scratch_root()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -79,9 +82,25 @@ def materialize(df: DataFrame) -> DataFrame:
     It is written to shared scratch space, so it survives lost executors and each consumer reads only
     the columns it needs.
     """
-    path = scratch_folder(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, scratch_folder(df.sparkSession, "step"))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a ``materialize`` for steps that nothing reads after the block. Their files go when it ends."""
+    with Folder(spark, _scratch_root(spark)).temporary_child("work") as folder:
+        yield lambda df: _written(df, (folder / uuid.uuid4().hex).path)
+
+
+def broadcast_if_small(table: DataFrame, limit: int | None = None) -> DataFrame:
+    """Measure a join's lookup side, and mark it for broadcast if it holds at most ``limit`` bytes.
+
+    A larger one is left to a shuffle join. Give it a written table: that is cheap to measure, and
+    Spark can then split the other side's hot keys among tasks.
+    """
+    row_bytes = _ROW_OVERHEAD + _bytes_of(F.struct("*"), table.schema)
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= (BROADCAST_BYTES if limit is None else limit) else table
 
 
 def compute(df: DataFrame) -> None:
@@ -110,6 +129,32 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not _is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return (root or _local_scratch_root()).rstrip("/")
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """A value's size in a row: one word, and the content of strings, arrays and structs."""
+    content = F.lit(0).cast("long")
+    if isinstance(kind, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), content)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = 8 * F.array_size(value).cast("long")
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, content, lambda total, item: total + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value).cast("long")
+    return 8 + F.coalesce(content, F.lit(0))
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -69,7 +69,11 @@ def _groups(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
         nodes = keep(
             rows.where("size > 0")
             .groupBy("digest")
-            .agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("signature").alias("signature"))
+            .agg(
+                F.min("key").alias("key"),
+                F.count("*").alias("copies"),
+                *(F.first(name).alias(name) for name in ("size", "signature")),
+            )
             .withColumn("node", F.monotonically_increasing_id())
         )
         neighbours = keep(forest.neighbours(nodes))
@@ -77,7 +81,8 @@ def _groups(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
         components = broadcast_if_small(_components(neighbours, sets, forest.percent, keep))
 
         members = nodes.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        firsts = keep(members.groupBy("root").agg(F.min("key").alias("first")))
+        groups = members.groupBy("root").agg(F.min("key").alias("first"), F.sum("copies").alias("rows"))
+        firsts = keep(groups.where("rows > 1"))
         labels = keep(members.join(broadcast_if_small(firsts), "root").select("digest", "first"))
         labelled = rows.join(broadcast_if_small(labels), "digest", "left")
         return materialize(labelled.select("key", "size", F.coalesce("first", "key").alias("first")))
@@ -89,12 +94,15 @@ def _components(neighbours: DataFrame, sets: DataFrame, percent: int, keep: Keep
     rarest = crowds.rarest_shingles(sets.join(crowded, "node", "left_semi"), percent, keep)
     likeliest = _closest(neighbours.where("a < b"), crowded).union(crowds.central_pairs(rarest, keep))
     likeliest = keep(likeliest.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    components = connected_components(_confirmed(likeliest, sets, percent, keep), keep)
+    components = connected_components(_confirmed(likeliest, sets, sets, percent), keep)
 
     remaining = keep(crowds.open_pairs(rarest, components, keep))
     if remaining.isEmpty():
         return components
-    return connected_components(_confirmed(remaining, sets, percent, keep).union(components), keep)
+    # Here a few sets have many partners each, so they go to their partners instead of being shuffled once per pair.
+    partners, seekers = (_among(sets, remaining.select(end), keep) for end in "ab")
+    links = _confirmed(remaining, partners, broadcast_if_small(seekers), percent)
+    return connected_components(links.union(components), keep)
 
 
 def _closest(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
@@ -107,13 +115,12 @@ def _closest(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
     return pairs.where(~in_crowd).select("a", "b").union(closest)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets_of_a: DataFrame, sets_of_b: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    ours = _among(sets, pairs.select("a"), keep).toDF("a", "ours")
-    theirs = _among(sets, pairs.select("b"), keep).toDF("b", "theirs")
+    with_sets = pairs.join(sets_of_a.toDF("a", "ours"), "a").join(sets_of_b.toDF("b", "theirs"), "b")
     common = F.size(F.array_intersect("ours", "theirs")).cast("long")
     similar = (100 + percent) * common >= percent * (F.size("ours").cast("long") + F.size("theirs"))
-    return pairs.join(ours, "a").join(broadcast_if_small(theirs), "b").where(similar).select("a", "b")
+    return with_sets.where(similar).select("a", "b")
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, shingle_words: int, keep: Keep) -> DataFrame:

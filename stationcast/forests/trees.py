@@ -12,14 +12,14 @@ import numpy as np
 
 LEAF = -1
 
-# Features whose best gains differ by less than this share are tied, and one of them is drawn at random.
-TIE_TOLERANCE = 1e-3
-
 # One step splits the largest open node together with all that have more than this share of its rows.
 SIMILAR_SIZE = 0.85
 
-# The fewest bits in which a sort key holds a row's residual. Keys are 32 bits wide wherever that leaves so many.
-RESIDUAL_BITS = 18
+# Far below any rating of a cut that removes some error, and too small to change one.
+_HAIR = 1e-60
+
+# Each tree has its own stretch of the generator's cycle: this odd step is 2**128 over the golden ratio.
+_STREAM_LENGTH = 0x9E3779B97F4A7C15F39CC0605CEDC835
 
 
 class Trees(NamedTuple):
@@ -47,6 +47,18 @@ def walk(trees: Trees, inputs: np.ndarray) -> np.ndarray:
     return trees.value[node].reshape(rows, len(trees.roots))
 
 
+def bootstrap(copies: np.ndarray, seed: int, tree_numbers: range) -> np.ndarray:
+    """How often each of these trees draws each row. A tree's draws follow from the seed and its own number alone."""
+    bits = np.random.PCG64DXSM(seed)
+    start, rng, draws, chances = bits.state, np.random.Generator(bits), copies.sum(), copies / copies.sum()
+    times_drawn = np.empty((len(tree_numbers), len(copies)), np.int64)
+    for place, number in enumerate(tree_numbers):
+        bits.state = start
+        bits.advance(number * _STREAM_LENGTH)
+        times_drawn[place] = rng.multinomial(draws, chances)
+    return times_drawn
+
+
 def grow(
     inputs: np.ndarray,
     labels: np.ndarray,
@@ -54,16 +66,22 @@ def grow(
     rng: np.random.Generator,
     min_split_rows: int = 2,
     feature_share: float = 1.0,
+    first_tree: int = 0,
 ) -> tuple[Trees, np.ndarray]:
     """Grow a tree per bootstrap sample in ``times_drawn``, which is shaped (trees, rows).
 
     Returns the trees with the squared error that each feature's splits removed. Nodes of similar size,
-    whichever tree they are in, are split together, so Python takes a few dozen steps in all.
+    whichever tree they are in, are split together, so Python takes a few dozen steps in all. A tree
+    depends on its sample, its number (counted from ``first_tree``) and ``rng``, never on the trees beside it.
     """
     samples = _Samples(inputs, labels, times_drawn)
-    favours = _favours(inputs.shape[1], feature_share, rng)
     roots = np.arange(len(times_drawn), dtype=np.int32)
 
+    # A node takes the row of ``luck`` that its tree's number, its place in that tree and its size point to.
+    luck = rng.random((1021, inputs.shape[1]))
+    tree_at = np.repeat(roots, np.diff(samples.starts, append=samples.slots))
+    luck_at = 389 * (first_tree + tree_at) + 7 * (np.arange(samples.slots) - samples.starts[tree_at])
+
     # At the first slot of a node: its number, and its size for as long as it waits to be split.
     node_at, size_at = np.full(samples.slots, -1), np.zeros(samples.slots, np.min_scalar_type(len(labels)))
     node_at[samples.starts], size_at[samples.starts] = roots, np.diff(samples.starts, append=samples.slots)
@@ -75,7 +93,8 @@ def grow(
         (starts,) = (size_at > max(int(SIMILAR_SIZE * largest), min_split_rows - 1)).nonzero()
         sizes = size_at[starts]
         size_at[starts] = 0
-        starts, cuts, stops, on, gain = samples.split(starts, sizes, favours)
+        own_luck = luck.take((luck_at[starts] + sizes) % len(luck), axis=0)
+        starts, cuts, stops, on, gain = samples.split(starts, sizes, own_luck, feature_share)
 
         parents, children = node_at[starts], np.arange(nodes, nodes + 2 * len(starts), 2)
         feature[parents], threshold[parents], left_child[parents] = on, samples.thresholds(cuts, on), children
@@ -117,13 +136,12 @@ class _Samples:
         self._row, self._weight = np.append(drawn % rows, rows), np.append(times_drawn.take(drawn), 0.0)
         self._inputs, self._labels = inputs, np.append(labels, 0)
 
-        # From the top down, a sort key holds a value's rank, its row's residual and its row's weight.
-        self._rank_bits, self._weight_bits = rows.bit_length(), int(times_drawn.max()).bit_length()
-        self._key_bits = 32 if self._rank_bits + RESIDUAL_BITS + self._weight_bits <= 32 else 64
+        # A sort key holds a value's rank above its row's place in the node, in the narrowest integer that fits both.
+        self._place_bits = rows.bit_length()
         ranks = np.column_stack([np.append(np.sort(column).searchsorted(column), rows) for column in inputs.T])
-        self._rank_keys = ranks.astype(f"uint{self._key_bits}") << (self._key_bits - self._rank_bits)
+        self._rank_keys = ranks.astype(np.min_scalar_type(4**self._place_bits - 1)) << self._place_bits
 
-    def split(self, starts: np.ndarray, sizes: np.ndarray, favours: np.ndarray) -> list[np.ndarray]:
+    def split(self, starts: np.ndarray, sizes: np.ndarray, luck: np.ndarray, feature_share: float) -> list[np.ndarray]:
         """Find each node's best cut, and sort the node's slots by that feature.
 
         For the nodes that have a cut, returns their first slot, the first slot right of the cut, the slot
@@ -133,15 +151,24 @@ class _Samples:
         slots = np.where(place < sizes, starts + place, self.slots)
         rows, weights = self._row.take(slots), self._weight.take(slots)
 
-        ratings, unit = self._rate_cuts(rows, weights)
+        keys = self._rank_keys.take(rows, axis=0).reshape(len(rows), -1)
+        keys |= place.astype(keys.dtype)
+        _sort_down(keys)
+        in_order = np.multiply(keys & (2**self._place_bits - 1), len(node), dtype=np.intp)
+        in_order += node.repeat(width)
+        keys >>= self._place_bits
+
+        residuals, step = _residuals(self._labels.take(rows), weights, sizes)
+        ratings = _rate_cuts(residuals, weights, in_order[:-1], width)
+        ratings *= keys[:-1] != keys[1:]
         best = ratings.max(axis=0).reshape(-1, width)
-        on = (best * favours.take((7 * starts + sizes) % len(favours), axis=0)).argmax(axis=1)
+        on = _best_feature(best, luck, feature_share)
         cuts = starts + 1 + ratings.take(node * width + on, axis=1).argmax(axis=0)
-        gain = best[node, on] * unit
+        gain = best[node, on] * weights.sum(axis=0) * step**2
 
-        in_order = _order_down(self._rank_keys.take(rows * width + on)) * len(node) + node
-        self._row[slots], self._weight[slots] = rows.take(in_order), weights.take(in_order)
-        (has_cut,) = (gain > 0).nonzero()
+        by_chosen = in_order.take(node * width + on, axis=1)
+        self._row[slots], self._weight[slots] = rows.take(by_chosen), weights.take(by_chosen)
+        (has_cut,) = (best[node, on] > 0).nonzero()
         return [column[has_cut] for column in (starts, cuts, starts + sizes, on, gain)]
 
     def thresholds(self, cuts: np.ndarray, on: np.ndarray) -> np.ndarray:
@@ -154,50 +181,46 @@ class _Samples:
         """The mean label from each of these slots up to the next."""
         return np.add.reduceat(self._weight * self._labels[self._row], starts) / np.add.reduceat(self._weight, starts)
 
-    def _rate_cuts(self, rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sort each node's rows by each feature, and rate a cut after every row but the last.
 
-        Takes arrays shaped (size, nodes). Returns the squared error that each cut removes, shaped
-        (size - 1, nodes * features), and each node's unit for it. Only a cut between different values rates above 0.
-        """
-        width, low_bits, total = self._inputs.shape[1], self._key_bits - self._rank_bits, weights.sum(axis=0)
-        residuals = weights * (self._labels.take(rows) - self._labels.take(rows[0]))
-        residuals -= weights * (residuals.sum(axis=0) / total)
-        step = np.abs(residuals).max(axis=0) / (0.999 * 2.0 ** (low_bits - self._weight_bits - 1))
-
-        load = np.rint(residuals / step).astype(np.int64) << self._weight_bits | weights.astype(np.int64)
-        keys = self._rank_keys.take(rows, axis=0).reshape(len(rows), -1)
-        keys |= (load & (2**low_bits - 1)).astype(keys.dtype).repeat(width, axis=1)
-        _sort_down(keys)
-
-        signed = keys[:-1].view(f"int{self._key_bits}")
-        left_weight, left_sum = left = np.empty((2, *signed.shape), f"float{self._key_bits}")
-        left_weight[...], left_sum[...] = signed & (2**self._weight_bits - 1), signed << self._rank_bits
-        _sum_down(left.swapaxes(0, 1))
+def _residuals(labels: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's weighted distance from its node's mean, for arrays shaped (size, nodes), and each node's unit.
 
-        # With a total that is a hair too small, a cut that leaves only padding on the right rates below 0.
-        left_weight *= np.nextafter(total.astype(left.dtype), 0).repeat(width) - left_weight
-        ratings = np.square(left_sum, out=left_sum)
-        ratings /= left_weight
-        keys >>= low_bits
-        ratings *= keys[:-1] != keys[1:]
-        return ratings, total * (step / 2.0 ** (self._rank_bits + self._weight_bits)) ** 2
+    The unit is the last bit that a double keeps of the node's largest possible sum. In whole units all sums are exact,
+    so two features that part the rows alike tie exactly, in whatever order they list them.
+    """
+    residuals = weights * (labels - labels[0])
+    sums = residuals.copy()
+    _sum_down(sums)
+    residuals -= weights * (sums[-1] / weights.sum(axis=0))
+    step = np.spacing(np.abs(residuals).max(axis=0) * sizes)
+    residuals = np.rint(residuals / step)
+    residuals[0] -= residuals.sum(axis=0)
+    return residuals, step
 
 
-def _favours(width: int, feature_share: float, rng: np.random.Generator) -> np.ndarray:
-    """Random factors for the features' gains, of which each node takes one row.
+def _rate_cuts(residuals: np.ndarray, weights: np.ndarray, in_order: np.ndarray, width: int) -> np.ndarray:
+    """Rate a cut after each row of ``in_order``, shaped (size - 1, nodes * features), by the error that it removes.
 
-    They break ties, and let a feature outside the node's share win only if no other can cut.
+    Every cut of a node with unequal labels rates above 0, but for one that leaves only padding on the right.
     """
-    luck = rng.random((1021, width), np.float32)
-    return np.where(luck < feature_share, 1 + TIE_TOLERANCE * luck, 1e-12 * luck)
-
-
-def _order_down(ranks: np.ndarray) -> np.ndarray:
-    """A stable argsort along the first axis: each place rides in the free bits below its rank."""
-    keys = ranks | np.arange(len(ranks), dtype=ranks.dtype)[:, None]
-    _sort_down(keys)
-    return (keys & (2 ** len(ranks).bit_length() - 1)).astype(np.intp)
+    left_sum, left_weight = residuals.take(in_order), weights.take(in_order)
+    _sum_down(left_sum)
+    _sum_down(left_weight)
+    left_weight *= weights.sum(axis=0).repeat(width) - left_weight
+    left_weight -= _HAIR
+    ratings = np.square(left_sum, out=left_sum)
+    ratings += (_HAIR * residuals.any(axis=0)).repeat(width)
+    ratings /= left_weight
+    return ratings
+
+
+def _best_feature(best: np.ndarray, luck: np.ndarray, feature_share: float) -> np.ndarray:
+    """Per node, the luckiest of its equally best features. One outside its share counts only if no other can cut."""
+    if feature_share < 1:
+        offered = best * (luck < feature_share)
+        best = np.where(offered.max(axis=1, keepdims=True) > 0, offered, best)
+    top = np.take_along_axis(best, best.argmax(axis=1)[:, None], axis=1)
+    return ((best == top) + luck).argmax(axis=1)
 
 
 def _sort_down(keys: np.ndarray) -> None:

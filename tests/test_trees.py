@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from stationcast.forests.trees import LEAF, TIE_TOLERANCE, Trees, grow, share_leaves, walk
+from stationcast.forests import trees as routines
+from stationcast.forests.trees import LEAF, Trees, grow, share_leaves, walk
 
 pytestmark = pytest.mark.filterwarnings("ignore::RuntimeWarning")
 
@@ -52,7 +53,7 @@ def check_node(trees: Trees, node: int, inputs: np.ndarray, labels: np.ndarray,
         return
     left = inputs[:, trees.feature[node]] <= trees.threshold[node]
     assert 0 < left.sum() < len(left)
-    assert gain_of(labels, left) >= max(possible) * (1 - 2 * TIE_TOLERANCE) - 1e-9 * squared_error(labels)
+    assert gain_of(labels, left) >= max(possible) - 1e-12 * squared_error(labels)
     gains[trees.feature[node]] += gain_of(labels, left)
     check_node(trees, trees.left_child[node], inputs[left], labels[left], gains)
     check_node(trees, trees.right_child[node], inputs[~left], labels[~left], gains)
@@ -63,7 +64,7 @@ def check_trees(inputs: np.ndarray, labels: np.ndarray, times_drawn: np.ndarray)
     checked = np.zeros_like(gains)
     for root, times in zip(trees.roots, times_drawn, strict=True):
         check_node(trees, root, inputs.repeat(times, axis=0), labels.repeat(times), checked)
-    assert gains == pytest.approx(checked, rel=1e-3, abs=1e-4)
+    assert gains == pytest.approx(checked, rel=1e-9, abs=1e-4)
 
 
 @pytest.mark.parametrize("sample", samples())
@@ -82,6 +83,22 @@ def test_one_row_may_outweigh_all_others():
     check_trees(inputs[:20], labels[:20], bootstrap(2, 20) + 50_000 * np.eye(2, 20, dtype=int))
 
 
+@pytest.mark.parametrize("sample", ["smooth", "many ties"])
+@pytest.mark.parametrize("feature_share", [1.0, 0.4])
+def test_a_tree_is_the_same_in_any_block(sample, feature_share):
+    inputs, labels = samples()[sample]
+    probes = np.random.default_rng(2).normal(1, 1, (200, inputs.shape[1]))
+
+    def votes(block):
+        def of_block(first):
+            drawn = routines.bootstrap(np.ones(len(labels), int), 42, range(first, first + block))
+            return walk(grow(inputs, labels, drawn, np.random.default_rng(42), 2, feature_share, first)[0], probes)
+
+        return np.hstack([of_block(first) for first in range(0, 60, block)]).tolist()
+
+    assert votes(1) == votes(12) == votes(60)
+
+
 def test_equally_good_features_share_the_splits():
     inputs, labels = samples()["smooth"]
     _, gains = grown(inputs[:, [0, 0, 0]], labels, 600)

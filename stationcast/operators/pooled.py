@@ -21,32 +21,47 @@ from stationcast.settings import FORECAST_DAYS, MIN_TRAIN_ROWS
 # A light ridge penalty keeps the equations solvable when features move together.
 RIDGE = 1e-3
 
-# Values are capped at this size so that an infinite or absurd one cannot overflow the sums of squares.
-LARGEST_VALUE = 1e12
+# Errors beyond this many µg/m³ count by their size instead of their square (Huber's loss), which takes a few refits.
+HUBER_ERROR = 25.0
+REFITS = 5
+
+# No feature is this large in any unit. A row with one that is weighs so little that it cannot overflow the sums.
+IMPLAUSIBLE_FEATURE = 1e6
 
 
 @dataclass(frozen=True)
 class PooledModel:
-    """A weight per feature, in order. Predictions stay within the range of the train labels."""
+    """A weight per feature, in order.
+
+    No finite value is altered. A row with an infinite label or feature is not learned from, and where the weighted
+    sum is not finite the prediction is ``typical``, a robust mean of the train labels.
+    """
 
     features: list[str]
     weights: list[float]
     intercept: float
-    lowest: float
-    highest: float
+    typical: float
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str] = FEATURES) -> PooledModel | None:
-        """Fit by least squares, which Spark sums up in one pass over the rows. None if there are no rows."""
-        capped = train.selectExpr(*(f"{_capped(name)} AS {name}" for name in (LABEL, *features)))
-        lowest, highest = capped.agg(F.min(LABEL), F.max(LABEL)).first()
-        if lowest is None:
+        """Fit by reweighted least squares, so that a wild label moves the model little. None if there are no rows."""
+        if train.isEmpty():
             return None
-        if lowest == highest:
-            return cls(list(features), [0.0] * len(features), lowest, lowest, highest)
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(capped)
-        fitted = LinearRegression(labelCol=LABEL, regParam=RIDGE, solver="normal").fit(vectors)
-        return cls(list(features), fitted.coefficients.toArray().tolist(), fitted.intercept, lowest, highest)
+        largest = F.greatest(F.lit(IMPLAUSIBLE_FEATURE), *map(F.abs, features))
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        regression = LinearRegression(labelCol=LABEL, weightCol="weight", regParam=RIDGE, solver="normal")
+        model = cls(list(features), [0.0] * len(features), 0.0, 0.0)
+        for _ in range(REFITS):
+            error = F.greatest(F.abs(F.col(LABEL) - model.prediction()), F.lit(HUBER_ERROR))
+            weight = HUBER_ERROR / error * (IMPLAUSIBLE_FEATURE / largest) ** 4
+            rows = train.select(LABEL, *features, weight.alias("weight")).where("weight > 0")
+            mean = F.sum(F.col("weight") * F.col(LABEL)) / F.sum("weight")
+            typical, varies = rows.agg(F.coalesce(mean, F.lit(0.0)), F.min(LABEL) < F.max(LABEL)).first()
+            if not varies:
+                return cls(list(features), [0.0] * len(features), typical, typical)
+            fitted = regression.fit(assembler.transform(rows))
+            model = cls(list(features), fitted.coefficients.toArray().tolist(), fitted.intercept, typical)
+        return model
 
     @classmethod
     def from_table(cls, table: DataFrame) -> PooledModel:
@@ -61,8 +76,9 @@ class PooledModel:
 
     def prediction(self) -> Column:
         """The model as an expression over its feature columns."""
-        terms = " + ".join(f"{weight!r}D * {_capped(name)}" for name, weight in zip(self.features, self.weights))
-        return F.least(F.greatest(F.expr(terms) + self.intercept, F.lit(self.lowest)), F.lit(self.highest))
+        terms = " + ".join(f"{weight!r}D * {name}" for name, weight in zip(self.features, self.weights))
+        linear = F.expr(terms) + self.intercept
+        return F.when(F.abs(linear) < float("inf"), linear).otherwise(self.typical)
 
 
 def rows_for_pooled_model(stations: DataFrame, rows: DataFrame, features: DataFrame, today: Day) -> DataFrame:
@@ -78,7 +94,3 @@ def rows_for_pooled_model(stations: DataFrame, rows: DataFrame, features: DataFr
         rows.where(is_test()).withColumn("role", F.lit("holdout")),
         week.join(too_short, "station_id", "left_semi").withColumn("role", F.lit("forecast")),
     )
-
-
-def _capped(name: str) -> str:
-    return f"least(greatest({name}, -{LARGEST_VALUE}D), {LARGEST_VALUE}D)"

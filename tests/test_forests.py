@@ -1,5 +1,9 @@
 """Training and scoring as Spark jobs: what a model may depend on, and how the work may be cut."""
 
+import math
+import random
+
+import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.ml.feature import VectorAssembler
@@ -9,6 +13,7 @@ from pyspark.sql import functions as F
 from stationcast.forests import scoring, training, tuning
 from stationcast.forests.catalog import describe_models
 from stationcast.functions.metrics import mae
+from stationcast.operators.pooled import PooledModel
 from stationcast.operators.series import is_test, is_train, time_split
 from stationcast.operators.training_data import lag_training_set
 from stationcast.plans.train import save_forests
@@ -73,6 +78,40 @@ def test_a_task_that_is_lost_and_run_again_saves_the_same_trees_once(rows, store
     assert rows_of(saved.selectExpr(*fingerprint)) == rows_of(blocks.selectExpr(*fingerprint))
 
 
+def test_the_size_of_blocks_changes_no_prediction(rows, monkeypatch):
+    whole = predictions(rows).select(*PREDICTED).toArrow()
+    monkeypatch.setattr(training, "BLOCK_WORK", 300)
+    assert_same_rows(predictions(rows).select(*PREDICTED).toArrow(), whole)
+
+
+def plain_tree(inputs, labels, probes):
+    """What a fully grown regression tree predicts, by plain recursion."""
+    order = inputs.argsort(axis=0)
+    values, left = np.take_along_axis(inputs, order, axis=0), np.arange(1, len(labels))[:, None]
+    gains = (labels - labels.mean())[order].cumsum(axis=0)[:-1] ** 2 / (left * left[::-1]) * (values[:-1] < values[1:])
+    if not len(probes) or np.ptp(labels) == 0 or not gains.any():
+        return np.full(len(probes), labels.mean())
+    place, on = random.choice(np.argwhere(gains >= gains.max() * (1 - 1e-12)))
+    cut, result = values[place : place + 2, on].mean(), np.empty(len(probes))
+    for side in (np.less_equal, np.greater):
+        ours, asked = side(inputs[:, on], cut), side(probes[:, on], cut)
+        result[asked] = plain_tree(inputs[ours], labels[ours], probes[asked])
+    return result
+
+
+def test_accuracy_over_many_stations_is_that_of_a_plain_forest(rows):
+    random.seed(0)
+    errors = []
+    for _, own in rows.toPandas().sort_values("position").groupby("station_id"):
+        train, test = (own[own.split == side][[LABEL, *FEATURES]].to_numpy() for side in ("train", "test"))
+        samples = (np.array(random.choices(train, k=len(train))) for _ in range(30))
+        votes = [plain_tree(sample[:, 1:], sample[:, 0], test[:, 1:]) for sample in samples]
+        errors.append(np.abs(np.mean(votes, axis=0) - test[:, 0]).mean())
+    ours = predictions(rows, training.DEFAULT_FOREST).groupBy("station_id").agg(mae(LABEL, PREDICTION).alias("mae"))
+    assert len(errors) >= 20
+    assert ours.agg(F.avg("mae")).first()[0] == pytest.approx(np.mean(errors), rel=0.05)
+
+
 def test_accuracy_is_that_of_sparks_own_forest(rows):
     longest = materialize(rows.where(F.col("rows_all") == rows.agg(F.max("rows_all")).first()[0]).coalesce(1))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(longest)
@@ -82,6 +121,23 @@ def test_accuracy_is_that_of_sparks_own_forest(rows):
     assert ours == pytest.approx(theirs.agg(mae(LABEL, "prediction")).first()[0], rel=0.1)
 
 
+def test_the_pooled_model_outlives_wild_labels_and_features(rows):
+    first = (F.col("station_id") == rows.agg(F.min("station_id")).first()[0]).cast("int") * F.col("position")
+    wild = rows.withColumns(
+        {
+            LABEL: F.when(first == 1, 99_999.0).when(first == 2, math.inf).otherwise(F.col(LABEL)),
+            "ozone_mean": F.when(first == 3, math.inf).when(first == 4, 1e300).otherwise(F.col("ozone_mean")),
+        }
+    )
+    scored = wild.withColumn(PREDICTION, PooledModel.fit(wild.where(is_train())).prediction()).toPandas()
+    clean = rows.where(is_test()).withColumn(PREDICTION, PooledModel.fit(rows.where(is_train())).prediction())
+    test = scored[scored.split == "test"]
+    error = (test.pm2_5 - test.pm2_5_pred).abs().mean()
+    assert np.isfinite(scored.pm2_5_pred).all()
+    assert error == pytest.approx(clean.agg(mae(LABEL, PREDICTION)).first()[0], rel=0.05)
+    assert error < 0.5 * (test.pm2_5 - test.pm2_5.mean()).abs().mean()
+
+
 def test_tuning_never_sees_the_test_rows(spark, sample_dir):
     rows = materialize(lag_training_set(stored_days(Inputs(spark, sample_dir))).where("rows_all >= 60"))
     first, second = (

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stationcast.functions.expressions import let
+
 # The well-formed UTF-8 sequences of two to four bytes (RFC 3629, section 4).
 _MULTI_BYTE = "|".join(
     [
@@ -42,7 +44,7 @@ def header_fields(text: Column) -> Column:
 def data_lines(text: Column) -> Column:
     """The lines after the header, without the empty ones."""
     lines = F.array_remove(F.split(text, r"\A\uFEFF|\r?\n"), "")
-    return F.slice(lines, 2, 2**30)
+    return let(lines, lambda found: F.slice(found, 2, F.array_size(found)))
 
 
 def raw_fields(line: Column) -> Column:

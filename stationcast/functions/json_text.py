@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.functions.expressions import let
+from stationcast.runtime import set_where_unset
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -57,15 +58,25 @@ def json_series(body: Column, key: str, variables: Sequence[str]) -> Column:
 
 
 def _read(body: Column, schema: str, from_variant: Callable[[Column], Column]) -> Column:
-    # Only a body that is exactly one JSON value gives an array of one element and lets the parser reach "whole".
-    wrapped = F.concat(F.lit('{"body":['), body, F.lit('],"whole":true}'))
-
-    def only_value(parsed: Column) -> Column:
-        return F.when(parsed["whole"] & (F.size(parsed["body"]) == 1), parsed["body"][0])
-
-    matching = let(
-        F.from_json(wrapped, f"body ARRAY<{schema}>, whole BOOLEAN, mismatch STRING", _STANDARD_JSON),
-        lambda parsed: F.when(parsed["mismatch"].isNull(), only_value(parsed)),
-    )
-    variant = F.try_variant_get(F.try_parse_json(wrapped), "$", "STRUCT<body: ARRAY<VARIANT>, whole: BOOLEAN>")
-    return F.coalesce(matching, from_variant(let(variant, only_value)))
+    # The body goes into an array between two marks that hold its own hash, which it cannot forge. Only a body that
+    # is exactly one JSON value leaves that array with three elements and both marks in place.
+    seal = F.xxhash64(body)
+    mark = F.concat(F.lit('{"_seal":'), seal.cast("string"), F.lit("}"))
+    wrapped = F.concat(F.lit('{"body":['), mark, F.lit(","), body, F.lit(","), mark, F.lit("]}"))
+
+    def only_value(values: Column, seal_of: Callable[[Column], Column]) -> Column:
+        sealed = (seal_of(F.get(values, 0)) == seal) & (seal_of(F.get(values, 2)) == seal)
+        return F.when((F.size(values) == 3) & sealed, values[1])
+
+    def if_matching(parsed: Column) -> Column:
+        return F.when(parsed["mismatch"].isNull(), only_value(parsed["body"], lambda value: value["_seal"]))
+
+    def as_variant(values: Column) -> Column:
+        return only_value(values, lambda value: F.try_variant_get(value, "$._seal", "bigint"))
+
+    # Of a repeated key ``from_json`` takes the last. The variant parser has only this setting to do the same.
+    set_where_unset(SparkSession.active(), {"spark.sql.variant.allowDuplicateKeys": "true"})
+    sealed_schema = f"body ARRAY<{schema.removesuffix('>')}, _seal: BIGINT>>, mismatch STRING"
+    matching = let(F.from_json(wrapped, sealed_schema, _STANDARD_JSON), if_matching)
+    variants = F.try_variant_get(F.try_parse_json(wrapped), "$.body", "ARRAY<VARIANT>")
+    return F.coalesce(let(matching, lambda value: value.dropFields("_seal")), from_variant(let(variants, as_variant)))

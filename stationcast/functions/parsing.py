@@ -18,7 +18,7 @@ _TIME = rf"^ *+({_DAY}(?:{_CLOCK})?+)(?:\z|(?:(?<=:\d\d)(?:{_OFFSET}))?+ *+\z)"
 _NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
-def parse_time(text: Column, formats: Sequence[str] = ()) -> Column:
+def parse_time(text: Column, formats: Sequence[str | Column] = ()) -> Column:
     """The wall-clock time as written, without its offset; midnight if there is no clock.
 
     Accepts a year-first date joined by ``-`` or ``/``, optionally followed by ``HH:mm[:ss]`` and then
@@ -45,9 +45,9 @@ def parse_number(text: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def _in_format(text: Column, pattern: str) -> Column:
+def _in_format(text: Column, pattern: str | Column) -> Column:
     """Read as UTC, where no clock time is skipped or repeated, and then stripped of that zone."""
-    instant = F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{pattern} X"))
+    instant = F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.concat(F.lit(pattern), F.lit(" X")))
     return F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
 
 

@@ -8,7 +8,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -42,7 +42,7 @@ def build_session(app_name: str = "stationcast", settings: Mapping[str, str] | N
     """Get or create a session with the library's defaults, overridden by ``settings``."""
     conf = SparkConf().setAll(list({**SESSION_DEFAULTS, **(settings or {})}.items()))
     spark = SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
-    _set_where_unset(spark, local_defaults(spark))
+    set_where_unset(spark, local_defaults(spark))
     return spark
 
 
@@ -51,11 +51,19 @@ def local_defaults(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if _is_local(spark) else {}
 
 
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those SQL settings that the session has not made itself, and name them."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For a while, apply those SQL settings that the session has not made itself. For settings that have no option."""
     with _settings_lock:
-        applied = _set_where_unset(spark, settings)
+        applied = set_where_unset(spark, settings)
         try:
             yield
         finally:
@@ -76,13 +84,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once for several consumers.
 
     It is written to shared scratch space, so it survives lost executors and each consumer reads only
     the columns it needs.
     """
-    return _written(df, scratch_folder(df.sparkSession, "step"))
+    return _written(df, scratch_folder(df.sparkSession, "step"), partition_by)
 
 
 @contextmanager
@@ -136,8 +144,8 @@ def _scratch_root(spark: SparkSession) -> str:
     return (root or _local_scratch_root()).rstrip("/")
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+def _written(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -159,13 +167,6 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
-
-
 @functools.cache
 def _local_scratch_root() -> str:
     folder = tempfile.mkdtemp(prefix="stationcast-")

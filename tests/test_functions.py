@@ -89,6 +89,7 @@ def test_header_and_lines_skip_the_byte_order_mark_and_empty_lines():
 def test_json_object_needs_one_whole_object():
     expected = {'{"a": {"b": 7}}': {"a": {"b": "7"}}, ' {"a": "text"}\n': {"a": None}, "{}": {"a": None}}
     expected |= dict.fromkeys([None, "", "null", "[{}]", "{} x", "{},{}", '{},"c":1', '{"a": {', "{'a': {}}", "7"])
+    expected |= dict.fromkeys(['{}],"x":[1', '{},{"_seal":1}]}', '{}],"body":[{},{}'])
     schema = "STRUCT<a: STRUCT<b: STRING>>"
     assert apply(lambda body: json_text.json_object(body, schema), "STRING", expected) == expected
 
@@ -99,8 +100,12 @@ def test_json_series_loses_only_the_stray_elements():
         '{"s": {"time": ["a"], "x": [1, "2", null, true, [3], 4]}}': {"time": ["a"], "x": [1.0, *[None] * 4, 4.0]},
         '{"s": {"time": ["a"], "x": 5}}': {"time": ["a"], "x": None},
         '{"s": []}': None,
+        '{"k": 1, "k": 2, "s": {"time": ["a"], "x": ["stray", 3]}}': {"time": ["a"], "x": [None, 3.0]},
+        '{"s": {"time": ["a"], "x": [1]}}],"x":[1': None,
     }
     assert apply(lambda body: json_text.json_series(body, "s", ["x"])["s"], "STRING", expected) == expected
+    usable = apply(lambda body: json_text.json_object(body, "STRUCT<s: STRUCT<>>")["s"].isNotNull(), "STRING", expected)
+    assert usable == {body: series is not None for body, series in expected.items()}
 
 
 def test_aqi_band():

@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import cached_property
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -72,6 +73,20 @@ class Folder:
         if not self._system.rename(draft, file) and not self._system.exists(file):
             raise OSError(f"Could not create {name} in {self.path}.")
 
+    def read_hint(self, name: str) -> int | None:
+        """The number that ``write_hint`` left, or None if there is none or it was caught half-written."""
+        with suppress(ValueError, Py4JJavaError):
+            return (self.read_json(name) or [None])[0]
+        return None
+
+    def write_hint(self, name: str, number: int) -> None:
+        """Note a number that only saves time, in place of the one before."""
+        stream = self._system.create(self._location.suffix(f"/{name}"), True)
+        try:
+            stream.write(json.dumps([number]).encode())
+        finally:
+            stream.close()
+
     @contextmanager
     def temporary_child(self, purpose: str) -> Iterator[Folder]:
         """Make a subfolder with a name that nothing else has, and remove it when the block ends."""

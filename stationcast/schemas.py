@@ -52,6 +52,7 @@ FEATURES_AND_LAGS = FEATURES + LAGS
 BASELINE = "rf"
 LAGGED = "rf_lag123"
 TUNED = "rf_tuned"
+FROM_DAILY_FEEDS = "rf_daily"
 
 FOREST = (
     "STRUCT<roots: ARRAY<INT>, feature: ARRAY<INT>, threshold: ARRAY<DOUBLE>, "

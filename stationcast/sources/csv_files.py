@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ LINES_PER_BLOCK = 2_000
 def read_file_folder(spark: SparkSession, folder: str, name_pattern: str = "*.csv") -> DataFrame:
     """The matching files at any depth: ``path`` relative to the folder, and ``content`` as bytes.
 
-    Files that cannot be read or hold no bytes are left out, so their stations count them as missing.
+    Spark's reader passes over files that are empty or cannot be read, so they are added from its listing: an empty
+    file with no bytes, an unreadable one with null.
     """
     files = spark.read.load(
         folder,
@@ -28,8 +31,14 @@ def read_file_folder(spark: SparkSession, folder: str, name_pattern: str = "*.cs
         ignoreCorruptFiles=True,
         ignoreMissingFiles=True,
     )
-    prefix = Folder(spark, folder).qualified_path() + "/"
-    return files.select(F.substr("path", F.lit(len(prefix) + 1)).alias("path"), "content")
+    root = Folder(spark, folder)
+    prefix = urlsplit(root.uri()).path.rstrip("/") + "/"
+    paths = [unquote(urlsplit(uri).path).removeprefix(unquote(prefix)) for uri in files.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    path = F.substr("path", F.lit(len(root.qualified_path()) + 2)).alias("path")
+    sized = listed.join(files.select(path, "length"), "path", "left")
+    found = sized.join(files.select(path, "content"), "path", "left")
+    return found.select("path", F.when(F.col("length").isNull(), b"").otherwise(F.col("content")).alias("content"))
 
 
 def with_header(files: DataFrame) -> DataFrame:

@@ -12,13 +12,14 @@ from stationcast.folders import Folder
 COMPACT_AT = 16
 
 _MANIFEST = "_manifest.json"
+_HEAD = "_head.json"
 
 
 class Commits:
     """Numbered subfolders ``commit=<n>``, for one writer at a time.
 
-    A job that stops half-way leaves a folder without a manifest, which changes nothing. No file is ever
-    overwritten, so readers never see one change under them.
+    A job that stops half-way leaves a folder without a manifest, which changes nothing. No commit is ever
+    overwritten, so readers never see one change under them. A pointer to the last one spares listing them all.
     """
 
     def __init__(self, folder: Folder):
@@ -29,16 +30,20 @@ class Commits:
 
     def next_number(self) -> int:
         """A number above those of all subfolders, finished or not."""
-        return max(self._numbers(), default=0) + 1
+        return self._last_number() + 1
 
     def finish(self, number: int, **manifest: Any) -> None:
         """Make a written subfolder count."""
         self[number].create_json(_MANIFEST, {"commit": number, **manifest})
+        self.folder.write_hint(_HEAD, number)
+
+    def manifest(self, number: int) -> dict[str, Any]:
+        """The manifest of a commit; empty if it is not finished."""
+        return self[number].read_json(_MANIFEST) or {}
 
     def latest(self) -> dict[str, Any]:
         """The manifest of the last finished commit; empty if there is none."""
-        manifests = (self[number].read_json(_MANIFEST) for number in sorted(self._numbers(), reverse=True))
-        return next(filter(None, manifests), {})
+        return next(filter(None, map(self.manifest, range(self._last_number(), 0, -1))), {})
 
     def scan(self, numbers: list[int], schema: str) -> DataFrame:
         """The Parquet rows in these subfolders, each with its ``commit``."""
@@ -48,5 +53,9 @@ class Commits:
             return spark.createDataFrame([], schema).limit(0)
         return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*(self[n].path for n in numbers))
 
-    def _numbers(self) -> list[int]:
-        return [int(value) for value in self.folder.partition_values("commit")]
+    def _last_number(self) -> int:
+        """The pointer may lag behind commits that were stopped. Without one, the folder is listed."""
+        number = self.folder.read_hint(_HEAD) or max(map(int, self.folder.partition_values("commit")), default=0)
+        while self[number + 1].exists():
+            number += 1
+        return number

@@ -1,6 +1,6 @@
 """The service's tables and its feature view."""
 
-from stationcast.schemas import CITY_STATION_DAY, DAILY_VARIABLES, FEATURES, LABEL, doubles
+from stationcast.schemas import CITY_STATION_DAY, DAILY_VARIABLES, FEATURES, LABEL, STATION_DAY, doubles
 from stationcast.sources.daily import OBSERVATION_RECENCY, WEATHER_RECENCY
 from stationcast.store.tables import TableSpec
 from stationcast.store.views import FeatureView
@@ -80,4 +80,19 @@ TRAINING_VIEW = FeatureView(
     feature_table=FEATURES_V2.name,
     on=CITY_STATION_DAY,
     labels=(LABEL,),
+    label_version=LABELS_V2.version,
+    feature_version=FEATURES_V2.version,
+)
+
+DAILY_FEED_VIEW = FeatureView(
+    name="spot_labelled_weather",
+    version=1,
+    description="Each day's spot observation beside the four weather variables of the daily run.",
+    label_table=LABELS_V1.name,
+    feature_table=WEATHER_V1.name,
+    on=STATION_DAY,
+    labels=(LABEL,),
+    label_version=LABELS_V1.version,
+    feature_version=WEATHER_V1.version,
+    feature_names=DAILY_VARIABLES,
 )

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from stationcast.folders import Folder
 from stationcast.operators.rows import nan_to_null
-from stationcast.runtime import compute, heavy_tasks
+from stationcast.runtime import compute, heavy_tasks, together
 from stationcast.sources.csv_files import read_file_folder
 from stationcast.sources.prediction_files import PATH_SUFFIX
 from stationcast.store.commits import Commits
@@ -29,8 +29,14 @@ PREDICTION_FILE = {
     "station_id": "STRING",
 }
 
-# File systems allow 255 bytes for a name. A longer id than this is shortened, and a hash keeps it apart.
-LONGEST_ID_IN_NAME = 160
+# File systems allow 255 bytes for a name, of which the suffix and a checksum file's name take some.
+LONGEST_ID_BYTES = 220
+
+# Ids that no file can be named after: Spark overlooks names that begin with an underscore or a dot, and Hadoop's paths
+# cannot hold a colon. A leading tilde is kept for the names that such ids get instead.
+_UNUSABLE_ID = r"^[_.~]|^\z|[/\\:\p{Cntrl}]"
+
+_RENAMED = "_reports/renamed"
 
 _STANDARD_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -46,6 +52,10 @@ class _Output:
         """The folder of the current edition, or ``FileNotFoundError``."""
         return self._commits[self._manifest()["commit"]].path
 
+    def exists(self) -> bool:
+        """Whether an edition has been written."""
+        return bool(self._commits.latest())
+
     def _manifest(self) -> dict[str, Any]:
         manifest = self._commits.latest()
         if not manifest:
@@ -88,18 +98,31 @@ class CsvReport(_Output):
 class PredictionFiles(_Output):
     """One CSV file per station, named ``<station_id>_predictions.csv``.
 
-    Characters that are unsafe in a file name are percent-encoded there, with ``~`` for the percent sign.
+    An id that cannot be a file name gives way to a tilde and its SHA-256, and is listed in ``renamed``.
     """
 
+    def seed(self, files: DataFrame) -> None:
+        """Start from files (station_id, content) that were published elsewhere, unless there already are some."""
+        if not self.exists():
+            with self._new_edition() as edition:
+                self._put(files, edition)
+
     def write(self, predictions: DataFrame) -> None:
         """Replace all files with one run per station. Lines are in date order, and a missing number is empty."""
-        line = F.to_csv(F.struct(*PREDICTION_FILE), _STANDARD_CSV).alias("line")
-        lines = F.sort_array(F.collect_list(F.struct("date", line)))["line"]
-        text = F.concat_ws("\n", F.lit(",".join(PREDICTION_FILE)), lines)
-        spread = nan_to_null(predictions).repartition(heavy_tasks(self._spark, per_core=1), "station_id")
-        files = spread.groupBy("station_id").agg(text.alias("text"))
         with self._new_edition() as edition:
-            write_named_files(files.select(_file_name(F.col("station_id")).alias("name"), "text"), edition)
+            self._put(self._as_files(predictions), edition)
+
+    def update(self, predictions: DataFrame) -> None:
+        """Write only these stations' files anew, each in one step, and leave all others as they are."""
+        if self.exists():
+            self._put(self._as_files(predictions), Folder(self._spark, self.path()))
+        else:
+            self.write(predictions)
+
+    def renamed(self) -> DataFrame:
+        """The report of each ``station_id`` that could not be a file name, beside the ``name`` that its file got."""
+        reader = self._spark.read.schema("station_id STRING, name STRING")
+        return reader.parquet(f"{self.path()}/{_RENAMED}").distinct()
 
     def read(self) -> DataFrame:
         """Every line's five values, and ``line_no``, its position in its file."""
@@ -110,25 +133,45 @@ class PredictionFiles(_Output):
         in_order = lines.fillna("", ["city", "station_id"]).withColumn("line_no", F.monotonically_increasing_id())
         return in_order.withColumn("line_no", F.row_number().over(Window.partitionBy("station_id").orderBy("line_no")))
 
-    def files(self, stations: DataFrame) -> DataFrame:
-        """These stations' files as the dashboard takes them: ``station_id`` and ``content``."""
-        name = F.regexp_extract("path", "^(?:name=)?([^/]*)", 1)
+    def files(self, stations: DataFrame | None = None) -> DataFrame:
+        """All files, or those of these stations, as the dashboard takes them: ``station_id`` and ``content``."""
+        own_folder = F.url_decode(F.replace(F.regexp_extract("path", "^name=([^/]*)/", 1), F.lit("+"), F.lit("%2B")))
+        name = F.when(F.col("path").contains("/"), own_folder).otherwise(F.col("path"))
         found = read_file_folder(self._spark, self.path(), "*").select(name.alias("name"), "content")
-        wanted = stations.select("station_id", _file_name(F.col("station_id")).alias("name"))
-        return wanted.join(found, "name").drop("name")
+        station_id = F.coalesce("station_id", F.left("name", F.length("name") - len(PATH_SUFFIX)))
+        files = found.join(self.renamed(), "name", "left").select(station_id.alias("station_id"), "content")
+        return files if stations is None else files.join(stations, "station_id", "left_semi")
+
+    def _as_files(self, predictions: DataFrame) -> DataFrame:
+        line = F.to_csv(F.struct(*PREDICTION_FILE), _STANDARD_CSV).alias("line")
+        lines = F.sort_array(F.collect_list(F.struct("date", line)))["line"]
+        text = F.concat_ws("\n", F.lit(",".join(PREDICTION_FILE)), lines, F.lit(""))
+        spread = nan_to_null(predictions).repartition(heavy_tasks(self._spark, per_core=1), "station_id")
+        return spread.groupBy("station_id").agg(text.alias("content"))
+
+    def _put(self, files: DataFrame, edition: Folder) -> None:
+        named = files.withColumn("name", _file_name(F.col("station_id")))
+        renamed = named.where(F.col("name").startswith("~")).select("station_id", "name")
+        together(
+            self._spark,
+            lambda: renamed.write.mode("append").parquet((edition / _RENAMED).path),
+            lambda: write_named_files(named, edition),
+        )
 
 
 def write_named_files(files: DataFrame, folder: Folder) -> None:
-    """Write each row's ``text`` and a line end to the file ``name``, from the executors.
+    """Write each row's ``content`` (null: nothing) to the file ``name``, from the executors.
 
     Spark's own writer cannot name a file. It is used only on file systems that Arrow cannot open, and
-    leaves each file alone in a folder ``name=<name>``.
+    leaves each file alone in a folder ``name=<name>``, always with a line end after its last line.
     """
+    files = files.select("name", F.coalesce(F.col("content").cast("binary"), F.lit(b"")).alias("content"))
     try:
         system, path = FileSystem.from_uri(folder.uri())
         system.create_dir(path)
     except (OSError, ValueError, NotImplementedError):
-        files.write.partitionBy("name").text(folder.path)
+        lines = files.select("name", F.rtrim(F.col("content").cast("string"), F.lit("\n")))
+        lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("name").text(folder.path)
         return
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +180,7 @@ def write_named_files(files: DataFrame, folder: Folder) -> None:
                 # A file gets its name only once it is whole, so a task may be lost or run twice.
                 draft = f"{path}/_draft-{uuid.uuid4().hex}"
                 with system.open_output_stream(draft) as stream:
-                    stream.write(f"{file['text']}\n".encode())
+                    stream.write(file["content"])
                 system.move(draft, f"{path}/{file['name']}")
             yield batch.select(["name"])
 
@@ -145,8 +188,6 @@ def write_named_files(files: DataFrame, folder: Folder) -> None:
 
 
 def _file_name(station_id: Column) -> Column:
-    encoded = F.translate(F.replace(F.url_encode(station_id), F.lit("*"), F.lit("%2A")), "%", "~")
-    # Spark overlooks files whose names begin with an underscore or a dot, so those get a tilde in front.
-    safe = F.regexp_replace(encoded, "^(?=[_.]|$)", "~")
-    shortened = F.concat(F.substring(safe, 1, LONGEST_ID_IN_NAME), F.sha2(station_id, 256))
-    return F.concat(F.when(F.length(safe) > LONGEST_ID_IN_NAME, shortened).otherwise(safe), F.lit(PATH_SUFFIX))
+    unusable = station_id.rlike(_UNUSABLE_ID) | (F.octet_length(station_id) > LONGEST_ID_BYTES)
+    stand_in = F.concat(F.lit("~"), F.sha2(station_id, 256))
+    return F.concat(F.when(unusable, stand_in).otherwise(station_id), F.lit(PATH_SUFFIX))

@@ -53,6 +53,11 @@ class Store:
         """An existing feature view, or ``LookupError``."""
         return _load(self._folder("views", name, version), FeatureView)
 
+    def view_tables(self, view: FeatureView) -> dict[str, DataFrame]:
+        """The rows of the table versions that a view names."""
+        versions = {view.label_table: view.label_version, view.feature_table: view.feature_version}
+        return {name: self.get_table(name, version).read() for name, version in versions.items()}
+
     def report(self, name: str) -> Report:
         """A named report table."""
         return Report(self._root / "reports" / name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,16 @@ from stationcast.operators.rows import first_per_key, union_batches
 from stationcast.store.commits import COMPACT_AT, Commits
 
 Layout = Mapping[str, Sequence[int]]
-"""For each month, the commits that hold its rows."""
+"""For each partition, the commits that hold its rows."""
+
+STATION_BUCKETS = 16
+
+# The ways to partition a table, each with the expression that names a row's partition.
+PARTITIONINGS = {
+    "month": "left(string({event_time}), 7)",
+    "day": "string({event_time})",
+    "bucket": f"string(pmod(xxhash64(station_id), {STATION_BUCKETS}))",
+}
 
 
 @dataclass(frozen=True)
@@ -34,6 +44,7 @@ class TableSpec:
     event_time: str | None = "date"
     precedence: tuple[str, ...] = ()
     lowest_wins: bool = False
+    partitioning: str = "month"
 
     @property
     def identity(self) -> tuple[str, ...]:
@@ -42,9 +53,9 @@ class TableSpec:
 
 
 class KeyedTable:
-    """One row per identity, partitioned by the month of the event time.
+    """One row per identity, partitioned by the month or day of the event time, or by a hash of the station.
 
-    An upsert writes only its own batch. Reading merges the months that several batches have touched
+    An upsert writes only its own batch. Reading merges the partitions that several batches have touched
     and scans the others as they are.
     """
 
@@ -57,15 +68,21 @@ class KeyedTable:
         """Whether no row has been written yet."""
         return not self._layout()
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The rows as they are now, optionally of some ``yyyy-MM`` months only. Later upserts don't show."""
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as they are now, optionally of some partitions such as ``2024-11``. Later upserts don't show."""
         layout = self._layout()
-        return self._current({month: layout[month] for month in layout if months is None or month in months})
+        return self._current({part: layout[part] for part in layout if partitions is None or part in partitions})
+
+    def read_between(self, first: dt.date, last: dt.date) -> DataFrame:
+        """``read`` for the event times from ``first`` to ``last``. Other months or days are not opened."""
+        dated = [part for part in self._layout() if str(first)[: len(part)] <= part <= str(last)]
+        rows = self.read(None if self.spec.partitioning == "bucket" else dated)
+        return rows.where(F.col(self.spec.event_time).between(first, last))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """``read`` for the months that ``rows`` fall into, which is all of the table that they can match."""
-        months = [] if self.is_empty() else [row.month for row in rows.select(self._month()).distinct().collect()]
-        return self.read(months)
+        """``read`` for the partitions that ``rows`` fall into, which is all of the table that they can match."""
+        touched = [] if self.is_empty() else rows.select(self._partition()).distinct().collect()
+        return self.read([part for (part,) in touched])
 
     def describe(self) -> DataFrame:
         """One row: the table's definition, its numbers of rows and stations, and its first and last date."""
@@ -92,22 +109,22 @@ class KeyedTable:
             raise ValueError(f"Version {self.spec.version} of {self.spec.name} has {self._types}, not {given}.")
         self.compact(COMPACT_AT)
         unique = first_per_key(batch, self.spec.identity, *self._by_precedence(), first_by or self._whole_row())
-        return self._write(unique, replace_months=False)
+        return self._write(unique, replace=False)
 
     def compact(self, from_commits: int = 2) -> None:
-        """Rewrite each month that is spread over so many commits, so that reading it needs no merge."""
-        spread = {month: commits for month, commits in self._layout().items() if len(commits) >= from_commits}
+        """Rewrite each partition that is spread over so many commits, so that reading it needs no merge."""
+        spread = {part: commits for part, commits in self._layout().items() if len(commits) >= from_commits}
         if spread:
-            self._write(self._current(spread), replace_months=True)
+            self._write(self._current(spread), replace=True)
 
     def read_changes(self, commit: int | None) -> DataFrame:
-        """The rows as they are now, and what the latest upsert, numbered ``commit``, did to each.
+        """The rows as the upsert numbered ``commit`` left them, and what it did to each.
 
         ``change`` is inserted, replaced or kept, and the struct ``old`` is the row as it was before.
         """
-        layout, row = self._layout(), self._whole_row()
-        touched = {month: commits for month, commits in layout.items() if commit in commits}
-        untouched = self._current({month: commits for month, commits in layout.items() if commit not in commits})
+        layout, row = self._layout(commit), self._whole_row()
+        touched = {part: commits for part, commits in layout.items() if commit in commits}
+        untouched = self._current({part: commits for part, commits in layout.items() if commit not in commits})
         versions = Window.partitionBy(*self.spec.identity).orderBy(*self._newest_first())
         kept = F.col("commit") != F.lit(commit)
         change = F.when(kept, "kept").when(F.lead("commit").over(versions).isNull(), "inserted").otherwise("replaced")
@@ -123,12 +140,13 @@ class KeyedTable:
             compared.where("_place = 1").drop("_place", "commit"),
         )
 
-    def _layout(self) -> Layout:
-        return self._commits.latest().get("months", {})
+    def _layout(self, commit: int | None = None) -> Layout:
+        manifest = self._commits.manifest(commit) if commit else self._commits.latest()
+        return manifest.get(f"{self.spec.partitioning}s", {})
 
-    def _month(self) -> Column:
-        time = self.spec.event_time
-        return F.expr(f"left(string({time}), 7)" if time else "'all'").alias("month")
+    def _partition(self) -> Column:
+        name = self.spec.partitioning
+        return F.expr(PARTITIONINGS[name].format(event_time=self.spec.event_time)).alias(name)
 
     def _whole_row(self) -> Column:
         return F.expr(f"struct({', '.join(self._types)})")
@@ -140,28 +158,28 @@ class KeyedTable:
         return [*self._by_precedence(), F.desc("commit")]
 
     def _current(self, layout: Layout) -> DataFrame:
-        rows = self._scan({month: commits for month, commits in layout.items() if len(commits) == 1})
-        spread = {month: commits for month, commits in layout.items() if len(commits) > 1}
+        rows = self._scan({part: commits for part, commits in layout.items() if len(commits) == 1})
+        spread = {part: commits for part, commits in layout.items() if len(commits) > 1}
         if spread:
             rows = rows.unionByName(first_per_key(self._scan(spread), self.spec.identity, *self._newest_first()))
         return rows.drop("commit")
 
     def _scan(self, layout: Layout) -> DataFrame:
-        """The stored rows of these months and commits, each with its ``commit``."""
-        rows = self._commits.scan(sorted(set().union(*layout.values())), f"{self.spec.schema}, month STRING")
-        wanted = ", ".join(f"'{number}/{month}'" for month, commits in layout.items() for number in commits)
-        return rows.where(f"concat(commit, '/', month) IN ({wanted or 'NULL'})").drop("month")
-
-    def _write(self, rows: DataFrame, replace_months: bool) -> int | None:
-        number = self._commits.next_number()
+        """The stored rows of these partitions and commits, each with its ``commit``."""
+        name = self.spec.partitioning
+        rows = self._commits.scan(sorted(set().union(*layout.values())), f"{self.spec.schema}, {name} STRING")
+        wanted = ", ".join(f"'{number}/{part}'" for part, commits in layout.items() for number in commits)
+        return rows.where(f"concat(commit, '/', {name}) IN ({wanted or 'NULL'})").drop(name)
+
+    def _write(self, rows: DataFrame, replace: bool) -> int | None:
+        number, name = self._commits.next_number(), self.spec.partitioning
         target = self._commits[number]
-        by_month = rows.selectExpr(*self._types).select("*", self._month()).hint("rebalance", "month")
-        by_month.write.partitionBy("month").parquet(target.path)
-        months = target.partition_values("month")
-        if not months:
-            return None
+        placed = rows.selectExpr(*self._types).select("*", self._partition()).hint("rebalance", name)
+        placed.write.partitionBy(name).parquet(target.path)
+        written = target.partition_values(name)
         layout = dict(self._layout())
-        for month in months:
-            layout[month] = [number] if replace_months else [*layout.get(month, ()), number]
-        self._commits.finish(number, months=layout)
-        return number
+        for part in written:
+            layout[part] = [number] if replace else [*layout.get(part, ()), number]
+        # An empty commit is finished too, so that the pointer to the last one keeps up.
+        self._commits.finish(number, **{f"{name}s": layout})
+        return number if written else None

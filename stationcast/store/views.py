@@ -14,7 +14,10 @@ Tables = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class FeatureView:
-    """Takes ``labels`` from ``label_table`` and joins every feature of ``feature_table`` with equal ``on`` columns."""
+    """Takes ``labels`` from ``label_table`` and joins the features of ``feature_table`` with equal ``on`` columns.
+
+    Both tables are named with their versions. Without ``feature_names``, every numeric column is a feature.
+    """
 
     name: str
     version: int
@@ -23,10 +26,13 @@ class FeatureView:
     feature_table: str
     on: tuple[str, ...]
     labels: tuple[str, ...]
+    label_version: int = 2
+    feature_version: int = 2
+    feature_names: tuple[str, ...] = ()
 
     def features(self, tables: Tables) -> list[str]:
         """The names of the view's features, in table order."""
-        return numeric_features(tables[self.feature_table], exclude=(*self.on, *self.labels))
+        return list(self.feature_names or numeric_features(tables[self.feature_table], (*self.on, *self.labels)))
 
     def rows(self, tables: Tables, allowed: AllowList = None) -> DataFrame:
         """One row per label row and matching feature row, complete or not.

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import shutil
 
 import pytest
 
@@ -49,6 +50,33 @@ def test_a_folder_of_prediction_files_is_searched_by_name(spark, tmp_path, store
     assert rows_of(store.report("invalid_prediction_files").read(), "station_id", "status") == [("quay", "no_columns")]
 
 
+def test_empty_and_unreadable_files_in_a_folder_are_reported(spark, tmp_path, store):
+    # A checksum file that does not match makes the file beside it unreadable.
+    files = {
+        "sensor_files/north/mill 1.csv": "",
+        "sensor_files/quay.csv": "date,pm25\n2024-11-04,3\n",
+        "sensor_files/.quay.csv.crc": b"crc\x00\x00\x00\x02\x00\x00\x00\x00\x00",
+        "sensor_files/100% é+.csv": "date,pm25\n2024-11-04,3\n",
+        "prediction_files/outputs/mill_predictions.csv": "",
+    }
+    folder = write_files(tmp_path / "my inputs", files)
+    statuses = [("100% é+.csv", "ok"), ("north/mill 1.csv", "empty"), ("quay.csv", "unreadable")]
+    assert rows_of(sensors.sensor_file_layouts(spark, folder), "path", "status") == statuses
+    assert rows_of(reports.station_dashboard(spark, folder, store=store).where("has_file"), "station_id") == [("mill",)]
+    assert rows_of(store.report("invalid_prediction_files").read(), "station_id", "status") == [("mill", "empty")]
+
+
+def test_exported_files_are_found_under_their_own_ids(spark, tmp_path, store):
+    ids = ["a b", "são-1", "x" * 200, "100%+*"]
+    schema = "date DATE, pm2_5_pred DOUBLE, pm2_5_true DOUBLE, city STRING, station_id STRING"
+    store.predictions.write(frame(schema, [(day(1), 4.5, None, "Port", name) for name in [*ids, "a/b"]]))
+    shutil.copytree(store.predictions.path(), tmp_path / "prediction_files" / "outputs")
+    ((station_id, name),) = rows_of(store.predictions.renamed())
+    assert station_id == "a/b"
+    found = rows_of(reports.read_prediction_files(spark, str(tmp_path)), "station_id")
+    assert found == sorted((spelled,) for spelled in [*ids, name.removesuffix("_predictions.csv")])
+
+
 def test_responses_may_land_as_json_lines(spark, tmp_path):
     body = json.dumps({"status": "ok", "data": {"iaqi": {"pm25": {"v": 31}}, "time": {"s": "2024-11-05 23:00:00"}}})
     landed = {"payload_id": 1, "api_id": 2**53 + 1, "feed": "observation", "fetched_at": "2024-11-05T18:00:00Z"}

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationcast import runtime
+from stationcast.folders import Folder
 from stationcast.schemas import BASELINE, LAGGED
 from stationcast.store import models, tables
 from stationcast.store.definitions import LABELS_V1, LABELS_V2, MERGED_LABELS, TRAINING_VIEW
@@ -111,6 +112,26 @@ def test_much_touched_months_are_rewritten_and_others_left_alone(store, monkeypa
     assert all("commit=1/" in file for file in table.read(["2024-09"]).inputFiles())
 
 
+def test_a_date_range_opens_only_its_months(store):
+    table = store.table(LABELS_V2)
+    for offset in (-40, -10, 0):
+        table.upsert(labels({offset: 1, offset - 1: 2}))
+    recent = table.read_between(day(-10), day(-1))
+    assert values_of(recent) == {-10: 1, -1: 2}
+    assert not any("month=2024-09" in file for file in recent.inputFiles())
+
+
+def test_the_last_commit_is_found_without_listing_all_and_without_its_pointer(store, monkeypatch):
+    table, listed, listing = store.table(LABELS_V2), [], Folder.partition_values
+    table.upsert(labels({0: 1}))
+    monkeypatch.setattr(Folder, "partition_values", lambda folder, name: listed.append(name) or listing(folder, name))
+    table.upsert(labels({0: 2}))
+    assert values_of(table.read()) == {0: 2} and "commit" not in listed
+    (pointer,) = Path(store.checkpoint_path("any")).parents[1].rglob("_head.json")
+    pointer.write_text("[")
+    assert values_of(table.read()) == {0: 2} and "commit" in listed
+
+
 def test_versions_are_apart_and_keep_their_first_definition(store):
     store.table(LABELS_V2).upsert(labels({0: 1}))
     again = store.table(dataclasses.replace(LABELS_V2, primary_key=("station_id",), description="Another."))
@@ -187,6 +208,19 @@ def test_scratch_space_is_the_sessions_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_working_tables_are_gone_after_their_block(spark):
+    with runtime.working_tables(spark) as keep:
+        (file,) = keep(spark.range(3, numPartitions=1)).inputFiles()
+        assert Folder(spark, file).exists()
+    assert not Folder(spark, file).exists()
+
+
+@pytest.mark.parametrize(("limit", "hinted"), [(2_000, True), (1_000, False)])
+def test_a_table_is_broadcast_only_within_its_measured_size(limit, hinted):
+    table = frame("nested ARRAY<STRUCT<text: STRING>>", [([{"text": "é" * 500}],), (None,)])
+    assert (runtime.broadcast_if_small(table, limit) is not table) == hinted
+
+
 def test_a_cluster_never_gets_a_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="Set spark.checkpoint.dir"):

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from stationcast.plans import backfill, compare, daily, publish, service, train
+from stationcast.plans import backfill, compare, daily, live, outlook, publish, service, train
 from stationcast.queries import datasets, feeds, models, reports, sensors, streams, tables, training
 from stationcast.runtime import build_session
 from stationcast.schemas import BASELINE
+from stationcast.settings import FORECAST_DAYS, HINDCAST_DAYS
 from stationcast.sources.inputs import Inputs
-from stationcast.store.definitions import FEATURES_V2, LABELS_V1, LABELS_V2, TRAINING_VIEW
+from stationcast.store.definitions import LABELS_V1, LABELS_V2, TRAINING_VIEW
 from stationcast.store.root import Store
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -35,6 +36,9 @@ class Jobs:
     today: dt.date
     now: dt.datetime
     allowed: Sequence[str] | None = None
+    back: int = HINDCAST_DAYS
+    ahead: int = FORECAST_DAYS
+    time_formats: Sequence[str] = ()
 
     def seed(self) -> None:
         """Start an empty store from the stored tables and saved models among the inputs."""
@@ -43,7 +47,7 @@ class Jobs:
 
     def backfill(self) -> DataFrame:
         """Turn hourly responses and sensor files into daily features and labels."""
-        return backfill.backfill(self.store, *self._raw_inputs())
+        return backfill.backfill(self.store, *self._raw_inputs(), self.time_formats)
 
     def ingest(self) -> DataFrame:
         """Load the daily run's weather forecasts and spot observations."""
@@ -52,8 +56,12 @@ class Jobs:
 
     def promote(self) -> DataFrame:
         """Fill the days that have no daily mean with spot observations, in a merged label table."""
-        spots = self.store.table(LABELS_V1).read()
-        return daily.promote_spot_labels(self.store, self.inputs["stations"], self._labels(), spots)
+        means, spots = self.store.table(LABELS_V2).read(), self.store.table(LABELS_V1).read()
+        return daily.promote_spot_labels(self.store, self.inputs["stations"], means, spots)
+
+    def catch_up(self) -> None:
+        """Stream the landed hourly responses and sensor lines into the store, and promote the spot observations."""
+        live.catch_up(self.store, self.inputs)
 
     def train(self) -> DataFrame:
         """Train every station's baseline."""
@@ -61,8 +69,7 @@ class Jobs:
 
     def train_from_view(self) -> DataFrame:
         """Train every station's baseline on rows drawn through the feature view."""
-        by_name = {LABELS_V2.name: self._labels(), FEATURES_V2.name: self._features()}
-        return train.train_from_view(self.store, TRAINING_VIEW, by_name, self.allowed)
+        return train.train_from_view(self.store, TRAINING_VIEW, allowed=self.allowed)
 
     def retrain(self) -> DataFrame:
         """Train only the baselines that are missing, unusable or behind their data."""
@@ -73,9 +80,26 @@ class Jobs:
         baselines = self.store.models.load(BASELINE)
         return compare.compare_with_lags(self.store, self._labels(), self._features(), baselines, self.allowed)
 
+    def tune(self) -> DataFrame:
+        """Search each station's lags and forest settings, and save the best."""
+        return train.tune(self.store, self._labels(), self._features())
+
+    def pool(self) -> DataFrame:
+        """Train one model across all stations."""
+        return train.train_pooled(self.store, self.inputs["stations"], self._labels(), self._features(), self.today)
+
     def forecast(self) -> DataFrame:
         """Score the hindcast and the coming days, and publish the prediction files."""
-        return service.forecast_from_store(self.store, self.inputs["stations"], self.today)
+        stations = self.inputs["stations"]
+        return service.forecast_from_store(self.store, stations, self.today, self.back, self.ahead, self.allowed)
+
+    def forecast_best(self) -> DataFrame:
+        """Publish each station's week from its baseline or its lag model, whichever did better."""
+        return outlook.forecast_with_best_models(self.store, *self._current_tables(), self.today)
+
+    def forecast_network(self) -> DataFrame:
+        """Publish every station's week from its tuned forest, or else from the pooled model."""
+        return outlook.forecast_whole_network(self.store, *self._current_tables(), self.today)
 
     def dashboard(self) -> DataFrame:
         """Turn the published files into one card per station."""
@@ -85,16 +109,22 @@ class Jobs:
 
     def service(self) -> DataFrame:
         """Run backfill, train, forecast and dashboard in turn."""
-        return service.run_service(self.store, *self._raw_inputs(), self.today, self.now).cards
+        options = {"back": self.back, "ahead": self.ahead, "time_formats": self.time_formats}
+        return service.run_service(self.store, *self._raw_inputs(), self.today, self.now, **options).cards
 
     def _raw_inputs(self) -> list[DataFrame]:
         return [self.inputs[name] for name in ("stations", "sensor_files", "hourly_payloads")]
 
+    def _current_tables(self) -> list[DataFrame]:
+        """The stations, their features under their present city names, and the labels."""
+        stations = self.inputs["stations"]
+        return [stations, self._features().join(stations, ["city", "station_id"], "left_semi"), self._labels()]
+
     def _labels(self) -> DataFrame:
-        return self.store.table(LABELS_V2).read()
+        return live.freshest_labels(self.store)
 
     def _features(self) -> DataFrame:
-        return self.store.table(FEATURES_V2).read()
+        return live.freshest_features(self.store)
 
 
 JOBS = {name: job for name, job in vars(Jobs).items() if inspect.isfunction(job) and not name.startswith("_")}
@@ -107,11 +137,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     store = Store(spark, args.store) if args.store else None
     now = args.now or dt.datetime.now(dt.UTC)
     today = args.today or now.date()
+    windows = {name: getattr(args, name) for name in ("back", "ahead") if getattr(args, name) is not None}
+    offered = {"store": store, "today": today, "now": now, "allowed": args.stations, **windows}
     try:
         if args.kind == "job":
-            result = JOBS[args.name](Jobs(Inputs(spark, args.inputs), store, today, now, args.stations))
+            result = JOBS[args.name](Jobs(Inputs(spark, args.inputs), time_formats=args.time_formats, **offered))
         else:
-            offered = {"store": store, "today": today, "now": now, "allowed": args.stations}
             taken = offered.keys() & inspect.signature(QUERIES[args.name]).parameters.keys()
             result = QUERIES[args.name](spark, args.inputs, **{name: offered[name] for name in taken})
     except (train.NoTrainingRows, FileNotFoundError) as error:
@@ -135,7 +166,10 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--store", required=kind == "job", help="the folder of tables, models and reports")
             command.add_argument("--now", type=_instant, help="an ISO time, UTC unless it has an offset")
             command.add_argument("--today", type=dt.date.fromisoformat, help="defaults to the day of --now")
-            command.add_argument("--stations", nargs="*", help="train or compare only these station ids")
+            command.add_argument("--stations", nargs="*", help="train, compare or forecast only these station ids")
+            command.add_argument("--back", type=int, help="the days of hindcast, or of history to request")
+            command.add_argument("--ahead", type=int, help="the days of forecast")
+            command.add_argument("--time-formats", nargs="*", default=(), help="further patterns of sensor times")
             command.add_argument("--out", help="a new folder for the whole result, as Parquet")
     return parser
 

@@ -23,6 +23,7 @@ from stationcast.functions.metrics import error_measures, mae
 from stationcast.operators.rows import snap_to_zero
 from stationcast.operators.series import add_lags, is_test, mark_last_dates, time_split
 from stationcast.operators.training_data import lag_training_set, split_at_origins
+from stationcast.runtime import materialize
 from stationcast.schemas import FEATURES, FEATURES_AND_LAGS, LABEL, LAGS, PREDICTION
 from stationcast.settings import MIN_LAG_ROWS, MIN_TRAIN_ROWS
 
@@ -89,7 +90,7 @@ def side_by_side(baseline_errors: DataFrame, lag_errors: DataFrame) -> DataFrame
 
 def compare_saved(days: DataFrame, baselines: DataFrame, lag_models: DataFrame) -> DataFrame:
     """Each station's two saved models on exactly the same rows, those that have all three lags."""
-    rows = rows_to_compare(lag_training_set(days)).where(F.col("rows_all") >= MIN_LAG_ROWS)
+    rows = materialize(rows_to_compare(lag_training_set(days)).where(F.col("rows_all") >= MIN_LAG_ROWS))
     both = side_by_side(
         variant_errors(score(rows, baselines, COMPARED)),
         variant_errors(score(rows, lag_models, COMPARED, FEATURES_AND_LAGS)),
@@ -106,7 +107,7 @@ def rolling_backtest(
 ) -> DataFrame:
     """Per station and origin, the error over the following week of a forest trained on all earlier days."""
     keys = ("station_id", "origin")
-    rows = split_at_origins(days, origins).where((F.col("train_rows") >= MIN_TRAIN_ROWS) & (F.col("test_rows") > 0))
+    rows = materialize(split_at_origins(days, origins).where(f"train_rows >= {MIN_TRAIN_ROWS} AND test_rows > 0"))
     blocks = fit_forests(rows, FEATURES, settings, keys=keys, keep_trees=False)
     return held_out_predictions(blocks, rows, keys).groupBy(*keys, "train_rows", "test_rows").agg(*holdout_errors())
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +28,14 @@ def forecast(
     today: Day,
     back: int = HINDCAST_DAYS,
     ahead: int = FORECAST_DAYS,
+    inputs: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Per registered station with a model and day of the scoring window: the prediction and any known truth.
 
     A day is scored from its first stored feature row, whatever its city or completeness.
     """
     window = first_stored(features.where(in_scoring_window(today, back, ahead)), STATION_DAY)
-    scored = score(window, models, STATION_DAY).where("status != 'no_model'")
+    scored = score(window, models, STATION_DAY, inputs).where("status != 'no_model'")
     predictions = attach_truth(scored.join(stations.select("station_id", "city"), "station_id"), labels, today, back)
     return tag_horizon(predictions, today).select(*STATION_DAY, "city", "horizon", PREDICTION, TRUTH)
 
@@ -43,7 +46,9 @@ def attach_truth(predictions: DataFrame, labels: DataFrame, today: Day, back: in
     return predictions.join(truth.select(*CITY_STATION_DAY, F.col(LABEL).alias(TRUTH)), list(CITY_STATION_DAY), "left")
 
 
-def forecast_report(stations: DataFrame, predictions: DataFrame, models: DataFrame, today: Day) -> DataFrame:
+def forecast_report(
+    stations: DataFrame, predictions: DataFrame, models: DataFrame, today: Day, ahead: int = FORECAST_DAYS
+) -> DataFrame:
     """Per registered station: its hindcast error, its past and future days, and what went wrong, if anything."""
     runs = hindcast_mae(predictions.withColumn("issued_on", F.lit(today))).drop("issued_on")
     facts = model_facts(models).select("station_id", "fits", unknown_features(FEATURES).alias("unknown_features"))
@@ -57,7 +62,7 @@ def forecast_report(stations: DataFrame, predictions: DataFrame, models: DataFra
         no_model=F.col("fits").isNull(),
         bad_features=~F.col("fits"),
         empty_window=F.col("hindcast_rows") + F.col("forecast_rows") == 0,
-        short_forecast=F.col("forecast_rows") < FORECAST_DAYS,
+        short_forecast=F.col("forecast_rows") < min(ahead, FORECAST_DAYS),
     )
     return report.withColumn("status", status).drop("fits")
 

@@ -5,31 +5,75 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stationcast.forests.forecasting import forecast, forecast_report
+from stationcast.functions.expressions import first_that_applies
 from stationcast.operators.dashboard import station_cards, station_summary
-from stationcast.runtime import together
+from stationcast.operators.rows import AllowList, filter_stations
+from stationcast.runtime import materialize, together
+from stationcast.schemas import PREDICTION, STATION_DAY, TRUTH
+from stationcast.settings import FORECAST_DAYS, HINDCAST_DAYS
 from stationcast.sources.prediction_files import invalid_files, read_predictions
 from stationcast.store.root import Store
 
 
 def publish_forecasts(
-    store: Store, stations: DataFrame, features: DataFrame, labels: DataFrame, baselines: DataFrame, today: dt.date
+    store: Store,
+    stations: DataFrame,
+    features: DataFrame,
+    labels: DataFrame,
+    baselines: DataFrame,
+    today: dt.date,
+    back: int = HINDCAST_DAYS,
+    ahead: int = FORECAST_DAYS,
+    keep_other_files: bool = False,
 ) -> DataFrame:
-    """Score the hindcast and the coming days, and replace the stations' prediction files.
+    """Score the hindcast and the coming days, and replace all prediction files or only these stations'.
 
     Returns the predictions, which are also kept as the report ``predictions``. The report ``forecast_run``
     has each station's hindcast error and says why a station got no forecast or a short one.
     """
-    predictions = store.report("predictions").write(forecast(stations, features, labels, baselines, today))
+    if keep_other_files:
+        features, baselines = (table.join(stations, "station_id", "left_semi") for table in (features, baselines))
+    predictions = store.report("predictions").write(forecast(stations, features, labels, baselines, today, back, ahead))
+    publish = store.predictions.update if keep_other_files else store.predictions.write
     together(
         store.spark,
-        lambda: store.predictions.write(predictions),
-        lambda: store.report("forecast_run").write(forecast_report(stations, predictions, baselines, today)),
+        lambda: publish(predictions),
+        lambda: store.report("forecast_run").write(forecast_report(stations, predictions, baselines, today, ahead)),
     )
     return predictions
 
 
+def refresh_short_forecasts(
+    store: Store,
+    stations: DataFrame,
+    features: DataFrame,
+    labels: DataFrame,
+    baselines: DataFrame,
+    today: dt.date,
+    back: int = HINDCAST_DAYS,
+    ahead: int = FORECAST_DAYS,
+    allowed: AllowList = None,
+) -> DataFrame:
+    """Forecast again only the allowed stations whose file lacks a prediction for one of the next ``ahead`` days.
+
+    Returns the lines of all files afterwards, each with what was done to its file: created, replaced or kept.
+    """
+    before = store.predictions.files()
+    coming = read_predictions(before).where(F.datediff("date", F.lit(today)).between(0, ahead - 1))
+    covered = coming.dropna(subset=[PREDICTION]).groupBy("station_id").agg(F.count_distinct("date").alias("days"))
+    short = filter_stations(stations, allowed).join(covered, "station_id", "left").where(F.zeroifnull("days") < ahead)
+    chosen = materialize(short.join(before.selectExpr("station_id", "true AS had_file"), "station_id", "left"))
+
+    predictions = publish_forecasts(store, chosen, features, labels, baselines, today, back, ahead, True)
+    written = chosen.join(predictions, "station_id", "left_semi")
+    actions = written.select("station_id", first_that_applies("created", replaced=F.col("had_file")).alias("action"))
+    lines = read_predictions(store.predictions.files()).join(actions, "station_id", "left")
+    return lines.fillna("kept", "action").select(*STATION_DAY, "action", PREDICTION, TRUTH)
+
+
 def refresh_dashboard(
     store: Store, stations: DataFrame, files: DataFrame, today: dt.date, updated_at: dt.datetime
 ) -> DataFrame:

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from stationcast.forests.forecasting import forecast
 from stationcast.forests.training import DEFAULT_FOREST, ForestSettings
+from stationcast.operators.rows import filter_stations
 from stationcast.plans.backfill import backfill
+from stationcast.plans.daily import ingest
 from stationcast.plans.publish import publish_forecasts, refresh_dashboard
-from stationcast.plans.train import train_baselines
-from stationcast.schemas import BASELINE
+from stationcast.plans.train import train_baselines, train_from_view
+from stationcast.schemas import BASELINE, DAILY_VARIABLES, FROM_DAILY_FEEDS
 from stationcast.settings import FORECAST_DAYS, HINDCAST_DAYS, SPARE_DAYS
-from stationcast.store.definitions import FEATURES_V2, LABELS_V2
+from stationcast.sources.sensor_files import TimeFormats
+from stationcast.store.definitions import DAILY_FEED_VIEW, FEATURES_V2, LABELS_V1, LABELS_V2, WEATHER_V1
 from stationcast.store.root import Store
 
 
@@ -34,22 +39,59 @@ def run_service(
     today: dt.date,
     updated_at: dt.datetime,
     settings: ForestSettings = DEFAULT_FOREST,
+    *,
+    back: int = HINDCAST_DAYS,
+    ahead: int = FORECAST_DAYS,
+    time_formats: TimeFormats = (),
 ) -> ServiceRun:
     """Run all four stages. Each reads what the one before it wrote to the store, and nothing else of it."""
-    backfilled = backfill(store, stations, sensor_files, hourly_payloads)
+    backfilled = backfill(store, stations, sensor_files, hourly_payloads, time_formats)
     trained = train_baselines(store, store.table(LABELS_V2).read(), store.table(FEATURES_V2).read(), settings=settings)
-    predictions = forecast_from_store(store, stations, today)
+    predictions = forecast_from_store(store, stations, today, back, ahead)
     cards = refresh_dashboard(store, stations, store.predictions.files(stations), today, updated_at)
     return ServiceRun(backfilled, trained, predictions, cards)
 
 
-def forecast_from_store(store: Store, stations: DataFrame, today: dt.date) -> DataFrame:
+def run_on_daily_feeds(
+    store: Store,
+    stations: DataFrame,
+    daily_payloads: DataFrame,
+    today: dt.date,
+    settings: ForestSettings = DEFAULT_FOREST,
+) -> DataFrame:
+    """The service for a network without sensor files: load the daily feeds, train on them, and publish.
+
+    The models are a variant of their own, so the baselines stay. Returns the predictions with each model's summary.
+    """
+    ingest(store, stations, daily_payloads)
+    trained = train_from_view(store, DAILY_FEED_VIEW, settings=settings, variant=FROM_DAILY_FEEDS)
+    window = _scoring_window(today, HINDCAST_DAYS, FORECAST_DAYS)
+    weather, models = store.table(WEATHER_V1).read_between(*window), store.models.load(FROM_DAILY_FEEDS)
+    labels = store.table(LABELS_V1).read_between(*window).join(stations.select("station_id", "city"), "station_id")
+    scored = forecast(stations, weather, labels, models, today, inputs=DAILY_VARIABLES)
+    predictions = store.report("predictions").write(scored)
+    store.predictions.write(predictions)
+    return predictions.join(trained, "station_id")
+
+
+def forecast_from_store(
+    store: Store,
+    stations: DataFrame,
+    today: dt.date,
+    back: int = HINDCAST_DAYS,
+    ahead: int = FORECAST_DAYS,
+    allowed: Sequence[str] | None = None,
+) -> DataFrame:
     """``publish_forecasts`` on the store's own tables and models, reading only the months of the scoring window.
 
-    Feature rows that a station has under a former city name are not scored.
+    With an allow-list, all other stations keep their files. Feature rows that a station has under a former city
+    name are not scored.
     """
-    days = (today + dt.timedelta(offset) for offset in range(-HINDCAST_DAYS, FORECAST_DAYS + SPARE_DAYS + 1))
-    months = sorted({f"{day:%Y-%m}" for day in days})
-    features = store.table(FEATURES_V2).read(months).join(stations, ["city", "station_id"], "left_semi")
-    labels = store.table(LABELS_V2).read(months)
-    return publish_forecasts(store, stations, features, labels, store.models.load(BASELINE), today)
+    stations, window = filter_stations(stations, allowed), _scoring_window(today, back, ahead)
+    features = store.table(FEATURES_V2).read_between(*window).join(stations, ["city", "station_id"], "left_semi")
+    labels, baselines = store.table(LABELS_V2).read_between(*window), store.models.load(BASELINE)
+    return publish_forecasts(store, stations, features, labels, baselines, today, back, ahead, bool(allowed))
+
+
+def _scoring_window(today: dt.date, back: int, ahead: int) -> tuple[dt.date, dt.date]:
+    return today - dt.timedelta(back), today + dt.timedelta(ahead + SPARE_DAYS)

@@ -7,13 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.forests import catalog, evaluation, forecasting, recursive, scoring
-from stationcast.operators.rows import numeric_features
+from stationcast.operators.rows import AllowList, numeric_features
 from stationcast.operators.series import in_truth_window
-from stationcast.plans.publish import publish_forecasts
+from stationcast.plans import outlook, train
+from stationcast.plans.publish import publish_forecasts, refresh_short_forecasts
 from stationcast.queries.shared import saved_baselines, saved_lag_models, stored_days
 from stationcast.queries.snapshot import TODAY
 from stationcast.schemas import PREDICTION, STATION_DAY
 from stationcast.sources.inputs import Inputs
+from stationcast.sources.prediction_files import station_files
 from stationcast.store.root import Store
 
 
@@ -60,6 +62,33 @@ def recursive_lag_forecast(spark: SparkSession, data_dir: str, today: dt.date =
     return recursive.recursive_forecast(features, labels, saved_lag_models(inputs), today)
 
 
+def best_model_forecast(
+    spark: SparkSession, data_dir: str, today: dt.date = TODAY, store: Store | None = None
+) -> DataFrame:
+    """Choose each station's better saved model, baseline or lag, and publish its seven days from that one."""
+    inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
+    train.seed_models(store, inputs["saved_models"])
+    tables = (inputs[name] for name in ("stations", "stored_features", "stored_labels"))
+    weeks = outlook.forecast_with_best_models(store, *tables, today)
+    return weeks.select("station_id", "date", "city", "variant", "reason", "holdout_mae", "pm2_5_pred")
+
+
+def refresh_station_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    today: dt.date = TODAY,
+    back: int = 30,
+    ahead: int = 6,
+    allowed: AllowList = None,
+    store: Store | None = None,
+) -> DataFrame:
+    """Forecast again the stations whose published file is missing or short, keep all others, and read all back."""
+    inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
+    store.predictions.seed(station_files(inputs["prediction_files"]))
+    tables = (inputs[name] for name in ("stations", "stored_features", "stored_labels"))
+    return refresh_short_forecasts(store, *tables, saved_baselines(inputs), today, back, ahead, allowed)
+
+
 def score_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored feature row scored by its station's baseline, or the reason it cannot be."""
     inputs = Inputs(spark, data_dir)

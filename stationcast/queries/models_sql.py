@@ -12,13 +12,17 @@ from stationcast.queries.common_sql import (
     scored,
     snapped,
 )
+from stationcast.queries.reports_sql import READ_PREDICTION_FILES
 from stationcast.schemas import FEATURES, LAGS
 
 _WITH_LAGS = (*FEATURES, *LAGS)
 _STEPS = range(1, 8)
 
-_PREDICTIONS = f"""{FIRST_ROWS},
-    days AS (FROM stored_features WHERE date BETWEEN {TODAY} - 14 AND {TODAY} + 9 {first_by("station_id, date")}),
+
+def _predictions(back: int, ahead: int) -> str:
+    """Subqueries that end in the baselines' ``predictions`` from so many days back to so many ahead."""
+    return f"""{FIRST_ROWS},
+    days AS (FROM stored_features WHERE date - {TODAY} BETWEEN -{back} AND {ahead} {first_by("station_id, date")}),
     {scored("base", "days", "rf")},
     predictions AS (
         SELECT s.station_id, base.date, s.city, if(base.date < {TODAY}, 'hindcast', 'forecast') AS horizon,
@@ -28,7 +32,10 @@ _PREDICTIONS = f"""{FIRST_ROWS},
         WHERE variant = 'rf'
     )"""
 
-_COMING_WEEK = f"""
+
+_PREDICTIONS = _predictions(14, 9)
+
+COMING_WEEK = f"""
     coming AS (FROM stored_features WHERE date BETWEEN {TODAY} AND {TODAY} + 9 {first_by("station_id, date")}),
     week AS (
         SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY date) AS position
@@ -113,7 +120,7 @@ HINDCAST_LEAKAGE = f"""
     FROM predictions WHERE pm2_5_true IS NOT NULL AND pm2_5_pred IS NOT NULL GROUP BY ALL"""
 
 FORECAST_SPREAD = f"""
-    WITH RECURSIVE {_COMING_WEEK}, {scored("base", "week", "rf")}
+    WITH RECURSIVE {COMING_WEEK}, {scored("base", "week", "rf")}
     SELECT station_id, date, count(*) AS trees, avg(vote) AS pm2_5_pred,
         list(vote ORDER BY vote)[ceil(trees / 10)::INT] AS pm2_5_low,
         list(vote ORDER BY vote)[ceil(9 * trees / 10)::INT] AS pm2_5_high,
@@ -121,7 +128,7 @@ FORECAST_SPREAD = f"""
     FROM week JOIN base_votes USING (row_id) GROUP BY station_id, date"""
 
 RECURSIVE_LAG_FORECAST = f"""
-    WITH RECURSIVE {KNOWN_LABELS}, {_COMING_WEEK},
+    WITH RECURSIVE {KNOWN_LABELS}, {COMING_WEEK},
     history AS (
         SELECT station_id, list(pm2_5 ORDER BY date DESC) AS past FROM station_labels WHERE date < {TODAY} GROUP BY ALL
     ),
@@ -193,3 +200,37 @@ RECURSIVE_LAG_BACKTEST = f"""
         avg(abs(step1.pred - pm2_5)) AS mae_observed
     FROM walks w JOIN holdout USING (station_id, row_id) JOIN step1 USING (station_id, row_id)
     WHERE w.pred IS NOT NULL GROUP BY ALL"""
+
+BEST_MODEL_FORECAST = f"""
+    WITH {KNOWN_LABELS}, {COMING_WEEK},
+    startable AS (SELECT station_id FROM station_labels WHERE date < {TODAY} GROUP BY ALL HAVING count(*) >= 3),
+    candidates AS (
+        SELECT station_id, list(variant) AS variants FROM saved_models
+        WHERE variant = 'rf' AND {fits()}
+            OR variant = 'rf_lag123' AND {fits(_WITH_LAGS)} AND station_id IN (FROM startable)
+        GROUP BY ALL
+    ),
+    choices AS (
+        SELECT station_id, city, if(len(variants) = 1, variants[1], if(delta80 < -1e-9, 'rf_lag123', 'rf')) AS variant,
+            if(len(variants) = 1, 'only_model', if(lag_rows IS NULL, 'not_compared', 'compared')) AS reason,
+            if(reason = 'compared', if(variant = 'rf', mae80_baseline, mae80_lag123), NULL) AS holdout_mae
+        FROM candidates JOIN stations USING (station_id) LEFT JOIN ({COMPARE_SAVED_MODELS}) USING (station_id)
+    )
+    SELECT station_id, date, choices.city, variant, reason, holdout_mae,
+        if(variant = 'rf', plain.pm2_5_pred, fed_back.pm2_5_pred) AS pm2_5_pred
+    FROM choices JOIN week USING (station_id)
+    LEFT JOIN ({FORECAST_STATIONS}) plain USING (station_id, date)
+    LEFT JOIN ({RECURSIVE_LAG_FORECAST}) fed_back USING (station_id, date)"""
+
+REFRESH_STATION_FORECASTS = f"""
+    WITH RECURSIVE {_predictions(30, 8)},
+    published AS ({READ_PREDICTION_FILES}),
+    sufficient AS (
+        SELECT station_id FROM published WHERE date - {TODAY} BETWEEN 0 AND 5 AND pm2_5_pred IS NOT NULL
+        GROUP BY ALL HAVING count(DISTINCT date) = 6
+    ),
+    fresh AS (FROM predictions ANTI JOIN sufficient USING (station_id))
+    SELECT station_id, date, if(path IS NULL, 'created', 'replaced') AS action, pm2_5_pred, pm2_5_true
+    FROM fresh LEFT JOIN prediction_files ON path = 'outputs/' || station_id || '_predictions.csv'
+    UNION ALL
+    SELECT station_id, date, 'kept', pm2_5_pred, pm2_5_true FROM published ANTI JOIN fresh USING (station_id)"""

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.operators import labels, readings, registry
 from stationcast.queries.snapshot import NOW
+from stationcast.runtime import materialize
 from stationcast.schemas import LABEL, STATION_DAY
+from stationcast.settings import FORECAST_DAYS, MIN_PAST_DAYS
 from stationcast.sources import daily, sensor_files, sensor_lines
 from stationcast.sources.inputs import Inputs
 from stationcast.store.root import Store
@@ -20,15 +22,21 @@ def station_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.audit_registry(inputs["stations"], inputs["sensor_files"], inputs["prediction_files"])
 
 
-def backfill_window(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -> DataFrame:
+def backfill_window(
+    spark: SparkSession, data_dir: str, now: dt.datetime = NOW, back: int = MIN_PAST_DAYS, ahead: int = FORECAST_DAYS
+) -> DataFrame:
     """Each station's local today, and how much history its next hourly request needs to cover its labels."""
     inputs = Inputs(spark, data_dir)
-    return registry.backfill_window(inputs["stations"], sensor_files.file_readings(inputs["sensor_files"]), now)
+    readings = sensor_files.file_readings(inputs["sensor_files"])
+    return registry.backfill_window(inputs["stations"], readings, now, back, ahead)
 
 
-def request_plan(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -> DataFrame:
+def request_plan(
+    spark: SparkSession, data_dir: str, now: dt.datetime = NOW, back: int = MIN_PAST_DAYS, ahead: int = FORECAST_DAYS
+) -> DataFrame:
     """The provider calls that the next run must make for each station, with their variables, dates and fallbacks."""
-    return registry.request_plan(Inputs(spark, data_dir)["stations"], backfill_window(spark, data_dir, now))
+    windows = backfill_window(spark, data_dir, now, back, ahead)
+    return registry.request_plan(Inputs(spark, data_dir)["stations"], windows)
 
 
 def sensor_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +47,9 @@ def sensor_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_file_readings(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The good lines of all stations' sensor files as one typed table. Unusable files go to a report."""
     inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
-    files = inputs["sensor_files"]
-    store.report("unusable_sensor_files").write(sensor_files.unusable_files(files))
-    return sensor_files.for_stations(sensor_files.file_readings(files), inputs["stations"])
+    layouts = materialize(sensor_files.resolve_columns(inputs["sensor_files"]))
+    store.report("unusable_sensor_files").write(sensor_files.unusable_files(layouts))
+    return sensor_files.station_readings(layouts, inputs["stations"]).drop("time")
 
 
 def parse_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +60,7 @@ def parse_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_sensor_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily label per station from the raw lines, with the counts that show how well each day is backed."""
     inputs = Inputs(spark, data_dir)
-    days = labels.daily_labels(sensor_lines.dated_readings(sensor_lines.once_each(inputs["sensor_readings"])))
+    days = labels.daily_labels(sensor_lines.dated_readings(inputs["sensor_readings"]))
     in_city = days.join(inputs["stations"], "station_id", "left")
     return in_city.select(*STATION_DAY, "city", "readings", "good_readings", LABEL, "pm2_5_min", "pm2_5_max")
 

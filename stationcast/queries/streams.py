@@ -59,7 +59,7 @@ def stream_latest_lags(
     """Each station's three newest labels, kept ready for its lag model from labels in any order."""
     inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
     labels.stream_newest_labels(store, inputs.stream("stored_labels"), today).awaitTermination()
-    return labels.latest_lags(store)
+    return labels.latest_lags(store, today)
 
 
 def stream_scoring(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:

@@ -1,7 +1,21 @@
 """DuckDB SQL for those columns of the training queries that do not depend on how the trees were drawn."""
 
-from stationcast.queries.common_sql import COMPLETE, FEATURE_LIST, TODAY, TRAINING_ROWS, VIEW_ROWS, fits, scored, split
-from stationcast.queries.tables_sql import BACKFILL_DAILY_FEATURES, BACKFILL_DAILY_LABELS
+from stationcast.queries.common_sql import (
+    COMPLETE,
+    DAILY_RESPONSES,
+    FEATURE_LIST,
+    TODAY,
+    TRAINING_ROWS,
+    VIEW_ROWS,
+    each,
+    fits,
+    scored,
+    split,
+)
+from stationcast.queries.models_sql import COMING_WEEK
+from stationcast.queries.streams_sql import STREAM_DAILY_FEATURES, STREAM_DAILY_LABELS
+from stationcast.queries.tables_sql import BACKFILL_DAILY_FEATURES, BACKFILL_DAILY_LABELS, PROMOTE_SPOT_LABELS
+from stationcast.schemas import DAILY_VARIABLES, FEATURES
 
 
 def _with_train_labels(rows: str) -> str:
@@ -107,3 +121,52 @@ DAYS_SCORED_AFTER_BACKFILL = f"""
     FROM features JOIN stations USING (city, station_id) JOIN trained USING (station_id)
     LEFT JOIN labels USING (city, station_id, date)
     WHERE date BETWEEN {TODAY} - 14 AND {TODAY} + 9"""
+
+LAG_ROWS = f"WITH {TRAINING_ROWS} FROM lag_rows"
+
+_HAS_WEATHER = each("{0} IS NOT NULL", DAILY_VARIABLES, " AND ")
+
+DAYS_SCORED_FROM_DAILY_FEEDS = f"""
+    WITH {DAILY_RESPONSES},
+    pairs AS (SELECT station_id, date, pm2_5 FROM spots JOIN weather USING (station_id, date) WHERE {_HAS_WEATHER}),
+    split_rows AS ({split("pairs", "date")}),
+    trained AS (
+        SELECT station_id, train_rows, train_min, train_mean, train_max
+        FROM {_with_train_labels("split_rows")} WHERE position = 1 AND train_rows >= 10
+    )
+    SELECT station_id, date, if(date < {TODAY}, 'hindcast', 'forecast') AS horizon,
+        if(date < {TODAY}, pm2_5, NULL) AS pm2_5_true, train_rows, train_min, train_mean, train_max,
+        {_HAS_WEATHER} AS scored
+    FROM weather JOIN trained USING (station_id) LEFT JOIN spots USING (station_id, date)
+    WHERE date - {TODAY} BETWEEN -14 AND 9"""
+
+STATIONS_TRAINED_ON_LIVE_DATA = f"""
+    WITH {TRAINING_ROWS},
+    live_labels AS ({STREAM_DAILY_LABELS}), live_features AS ({STREAM_DAILY_FEATURES}),
+    promoted AS ({PROMOTE_SPOT_LABELS}),
+    fresh_labels AS (
+        SELECT city, station_id, date, coalesce(live.pm2_5, promoted.pm2_5) AS pm2_5,
+            if(live.pm2_5 IS NULL, source_version, 0) AS source_version
+        FROM live_labels live FULL JOIN promoted USING (city, station_id, date)
+    ),
+    fresh_features AS (
+        SELECT city, station_id, date, hours, {each("coalesce(live.{0}, old.{0}) AS {0}", FEATURES)}
+        FROM live_features live FULL JOIN complete_features old USING (city, station_id, date)
+    ),
+    fresh_pairs AS (FROM fresh_labels JOIN fresh_features USING (city, station_id, date) WHERE {COMPLETE}),
+    fresh_rows AS ({split("fresh_pairs")})
+    SELECT station_id, rows_all, count(*) FILTER (source_version = 0) AS streamed_labels,
+        count(*) FILTER (source_version = 1) AS spot_labels, count(hours) AS streamed_features,
+        train_rows, train_end, {_NAIVE_MAE}
+    FROM {_with_train_labels("fresh_rows")} WHERE train_rows >= 10 GROUP BY ALL"""
+
+NETWORK_WEEKS = f"""
+    WITH {TRAINING_ROWS}, {COMING_WEEK},
+    startable AS (SELECT station_id FROM station_labels WHERE date < {TODAY} GROUP BY ALL HAVING count(*) >= 3),
+    tuned AS (
+        SELECT station_id, train_min, train_max FROM {_with_train_labels("lag_rows")}
+        WHERE position = 1 AND rows_all >= 12 AND station_id IN (FROM startable)
+    )
+    SELECT station_id, date, position::INT AS step, if(train_min IS NULL, 'pooled', 'tuned') AS model,
+        {COMPLETE} AS complete, train_min, train_max
+    FROM week SEMI JOIN stations USING (station_id) LEFT JOIN tuned USING (station_id)"""

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import itertools
 import math
-import re
-from collections.abc import Iterable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -33,8 +30,6 @@ _DOCUMENT_TABLES = ("sensor_files", "hourly_payloads", "daily_payloads")
 # Spark gives a reading task at least this many bytes.
 _SMALLEST_SPLIT = 4 * 2**20
 
-_PATTERN_CHARACTERS = re.compile(r"[][{}*?\\]")
-
 
 class Inputs:
     """Tables in one folder, each a file or a directory named ``<table>.parquet``, ``.json`` or ``.csv``.
@@ -53,21 +48,13 @@ class Inputs:
         source, form = self._find(name)
         return self._prepared(_load(self._spark.read, source.path, name, form), name, source)
 
-    def stream(self, name: str, files_per_batch: int | None = None, with_file: bool = False) -> DataFrame:
-        """Read a table's files as they arrive. ``with_file`` adds each row's ``file``, for ``read_again``."""
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """Read a table's files as they arrive."""
         source, form = self._find(name)
         reader = self._spark.readStream.options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
         # The file source takes a plain path for a directory; as a pattern it matches a single file too.
         path = source.path if source.is_directory() else f"{self._folder.path}/{{{name}.{form}}}"
-        extra = ["_metadata.file_path AS file"] if with_file else []
-        return self._prepared(_load(reader, path, name, form, *extra), name, source)
-
-    def read_again(self, name: str, files: Iterable[str]) -> DataFrame:
-        """Read those files of a table that ``stream`` named."""
-        source, form = self._find(name)
-        reader = self._spark.read.options(**({"basePath": source.path} if source.is_directory() else {}))
-        paths = [_PATTERN_CHARACTERS.sub(r"\\\g<0>", unquote(uri)) for uri in files]
-        return self._prepared(_load(reader, paths, name, form), name, source)
+        return self._prepared(_load(reader, path, name, form), name, source)
 
     def _find(self, name: str) -> tuple[Folder, str]:
         for form in _FORMATS:
@@ -86,9 +73,7 @@ class Inputs:
         return table.repartition(cores) if 0 < 2 * tasks <= cores else table
 
 
-def _load(
-    reader: DataFrameReader | DataStreamReader, path: str | list[str], name: str, form: str, *extra: str
-) -> DataFrame:
+def _load(reader: DataFrameReader | DataStreamReader, path: str, name: str, form: str) -> DataFrame:
     """A table's declared columns, without any others that its partition folders add."""
     schema = StructType.fromDDL(INPUT_SCHEMAS[name])
-    return reader.load(path, form, schema, **_FORMATS[form]).selectExpr(*schema.names, *extra)
+    return reader.load(path, form, schema, **_FORMATS[form]).selectExpr(*schema.names)

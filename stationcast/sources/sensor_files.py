@@ -16,6 +16,8 @@ from stationcast.sources.csv_files import read_lines, with_header
 TIME_ALIASES = ("time", "timestamp", "datetime", "date", "日期", "时间")
 VALUE_ALIASES = ("pm2.5", "pm2_5", "pm25", "pm 2.5", "pm-2.5", "pm₂.₅", "pm₂.5")
 
+TimeFormats = Sequence[str | Column]
+
 
 def resolve_columns(files: DataFrame) -> DataFrame:
     """Find each file's ``time_column`` and ``value_column`` among its ``headers``, and give it a ``status``.
@@ -34,17 +36,27 @@ def resolve_columns(files: DataFrame) -> DataFrame:
     return found.select("path", status.alias("status"), "headers", "time_column", "value_column", "text")
 
 
-def unusable_files(files: DataFrame) -> DataFrame:
-    """The files that can give no readings: ``path``, ``status`` and the ``headers`` they do have."""
-    return resolve_columns(files).where("status != 'ok'").select("path", "status", "headers")
+def unusable_files(layouts: DataFrame) -> DataFrame:
+    """The ``resolve_columns`` files that can give no readings: ``path``, ``status`` and the ``headers`` they have."""
+    return layouts.where("status != 'ok'").select("path", "status", "headers")
+
+
+def file_readings(files: DataFrame) -> DataFrame:
+    """Every line with a well-formed time and number: ``path``, ``local_time`` and ``pm2_5``."""
+    return _parse_lines(resolve_columns(files).where("status = 'ok'")).drop("time").dropna()
 
 
-def file_readings(files: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
-    """Every line with a well-formed time and number: ``path``, ``local_time`` and ``pm2_5``.
+def station_readings(layouts: DataFrame, stations: DataFrame, time_formats: TimeFormats = ()) -> DataFrame:
+    """The readings of each station's ``resolve_columns`` file, each with its ``time`` as the file spells it.
 
-    ``time_formats`` admits sensors that write their times otherwise, such as ``dd.MM.yyyy HH:mm``.
+    ``time_formats`` admit times such as ``dd.MM.yyyy HH:mm``. One that is given as a column of ``stations`` is each
+    station's own. Owners are attached to whole files, so parsed lines are not shuffled again.
     """
-    return _parse_lines(resolve_columns(files).where("status = 'ok'"), time_formats).dropna()
+    own = {f"format{number}": F.lit(pattern) for number, pattern in enumerate(time_formats)}
+    owners = stations.withColumns({"path": F.col("sensor_csv"), **own}).select("path", "station_id", "city", *own)
+    owned = layouts.where("status = 'ok'").join(owners, "path")
+    lines = _parse_lines(owned, ["station_id", "city", *own], list(map(F.col, own)))
+    return lines.drop(*own).dropna(subset=["local_time", "pm2_5"])
 
 
 def file_layouts(files: DataFrame) -> DataFrame:
@@ -61,22 +73,16 @@ def file_layouts(files: DataFrame) -> DataFrame:
     return layouts.drop("text").join(counts, "path", "left").fillna(0, ["data_lines", "good_lines"])
 
 
-def for_stations(by_path: DataFrame, stations: DataFrame) -> DataFrame:
-    """Give each file's rows to every station that names it: ``path`` becomes ``station_id`` and ``city``."""
-    owners = stations.select("station_id", "city", F.col("sensor_csv").alias("path"))
-    return owners.join(by_path, "path").drop("path")
-
-
 def _first_header_among(aliases: Sequence[str]) -> Column:
     return F.get(F.array_intersect("headers", name_array(aliases)), 0)
 
 
-def _parse_lines(layouts: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
+def _parse_lines(layouts: DataFrame, keep: Sequence[str] = ("path",), time_formats: TimeFormats = ()) -> DataFrame:
     lines = read_lines(
         layouts,
-        ["path"],
+        keep,
         time=F.array_position("headers", F.col("time_column")),
         value=F.array_position("headers", F.col("value_column")),
     )
     time, value = parse_time(F.col("time"), time_formats), parse_number(F.col("value"))
-    return with_columns_once(lines, local_time=time, pm2_5=value).select("path", "local_time", "pm2_5")
+    return with_columns_once(lines, local_time=time, pm2_5=value).select(*keep, "local_time", "pm2_5", "time")

@@ -10,10 +10,10 @@ from stationcast.forests.scoring import score
 from stationcast.functions.bands import aqi_band
 from stationcast.operators.rows import first_stored, union_batches
 from stationcast.operators.verification import forecasts_in
-from stationcast.runtime import cached
+from stationcast.runtime import cached, materialize
 from stationcast.schemas import CITY_STATION_DAY, LABEL, PREDICTION, STATION_DAY, TRUTH
 from stationcast.store.root import Store
-from stationcast.store.tables import TableSpec
+from stationcast.store.tables import PARTITIONINGS, TableSpec
 from stationcast.streaming.runner import start_stream
 
 LIVE_PREDICTIONS = TableSpec(
@@ -39,12 +39,17 @@ FORECAST_ERRORS = TableSpec(
 
 
 def stream_scores(store: Store, features: DataFrame, baselines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``LIVE_PREDICTIONS`` current. A batch moves only the models of its own stations."""
-    table = store.table(LIVE_PREDICTIONS)
+    """Keep ``LIVE_PREDICTIONS`` current.
+
+    The models are laid out by station bucket once. A batch reads only its buckets, and moves only its own models.
+    """
+    table, bucket = store.table(LIVE_PREDICTIONS), F.expr(PARTITIONINGS["bucket"]).alias("bucket")
+    by_bucket = materialize(baselines.select("*", bucket).hint("rebalance", "bucket"), partition_by=["bucket"])
 
     def update(batch: DataFrame) -> None:
         with cached(first_stored(batch, STATION_DAY)) as days:
-            needed = baselines.join(days, "station_id", "left_semi")
+            touched = [row.bucket for row in days.select(bucket).distinct().collect()]
+            needed = by_bucket.where(F.col("bucket").isin(touched)).join(days, "station_id", "left_semi")
             scored = score(days, needed, (*STATION_DAY, "row_id")).where("status != 'no_model'").drop("status")
             # At six decimals, a mean of exactly 50 stays in its band whatever the order of its sum.
             table.upsert(scored.withColumn("band", aqi_band(F.round(PREDICTION, 6))))

@@ -1,6 +1,7 @@
 """Whole jobs on a lasting store: reruns, restarts, reports, clear failures and the command line."""
 
 import dataclasses
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,12 +27,15 @@ def inputs(spark, odd_dir):
     return Inputs(spark, odd_dir)
 
 
-def test_a_second_backfill_changes_nothing_and_failures_are_listed(spark, odd_dir, store):
+def test_a_second_backfill_changes_nothing_and_failures_are_listed(spark, odd_dir, store, capsys):
     for _ in range(2):
         tables.backfill_feature_store(spark, odd_dir, store)
     assert_same_rows(store.table(FEATURES_V2).read().toArrow(), run_sql(tables_sql.BACKFILL_DAILY_FEATURES, odd_dir))
     labels = run_sql(tables_sql.BACKFILL_DAILY_LABELS, odd_dir).drop_columns("change")
     assert_same_rows(store.table(LABELS_V2).read().toArrow(), labels)
+    for spec in (FEATURES_V2, LABELS_V2):
+        store.table(spec).read().explain()
+        assert "Exchange" not in capsys.readouterr().out
 
     failed = f"""
         SELECT station_id, request_id, count(attempt) FILTER (feed = 'air') = 0 AS air_failed,
@@ -121,6 +125,15 @@ def test_the_command_line_runs_jobs_in_turn(spark, sample_dir, tmp_path):
     common = ["--inputs", sample_dir, "--store", str(tmp_path / "store"), "--now", "2024-11-05T18:20"]
     for job in ("seed", "forecast"):
         cli.main(["job", job, *common])
+    published = Path(Store(spark, str(tmp_path / "store")).predictions.path())
+    before = {file.name: file.read_text("utf-8") for file in published.glob("*.csv")}
+    longest = max(before, key=lambda name: len(before[name]))
+    cli.main(["job", "forecast", *common, "--back", "2", "--stations", longest.removesuffix("_predictions.csv")])
+    after = {file.name: file.read_text("utf-8") for file in published.glob("*.csv")}
+    from_two_days_back = [line for line in before.pop(longest).splitlines() if line > "2024-11-03"]
+    assert after.pop(longest).splitlines() == from_two_days_back
+    assert after == before
+
     cli.main(["job", "dashboard", *common, "--out", str(tmp_path / "cards")])
     cards = spark.read.parquet(str(tmp_path / "cards"))
     assert cards.count() == Inputs(spark, sample_dir)["stations"].count()

@@ -108,12 +108,22 @@ def test_a_late_better_attempt_hands_its_lost_days_back(spark, landing, store):
     assert table() == [(day(0), 5), (day(1), 1)]
 
 
+def test_lags_resumed_on_a_later_day_equal_a_fresh_run(spark, landing, store):
+    rows = [{"row_id": n, "city": "Port", "station_id": "mill", "date": day(n), "pm2_5": n} for n in range(-5, 3)]
+    landing.land("stored_labels", pa.Table.from_pylist(rows, arrow_table(INPUT_SCHEMAS["stored_labels"], []).schema))
+    streams.stream_latest_lags(spark, landing.folder, store, day(0))
+    resumed = streams.stream_latest_lags(spark, landing.folder, store, day(1))
+    assert rows_of(resumed) == [("mill", 0, -1, -2, day(0), day(-1), day(-2))]
+    assert rows_of(resumed) == rows_of(streams.stream_latest_lags(spark, landing.folder, today=day(1)))
+
+
 def test_a_running_stream_picks_up_new_files(spark, odd_dir, landing, store):
     inputs = Inputs(spark, landing.folder)
     query = labels.stream_labels(store, inputs["stations"], inputs.stream("sensor_readings", 2), every="1 second")
     try:
         landing.land_thirds(0, 1, 2)
         query.processAllAvailable()
+        assert not query.lastProgress.stateOperators
     finally:
         query.stop()
     table = store.table(labels.LIVE_LABELS).read()

@@ -70,10 +70,13 @@ def grow(
 ) -> tuple[Trees, np.ndarray]:
     """Grow a tree per bootstrap sample in ``times_drawn``, which is shaped (trees, rows).
 
+    ``labels`` has one value per row, or one per tree and row.
+
     Returns the trees with the squared error that each feature's splits removed. Nodes of similar size,
     whichever tree they are in, are split together, so Python takes a few dozen steps in all. A tree
     depends on its sample, its number (counted from ``first_tree``) and ``rng``, never on the trees beside it.
     """
+    labels = np.broadcast_to(labels, times_drawn.shape)
     samples = _Samples(inputs, labels, times_drawn)
     roots = np.arange(len(times_drawn), dtype=np.int32)
 
@@ -83,7 +86,7 @@ def grow(
     luck_at = 389 * (first_tree + tree_at) + 7 * (np.arange(samples.slots) - samples.starts[tree_at])
 
     # At the first slot of a node: its number, and its size for as long as it waits to be split.
-    node_at, size_at = np.full(samples.slots, -1), np.zeros(samples.slots, np.min_scalar_type(len(labels)))
+    node_at, size_at = np.full(samples.slots, -1), np.zeros(samples.slots, np.min_scalar_type(len(inputs)))
     node_at[samples.starts], size_at[samples.starts] = roots, np.diff(samples.starts, append=samples.slots)
     feature, left_child = np.full((2, 2 * samples.slots), LEAF, np.int32)
     threshold, value = np.zeros((2, 2 * samples.slots))
@@ -104,7 +107,8 @@ def grow(
         nodes += 2 * len(starts)
 
     (leaf_starts,) = (node_at >= 0).nonzero()
-    value[node_at[leaf_starts]] = samples.means(leaf_starts).clip(labels.min(), labels.max())
+    lowest, highest = labels.min(axis=1)[tree_at[leaf_starts]], labels.max(axis=1)[tree_at[leaf_starts]]
+    value[node_at[leaf_starts]] = samples.means(leaf_starts).clip(lowest, highest)
     columns = (feature, threshold, left_child, left_child + (left_child != LEAF), value)
     return Trees(roots, *(column[:nodes] for column in columns)), gains
 
@@ -123,7 +127,7 @@ def share_leaves(trees: Trees) -> Trees:
 
 
 class _Samples:
-    """The distinct rows that each tree drew, with their weights, in one array of slots.
+    """The distinct rows that each tree drew, with their weights and labels, in one array of slots.
 
     Every node owns a run of slots. One more slot at the end holds a row without weight that ranks last in
     every feature; it pads nodes of different sizes to one dense array.
@@ -134,7 +138,7 @@ class _Samples:
         (drawn,) = (times_drawn.ravel() > 0).nonzero()
         self.slots, self.starts = len(drawn), drawn.searchsorted(rows * np.arange(trees))
         self._row, self._weight = np.append(drawn % rows, rows), np.append(times_drawn.take(drawn), 0.0)
-        self._inputs, self._labels = inputs, np.append(labels, 0)
+        self._inputs, self._label = inputs, np.append(labels.take(drawn), 0)
 
         # A sort key holds a value's rank above its row's place in the node, in the narrowest integer that fits both.
         self._place_bits = rows.bit_length()
@@ -149,7 +153,7 @@ class _Samples:
         """
         width, node, place = self._inputs.shape[1], np.arange(len(starts)), np.arange(int(sizes.max()))[:, None]
         slots = np.where(place < sizes, starts + place, self.slots)
-        rows, weights = self._row.take(slots), self._weight.take(slots)
+        rows, weights, labels = self._row.take(slots), self._weight.take(slots), self._label.take(slots)
 
         keys = self._rank_keys.take(rows, axis=0).reshape(len(rows), -1)
         keys |= place.astype(keys.dtype)
@@ -158,7 +162,7 @@ class _Samples:
         in_order += node.repeat(width)
         keys >>= self._place_bits
 
-        residuals, step = _residuals(self._labels.take(rows), weights, sizes)
+        residuals, step = _residuals(labels, weights, sizes)
         ratings = _rate_cuts(residuals, weights, in_order[:-1], width)
         ratings *= keys[:-1] != keys[1:]
         best = ratings.max(axis=0).reshape(-1, width)
@@ -168,6 +172,7 @@ class _Samples:
 
         by_chosen = in_order.take(node * width + on, axis=1)
         self._row[slots], self._weight[slots] = rows.take(by_chosen), weights.take(by_chosen)
+        self._label[slots] = labels.take(by_chosen)
         (has_cut,) = (best[node, on] > 0).nonzero()
         return [column[has_cut] for column in (starts, cuts, starts + sizes, on, gain)]
 
@@ -179,7 +184,7 @@ class _Samples:
 
     def means(self, starts: np.ndarray) -> np.ndarray:
         """The mean label from each of these slots up to the next."""
-        return np.add.reduceat(self._weight * self._labels[self._row], starts) / np.add.reduceat(self._weight, starts)
+        return np.add.reduceat(self._weight * self._label, starts) / np.add.reduceat(self._weight, starts)
 
 
 def _residuals(labels: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -84,15 +84,20 @@ def first_stored(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_key(df, keys, *order)
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str | None = None) -> DataFrame:
     """Add each row's ``position`` within its key, from 1, and the key's ``rows_all``, for keys of any size.
 
+    A row counts as many times as its column ``weight`` says, if one is named, and has the last of those positions.
+
     A window would take a whole key through one task. Here a global sort cuts the rows into even ranges,
     and only the counts per key and range meet in a window.
     """
     places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     ordered = materialize(df.orderBy(*keys, *order).withColumns(places))
-    ranges = ordered.groupBy(*keys, "_range").agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
+    rows = F.sum(weight) if weight else F.count("*")
+    if weight:
+        ordered = ordered.withColumn("_serial", rows.over(Window.partitionBy(*keys, "_range").orderBy("_serial")))
+    ranges = ordered.groupBy(*keys, "_range").agg(rows.alias("rows"), F.max("_serial").alias("last"))
     whole = Window.partitionBy(*keys)
     shift = F.sum("rows").over(whole.orderBy("_range")) - F.col("last")
     shifts = ranges.select(*keys, "_range", shift.alias("_shift"), F.sum("rows").over(whole).alias("rows_all"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stationcast.functions.dates import Day, days_after
-from stationcast.operators.rows import number_rows, top_per_key
+from stationcast.operators.rows import top_per_key
 from stationcast.schemas import LABEL, LAGS, STATION
 from stationcast.settings import FORECAST_DAYS, HINDCAST_DAYS, SPARE_DAYS, TRAIN_FRACTION
 
@@ -48,18 +48,8 @@ def time_split(df: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFra
     window = in_time_order()
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbered = df.withColumns({"position": F.row_number().over(window), "rows_all": F.count("*").over(whole)})
-    return _with_split(numbered, train_fraction).withColumn("copies", F.lit(1))
-
-
-def time_split_with_repeats(df: DataFrame, ties: Sequence[str], train_fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """``time_split`` where a day may have any number of rows, which the columns ``ties`` put in order.
-
-    Rows on one side of the split that differ only in ``ties`` become one, with their first ``position``
-    and their number of ``copies``. No step holds a whole station, and only distinct rows are left.
-    """
-    rows = _with_split(number_rows(df, STATION, ["date", *ties]), train_fraction).drop(*ties)
-    same = [name for name in rows.columns if name != "position"]
-    return rows.groupBy(*same).agg(F.min("position").alias("position"), F.count("*").alias("copies"))
+    sized = numbered.withColumn("train_rows", train_size(F.col("rows_all"), train_fraction))
+    return sized.withColumns({"split": F.expr("IF(position <= train_rows, 'train', 'test')"), "copies": F.lit(1)})
 
 
 def add_train_labels(df: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
@@ -112,8 +102,3 @@ def tag_horizon(df: DataFrame, today: Day) -> DataFrame:
 def forecast_head(df: DataFrame, today: Day, keys: Sequence[str] = STATION, days: int = FORECAST_DAYS) -> DataFrame:
     """The first rows from today on, numbered by ``position``. With gaps they reach past the last day."""
     return top_per_key(df.where(F.col("date") >= F.lit(today)), keys, ["date"], days, "position")
-
-
-def _with_split(numbered: DataFrame, train_fraction: float) -> DataFrame:
-    sized = numbered.withColumn("train_rows", train_size(F.col("rows_all"), train_fraction))
-    return sized.withColumn("split", F.expr("IF(position <= train_rows, 'train', 'test')"))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from stationcast.operators.rows import AllowList, filter_stations, numeric_features, require_columns
+from stationcast.operators.rows import AllowList, drop_missing, filter_stations, numeric_features, require_columns
 
 Tables = Mapping[str, DataFrame]
 
@@ -39,11 +39,21 @@ class FeatureView:
 
         Where the tables number their rows, ``label_row_id`` and ``feature_row_id`` identify the pair.
         """
-        labels = self._side(tables[self.label_table], "label", self.labels)
-        features = self._side(tables[self.feature_table], "feature", self.features(tables))
-        return filter_stations(labels, allowed).join(features, list(self.on))
+        labels, features = self._sides(tables, allowed)
+        features = features.withColumnRenamed("row_id", "feature_row_id")
+        return labels.withColumnRenamed("row_id", "label_row_id").join(features, list(self.on))
+
+    def complete_sides(self, tables: Tables, allowed: AllowList = None) -> tuple[DataFrame, DataFrame]:
+        """The label rows and the feature rows that miss no value, still unjoined."""
+        labels, features = self._sides(tables, allowed)
+        features = drop_missing(filter_stations(features, allowed), self.features(tables))
+        return drop_missing(labels, self.labels), features
+
+    def _sides(self, tables: Tables, allowed: AllowList) -> tuple[DataFrame, DataFrame]:
+        labels = self._side(tables[self.label_table], "labels", self.labels)
+        features = self._side(tables[self.feature_table], "features", self.features(tables))
+        return filter_stations(labels, allowed), features
 
     def _side(self, table: DataFrame, side: str, values: Sequence[str]) -> DataFrame:
-        require_columns(table, (*self.on, *values), f"{side}s")
-        row_id = [f"row_id AS {side}_row_id"] if "row_id" in table.columns else []
-        return table.selectExpr(*self.on, *row_id, *values)
+        require_columns(table, (*self.on, *values), side)
+        return table.selectExpr(*self.on, *(["row_id"] if "row_id" in table.columns else []), *values)

@@ -1,5 +1,6 @@
 """Operators on a few hand-written rows, with results worked out by hand."""
 
+import itertools
 import json
 import math
 
@@ -7,7 +8,7 @@ import pytest
 
 from stationcast.operators import features, labels, registry, series, training_data
 from stationcast.operators.pooled import PooledModel
-from stationcast.operators.rows import filter_stations, numeric_features
+from stationcast.operators.rows import filter_stations, number_rows, numeric_features
 from stationcast.queries.snapshot import NOW, TODAY
 from stationcast.runtime import temporary_defaults
 from stationcast.schemas import LAGS
@@ -97,16 +98,16 @@ def test_the_split_is_exact_for_every_length():
     assert rows_of(sizes) == [(n, n * 4 // 5) for n in range(2, 61)]
 
 
-def test_a_day_with_most_of_the_rows_is_numbered_across_tasks_and_then_merged(spark):
-    rows = [(number, "Port", "mill", day(0 if number < 2 else 1), 7 + number % 2) for number in range(1_000)]
-    repeats = frame("stored_labels", [*rows, (-1, "Port", "quay", TODAY, 1)])
+@pytest.mark.parametrize("weight", [None, "pairs"])
+def test_a_day_with_most_of_the_rows_is_numbered_across_tasks(spark, weight):
+    rows = [(number, "mill", day(0 if number < 2 else 1), 7 + number % 2) for number in range(1_000)]
+    repeats = frame("row_id BIGINT, station_id STRING, date DATE, pairs BIGINT", [*rows, (-1, "quay", TODAY, 1)])
     with temporary_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        merged = series.time_split_with_repeats(repeats, ["row_id"])
-    assert rows_of(merged, "station_id", "position", "copies", "split", "rows_all") == [
-        *(("mill", position, 1, "train", 1_000) for position in (1, 2)),
-        *(("mill", position, 399, "train", 1_000) for position in (3, 4)),
-        *(("mill", position, 100, "test", 1_000) for position in (801, 802)),
-        ("quay", 1, 1, "test", 1),
+        numbered = number_rows(repeats, ["station_id"], ["date", "row_id"], weight)
+    positions = list(itertools.accumulate(pairs if weight else 1 for *_, pairs in rows))
+    assert rows_of(numbered, "row_id", "position", "rows_all") == [
+        (-1, 1, 1),
+        *((number, position, positions[-1]) for number, position in enumerate(positions)),
     ]
 
 

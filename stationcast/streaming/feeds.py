@@ -12,6 +12,7 @@ from stationcast.functions.dates import utc_day, utc_hour
 from stationcast.functions.expressions import first_that_applies, let
 from stationcast.functions.json_text import json_object
 from stationcast.plans.daily import ingest_forecasts, ingest_observations
+from stationcast.runtime import cached
 from stationcast.schemas import HOURLY_FEEDS
 from stationcast.store.root import Store
 from stationcast.store.tables import TableSpec
@@ -29,6 +30,16 @@ FEED_HEALTH = TableSpec(
     event_time="fetched_on",
 )
 
+RESPONSE_KINDS = TableSpec(
+    name="response_kinds",
+    version=1,
+    description="Every landed response once, without its body, and its kind. Copies of a response share their day.",
+    schema="source STRING, payload_id BIGINT, feed STRING, fetched_on DATE, fetched_hour INT, kind STRING",
+    primary_key=("source", "payload_id"),
+    event_time="fetched_on",
+    partitioning="day",
+)
+
 
 def stream_forecasts(
     store: Store, stations: DataFrame, payloads: DataFrame, every: str | None = None
@@ -47,22 +58,26 @@ def stream_observations(
 def stream_feed_health(
     store: Store, hourly_payloads: DataFrame, daily_payloads: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the counts of ``FEED_HEALTH`` current."""
-    counts = feed_health(hourly_payloads, daily_payloads)
-    return start_stream(store, "feed_health", counts, store.table(FEED_HEALTH).upsert, every)
-
+    """Keep the counts of ``FEED_HEALTH`` current.
 
-def feed_health(hourly_payloads: DataFrame, daily_payloads: DataFrame) -> DataFrame:
-    """Count each feed's responses per hour by their kind. Bodies are classed first, so only ids are shuffled."""
+    The stream has no state. A batch goes into ``RESPONSE_KINDS``, and the days that it touches are counted again from
+    there. Bodies are classed first, so only ids are shuffled.
+    """
+    responses, health = store.table(RESPONSE_KINDS), store.table(FEED_HEALTH)
     hourly = _classified(hourly_payloads.where(F.col("feed").isin(*HOURLY_FEEDS)), "hourly")
     daily = _classified(daily_payloads.where(F.col("feed").isin("daily", "observation")), "daily")
-    kinds = ("unreadable", "refused", "answered")
-    return (
-        hourly.unionByName(daily)
-        .dropDuplicates(["source", "payload_id"])
-        .groupBy("feed", "fetched_on", "fetched_hour")
-        .agg(F.count("*").alias("responses"), *(F.count_if(F.col("kind") == name).alias(name) for name in kinds))
-    )
+
+    def update(batch: DataFrame) -> None:
+        with cached(batch) as arrived:
+            responses.upsert(arrived)
+            health.upsert(_hourly_counts(responses.read_around(arrived)))
+
+    return start_stream(store, "response_kinds", hourly.unionByName(daily), update, every)
+
+
+def _hourly_counts(responses: DataFrame) -> DataFrame:
+    kinds = (F.count_if(F.col("kind") == name).alias(name) for name in ("unreadable", "refused", "answered"))
+    return responses.groupBy("feed", "fetched_on", "fetched_hour").agg(F.count("*").alias("responses"), *kinds)
 
 
 def _classified(payloads: DataFrame, source: str) -> DataFrame:

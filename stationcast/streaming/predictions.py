@@ -10,7 +10,7 @@ from stationcast.forests.scoring import score
 from stationcast.functions.bands import aqi_band
 from stationcast.operators.rows import first_stored, union_batches
 from stationcast.operators.verification import forecasts_in
-from stationcast.runtime import cached, materialize
+from stationcast.runtime import cached, materialize, together
 from stationcast.schemas import CITY_STATION_DAY, LABEL, PREDICTION, STATION_DAY, TRUTH
 from stationcast.store.root import Store
 from stationcast.store.tables import PARTITIONINGS, TableSpec
@@ -37,6 +37,17 @@ FORECAST_ERRORS = TableSpec(
     primary_key=("station_id", "issued_on"),
 )
 
+FORECAST_DAYS_SEEN = TableSpec(
+    name="forecast_days_seen",
+    version=1,
+    description="What has arrived for each day: its first stored label, and one forecast per day of issue.",
+    schema=(
+        "city STRING, station_id STRING, date DATE, row_id BIGINT, pm2_5 DOUBLE, "
+        "issues ARRAY<STRUCT<issued_on: DATE, lead_days: INT, pm2_5_pred: DOUBLE>>"
+    ),
+    primary_key=("city", "station_id"),
+)
+
 
 def stream_scores(store: Store, features: DataFrame, baselines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``LIVE_PREDICTIONS`` current.
@@ -60,16 +71,31 @@ def stream_scores(store: Store, features: DataFrame, baselines: DataFrame, every
 def stream_errors(store: Store, log: DataFrame, labels: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``FORECAST_ERRORS`` current, whether a forecast or its label arrives first.
 
-    A stream-stream join would keep and pair every copy. Both streams feed one aggregate instead, whose
-    state per station and day is the first label and one forecast per day of issue.
+    A stream-stream join would keep every row in state for ever, since none is too late. This stream has no state: a
+    batch is merged with what ``FORECAST_DAYS_SEEN`` holds for its own days, and reads only their months.
     """
+    seen, errors = store.table(FORECAST_DAYS_SEEN), store.table(FORECAST_ERRORS)
     issue = F.struct("issued_on", "lead_days", PREDICTION)
     forecasts = forecasts_in(log).select(*CITY_STATION_DAY, issue.alias("issue"))
-    days = (
-        union_batches(forecasts, labels.dropna(subset=[LABEL]))
-        .groupBy(*CITY_STATION_DAY)
-        .agg(F.min_by(LABEL, "row_id").alias(TRUTH), F.collect_set("issue").alias("issues"))
+
+    def update(batch: DataFrame) -> None:
+        with cached(batch) as arrived, cached(_merged_days(arrived, seen.read_around(arrived))) as days:
+            together(store.spark, lambda: seen.upsert(days), lambda: errors.upsert(_errors(days)))
+
+    return start_stream(store, "forecast_days", union_batches(forecasts, labels.dropna(subset=[LABEL])), update, every)
+
+
+def _merged_days(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The days of the arrived rows as they are now. Merging a row twice changes nothing, so a batch may be replayed."""
+    held = stored.join(arrived.select(*CITY_STATION_DAY).distinct(), list(CITY_STATION_DAY), "left_semi")
+    both = union_batches(arrived, held.withColumn("issue", F.explode_outer("issues")).drop("issues"))
+    return both.groupBy(*CITY_STATION_DAY).agg(
+        F.min("row_id").alias("row_id"),
+        F.min_by(LABEL, "row_id").alias(LABEL),
+        F.sort_array(F.collect_set("issue")).alias("issues"),
     )
-    verified = days.dropna(subset=[TRUTH]).select(*STATION_DAY, TRUTH, F.inline("issues"))
-    errors = verified.withColumn("abs_error", F.abs(F.col(PREDICTION) - F.col(TRUTH)))
-    return start_stream(store, "errors", errors, store.table(FORECAST_ERRORS).upsert, every)
+
+
+def _errors(days: DataFrame) -> DataFrame:
+    verified = days.dropna(subset=[LABEL]).select(*STATION_DAY, F.col(LABEL).alias(TRUTH), F.inline("issues"))
+    return verified.withColumn("abs_error", F.abs(F.col(PREDICTION) - F.col(TRUTH)))

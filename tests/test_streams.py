@@ -18,7 +18,7 @@ from stationcast.schemas import INPUT_SCHEMAS
 from stationcast.sources.inputs import Inputs
 from stationcast.store.commits import Commits
 from stationcast.store.root import Store
-from stationcast.streaming import labels
+from stationcast.streaming import feeds, labels, predictions
 from tests.support import arrow_table, assert_same_rows, day, parameters_of_tests, rows_of, run_sql, side_by_side
 
 FIXED = ("stations", "saved_models", "sensor_files", "prediction_files")
@@ -128,3 +128,17 @@ def test_a_running_stream_picks_up_new_files(spark, odd_dir, landing, store):
         query.stop()
     table = store.table(labels.LIVE_LABELS).read()
     assert_same_rows(table.toArrow(), run_sql(streams_sql.STREAM_DAILY_LABELS, odd_dir))
+
+
+@pytest.mark.parametrize(
+    ("start", "tables"),
+    [
+        (feeds.stream_feed_health, ("hourly_payloads", "daily_payloads")),
+        (predictions.stream_errors, ("prediction_log", "stored_labels")),
+    ],
+)
+def test_two_sided_streams_keep_no_state(spark, landing, store, start, tables):
+    landing.land_thirds(0)
+    query = start(store, *map(Inputs(spark, landing.folder).stream, tables))
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows > 0 and not query.lastProgress.stateOperators

@@ -74,7 +74,9 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
             yield pa.array([_sizes(text.as_py(), encoders) for text in texts], pa.list_(pa.int64()))
 
     readable = _has_letter(docs["text"]) & F.lit(bool(languages))
-    sized = pack(docs, sizes=encoded_sizes(F.when(readable, _letters(docs["text"])).cast("binary")))
+    sizes = encoded_sizes(F.when(readable, _letters(docs["text"])).cast("binary"))
+    # Spark would copy a plain column into a later filter and encode every text twice. It copies no generator.
+    sized = pack(docs, sizes=F.explode(F.array(sizes)))
     own = F.slice("sizes", 1, len(languages))
     best = F.array_position(own, F.array_min(own)).cast("int") - 1
     margin = F.coalesce(1 - F.array_min(own) / F.get(F.sort_array("sizes"), 1), F.lit(0.0))

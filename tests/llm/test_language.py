@@ -50,6 +50,11 @@ def test_the_filter_keeps_given_labels_and_fills_in_missing_ones(dictionaries):
     assert rows_of(drop_unidentified(docs, dictionaries), "lang") == [("as given",), ("south",)]
 
 
+def test_the_filter_encodes_each_text_once(dictionaries, capsys):
+    drop_unidentified(frame(LABELLED, ROWS), dictionaries).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_one_language_none_and_no_rows(dictionaries):
     docs = texts([(1, prose(50, 90)), (2, "日本語の文")])
     alone = identify_language(docs, {"north": dictionaries["north"]})

@@ -14,7 +14,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationcast.llm.rows import pack, unpack
+from stationcast.llm.rows import Keep, pack, unpack
+from stationcast.operators.rows import top_per_key
 from stationcast.runtime import broadcast_if_small, working_tables
 
 UNDETERMINED = "und"
@@ -42,12 +43,8 @@ def fit_dictionaries(
     """
     usable = labelled.select("lang", "text", F.xxhash64("text").alias("draw"))
     usable = usable.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     with working_tables(labelled.sparkSession) as keep:
-        drawn = usable.select("lang", "draw").distinct().withColumn("place", place)
-        drawn = keep(drawn.where(F.col("place") <= sample_docs))
-        if drawn.where("place = 1").count() > MAX_LANGUAGES:
-            raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
+        drawn = smallest_draws(usable.select("lang", "draw"), sample_docs, keep)
         sample = usable.join(broadcast_if_small(drawn), ["lang", "draw"], "left_semi")
         contents = _contents(_sentences(sample), dictionary_bytes).collect()
     return dict(sorted((row.lang, bytes(row.content)) for row in contents))
@@ -95,6 +92,21 @@ def drop_unidentified(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     return unpack(accepted, lang=F.coalesce("row.lang", "lang_pred"))
 
 
+def smallest_draws(draws: DataFrame, count: int, keep: Keep) -> DataFrame:
+    """The ``count`` smallest distinct values per language in ``draws`` (lang, draw), which are 64-bit hashes.
+
+    They are first counted by octave: the bit length of their distance from the smallest possible hash. Only the
+    octaves that the sample reaches are ranked, which is at most about twice its size, however large the language is.
+    """
+    draws = keep(draws.distinct()).withColumn("octave", F.length(F.bin(F.col("draw").bitwiseXOR(-(2**63)))))
+    before = F.sum("count").over(Window.partitionBy("lang").orderBy("octave")) - F.col("count")
+    octaves = keep(draws.groupBy("lang", "octave").count().withColumn("before", before).where(F.col("before") < count))
+    if octaves.where("before = 0").count() > MAX_LANGUAGES:
+        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
+    reached = draws.join(broadcast_if_small(octaves), ["lang", "octave"], "left_semi")
+    return keep(top_per_key(reached, ["lang"], ["draw"], count, "place").select("lang", "draw"))
+
+
 def _sentences(sample: DataFrame) -> DataFrame:
     """Each language's distinct sentences, with every word once, so that repetitive junk takes little room."""
     pieces = sample.select("lang", F.explode(F.split("text", r"[.!?]\s|[\n。]")).alias("piece"))

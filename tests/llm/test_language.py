@@ -3,8 +3,9 @@
 import pytest
 
 from stationcast.llm import queries
-from stationcast.llm.language import drop_unidentified, fit_dictionaries, identify_language
+from stationcast.llm.language import drop_unidentified, fit_dictionaries, identify_language, smallest_draws
 from stationcast.llm.tables import read_table
+from stationcast.runtime import materialize
 from tests.llm.support import SYLLABLES, prose, texts, with_extras
 from tests.support import frame, rows_of
 
@@ -33,6 +34,12 @@ def test_dictionaries_ignore_order_repeats_unusable_rows_and_shared_lines(dictio
     assert not any(b"reserved" in content for content in dictionaries.values())
 
 
+def test_the_sample_is_each_languages_smallest_hashes_however_uneven_the_languages(spark):
+    draws = spark.range(6_000).selectExpr("IF(id < 7, 'rare', 'common') AS lang", "xxhash64(id % 5000) AS draw")
+    distinct = sorted(set(rows_of(draws)))
+    assert rows_of(smallest_draws(draws, 50, materialize)) == distinct[:50] + distinct[-7:]
+
+
 def test_whole_texts_decide_and_unclear_ones_are_rejected(dictionaries):
     mostly_south = f"{prose(1_000, 70)} {prose(100_000, 71, 'south')}"
     rows = [(1, mostly_south), (2, prose(9, 72, "east").upper()), (2, prose(9, 72, "east").upper()), (3, "日本語の文")]

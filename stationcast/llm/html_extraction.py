@@ -39,7 +39,8 @@ def extract_main_text(pages: DataFrame, site_wrappers: DataFrame | None = None)
     """Add to ``pages`` (url, html) the article's ``text`` and its ``n_chars``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined in page
-    order by line breaks. ``site_wrappers`` come from ``infer_wrappers``, by default on these same pages.
+    order by line breaks. Hidden elements are furniture. ``site_wrappers`` come from ``infer_wrappers``, by default on
+    these same pages.
 
     A null or empty html, or one with nothing but furniture, gives an empty text. Broken markup and pages of any length
     are read whole. A page without a host, or of a host without a wrapper, is judged by itself. Repeated rows get equal

@@ -54,7 +54,7 @@ def article_blocks(page: Term, use: Mapping[Term, SlotUse]) -> set[Term]:
         region = inner
     if region is not page:
         headers = (term for term in region.body if "header" in term.token)
-        headings += [term for header in headers for term in header.body if tag_of(term.token) == "h1"]
+        headings += [term for header in headers for term in _find(header, "h1")]
 
     blocks = dict(pair for term in [*headings, region] for pair in content(term))
     main = max((use[block] for block in blocks), default=None)
@@ -89,8 +89,25 @@ def _is_marked(term: Term) -> bool:
 def _wraps_page(term: Term) -> bool:
     """Whether a supposed piece of furniture holds the whole article, as a form around a page does."""
     in_layout = tag_of(term.token) in LAYOUT_TAGS and "header" not in term.token
-    return in_layout and (_holds(term, "main") or _holds(term, "h1") and _holds(term, "p"))
+    return in_layout and (_holds(term, "main") or _holds(term, "h1") and _holds(term, "p") or _has_columns(term))
+
+
+def _has_columns(term: Term) -> bool:
+    """Whether an element is named after a sidebar because it lays one out beside a column of prose."""
+    if "sidebar" not in term.token:
+        return False
+    furniture = {inner for inner in term.body if inner.token.startswith(FURNITURE)}
+    has_prose = any(tag_of(inner.token) in LAYOUT_TAGS and _holds(inner, "p") for inner in set(term.body) - furniture)
+    return has_prose and any("sidebar" in inner.token or "aside" in inner.token for inner in furniture)
 
 
 def _holds(term: Term, tag: str) -> bool:
-    return tag_of(term.token) == tag or any(_holds(inner, tag) for inner in term.body if inner.token[0] != FURNITURE)
+    return any(_find(term, tag))
+
+
+def _find(term: Term, tag: str) -> Iterator[Term]:
+    """The outermost elements with this tag in a term, itself included, that no furniture inside it holds."""
+    if tag_of(term.token) == tag:
+        yield term
+    else:
+        yield from (found for inner in term.body if inner.token[0] != FURNITURE for found in _find(inner, tag))

@@ -1,6 +1,6 @@
 """From the HTML of one page to a well-formed token stream and its blocks of text.
 
-A stream has a token for each opening block element (``div.story``, with ``!`` in front if its markup calls it page
+A stream has a token for each opening block element (``div.story``, or ``!div.sidebar`` if its markup calls it page
 furniture), ``/`` for each closing one, and ``#`` for each block of text. Inline tags and empty elements leave none.
 """
 
@@ -21,12 +21,21 @@ _TEXT_TAGS = HEADING_TAGS | frozenset(
 _FURNITURE_TAGS = frozenset("nav header footer aside menu dialog".split())
 _BLOCK_TAGS = LAYOUT_TAGS | _TEXT_TAGS | _FURNITURE_TAGS
 
-# Words in a class, id or role that mark page furniture.
-_FURNITURE_WORDS = frozenset(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead topbar banner footer contentinfo "
-    "copyright sidebar aside complementary widget related share social ad ads advert adverts advertisement sponsor "
-    "sponsored promo cookie cookies consent notice alert popup modal newsletter subscribe comment comments".split()
+# Inline elements whose text shows only if they cannot be played or drawn, and those that never hold any.
+_FALLBACK_TAGS = frozenset("video audio object canvas".split())
+_VOID_TAGS = frozenset("area base col embed img input link meta param source track wbr".split())
+
+# Words in a class, id or role that mark page furniture. Inserts count even in the middle of a sentence.
+_INSERT_WORDS = frozenset(
+    "ad ads adslot adsbygoogle advert adverts advertisement advertising sponsor sponsored promo share sharing "
+    "cookie cookies consent gdpr newsletter subscribe".split()
+)
+_FURNITURE_WORDS = _INSERT_WORDS | frozenset(
+    "nav navbar navigation menu toolbar breadcrumb breadcrumbs pager pagination header masthead topbar banner footer "
+    "contentinfo copyright sidebar aside complementary widget related social notice alert popup modal "
+    "comment comments reply replies respond".split()
 )
+_HIDDEN = "hidden"
 
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
@@ -36,20 +45,27 @@ _IMPLIED_ENDS = {
     "td": ("td", "th"),
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
+    "main": ("nav", "header", "aside", "menu", "ul", "li"),
 }
 
 # Deeper elements still separate their blocks, but get no tokens of their own.
 _DEEPEST = 60
 
 _MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z) | [!?][^>]*+>?
+    r"""<(?:!(?=--).*?(?:--!?>|\Z) | [!?][^>]*+>?
     | (script|style|title|noscript|template|textarea|select|button|iframe|svg)(?![\w-])
-        (?:[^>]*+(?<=/)>|.*?(?:</\1\s*>|\Z))
+        (?:/>|[^>]*+(?<=["'\s]/)>|.*?(?:</\1(?![\w-])[^>]*+>?|\Z))
     | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NOT_ABOUT_ITSELF = re.compile("(has|with|no|tag|category)[-_]")
-_NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_SELF_CLOSED = re.compile(r"""(?<![^"'\s])/\Z""")
+_NOT_ABOUT_ITSELF = re.compile("^(has|with|no|tag|category) |^(comments?|ads?) (open|closed|enabled|disabled|free)$")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+# Python refuses to read numbers of thousands of digits. Eight significant ones are already beyond Unicode.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Page(NamedTuple):
@@ -61,7 +77,10 @@ class Page(NamedTuple):
 
 
 def read_page(markup: str | None) -> Page:
-    """Read any string as HTML. Missing end tags are implied, and stray ones only end a block."""
+    """Read any string as HTML. Missing end tags are implied, and stray ones only end a block.
+
+    The text of an inline element that is hidden, an insert or a player's fallback is left out of its block.
+    """
     reader = _Reader()
     pieces = _MARKUP.split(markup or "")
     reader.text(pieces[0])
@@ -83,29 +102,37 @@ class _Reader:
         self.tokens, self.texts, self.linked = [], [], []
         self._open, self._pending = [], []
         self._in_link, self._link_chars = False, 0
+        # The inline element whose text is being left out, once for each level of it, and the depth at which it began.
+        self._muted, self._muted_depth = [], 0
 
     def text(self, text: str) -> None:
-        self._pending.append(html.unescape(text))
+        if self._muted:
+            return
+        self._pending.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
         if self._in_link:
             self._link_chars += len(self._pending[-1].strip())
 
     def tag(self, tag: str, closing: bool, attributes: str) -> None:
         depth = len(self._open)
-        if tag == "a":
-            self._in_link = not closing and "href" in attributes.lower()
-        elif tag in ("br", "hr"):
+        if tag in ("br", "hr"):
             self.close_down_to(depth)
-        elif tag in _BLOCK_TAGS and closing:
+        elif not _is_block(tag):
+            self._inline_tag(tag, closing, attributes)
+        elif closing:
             innermost_first = self._open[: -_DEEPEST - 1 : -1]
             self.close_down_to(depth - 1 - innermost_first.index(tag) if tag in innermost_first else depth)
             self._in_link = False
-        elif tag in _BLOCK_TAGS:
+        else:
             while depth and self._open[depth - 1] in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 depth -= 1
             self.close_down_to(depth)
             self._open.append(tag)
             if depth < _DEEPEST:
                 self.tokens.append(_opening_token(tag, attributes))
+            if tag in ("article", "main", "h1"):
+                self._muted.clear()
+            if attributes and _SELF_CLOSED.search(attributes):
+                self.close_down_to(depth)
 
     def close_down_to(self, depth: int) -> None:
         """End the current block of text, and then all but the outermost ``depth`` elements."""
@@ -121,13 +148,52 @@ class _Reader:
             else:
                 self.tokens.pop()
         del self._open[depth:]
+        if depth < self._muted_depth:
+            self._muted.clear()
+
+    def _inline_tag(self, tag: str, closing: bool, attributes: str) -> None:
+        if tag == "a":
+            self._in_link = not closing and "href" in attributes.lower()
+        if tag in _VOID_TAGS or tag in ("html", "body") or _SELF_CLOSED.search(attributes):
+            return
+        if tag in self._muted[:1] and closing:
+            self._muted.pop()
+        elif tag in self._muted[:1]:
+            self._muted.append(tag)
+        elif not (self._muted or closing) and _is_muted(tag, attributes):
+            self._muted, self._muted_depth = [tag], len(self._open)
+
+
+def _is_block(tag: str) -> bool:
+    """A custom element, such as ``site-footer``, is inline unless its name calls it furniture."""
+    return tag in _BLOCK_TAGS or "-" in tag and not _FURNITURE_WORDS.isdisjoint(tag.split("-"))
+
+
+def _is_muted(tag: str, attributes: str) -> bool:
+    marks = _marks(tag, _values(attributes))
+    return tag in _FALLBACK_TAGS or _HIDDEN in marks or not marks.isdisjoint(_INSERT_WORDS)
 
 
 def _opening_token(tag: str, attributes: str) -> str:
-    """The tag with its first class, or a layout element's id. Digits go, since they differ from page to page."""
-    found = {name.lower(): "".join(values).lower().split() for name, *values in _NAMING.findall(attributes)}
-    names = found.get("class", []) + (found.get("id", []) if tag in LAYOUT_TAGS else [])
-    describing = (name for name in names + found.get("role", []) if not _NOT_ABOUT_ITSELF.match(name))
-    words = {word for name in describing for word in re.findall("[a-z]+", name)}
-    is_furniture = tag in _FURNITURE_TAGS or tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
-    return FURNITURE * is_furniture + ".".join([tag, *(re.sub("[^a-z]", "", name) for name in names[:1])])
+    """The tag with what marks it as furniture, else with its first class or a layout element's id, without digits."""
+    values = _values(attributes)
+    marks = _marks(tag, values)
+    if marks or tag in _FURNITURE_TAGS or tag == "form":
+        return FURNITURE + ".".join([tag, *sorted(marks)])
+    names = values.get("class", "").split() + (values.get("id", "").split() if tag in LAYOUT_TAGS else [])
+    return ".".join([tag, *(re.sub("[^a-z]", "", name.lower()) for name in names[:1])])
+
+
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)}
+
+
+def _marks(tag: str, values: dict[str, str]) -> set[str]:
+    """The words by which an element calls itself furniture. A heading's id only repeats its text, so it is not read."""
+    naming = ("class", "role") if tag in HEADING_TAGS else ("class", "role", "id")
+    names = [tag] * ("-" in tag) + [name for key in naming if key in values for name in values[key].split()]
+    phrases = (" ".join(_NAME_WORD.findall(name)).lower() for name in names)
+    marks = {word for phrase in phrases if not _NOT_ABOUT_ITSELF.search(phrase) for word in phrase.split()}
+    marks &= _FURNITURE_WORDS
+    is_hidden = _HIDDEN in values or "style" in values and _INVISIBLE_STYLE.search(values["style"])
+    return marks | {_HIDDEN} if is_hidden else marks

@@ -6,6 +6,8 @@ import random
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from stationcast.llm import queries, wrappers
 from stationcast.llm.html_extraction import extract_main_text, infer_wrappers
@@ -102,6 +104,52 @@ def test_odd_pages():
     assert extract_main_text(frame(PAGES, [])).count() == 0
 
 
+def test_awkward_markup_neither_loses_the_article_nor_adds_to_it():
+    body, text = "<p>The first paragraph.</p><p>The second one.</p>", "The first paragraph.\nThe second one."
+    inside = [
+        "<p hidden>x</p><div style='color: red; DISPLAY : none'>x</div><span hidden>x</span>",
+        "<ins class=adsbygoogle>x</ins><a class=share-link href=/s>x</a><span class=ad>x<span>x</span>x</span>",
+        "<video src=a><p>x</p></video><object>x</object><canvas>x</canvas><img class=ad><span class='ad'/>",
+        "<div class=cookieBanner>x</div><div id=userComments><p>x</div><ul id=menu><li>x</ul><p id=notice>x</p>",
+        "<site-footer><p>x</p></site-footer><amp-ad>x</amp-ad><div class='ad'/><p><span class=ad>never closed</p>",
+        "<script src='a'/><script src=a/>x</script><style>x</style media><!--><!-- x --!>",
+    ]
+    around = [
+        "<article class='post comments-open'>{}</article><div>x</div>",
+        "<div class='layout sidebar-left'><article>{}</article><aside>x</aside></div>",
+        "<div class=content-sidebar-wrap><div class=content>{}</div><div class=sidebar><p>x</div></div>",
+        "<body class=ad-layout style='display:none'><div class=hasSidebar title='hidden class=ad'>{}</div>",
+        "<nav><ul><li><a href=/>x</a><main>{}<div class=replies><article><p>" + "x " * 99 + "</article></div></main>",
+    ]
+    cases = [(f"<article>{extra}{body}</article>", text) for extra in inside]
+    cases += [(layout.format(body), text) for layout in around]
+    cases += [
+        (f"<article><header><div><h1>Title</h1></div><p>x</p></header>{body}</article>", f"Title\n{text}"),
+        ("<h2 id=social-life><a class=header>A</a></h2><pre>b <span class=comment># c</span></pre>", "A\nb # c"),
+        ("<p>before <span class=sponsored>x</span> after", "before after"),
+        (f"<p>&#{'1' * 5_000}; &#{'0' * 5_000}65; &#000000000;", "� A �"),
+    ]
+    pages = frame(PAGES, [(n, f"//site{n}.example", markup) for n, (markup, _) in enumerate(cases)])
+    assert rows_of(extract_main_text(pages), "page_id", "text") == [(n, text) for n, (_, text) in enumerate(cases)]
+
+
+TAG_SOUP = st.builds(
+    "<{}{}{}>{}".format,
+    st.sampled_from(["", "", "/"]),
+    st.sampled_from("div p li ul td tr main nav h1 a span video br amp-ad".split()),
+    st.sampled_from(["", "", "/", " hidden", " class=ad", " class='x y'/", " id=#"]),
+    st.sampled_from(["", "text", "&#9999999999;", "<"]),
+)
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(TAG_SOUP, max_size=40).map("".join))
+def test_any_markup_gives_a_balanced_stream_with_a_slot_per_block(markup):
+    page = read_page(markup)
+    assert wrappers.render(wrappers.parse(page.stream)) == page.stream
+    assert len(list(wrappers.parse(page.stream).slots())) == len(page.texts) == len(page.linked)
+
+
 def test_the_query_gives_the_text_of_each_article_element(spark, sample_dir):
     def article(markup):
         blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", markup)[1])

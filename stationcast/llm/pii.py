@@ -26,17 +26,27 @@ class Format(NamedTuple):
     value: str
 
 
+# Thai, Lao, kana, Han and Hangul. Their words touch a number or an address without a space.
+_UNSPACED = r"฀-໿぀-鿿가-힯"
+_LETTER = rf"[\p{{L}}&&[^{_UNSPACED}]]"
+_IN_WORD = rf"[\p{{N}}{_LETTER}]"
+
+_STREET_TYPES = "Street Road Avenue Lane Boulevard Drive Terrace Crescent".split()
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _GROUP = r"\p{XDigit}{1,4}"
 _NO_MORE_DIGITS = r"(?![.-]\d)"
 _NATIONAL_NUMBER = r"(?=(?:[ ().-]{0,2}\d){7})\(?\d{1,5}\)?(?:[ .-]?\d{2,8}){1,4}"
 _SECRET_NAME = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key|(?:access|secret|private)[_-]?key)["']?[ \t]*"""
 _SECRET = r"""(?=[^\s"',;]{6})[^\s"',;]*[\p{L}\p{N}]"""
+_MAILBOX = rf"(?:{_IN_WORD}[{_IN_WORD}._%+-]{{0,63}}+|(?<![{_UNSPACED}])[{_UNSPACED}]{{1,64}}+)"
+_SPACED_DOMAIN = rf"(?:[{_IN_WORD}-]{{1,63}}+\.){{1,9}}{_LETTER}{{2,24}}"
+_ANY_DOMAIN = r"(?:[\p{L}\p{N}-]{1,63}+\.){1,9}\p{L}{2,24}"
 
 # Of the formats that match at one place, the first counts.
 FORMATS = (
     Format("secret", rf"""{_SECRET_NAME}(?:=[ \t]*["']?|:[ \t]*(?:["']|(?=[^\s"',;\d]*+\d)))""", _SECRET),
-    Format("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,9}\p{L}{2,24}"),
+    Format("email", "", f"{_MAILBOX}@(?:{_SPACED_DOMAIN}|{_ANY_DOMAIN})"),
     Format("secret", "(?:AKIA|ASIA)", "[A-Z0-9]{16}"),
     Format("secret", r"(?:(?i:gh[pousr]_|xox[abprs]-)|sk-|[sr]k_live_|Bearer )", r"[\w.-]{19,}\p{Alnum}"),
     Format("iban", "", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4})(?: ?\d[A-Z0-9]{3}){2,6}(?: ?\d{1,3})?"),
@@ -47,18 +57,20 @@ FORMATS = (
     Format("phone", r"\+\d{1,3}[ .-]", _NATIONAL_NUMBER + _NO_MORE_DIGITS),
     Format("phone", r"\+(?:[17]|\d\d)", r"\d{7,12}"),
     Format("ipv6", "", rf"(?:{_GROUP}(?::{_GROUP}){{7}}|\p{{XDigit}}{{4}}(?::{_GROUP}){{0,5}}:(?::{_GROUP}){{1,6}})"),
+    Format("mac", "", r"\p{XDigit}{2}(?:(?::\p{XDigit}{2}){5}|(?=[\d-]{0,14}[A-Fa-f])(?:-\p{XDigit}{2}){5})"),
+    Format("street", "", rf"\d{{1,5}}[A-Za-z]?(?: \p{{Lu}}\p{{Ll}}{{1,30}}+){{1,3}} (?:{'|'.join(_STREET_TYPES)})"),
 )
 
-# A mention neither begins nor ends inside a word, nor begins after a decimal point. The look-ahead only saves time:
-# it passes over a word of ASCII lower-case letters that is followed by a space and another such letter.
-_BEGINS = r"(?<![\p{L}\p{N}])(?![a-z]++ [a-z])(?<!\d\.)"
-_ENDS = r"(?![\p{L}\p{N}])"
+# A mention neither begins nor ends inside a word, nor begins after a decimal point. The tests of a-z only save time:
+# they pass over a word of ASCII lower-case letters that is followed by a space and another such letter.
+_BEGINS = rf"(?<![a-z])(?<!{_IN_WORD})(?![a-z]++ [a-z])(?<!\d\.)"
+_ENDS = rf"(?!{_IN_WORD})"
 _ANY_FORMAT = "|".join(form.lead + form.value for form in FORMATS)
 
 # Kinds whose mentions must agree exactly to be one entity. For the rest, case does not matter, and in numbers
 # neither do separators.
 _VERBATIM = ("secret", "ipv4", "name")
-_NUMBERS = ("phone", "card", "ssn", "iban")
+_NUMBERS = ("phone", "card", "ssn", "iban", "mac")
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
@@ -87,10 +99,10 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Rewrite the ``text`` of ``docs`` (doc_id, text), and add ``n_replaced`` and the sorted ``kinds`` found.
 
-    E-mail addresses, phone, card, account and social security numbers, IP addresses, secrets and people's names get
-    surrogates of the same type and format: check digits are valid, and names keep gender and script. Throughout the
-    corpus, mentions of one entity get one surrogate, two entities never get the same, and none is a real value that
-    was found. The same ``key`` and corpus give the same result; keep the key secret.
+    E-mail, street, IP and hardware addresses, phone, card, account and social security numbers, secrets and people's
+    names get surrogates of the same type, script and format: check digits are valid, and names keep their gender.
+    Throughout the corpus, mentions of one entity get one surrogate, two entities never get the same, and none is a
+    real value that was found. The same ``key`` and corpus give the same result; keep the key secret.
 
     A text without mentions, null or empty ones included, stays exactly as it is. Texts of any length are read whole.
     Rows with a null or repeated doc_id are each rewritten from their own text, and no rows give no rows.

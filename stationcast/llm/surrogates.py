@@ -17,11 +17,24 @@ from stationcast.llm.rows import Keep
 SAME_LENGTH_ATTEMPTS = 6
 MAX_ATTEMPTS = 40
 
+# For scripts without case, the first and last of a run of common letters in Unicode.
+_LETTER_RUNS = {
+    "Hebrew": "את",
+    "Arabic": "اغ",
+    "Devanagari": "कन",
+    "Thai": "กฮ",
+    "Hiragana": "あん",
+    "Katakana": "アン",
+    "Han": "一亿",
+    "Hangul": "가곻",
+}
+
 # A character is replaced by one of its own alphabet, and a letter of any other script by a Latin one.
 _ALPHABETS = {
     r"\p{N}": string.digits,
     r"\p{IsCyrillic}": "абвгдежзиклмнопрстуфхцчшэюя",
     r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω",
+    **{rf"\p{{Is{name}}}": "".join(map(chr, range(ord(a), ord(z) + 1))) for name, (a, z) in _LETTER_RUNS.items()},
     r"\p{L}": string.ascii_lowercase,
 }
 
@@ -88,6 +101,7 @@ def _invented() -> Column:
             .when(kind == "card", _with_luhn_digit(F.concat(F.left(value, F.lit(1)), F.substr(scrambled, F.lit(3)))))
             .when(kind == "iban", _with_iban_check(F.left(value, F.lit(2)), F.substr(scrambled, F.lit(5))))
             .when(kind == "phone", F.overlay(scrambled, _first_phone_digit(value, draw), 1))
+            .when(kind == "street", _as_street(scrambled, value, draw))
             .otherwise(scrambled)
         )
 
@@ -127,6 +141,12 @@ def _address(address: Column, same_length: Column, draw: Draw) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), part).cast("array<string>"), ".")
 
 
+def _as_street(scrambled: Column, address: Column, draw: Draw) -> Column:
+    """The house number begins with no 0, and the type of street stays."""
+    numbered = F.overlay(scrambled, (1 + draw(F.lit(-1), F.lit(9))).cast("string"), 1)
+    return F.concat(F.regexp_replace(numbered, r"\S+$", ""), F.substring_index(address, " ", -1))
+
+
 def _first_phone_digit(number: Column, draw: Draw) -> Column:
     """A trunk prefix of 0 stays; no other number begins with 0 or 1."""
     return F.when(number.startswith("0"), 0).otherwise(2 + draw(F.lit(-1), F.lit(8))).cast("string")

@@ -27,7 +27,7 @@ class Format(NamedTuple):
 
 
 # Thai, Lao, kana, Han and Hangul. Their words touch a number or an address without a space.
-_UNSPACED = r"฀-໿぀-鿿가-힯"
+_UNSPACED = r"\u0E00-\u0EFF\u3040-\u9FFF\uAC00-\uD7AF"
 _LETTER = rf"[\p{{L}}&&[^{_UNSPACED}]]"
 _IN_WORD = rf"[\p{{N}}{_LETTER}]"
 

@@ -4,8 +4,8 @@ A source's target is met first with whole copies of all its documents. What rema
 counted in the unit of the mix, in which documents have unequal inclusion probabilities. Each is ranked by the odds
 of a uniform draw divided by the odds of its inclusion, and the smallest ranks are taken.
 
-The documents are neither sorted nor numbered. The rank at which a source's sample is full is found from
-histograms, so a source with a third of the corpus costs no task more than any other.
+The rank at which a source's sample is full is found from histograms, so a source with a third of the corpus costs
+no task more than any other. Only repeated rows that tie at just that rank are ever sorted and numbered.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stationcast.llm.rows import Keep, pack, unpack
 from stationcast.llm.words import word_count
+from stationcast.operators.rows import number_rows
 from stationcast.runtime import broadcast_if_small, materialize, working_tables
 
 MAX_COPIES = 3
@@ -58,7 +59,8 @@ def plan_mix(
 
     A null source is a source. One without a positive weight gets nothing, and of repeated weights the largest
     counts. A null or empty text has size 0 and is never taken; a null or non-positive priority is the lowest. Rows
-    equal in doc_id (null or not) and text tie in rank, and are taken or left together. No rows give no rows.
+    equal in doc_id (null or not) and text tie in rank; if the sample fills up among them, it takes only as many as
+    it needs. No rows give no rows.
     """
     measured = _measured(docs, word_count(docs["text"]) if size is None else size, priority, seed)
     with working_tables(docs.sparkSession) as keep:
@@ -67,9 +69,11 @@ def plan_mix(
         ranked = _ranked(units.where("size > 0").join(broadcast_if_small(targets), "stratum"))
         design = materialize(targets.join(_last_ranks(ranked, keep), "stratum", "left"))
 
-    sampled = F.expr("rank < last_rank OR rank = last_rank AND takes_last")
+    sampled = F.expr("rank < last_rank OR rank = last_rank AND position - size / 2 <= needed")
     copies = F.when(F.col("size") > 0, F.col("whole_copies") + F.when(sampled, 1).otherwise(0)).otherwise(0)
-    decided = _ranked(measured.join(broadcast_if_small(design), "stratum"))
+    decided = _ranked(measured.join(broadcast_if_small(design), "stratum")).withColumn("position", F.col("size"))
+    if not design.where("tied").isEmpty():
+        decided = _with_ties_lined_up(decided)
     return unpack(decided, "size", "source_size", "target", "inclusion", copies=copies, taken=copies * F.col("size"))
 
 
@@ -137,19 +141,27 @@ def _ranked(units: DataFrame) -> DataFrame:
 
 
 def _last_ranks(ranked: DataFrame, keep: Keep) -> DataFrame:
-    """Per source, the rank at which its sample is full, and whether taking that rank comes nearer than leaving it."""
+    """Per source, the rank at which its sample is full, the size ``needed`` from it, and if it is ``tied``."""
     undecided = ranked.select("stratum", "rank", "size", F.col("sample_size").alias("needed"))
     for cells in _CELLS_PER_UNIT:
         binned = undecided.withColumn("cell", F.floor(F.col("rank") * cells))
         filling = keep(_filling_cell(binned).select("stratum", "cell", "needed"))
         undecided = binned.drop("needed").join(broadcast_if_small(filling), ["stratum", "cell"])
     last = _filling_cell(undecided.withColumn("cell", F.col("rank")))
-    return last.selectExpr("stratum", "cell AS last_rank", "2 * needed >= size AS takes_last")
+    return last.selectExpr("stratum", "cell AS last_rank", "needed", "rows > 1 AS tied")
+
+
+def _with_ties_lined_up(ranked: DataFrame) -> DataFrame:
+    """Make ``position`` the running size of the rows tied at a last rank. Serial numbers spread them over tasks."""
+    is_tied = F.expr("(tied AND rank = last_rank) <=> true")
+    order = {"content": F.xxhash64(F.to_json("row")), "serial": F.monotonically_increasing_id()}
+    tied = materialize(ranked.where(is_tied).withColumns(order))
+    return ranked.where(~is_tied).union(number_rows(tied, ["stratum"], list(order), "size").select(ranked.columns))
 
 
 def _filling_cell(binned: DataFrame) -> DataFrame:
     """The cell in which a source's running size reaches what is ``needed``, and how much is needed from it."""
-    cells = binned.groupBy("stratum", "needed", "cell").agg(F.sum("size").alias("size"))
+    cells = binned.groupBy("stratum", "needed", "cell").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     before = F.sum("size").over(Window.partitionBy("stratum").orderBy("cell")) - F.col("size")
     return cells.withColumn("needed", F.col("needed") - before).where("needed BETWEEN 1 AND size")
 

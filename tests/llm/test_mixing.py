@@ -76,6 +76,14 @@ def test_a_sample_has_its_fixed_size_and_follows_unequal_probabilities(spark):
     assert sum(taken) == 14_000
 
 
+def test_a_sample_that_fills_up_among_repeated_rows_takes_only_some_of_them():
+    rows = [(7, "said again and again", "a")] * 900 + [(None, "no id", None)] * 700
+    docs = frame(DOCS, rows + [(number, prose(3, number), "b") for number in range(333)]).repartition(3)
+    plan = plan_mix(with_extras(docs, "position", "tied", "serial"), cyclic_weights(docs, (5, 2, 1))).collect()
+    assert len(plan) == 1933
+    assert_meets_targets(plan)
+
+
 def test_no_rows_give_no_rows():
     docs = frame(DOCS, [])
     assert plan_mix(docs, cyclic_weights(docs, (5, 2, 1))).count() == 0

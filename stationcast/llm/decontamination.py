@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationcast.llm.rows import pack, row_key, unpack
-from stationcast.llm.words import ALPHANUMERIC_LOWER, Words, slices
+from stationcast.llm.words import ALPHANUMERIC_LOWER, Words, slices, use_small_batches
 from stationcast.runtime import broadcast_if_small, materialize, working_tables
 
 WINDOW_WORDS = 13
@@ -118,6 +118,7 @@ def _fingerprints(texts: DataFrame, spans: Sequence[int], sieve: Broadcast | Non
                     context = [words.position[at] - margin, words.around(at, -margin, span + margin)]
                     yield pa.record_batch([rows["key"].take(words.owner[at]), *found, *context], schema.names)
 
+    use_small_batches(texts.sparkSession)
     return texts.mapInArrow(fingerprint, schema)
 
 

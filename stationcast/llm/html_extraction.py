@@ -23,6 +23,7 @@ from stationcast.llm.main_content import SlotUse, article_blocks
 from stationcast.llm.markup import Page, read_page
 from stationcast.llm.rows import pack, unpack
 from stationcast.llm.site_priors import url_host
+from stationcast.llm.words import use_small_batches
 from stationcast.runtime import broadcast_if_small, materialize, working_tables
 
 # A host's streams are dealt into this many groups, whose wrappers are merged into the next number, and so on.
@@ -46,6 +47,7 @@ def extract_main_text(pages: DataFrame, site_wrappers: DataFrame | None = None)
     are read whole. A page without a host, or of a host without a wrapper, is judged by itself. Repeated rows get equal
     texts, and no rows give no rows.
     """
+    use_small_batches(pages.sparkSession)
     site_wrappers = infer_wrappers(pages) if site_wrappers is None else site_wrappers
     rows = pack(pages, host=url_host(pages["url"])).join(broadcast_if_small(site_wrappers), "host", "left")
     text = F.arrow_udf(_article_texts, "string")("row.html", "wrapper", F.to_json("slots"))
@@ -57,6 +59,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     The result does not depend on the order or the partitioning of the rows.
     """
+    use_small_batches(pages.sparkSession)
     outline = F.arrow_udf(_outlines, "stream string, blocks array<struct<hash: bigint, chars: int, linked: int>>")
     hosted = pages.select(url_host(pages["url"]).alias("host"), "html").where("host IS NOT NULL")
     with working_tables(pages.sparkSession) as keep:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.llm.rows import Keep, pack, unpack
+from stationcast.llm.words import use_small_batches
 from stationcast.operators.rows import top_per_key
 from stationcast.runtime import broadcast_if_small, working_tables
 
@@ -60,6 +61,7 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     dictionaries. A single language competes with encoding without a dictionary. Of tied languages the first by name
     is predicted, and rejected. No other column is read, so equal texts get equal results.
     """
+    use_small_batches(docs.sparkSession)
     languages = sorted(dictionaries)
     contents = [dictionaries[language] for language in languages] + [b""] * (2 - len(languages))
     shared = docs.sparkSession.sparkContext.broadcast(contents)

@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.expressions import let
 from stationcast.llm.rows import pack, unpack
-from stationcast.llm.words import SPACED, SPACED_WORD, WORDS_AND_PUNCTUATION, Words, slices, text_function
+from stationcast.llm.words import (
+    SPACED,
+    SPACED_WORD,
+    WORDS_AND_PUNCTUATION,
+    Words,
+    slices,
+    text_function,
+    use_small_batches,
+)
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -87,6 +95,7 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
         (used,) = counts.nonzero()
         yield pa.record_batch([used, counts[used]], ["bucket", "n"])
 
+    use_small_batches(docs.sparkSession)
     partial = docs.select("text").mapInArrow(count, "bucket BIGINT, n BIGINT")
     totals = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), buckets)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.llm.rows import pack, unpack
+from stationcast.llm.words import use_small_batches
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -52,6 +53,7 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
         for texts in batches:
             yield pa.array([count(text.as_py() or "") for text in texts], pa.int64())
 
+    use_small_batches(docs.sparkSession)
     return unpack(pack(docs, n_tokens=encoded_length(docs["text"])), "n_tokens")
 
 

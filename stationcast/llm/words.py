@@ -9,14 +9,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from stationcast.runtime import set_where_unset
+
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
 # Tasks work on about this much text at once, which bounds their memory and keeps their arrays in the cache.
 SLICE_BYTES = 2**19
 
+# Spark's own limit is 64 MB. A batch lies outside the heap on both sides, and an idle worker keeps that memory.
+BATCH_BYTES = 4 * SLICE_BYTES
+
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -99,6 +104,11 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(SPACED_WORD)), F.lit(0)).cast("long")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in batches of about ``BATCH_BYTES``, unless the session has set its own limit."""
+    set_where_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``SLICE_BYTES``."""
     filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
@@ -112,6 +122,7 @@ def text_function(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> C
     def by_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[part]) for part in slices(texts)])
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(by_slices, result_type)
 
 

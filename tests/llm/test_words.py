@@ -39,3 +39,15 @@ def test_slices_cover_a_batch_and_never_cut_a_text():
     parts = [texts[part] for part in words.slices(texts)]
     assert len(parts) > 1
     assert pa.concat_arrays(parts) == texts
+
+
+def test_tasks_get_all_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes], "texts": [len(batch)]})
+
+    words.use_small_batches(spark)
+    texts = spark.range(1_000, numPartitions=1).selectExpr("repeat('word ', 2000) AS text")
+    batches = texts.mapInArrow(sizes, "size BIGINT, texts BIGINT").collect()
+    assert sum(batch.texts for batch in batches) == 1_000
+    assert max(batch.size for batch in batches) < 1.1 * words.BATCH_BYTES

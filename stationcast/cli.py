@@ -112,6 +112,10 @@ class Jobs:
         options = {"back": self.back, "ahead": self.ahead, "time_formats": self.time_formats}
         return service.run_service(self.store, *self._raw_inputs(), self.today, self.now, **options).cards
 
+    def superseded(self) -> DataFrame:
+        """List the store's folders that may be expired once all running jobs have ended."""
+        return self.store.spark.createDataFrame([(path,) for path in self.store.superseded()], "path STRING")
+
     def _raw_inputs(self) -> list[DataFrame]:
         return [self.inputs[name] for name in ("stations", "sensor_files", "hourly_payloads")]
 

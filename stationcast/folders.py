@@ -43,11 +43,14 @@ class Folder:
         """The size in bytes of each entry, or None for a subfolder. A file is its own only entry."""
         return (entry.getLen() if entry.isFile() else None for entry in self._system.listStatus(self._location))
 
+    def names(self) -> list[str]:
+        """The names of the entries; none if the folder does not exist."""
+        entries = self._system.listStatus(self._location) if self.exists() else ()
+        return [entry.getPath().getName() for entry in entries]
+
     def partition_values(self, column: str) -> list[str]:
         """The values in the names of the subfolders ``<column>=<value>``."""
-        entries = self._system.listStatus(self._location) if self.exists() else ()
-        names = (entry.getPath().getName() for entry in entries)
-        return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+        return [name.removeprefix(f"{column}=") for name in self.names() if name.startswith(f"{column}=")]
 
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file, or None if there is no such file."""

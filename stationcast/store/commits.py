@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -45,6 +46,15 @@ class Commits:
         """The manifest of the last finished commit; empty if there is none."""
         return next(filter(None, map(self.manifest, range(self._last_number(), 0, -1))), {})
 
+    def superseded(self, in_use: Callable[[dict[str, Any]], Iterable[int]]) -> list[str]:
+        """The paths of the subfolders before the last finished commit that are not ``in_use`` by its manifest.
+
+        Later ones may still be being written, and are never listed.
+        """
+        manifest = self.latest()
+        earlier = {n for n in map(int, self.folder.partition_values("commit")) if n < manifest.get("commit", 0)}
+        return [self[number].path for number in sorted(earlier.difference(in_use(manifest)))]
+
     def scan(self, numbers: list[int], schema: str) -> DataFrame:
         """The Parquet rows in these subfolders, each with its ``commit``."""
         spark, schema = self.folder.spark, f"{schema}, commit INT"

@@ -49,6 +49,10 @@ class ModelTable:
         models = self._current(self._live_commits()).drop("commit")
         return models if variant is None else models.where(F.col("variant") == variant)
 
+    def superseded(self) -> list[str]:
+        """The commit folders whose models have all been replaced."""
+        return self._commits.superseded(lambda manifest: manifest.get("live", []))
+
     def _live_commits(self) -> list[int]:
         return self._commits.latest().get("live", [])
 

@@ -56,6 +56,10 @@ class _Output:
         """Whether an edition has been written."""
         return bool(self._commits.latest())
 
+    def superseded(self) -> list[str]:
+        """The folders of the earlier editions."""
+        return self._commits.superseded(lambda _: ())
+
     def _manifest(self) -> dict[str, Any]:
         manifest = self._commits.latest()
         if not manifest:

@@ -71,6 +71,15 @@ class Store:
         writes = (functools.partial(self.report(name).write, rows) for name, rows in reports.items())
         return together(self.spark, *writes)
 
+    def superseded(self) -> list[str]:
+        """The folders that no job started from now on will read. Nothing is removed: that is the owner's decision."""
+        tables = self._root / "tables"
+        versions = [(name, version) for name in tables.names() for version in (tables / name).names()]
+        folders = (tables / name / version for name, version in versions)
+        keyed = [KeyedTable(folder, _load(folder, TableSpec)) for folder in folders if (folder / _DEFINITION).exists()]
+        reports = map(self.report, (self._root / "reports").names())
+        return sorted(path for part in (*keyed, self.models, self.predictions, *reports) for path in part.superseded())
+
     def checkpoint_path(self, stream: str) -> str:
         """Where the named stream keeps its progress and state."""
         return (self._root / "streams" / stream).path

@@ -117,6 +117,10 @@ class KeyedTable:
         if spread:
             self._write(self._current(spread), replace=True)
 
+    def superseded(self) -> list[str]:
+        """The commit folders that hold none of the current rows."""
+        return self._commits.superseded(lambda manifest: set().union(*self._layout_in(manifest).values()))
+
     def read_changes(self, commit: int | None) -> DataFrame:
         """The rows as the upsert numbered ``commit`` left them, and what it did to each.
 
@@ -141,7 +145,9 @@ class KeyedTable:
         )
 
     def _layout(self, commit: int | None = None) -> Layout:
-        manifest = self._commits.manifest(commit) if commit else self._commits.latest()
+        return self._layout_in(self._commits.manifest(commit) if commit else self._commits.latest())
+
+    def _layout_in(self, manifest: Mapping[str, Layout]) -> Layout:
         return manifest.get(f"{self.spec.partitioning}s", {})
 
     def _partition(self) -> Column:

@@ -132,6 +132,26 @@ def test_the_last_commit_is_found_without_listing_all_and_without_its_pointer(st
     assert values_of(table.read()) == {0: 2} and "commit" in listed
 
 
+def test_superseded_folders_are_those_that_no_read_opens(store):
+    assert store.superseded() == []
+    table, report = store.table(LABELS_V2), store.report("labels")
+    for values in ({-60: 1.0}, {0: 2.0}, {0: 3.0}):
+        table.upsert(labels(values))
+    table.compact()
+    for station in ("mill", "quay", "quay"):
+        model = (station, BASELINE, None)
+        store.models.save(frame("station_id STRING, variant STRING, forest STRUCT<roots: ARRAY<INT>>", [model]))
+    for _ in range(2):
+        report.write(table.read())
+    Path(report.path()).with_name("commit=3").mkdir()
+
+    listed = [path.partition("the store/")[2] for path in store.superseded()]
+    merged = [f"tables/{LABELS_V2.name}/v2/commit={number}" for number in (2, 3)]
+    assert listed == ["models/commit=2", "reports/labels/commit=1", *merged]
+    opened = [file for rows in (table.read(), store.models.load(), report.read()) for file in rows.inputFiles()]
+    assert opened and not [file for file in opened for folder in listed if f"{folder}/" in file]
+
+
 def test_versions_are_apart_and_keep_their_first_definition(store):
     store.table(LABELS_V2).upsert(labels({0: 1}))
     again = store.table(dataclasses.replace(LABELS_V2, primary_key=("station_id",), description="Another."))

@@ -1,7 +1,8 @@
 """Extracting the main text of web pages with wrappers that are inferred per host.
 
 1. Every page becomes a token stream (``markup``), and equal streams of a host are merged.
-2. A host's streams are aligned into one union-free expression (``wrappers``), in a tree of small groups.
+2. A host's streams are aligned into one union-free expression (``wrappers``), in a tree of small groups. A host
+   with too many layouts for one expression gets several, each for a range of layouts.
 3. Every block is matched to a slot, and the slots' use is aggregated over all pages of the host.
 4. Each page gives up the text of the slots that its host fills with articles (``main_content``).
 """
@@ -9,27 +10,29 @@
 from __future__ import annotations
 
 import functools
+import hashlib
 import itertools
 import json
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.llm import wrappers
 from stationcast.llm.main_content import SlotUse, article_blocks
-from stationcast.llm.markup import Page, read_page
+from stationcast.llm.markup import LAYOUT_TAGS, TEXT, Page, read_page
 from stationcast.llm.rows import pack, unpack
 from stationcast.llm.site_priors import url_host
 from stationcast.llm.words import use_small_batches
 from stationcast.runtime import broadcast_if_small, materialize, working_tables
 
-# A host's streams are dealt into this many groups, whose wrappers are merged into the next number, and so on.
-_GROUPS_PER_HOST = (4096, 64, 1)
+# Streams whose layout keys share this many digits are merged, then wrappers that share the next number, and so on.
+_SHARED_DIGITS = (6, 4, 2, 0)
 
-# A wrapper takes in no layout that would grow it beyond this. Blocks without a slot are judged by their own page.
+# A layout that would grow a wrapper beyond this starts the host's next wrapper.
 MAX_WRAPPER_TERMS = 5000
 
 _BLOCK = pa.struct({"hash": pa.int64(), "chars": pa.int32(), "linked": pa.int32()})
@@ -49,46 +52,89 @@ def extract_main_text(pages: DataFrame, site_wrappers: DataFrame | None = None)
     """
     use_small_batches(pages.sparkSession)
     site_wrappers = infer_wrappers(pages) if site_wrappers is None else site_wrappers
-    rows = pack(pages, host=url_host(pages["url"])).join(broadcast_if_small(site_wrappers), "host", "left")
-    text = F.arrow_udf(_article_texts, "string")("row.html", "wrapper", F.to_json("slots"))
+    known = site_wrappers.select("host", "start", "wrapper", F.to_json("slots").alias("slots"))
+    rows, ranges = pack(pages, host=url_host(pages["url"])), _later_ranges(site_wrappers)
+    if ranges.isEmpty():
+        rows = rows.withColumn("start", F.lit(""))
+    else:
+        # Only pages that have several wrappers to choose from are read an extra time.
+        divided = ranges.select("host", F.lit(True).alias("divided")).distinct()
+        stream = F.arrow_udf(_streams, "string")(F.when(F.col("divided"), F.col("row.html")))
+        rows = _with_start(rows.join(broadcast_if_small(divided), "host", "left").withColumn("stream", stream), ranges)
+    rows = rows.join(broadcast_if_small(known), ["host", "start"], "left")
+    text = F.arrow_udf(_article_texts, "string")("row.html", "wrapper", "slots")
     return unpack(rows.withColumn("text", text), "text", n_chars=F.length("text").cast("long"))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Per host of ``pages`` (url, html), its ``wrapper`` and the use of its ``slots``, learned from all its pages.
+    """Per host of ``pages`` (url, html), each ``wrapper`` and the use of its ``slots``, learned from all its pages.
 
-    The result does not depend on the order or the partitioning of the rows.
+    A wrapper serves the layout keys from its ``start`` up to that of the host's next one. Most hosts need only the
+    first, whose ``start`` is empty. The result does not depend on the order or the partitioning of the rows.
     """
     use_small_batches(pages.sparkSession)
     outline = F.arrow_udf(_outlines, "stream string, blocks array<struct<hash: bigint, chars: int, linked: int>>")
     hosted = pages.select(url_host(pages["url"]).alias("host"), "html").where("host IS NOT NULL")
     with working_tables(pages.sparkSession) as keep:
         outlines = keep(hosted.select("host", outline("html").alias("outline")).select("host", "outline.*"))
-        merged = outlines.selectExpr("host", "xxhash64(stream) AS part", "stream AS wrapper").distinct()
-        for groups in _GROUPS_PER_HOST:
-            dealt = merged.withColumn("part", F.pmod("part", F.lit(groups))).repartition("host", "part")
-            merged = dealt.sortWithinPartitions("host", "part", "wrapper").mapInArrow(_merge_runs, merged.schema)
-        merged = keep(merged.drop("part"))
-        slots = _slot_use(outlines.join(broadcast_if_small(merged), "host"))
-        return materialize(merged.join(slots, "host"))
+        streams = outlines.selectExpr("host", "stream AS wrapper").distinct()
+        merged = streams.select("host", _layout_key("wrapper").alias("start"), "wrapper")
+        for digits in _SHARED_DIGITS:
+            dealt = merged.withColumn("part", F.substring("start", 1, digits)).repartition("host", "part")
+            merged = dealt.sortWithinPartitions("host", "part", "start").mapInArrow(_merge_runs, merged.schema)
+        merged = keep(merged.withColumn("paths", F.arrow_udf(_paths, "array<bigint>")("wrapper")))
+        routed = _with_start(outlines, _later_ranges(merged))
+        uses = _slot_use(routed.join(broadcast_if_small(merged.drop("paths")), ["host", "start"]))
+        slots = (
+            merged.select("host", "start", F.posexplode("paths").alias("slot", "path"))
+            .join(uses, ["host", "path"])
+            .groupBy("host", "start")
+            .agg(F.map_from_entries(F.collect_list(F.struct("slot", "use"))).alias("slots"))
+        )
+        return materialize(merged.drop("paths").join(slots, ["host", "start"]))
+
+
+def _layout_key(stream: str) -> Column:
+    """A stream's hash, after three digits that keep streams of the same elements, and so of one template, together."""
+    elements = F.array_join(F.sort_array(F.array_distinct(F.split(stream, " "))), " ")
+    return F.concat(F.substring(F.md5(elements), 1, 3), F.md5(stream))
+
+
+def _later_ranges(site_wrappers: DataFrame) -> DataFrame:
+    """The ``start`` and ``end`` of the layout keys of each wrapper after its host's first. The last has no end."""
+    later = site_wrappers.select("host", "start").where("start != ''")
+    return later.withColumn("end", F.lead("start").over(Window.partitionBy("host").orderBy("start")))
+
+
+def _with_start(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Add to ``rows`` (host, stream) the ``start`` of the wrapper that absorbed the stream, or would have."""
+    key = F.col("layout")
+    within = (F.col("host") == F.col("owner")) & (key >= F.col("start")) & (F.isnull("end") | (key < F.col("end")))
+    lookup = broadcast_if_small(ranges.withColumnRenamed("host", "owner"))
+    found = rows.withColumn("layout", _layout_key("stream")).join(lookup, within, "left")
+    return found.select(*rows.columns, F.coalesce("start", F.lit("")).alias("start"))
 
 
 def _slot_use(outlines: DataFrame) -> DataFrame:
-    """Per host, a map from slot numbers to the fields of ``SlotUse``. Equal texts are merged before each shuffle."""
-    placed = F.arrow_udf(_placements, "array<struct<slot: int, opens: boolean>>")("wrapper", "stream")
+    """Per host and ``path`` of a slot, the fields of ``SlotUse``. Equal texts are merged before each shuffle."""
+    placed = F.arrow_udf(_placements, "array<struct<path: bigint, opens: boolean>>")("wrapper", "stream")
     blocks = outlines.select("host", F.inline(F.arrays_zip(F.col("blocks").alias("block"), placed.alias("place"))))
     texts = (
-        blocks.groupBy("host", "place.slot", "block.hash", "block.chars", "block.linked")
+        blocks.groupBy("host", "place.path", "block.hash", "block.chars", "block.linked")
         .agg(F.count("*").alias("blocks"), F.count_if("place.opens").alias("pages"))
-        .groupBy("host", "slot")
+        .groupBy("host", "path")
     )
     use = F.array(
         F.try_divide(F.sum(F.col("chars") - F.col("linked")), F.sum("pages")),
         F.sum("linked") / F.sum("chars"),
         F.count("*") / F.sum("blocks"),
     )
-    entry: Column = F.when(F.col("slot").isNotNull(), F.struct("slot", "use"))
-    return texts.agg(use.alias("use")).groupBy("host").agg(F.map_from_entries(F.collect_list(entry)).alias("slots"))
+    return texts.agg(use.alias("use"))
+
+
+def _streams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for markup in batches:
+        yield pa.array([read_page(page.as_py()).stream for page in markup], pa.string())
 
 
 def _outlines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -100,32 +146,59 @@ def _outlines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold each run of one (host, part) into a wrapper. Only that wrapper is held, however long the run is."""
-
-    def absorb(wrapper: wrappers.Term, other: wrappers.Term) -> wrappers.Term:
-        general = wrappers.generalize(wrapper, other)
-        return general if general.size <= MAX_WRAPPER_TERMS else min(wrapper, other, key=lambda term: term.size)
-
-    def merged(key: tuple, run: Iterator[dict]) -> tuple:
-        terms = (wrappers.fold(wrappers.parse(row["wrapper"])) for row in run)
-        return *key, wrappers.render(functools.reduce(absorb, terms))
+    """Fold each run of one (host, part) into wrappers for consecutive ranges of keys. Only one is built at a time."""
+
+    def merged(host: str, start: str, run: Iterator[dict]) -> Iterator[tuple]:
+        terms = ((row["start"], wrappers.fold(wrappers.parse(row["wrapper"]))) for row in run)
+        _, wrapper = next(terms)
+        for key, other in terms:
+            general = wrappers.generalize(wrapper, other)
+            if general.size <= max(MAX_WRAPPER_TERMS, wrapper.size, other.size):
+                wrapper = general
+            else:
+                yield host, start, wrappers.render(wrapper)
+                start, wrapper = key, other
+        yield host, start, wrappers.render(wrapper)
 
     rows = (row for batch in batches for row in batch.to_pylist())
     runs = itertools.groupby(rows, lambda row: (row["host"], row["part"]))
-    for results in itertools.batched(itertools.starmap(merged, runs), 1000):
-        yield pa.record_batch(list(zip(*results)), ["host", "part", "wrapper"])
+    for results in itertools.batched((result for key, run in runs for result in merged(*key, run)), 1000):
+        yield pa.record_batch(list(zip(*results)), ["host", "start", "wrapper"])
+
+
+def _slot_paths(term: wrappers.Term, path: bytes = b"") -> Iterator[int]:
+    """For each slot, a hash of the way to it. A host's wrappers pool the use of slots that they reach by the same way.
+
+    Layout elements without a name are known only by their position, so their number has to agree as well.
+    """
+    if term.token == TEXT:
+        yield int.from_bytes(path, signed=True)
+    nameless, seen = Counter(inner.token for inner in term.body if inner.token in LAYOUT_TAGS), Counter()
+    for inner in term.body:
+        seen[inner.token] += 1
+        step = f"{inner.token} {seen[inner.token]} {nameless[inner.token]}"
+        yield from _slot_paths(inner, hashlib.blake2b(path + step.encode(), digest_size=8).digest())
+
+
+def _paths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        yield pa.array([list(_slot_paths(wrappers.parse(wrapper.as_py()))) for wrapper in batch], pa.list_(pa.int64()))
 
 
 def _placements(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Each block's slot, and whether it is its page's first block there."""
+    """The path of each block's slot, and whether it is its page's first block there."""
     slots_of = _slot_finder()
 
+    @functools.lru_cache(128)
+    def paths_of(wrapper: str) -> dict[int, int]:
+        return dict(enumerate(_slot_paths(wrappers.parse(wrapper))))
+
     def placements(wrapper: str, stream: str) -> list[tuple]:
-        slots = slots_of(wrapper, stream)
+        slots, paths = slots_of(wrapper, stream), paths_of(wrapper)
         firsts = {slot: block for block, slot in reversed(list(enumerate(slots)))}
-        return [(slot, firsts[slot] == block) for block, slot in enumerate(slots)]
+        return [(paths.get(slot), firsts[slot] == block) for block, slot in enumerate(slots)]
 
-    kind = pa.list_(pa.struct({"slot": pa.int32(), "opens": pa.bool_()}))
+    kind = pa.list_(pa.struct({"path": pa.int64(), "opens": pa.bool_()}))
     for columns in batches:
         yield pa.array([placements(wrapper.as_py(), stream.as_py()) for wrapper, stream in zip(*columns)], kind)
 

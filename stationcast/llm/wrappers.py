@@ -41,6 +41,11 @@ class Term:
     def size(self) -> int:
         return 1 + sum(term.size for term in self.body)
 
+    @functools.cached_property
+    def folded_body(self) -> tuple[Term, ...]:
+        """Remembered, since a merge leaves most of a large wrapper as it was."""
+        return _with_groups([fold(term) for term in self.body])
+
     def slots(self) -> Iterator[Term]:
         if self.token == TEXT:
             yield self
@@ -81,14 +86,14 @@ def render(wrapper: Term) -> str:
 def generalize(ours: Term, theirs: Term) -> Term:
     """A term that accepts whatever either accepts."""
     aligned = _align(ours.body, theirs.body)
-    body = [generalize(a, b) if a and b else replace(fold(a or b), optional=True) for a, b in aligned]
+    body = [generalize(a, b) if a and b else _optional(fold(a or b)) for a, b in aligned]
     flags = (getattr(ours, flag) or getattr(theirs, flag) for flag in ("optional", "repeated", "joined"))
     return Term(ours.token, _with_groups(body), *flags)
 
 
 def fold(term: Term) -> Term:
     """Find the groups that a single page shows by itself."""
-    return replace(term, body=_with_groups([fold(inner) for inner in term.body])) if term.body else term
+    return term if term.folded_body == term.body else replace(term, body=term.folded_body)
 
 
 def match(wrapper: Term, page: Term) -> Iterator[tuple[Term, Term]]:
@@ -115,6 +120,10 @@ class _Level:
         self.token, self.body, self.group_start = token, [], 0
 
 
+def _optional(term: Term) -> Term:
+    return term if term.optional else replace(term, optional=True)
+
+
 def _match_term(term: Term, element: Term) -> Iterator[tuple[Term, Term]]:
     return iter([(element, term)]) if term.token == TEXT else match(term, element)
 

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stationcast.llm import queries, wrappers
-from stationcast.llm.html_extraction import extract_main_text, infer_wrappers
+from stationcast.llm.html_extraction import MAX_WRAPPER_TERMS, extract_main_text, infer_wrappers
 from stationcast.llm.markup import read_page
 from stationcast.llm.tables import SCHEMAS, read_table
 from tests.llm.support import prose, with_extras
@@ -83,6 +83,41 @@ def test_articles_are_extracted_whether_or_not_the_markup_names_them():
     assert rows_of(infer_wrappers(pages.repartition(7)), "host", "wrapper") == rows_of(learned, "host", "wrapper")
 
 
+def sectioned_page(template, seed, sections, paragraphs=1):
+    """A made-up page with a section for each of these numbers, and a notice that only its template repeats."""
+
+    def slug(number):
+        return "x" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+    texts = [[prose(12, (seed * 100 + at) * 10 + n) for n in range(paragraphs)] for at in range(len(sections))]
+    body = "".join(f"<section id={slug(n)}><p>{'<p>'.join(own)}</section>" for n, own in zip(sections, texts))
+    markup = f"<div class={slug(template)}><article>{body}<div class=e>Closed on Sundays.</div></article></div>"
+    return markup, "\n".join(text for own in texts for text in own)
+
+
+@pytest.mark.parametrize("names", ["per template", "per page"])
+def test_a_host_that_outgrows_one_wrapper_keeps_all_its_templates(names):
+    def page(n):
+        first = 40 * (n % 70 if names == "per template" else n)
+        return sectioned_page(n % 70, n, range(first, first + 40), paragraphs=1 + n // 70)
+
+    made = [("large", *page(n)) for n in range(210)]
+    made += [("small", *made_up_page(TEMPLATES["nameless"], seed)) for seed in range(30)]
+    pages = frame(PAGES, [(n, f"https://{site}.example/{n}", markup) for n, (site, markup, _) in enumerate(made)])
+    learned = infer_wrappers(pages)
+    assert rows_of(extract_main_text(pages, learned), "page_id", "text") == [(n, row[2]) for n, row in enumerate(made)]
+
+    found = rows_of(learned, "host", "wrapper")
+    sizes = [wrappers.parse(wrapper).size for host, wrapper in found if host == "large.example"]
+    assert max(sizes) <= MAX_WRAPPER_TERMS < sum(sizes)
+    assert rows_of(infer_wrappers(pages.repartition(7)), "host", "wrapper") == found
+
+    if names == "per template":
+        unseen = frame(PAGES, [(n, "https://large.example/", page(n)[0]) for n in range(210, 280)])
+        texts = rows_of(extract_main_text(unseen, learned), "page_id", "text")
+        assert texts == [(n, page(n)[1]) for n in range(210, 280)]
+
+
 def test_odd_pages():
     long = [prose(10, seed) for seed in range(20_000)]
     cases = [

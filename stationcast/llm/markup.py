@@ -7,7 +7,9 @@ furniture), ``/`` for each closing one, and ``#`` for each block of text. Inline
 from __future__ import annotations
 
 import html
+import itertools
 import re
+from collections import defaultdict
 from typing import NamedTuple
 
 TEXT, CLOSE, FURNITURE = "#", "/", "!"
@@ -48,8 +50,9 @@ _IMPLIED_ENDS = {
     "main": ("nav", "header", "aside", "menu", "ul", "li"),
 }
 
-# Deeper elements still separate their blocks, but get no tokens of their own.
+# Streams are walked by recursion, so their nesting is condensed from this depth on; see ``_Reader._deep_token``.
 _DEEPEST = 60
+_DEEPEST_NAME, _DEEPEST_FURNITURE = 80, 120
 
 _MARKUP = re.compile(
     r"""<(?:!(?=--).*?(?:--!?>|\Z) | [!?][^>]*+>?
@@ -101,12 +104,16 @@ class _Reader:
     def __init__(self) -> None:
         self.tokens, self.texts, self.linked = [], [], []
         self._open, self._pending = [], []
+        # The depths at which each tag is open, and the depth and token of each open element that has a token.
+        self._depths, self._nested = defaultdict(list), []
+        # The depth of furniture that has no token, and whose text is left out instead.
+        self._furniture_depth = None
         self._in_link, self._link_chars = False, 0
         # The inline element whose text is being left out, once for each level of it, and the depth at which it began.
         self._muted, self._muted_depth = [], 0
 
     def text(self, text: str) -> None:
-        if self._muted:
+        if self._muted or self._furniture_depth:
             return
         self._pending.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
         if self._in_link:
@@ -119,16 +126,18 @@ class _Reader:
         elif not _is_block(tag):
             self._inline_tag(tag, closing, attributes)
         elif closing:
-            innermost_first = self._open[: -_DEEPEST - 1 : -1]
-            self.close_down_to(depth - 1 - innermost_first.index(tag) if tag in innermost_first else depth)
+            self.close_down_to(self._depths[tag][-1] if self._depths[tag] else depth)
             self._in_link = False
         else:
             while depth and self._open[depth - 1] in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 depth -= 1
             self.close_down_to(depth)
             self._open.append(tag)
-            if depth < _DEEPEST:
-                self.tokens.append(_opening_token(tag, attributes))
+            self._depths[tag].append(depth)
+            token = _opening_token(tag, attributes)
+            if depth < _DEEPEST or (token := self._deep_token(token, depth)):
+                self.tokens.append(token)
+                self._nested.append((depth, token))
             if tag in ("article", "main", "h1"):
                 self._muted.clear()
             if attributes and _SELF_CLOSED.search(attributes):
@@ -142,14 +151,33 @@ class _Reader:
                 self.texts.append(text)
                 self.linked.append(min(self._link_chars, len(text)))
             self._pending, self._link_chars = [], 0
-        for _ in range(depth, min(len(self._open), _DEEPEST)):
+        while self._nested and self._nested[-1][0] >= depth:
+            self._nested.pop()
             if self.tokens[-1] in (TEXT, CLOSE):
                 self.tokens.append(CLOSE)
             else:
                 self.tokens.pop()
-        del self._open[depth:]
+        while len(self._open) > depth:
+            self._depths[self._open.pop()].pop()
         if depth < self._muted_depth:
             self._muted.clear()
+        if self._furniture_depth and depth <= self._furniture_depth:
+            self._furniture_depth = None
+
+    def _deep_token(self, token: str, depth: int) -> str | None:
+        """A deep element's token, unless it only repeats an element around it with no furniture in between.
+
+        Where the stream keeps getting deeper, plain elements go by their tag alone. After that only furniture inside
+        furniture can deepen it much, and in the end its text is left out as it is read.
+        """
+        if not token.startswith(FURNITURE):
+            token = token if len(self._nested) < _DEEPEST_NAME else tag_of(token)
+            around = (outer for _, outer in reversed(self._nested))
+            return None if token in itertools.takewhile(lambda outer: outer[0] != FURNITURE, around) else token
+        if len(self._nested) >= _DEEPEST_FURNITURE:
+            self._furniture_depth = self._furniture_depth or depth
+            return None
+        return token
 
     def _inline_tag(self, tag: str, closing: bool, attributes: str) -> None:
         if tag == "a":

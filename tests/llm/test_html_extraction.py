@@ -168,6 +168,25 @@ def test_awkward_markup_neither_loses_the_article_nor_adds_to_it():
     assert rows_of(extract_main_text(pages), "page_id", "text") == [(n, text) for n, (_, text) in enumerate(cases)]
 
 
+def test_furniture_and_end_tags_count_at_any_depth():
+    paragraphs = [prose(10, seed) for seed in range(300)]
+    inside = "<div class=ad><p>x</p></div><p hidden>x</p><aside><div>x</div></aside><p>The end.</p>"
+    after = "<div>x</div><div id=comments><p>x</div><footer>x</footer>"
+    # Made-up articles that leave a div open for each paragraph, with one name or many.
+    bodies = [
+        "".join(f"<div><p>{text}</p>" for text in paragraphs),
+        "".join(f"<div class={'x' * (n + 1)}><p>{text}</p>" for n, text in enumerate(paragraphs)),
+    ]
+    cases = [(f"<article>{body}{inside}</article>{after}", "\n".join([*paragraphs, "The end."])) for body in bodies]
+    cases += [
+        ("<div>" * 300 + f"<form><nav>x</nav><main><article>{inside}</article>{after}</main></form>", "The end."),
+        ("<article><aside>" + "<div class=reply><p>x" * 2_000 + "</aside><p>The end.", "The end."),
+    ]
+    rows = [(n, url, markup) for n, (markup, _) in enumerate(cases) for url in (None, f"//site{n}.example")]
+    expected = [(n, text) for n, (_, text) in enumerate(cases) for _ in range(2)]
+    assert rows_of(extract_main_text(frame(PAGES, rows)), "page_id", "text") == expected
+
+
 TAG_SOUP = st.builds(
     "<{}{}{}>{}".format,
     st.sampled_from(["", "", "/"]),

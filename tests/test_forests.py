@@ -84,6 +84,12 @@ def test_the_size_of_blocks_changes_no_prediction(rows, monkeypatch):
     assert_same_rows(predictions(rows).select(*PREDICTED).toArrow(), whole)
 
 
+def test_a_block_may_span_arrow_batches(spark, rows):
+    whole = rows_of(predictions(rows), *PREDICTED)
+    with temporary_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert rows_of(predictions(rows), *PREDICTED) == whole
+
+
 def plain_tree(inputs, labels, probes):
     """What a fully grown regression tree predicts, by plain recursion."""
     order = inputs.argsort(axis=0)

@@ -1,5 +1,7 @@
 """The array routines against brute force: every split is checked against all the splits it could have been."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -99,6 +101,29 @@ def test_a_tree_is_the_same_in_any_block(sample, feature_share):
     assert votes(1) == votes(12) == votes(60)
 
 
+@pytest.mark.parametrize(("min_split_rows", "feature_share"), [(2, 1.0), (5, 0.6)])
+def test_samples_grown_together_give_the_trees_of_each_alone(min_split_rows, feature_share):
+    narrow = [
+        routines.Sample(inputs[:, [0, -1]], labels, bootstrap(20, len(labels)), first_tree)
+        for first_tree, (inputs, labels) in enumerate(samples().values())
+    ]
+    together = routines.grow_together(narrow, np.random.default_rng(1), min_split_rows, feature_share)
+    for sample, (trees, gains) in zip(narrow, together, strict=True):
+        alone, own_gains = grow(*sample[:3], np.random.default_rng(1), min_split_rows, feature_share, sample.first_tree)
+        assert [column.tolist() for column in (*trees, gains)] == [column.tolist() for column in (*alone, own_gains)]
+
+
+def test_working_arrays_do_not_grow_with_trees_times_features():
+    inputs, times_drawn = np.random.default_rng(0).normal(size=(40, 100)), bootstrap(1_500, 40)
+    tracemalloc.start()
+    try:
+        grow(inputs, inputs[:, 0], times_drawn, np.random.default_rng(1))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * 2**20
+
+
 def test_equally_good_features_share_the_splits():
     inputs, labels = samples()["smooth"]
     _, gains = grown(inputs[:, [0, 0, 0]], labels, 600)

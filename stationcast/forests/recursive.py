@@ -53,8 +53,10 @@ def recursive_backtest(days: DataFrame, models: DataFrame) -> DataFrame:
 def _walk_from_first_row(model: Model, inputs: np.ndarray) -> np.ndarray:
     """For each row, the lags that the walk reaches it with, and its prediction."""
     lags, steps = inputs[0, _FIRST_LAG:], []
-    for row in inputs:
-        (prediction,) = model.predict(np.append(row[:_FIRST_LAG], lags)[None])
+    # A model that lists no lag needs none of its earlier predictions, so its trees are walked once for all rows.
+    known = model.predict(inputs) if (model.columns < _FIRST_LAG).all() else None
+    for step, row in enumerate(inputs):
+        prediction = model.predict(np.append(row[:_FIRST_LAG], lags)[None])[0] if known is None else known[step]
         steps.append([*lags, prediction])
         lags = [prediction, *lags[:-1]]
     return np.array(steps)

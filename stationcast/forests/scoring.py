@@ -20,12 +20,15 @@ from stationcast.forests.tasks import Model, as_matrix, group_bounds, pack, unpa
 from stationcast.forests.trees import Trees
 from stationcast.functions.expressions import first_that_applies, name_array, number_array
 from stationcast.operators.rows import union_batches
-from stationcast.runtime import materialize
+from stationcast.runtime import materialize, set_where_unset
 from stationcast.schemas import FEATURES, PREDICTION, STATION
 
 # A station with more rows than this to score is cut into slices of about this size.
 SLICE_ROWS = 20_000
 
+# A worker holds several copies of a batch while it unpacks the forests in it, so Spark's 64 MB are too many.
+BATCH_BYTES = 2 * 2**20
+
 ModelTask = Callable[[Model, np.ndarray], np.ndarray]
 """From a model and its rows' inputs to a number or a row of numbers for each of those rows."""
 
@@ -45,6 +48,7 @@ def apply_models(
     Returns every row's ``keep`` columns, whether its model ``fits`` the inputs, and the task's numbers as the
     array ``results``, with null for NaN. Without a model, ``fits`` is null and ``results`` is empty.
     """
+    set_where_unset(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
     places = F.transform("features", lambda name: F.array_position(name_array(inputs), name) - 1)
     block = F.struct(F.when(fits(inputs), places).otherwise(F.array()).alias("columns"), "forest.*")
     both = union_batches(

@@ -49,3 +49,9 @@ def test_the_feature_backfill_sizes_its_tasks_by_the_responses(store, names, sta
     table = backfill.backfill_features(store, stations, payloads).table
     assert rows_of(table.read(), "pm2_5_mean", "pm2_5_max") == [(20, 30)] * len(names)
     assert task_counts == [len(names)]
+
+
+def test_the_whole_backfill_sizes_its_tasks_by_the_responses(store, names, stations, payloads, task_counts):
+    report = backfill.backfill(store, stations, frame("sensor_files", []), payloads)
+    assert rows_of(report, "feature_status", "feature_days") == [("ok", 1)] * len(names)
+    assert task_counts == [len(names)]

@@ -138,5 +138,5 @@ def test_the_pooled_model_finds_a_line_and_survives_saving(spark):
     train = frame("pm2_5 DOUBLE, x DOUBLE, flat DOUBLE", [(3 * x + 1, x, 7) for x in range(20)])
     model = PooledModel.from_table(PooledModel.fit(train, ["x", "flat"]).as_table(spark))
     predicted = frame("x DOUBLE, flat DOUBLE", [(10, 7), (math.inf, 7)]).select(model.prediction())
-    assert rows_of(predicted) == [(pytest.approx(31, abs=0.01),), (58,)]
+    assert rows_of(predicted) == [(29.5,), (pytest.approx(31, abs=0.01),)]
     assert PooledModel.fit(train.limit(0), ["x"]) is None

@@ -157,3 +157,36 @@ def test_walk_follows_the_thresholds():
         return trees.value[node]
 
     assert walk(trees, probes).tolist() == [[leaf_value(root, row) for root in trees.roots] for row in probes]
+
+
+def test_only_features_that_may_be_best_are_rated_exactly(monkeypatch):
+    columns, rate = [], routines._Cuts._rate
+
+    def counted(cuts, keys, node):
+        columns.append(keys.shape[1])
+        return rate(cuts, keys, node)
+
+    monkeypatch.setattr(routines._Cuts, "_rate", counted)
+    inputs = np.random.default_rng(0).normal(size=(200, 16))
+    trees, _ = grown(inputs, inputs[:, 0] + inputs[:, 1], 20, min_split_rows=20)
+    assert sum(columns) < 2 * (trees.feature != LEAF).sum()
+
+
+@pytest.mark.parametrize("weight", [1, 100, 1_000])
+def test_features_that_differ_by_less_than_an_estimate_shows_are_told_apart(weight):
+    rng = np.random.default_rng(0)
+    inputs, labels = rng.normal(size=(30, 12)), rng.integers(2, size=30) + 1e-9 * rng.normal(size=30)
+    check_trees(inputs, labels, weight * (bootstrap(6, 30) > 0))
+
+
+def test_a_small_node_is_sorted_by_its_best_feature_alone(monkeypatch):
+    columns, sort = [], routines._sorted_down
+
+    def counted(keys):
+        columns.append(keys.shape[1])
+        return sort(keys)
+
+    monkeypatch.setattr(routines, "_sorted_down", counted)
+    inputs, labels = samples()["smooth"]
+    trees, _ = grown(inputs[:7], labels[:7], 50)
+    assert sum(columns) == (trees.feature != LEAF).sum()

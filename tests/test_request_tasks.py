@@ -1,6 +1,7 @@
 """More hourly responses make more tasks for the daily features, and not larger ones."""
 
 import json
+import re
 
 import pytest
 
@@ -8,6 +9,7 @@ from stationcast.operators.features import request_days
 from stationcast.plans import backfill
 from stationcast.queries.snapshot import NOW, TODAY
 from stationcast.sources import hourly
+from stationcast.store import tables
 from tests.support import frame, rows_of
 
 # A response made up for these tests, which serves as both feeds.
@@ -55,3 +57,44 @@ def test_the_whole_backfill_sizes_its_tasks_by_the_responses(store, names, stati
     report = backfill.backfill(store, stations, frame("sensor_files", []), payloads)
     assert rows_of(report, "feature_status", "feature_days") == [("ok", 1)] * len(names)
     assert task_counts == [len(names)]
+
+
+def sorts_and_shuffles(rows, capsys) -> list[str]:
+    """The plan's sorts and the task counts of its shuffles, in the order that they run."""
+    capsys.readouterr()
+    rows.explain()
+    steps = re.findall(r"(Sort) \[|Exchange hashpartitioning\(.*, (\d+)\),", capsys.readouterr().out)
+    return [sort or tasks for sort, tasks in reversed(steps)]
+
+
+def test_responses_are_sorted_only_in_tasks_that_are_sized_by_them(names, payloads, monkeypatch, capsys):
+    monkeypatch.setattr(hourly, "BODY_BYTES_PER_TASK", 2 * len(BODY))
+    steps = sorts_and_shuffles(hourly.pair_and_spread_feeds(payloads), capsys)
+    assert steps[0] == str(len(names)) and set(steps) == {"Sort", str(len(names))}
+
+
+def test_spread_requests_have_the_same_responses():
+    attempts = [("mill", "air", 1, "{"), ("mill", "air", 3, BODY), ("mill", "air", 2, BODY), ("quay", "wx", 1, None)]
+    rows = [(number, "request", *attempt[:3], NOW, attempt[3]) for number, attempt in enumerate(attempts)]
+    twice = frame("hourly_payloads", rows * 2).repartition(3)
+    spread = hourly.pair_and_spread_feeds(twice).orderBy("station_id").collect()
+    assert spread == hourly.pair_feeds(twice).orderBy("station_id").collect()
+    assert [(row.air and row.air.payload_id, row.wx) for row in spread] == [(2, None), (None, None)]
+
+
+def test_stored_rows_are_sorted_only_in_tasks_that_are_sized_by_them(store, names, monkeypatch, capsys):
+    schema = "station_id STRING, date DATE, level INT"
+    table = store.table(tables.TableSpec("levels", 1, "A level per day.", schema, ("station_id",)))
+    commits = [table.upsert(frame(schema, [(name, TODAY, level) for name in names])) for level in (1, 2)]
+    plans, write = [], table._write
+
+    def recorded(rows, replace):
+        plans.append(sorts_and_shuffles(rows, capsys))
+        return write(rows, replace)
+
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(table, "_write", recorded)
+    table.compact()
+    plans.append(sorts_and_shuffles(table.read_changes(commits[1]), capsys))
+    assert plans == [[str(len(names)), "Sort"]] * 2
+    assert rows_of(table.read(), "level") == [(2,)] * len(names)

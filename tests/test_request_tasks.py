@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from stationcast import runtime
 from stationcast.operators.features import request_days
 from stationcast.plans import backfill
 from stationcast.queries.snapshot import NOW, TODAY
@@ -82,6 +83,35 @@ def test_spread_requests_have_the_same_responses():
     assert [(row.air and row.air.payload_id, row.wx) for row in spread] == [(2, None), (None, None)]
 
 
+def test_responses_are_shuffled_once_on_their_way_to_days(payloads, capsys):
+    steps = sorts_and_shuffles(request_days(hourly.pair_and_spread_feeds(payloads)), capsys)
+    assert steps[1:] == ["Sort"]
+
+
+@pytest.mark.parametrize("station", ["mill", None])
+@pytest.mark.parametrize("broadcast_bytes", [0, runtime.BROADCAST_BYTES])
+def test_a_crowded_request_is_thinned_before_one_task_gets_it(station, broadcast_bytes, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", broadcast_bytes)
+    bodies = enumerate([None, "{", BODY] * hourly.CROWDED_ABOVE)
+    retries = [(number, "request", station, ("air", "wx")[number % 2], 1, NOW, body) for number, body in bodies]
+    others = [(-1, "request", "quay", "air", 1, NOW, BODY), (-2, None, "quay", None, None, None, BODY)]
+    payloads = frame("hourly_payloads", (retries + others) * 2).coalesce(3)
+    assert hourly._thin_crowded_requests(payloads, 4).where("payload_id >= 0").count() <= 2 * 3
+    spread = hourly.pair_and_spread_feeds(payloads)
+    assert rows_of(spread) == rows_of(hourly.pair_feeds(payloads))
+    assert rows_of(spread.selectExpr("air.payload_id AS air", "wx.payload_id")) == [(None, None), (-1, None), (2, 5)]
+
+
+def test_of_responses_with_one_id_the_first_read_counts():
+    rows = [(1, "request", "mill", "air", 1, NOW, body) for body in (BODY, BODY.replace("30]", "50]"))]
+    spread = hourly.pair_and_spread_feeds(frame("hourly_payloads", rows).coalesce(1))
+    assert rows_of(spread, "air.hourly.pm2_5") == [([10, 30],)]
+
+
+def test_no_responses_make_no_requests():
+    assert rows_of(hourly.pair_and_spread_feeds(frame("hourly_payloads", []))) == []
+
+
 def test_stored_rows_are_sorted_only_in_tasks_that_are_sized_by_them(store, names, monkeypatch, capsys):
     schema = "station_id STRING, date DATE, level INT"
     table = store.table(tables.TableSpec("levels", 1, "A level per day.", schema, ("station_id",)))

stream_daily_labels: average a batch without reading it back

Symptom: Each micro-batch wrote its readings and at once read them from the table again to average them, because only the upsert settled which of them count.
Evidence: On 0.03 GB it read 6835113 rows for 3425520 sensor lines, in 14 stages, and shuffled 361 MB. Repeats were dropped twice, in shuffles of 94 and 120 MB.
Fix: The batch is reduced to one row per reading once. The upsert and the daily means both use that result, and only readings of earlier batches come from the table.
Effect: at 1 GB of input CPU 1107 -> 700 s, shuffle 4.62 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 1.98 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 414 -> 403 MB; at 6 GB of input CPU 4509 -> 2553 s, shuffle 30.25 -> 16.08 GB, spill 0.00 -> 0.00 GB, read 36.55 -> 14.52 GB, longest task 35 -> 37 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 1066 -> 513 s, shuffle 4.25 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 1.94 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 448 -> 436 MB.

@@ -83,10 +83,15 @@ class KeyedTable:
         rows = self.read(None if self.spec.partitioning == "bucket" else dated)
         return rows.where(F.col(self.spec.event_time).between(first, last))
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """``read`` for the partitions that ``rows`` fall into, which is all of the table that they can match."""
+    def read_around(self, rows: DataFrame, as_if_upserted: bool = False) -> DataFrame:
+        """``read`` for the partitions that ``rows`` fall into, which is all of the table that they can match.
+
+        ``as_if_upserted`` shows them as an upsert of ``rows`` will leave them, so that a batch need not be read back.
+        For that, ``rows`` must have the table's columns and no identity twice.
+        """
         touched = [] if self.is_empty() else rows.select(self._partition()).distinct().collect()
-        return self.read([part for (part,) in touched])
+        partitions = [part for (part,) in touched]
+        return self._merged_with(rows, partitions) if as_if_upserted else self.read(partitions)
 
     def describe(self) -> DataFrame:
         """One row: the table's definition, its numbers of rows and stations, and its first and last date."""
@@ -175,6 +180,14 @@ class KeyedTable:
             rows = rows.unionByName(first_per_key(self._scan(spread), self.spec.identity, *self._newest_first()))
         return rows.drop("commit")
 
+    def _merged_with(self, batch: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """These partitions with ``batch`` as their newest commit. Its rows in new partitions need no merge."""
+        stored = {part: commits for part, commits in self._layout().items() if part in partitions}
+        meets_stored = self._partition().isin(list(stored))
+        newest = batch.where(meets_stored).withColumn("commit", F.lit(self._commits.next_number()))
+        merged = first_per_key(self._scan(stored).unionByName(newest), self.spec.identity, *self._newest_first())
+        return batch.where(~meets_stored).unionByName(merged.drop("commit"))
+
     def _by_identity(self, layout: Layout) -> DataFrame:
         """``_scan`` with all versions of a row in one task. A commit has only one, so no identity can crowd a task."""
         rows = self._scan(layout)

@@ -1,6 +1,7 @@
 """What a micro-batch reads and keeps, and what becomes of its odd rows."""
 
 import json
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,8 @@ from stationcast.queries import streams
 from stationcast.queries.snapshot import NOW
 from stationcast.runtime import cached
 from stationcast.schemas import INPUT_SCHEMAS
-from stationcast.streaming import features
+from stationcast.store.tables import KeyedTable
+from stationcast.streaming import features, labels
 from tests.support import arrow_table, day, rows_of
 
 
@@ -58,3 +60,42 @@ def test_a_better_attempt_withdraws_days_in_months_that_it_has_no_time_in(spark,
     assert table_after(response(6, "air", [first_of_month], attempt=2)) == [(first_of_month, 2, 6)]
     assert table_after() == [(first_of_month, 2, 6)]
     assert table_after(response(7, "air", [])) == []
+
+
+def line(reading_id, text, time=str(day(0)), station="mill") -> tuple:
+    """A made-up sensor line."""
+    return reading_id, station, time, text, NOW
+
+
+def test_a_label_batch_is_neither_read_back_nor_shuffled_again_to_drop_repeats(spark, land, store, monkeypatch, capsys):
+    commits_read, plans, write = [], [], KeyedTable._write
+
+    def recorded(table, rows, replace):
+        if table.spec == labels.READINGS:
+            capsys.readouterr()
+            rows.explain()
+            plans.append(capsys.readouterr().out.partition("InMemoryRelation")[0])
+        else:
+            commits_read.append(set(re.findall(r"sensor_readings/v1/commit=(\d+)", " ".join(rows.inputFiles()))))
+        return write(table, rows, replace)
+
+    monkeypatch.setattr(KeyedTable, "_write", recorded)
+    streams.stream_daily_labels(spark, land("sensor_readings", [line(1, "10")]), store)
+    table = streams.stream_daily_labels(spark, land("sensor_readings", [line(2, "30")]), store)
+    assert rows_of(table, "readings", "pm2_5") == [(2, 20)]
+    assert commits_read == [set(), {"1"}]
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+
+
+def test_of_lines_with_one_id_and_day_the_lowest_of_the_last_batch_counts(spark, land, store):
+    def table_after(*lines):
+        table = streams.stream_daily_labels(spark, land("sensor_readings", list(lines)), store)
+        return rows_of(table, "date", "readings", "pm2_5")
+
+    unusable = [line(7, None), line(7, "n/a"), line(8, "1", time=None), line(9, "1", station=None)]
+    assert table_after(*unusable) == []
+    repeats = [line(1, "10"), line(1, "10"), line(1, "99"), line(None, "20"), line(None, "99")]
+    assert table_after(*repeats, *unusable, line(2, "1", station="quay")) == [(day(0), 2, 15)]
+    assert table_after(line(None, "50"), line(1, "4", time=str(day(1)))) == [(day(0), 2, 30), (day(1), 1, 4)]
+    assert table_after(line(1, "70"), line(3, "0")) == [(day(0), 3, 40), (day(1), 1, 4)]
+    assert table_after() == [(day(0), 3, 40), (day(1), 1, 4)]
